@@ -1,31 +1,37 @@
-"""When a product suits a request, and how scores are banded for reporting."""
+"""When a product suits a request, and how scores are banded for reporting.
+
+The conditions are SQL text, so that they fit into larger expressions as well as into `where`.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The goals that a request asks for, and those that a product serves.
+GOAL_FLAGS = ("income_investment", "accumulation_investment")
+PRODUCT_FLAGS = ("income", "accumulation")
+
 N_BANDS = 10
 
 
-def shares_goal(
-    income: Column, accumulation: Column, other_income: Column, other_accumulation: Column
-) -> Column:
+def shares_goal(flags: Sequence[str], other_flags: Sequence[str]) -> str:
     """Whether two pairs of goal flags agree in either flag.
 
     Flags are compared for equality, so 0 agrees with 0. A null flag agrees with nothing and
     leaves the other flag to decide.
     """
-    return (income == other_income) | (accumulation == other_accumulation)
+    return " OR ".join(f"{one} = {other}" for one, other in zip(flags, other_flags, strict=True))
 
 
-def within_appetite(risk: Column, score: Column) -> Column:
-    """Whether a product's risk is at most the score. Spark alone would let any risk pass NaN."""
-    return (risk <= score) & ~F.isnan(score)
+def within_appetite(risk: str, score: str) -> str:
+    """Whether a risk is at most a finite score. Spark alone would let any risk pass NaN."""
+    return f"{risk} <= {score} AND abs({score}) < double('inf')"
 
 
-def risk_band(score: Column | str) -> Column:
+def risk_band(score: str) -> Column:
     """The tenth of the 0..1 scale that holds a score; scores beyond it take the outer bands."""
-    score = F.col(score) if isinstance(score, str) else score
-    band = F.floor(F.least(F.greatest(score * N_BANDS, F.lit(0)), F.lit(N_BANDS - 1)))
-    return F.when(score.isNotNull(), band.cast("int"))
+    band = f"int(floor(least(greatest({score} * {N_BANDS}, 0), {N_BANDS - 1})))"
+    return F.expr(f"if({score} IS NULL, NULL, {band})")

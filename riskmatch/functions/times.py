@@ -7,26 +7,24 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = datetime(1970, 1, 1)
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 
 def utc_time(moment: datetime) -> Column:
     """A literal for a naive datetime that is meant as UTC."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
-def as_utc(instant: Column) -> Column:
-    """The UTC reading of a timestamp that has a zone."""
-    return utc_time(_EPOCH) + F.unix_micros(instant) * F.lit(timedelta(microseconds=1))
+def as_utc(instant: str) -> Column:
+    """The UTC reading of a SQL expression for a timestamp that has a zone."""
+    return F.expr(f"{_EPOCH} + unix_micros({instant}) * INTERVAL 1 MICROSECOND")
 
 
 def sent_on() -> Column:
     """The UTC day on which a message was sent."""
-    return F.col("sent_at").cast("date").alias("sent_on")
+    return F.expr("date(sent_at) AS sent_on")
 
 
-def period_number(moment: Column | str, length: timedelta) -> Column:
-    """Which period of the given length, counted from 1970, holds a moment."""
-    moment = F.col(moment) if isinstance(moment, str) else moment
-    seconds = (moment - utc_time(_EPOCH)).cast("long")
-    return F.floor(seconds / length.total_seconds())
+def period_number(moment: str, length: timedelta) -> Column:
+    """Which period of the given length, counted from 1970, holds the time in a column."""
+    return F.expr(f"floor(bigint({moment} - {_EPOCH}) / {length.total_seconds()}D)")

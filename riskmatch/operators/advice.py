@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskmatch.models.network import Scorer
 from riskmatch.operators.events import events
@@ -15,16 +14,10 @@ from riskmatch.schemas import ADVICE, EVENTS, PROFILE, REJECTED_REQUESTS
 # The only columns of a request that advice changes.
 WRITTEN_BACK = (SCORE, "financial_status")
 
-_OUTCOME = [
-    *(name for name in ADVICE.names if name != "n_products"),
-    "reason",
-    "bad_column",
-]
-
 
 def first_events(admitted: DataFrame) -> DataFrame:
     """Each id's earliest event. A repeat costs a slot, but earns no second advice."""
-    return earliest_per_key(admitted.select(EVENTS.names), ["id"], "seq")
+    return earliest_per_key(admitted.selectExpr(*EVENTS.names), ["id"], "seq")
 
 
 def outcomes(first: DataFrame, needs: DataFrame, model: Scorer) -> DataFrame:
@@ -32,40 +25,37 @@ def outcomes(first: DataFrame, needs: DataFrame, model: Scorer) -> DataFrame:
 
     The event's client is the one charged and reported; the request's own client is not read.
     """
-    profiles = needs.select("id", *PROFILE.names, F.lit(True).alias("known"))
-    known = F.col("known")
+    profiles = needs.selectExpr("id", *PROFILE.names, "true AS known")
     return (
         assess(first.join(profiles, "id", "left"), model)
-        .withColumns(
-            {
-                "model_name": model.label(),
-                "reason": F.when(known, F.col("reason")).otherwise("unknown_id"),
-                "bad_column": F.when(known, F.col("bad_column")),
-            }
+        .withColumn("model_name", model.label())
+        .selectExpr(
+            *(name for name in ADVICE.names if name != "n_products"),
+            "if(known, reason, 'unknown_id') AS reason",
+            "if(known, bad_column, NULL) AS bad_column",
         )
-        .select(_OUTCOME)
     )
 
 
 def advised(outcome: DataFrame) -> DataFrame:
     """The outcomes that have a score."""
-    return outcome.where(F.col(SCORE).isNotNull()).drop("reason", "bad_column")
+    return outcome.where(f"{SCORE} IS NOT NULL").drop("reason", "bad_column")
 
 
 def refused(outcome: DataFrame) -> DataFrame:
     """The outcomes that have none, with the reason."""
-    return outcome.where(F.col(SCORE).isNull()).select(REJECTED_REQUESTS.names)
+    return outcome.where(f"{SCORE} IS NULL").selectExpr(*REJECTED_REQUESTS.names)
 
 
 def log_outcomes(
     messages: DataFrame, needs: DataFrame, model: Scorer, quota: int = QUOTA
 ) -> DataFrame:
-    """The outcomes of a whole message log. The quota is charged first, so unknown ids cost a slot."""
+    """The outcomes of a whole log. The quota is charged first, so an unknown id costs a slot."""
     return outcomes(first_events(admit(events(messages), quota)), needs, model)
 
 
 def advise(
     messages: DataFrame, needs: DataFrame, products: DataFrame, model: Scorer, quota: int = QUOTA
 ) -> DataFrame:
-    """For each client's first requests in a log: the predicted risk and how many products suit it."""
+    """For each client's first requests in a log: the risk, and how many products suit it."""
     return Catalogue(products).count(advised(log_outcomes(messages, needs, model, quota)))

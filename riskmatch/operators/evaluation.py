@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -15,5 +14,6 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
     parse or score each row several times. It leaves the output of a generator alone, so the
     values are passed through one that yields a single row.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
+    others = (f"`{name}`" for name in rows.columns if name not in columns)
+    values = f"inline(array(struct({', '.join(columns)})))"
+    return rows.withColumns(dict(columns)).selectExpr(*others, values)

@@ -6,19 +6,42 @@ A payload is well-formed if it is one standard JSON object in UTF-8 whose member
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmatch.functions.times import as_utc
-from riskmatch.operators.evaluation import with_costly_columns
 from riskmatch.schemas import EVENTS, MESSAGES
 
 OK = "ok"
 
 # The spelling that nearly all senders use. It is cut apart without a JSON parser, which is
-# about four times faster; every other payload gets the full parse.
-_USUAL_SPELLING = r'\A\{"id" ?: ?[1-9][0-9]{0,17}, ?"client_id" ?: ?[1-9][0-9]{0,17}\}\z'
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# several times faster; every other payload gets the full parse.
+_IS_USUAL = r"""
+    string(payload) RLIKE r'\A\{"id" ?: ?[1-9][0-9]{0,17}, ?"client_id" ?: ?[1-9][0-9]{0,17}\}\z'
+"""
+
+# `from_json` ignores whatever follows the first value. So the payload is parsed as the first item
+# of a list whose second item, the payload's own hash, shows that nothing was left over.
+_ITEMS = """
+    CASE WHEN NOT _usual AND is_valid_utf8(string(payload)) THEN from_json(
+        concat('[', string(payload), ',{"id":', xxhash64(payload), '}]'),
+        'array<struct<id: variant, client_id: variant>>',
+        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))
+    END
+"""
+
+# A variant keeps the JSON type, which tells 6 from "6" and from 6.0.
+_MEMBERS = """
+    CASE WHEN _usual THEN struct(
+        bigint(substring_index(substring_index(string(payload), ',', 1), ':', -1)) AS id,
+        bigint(substring_index(substring_index(string(payload), ':', -1), '}', 1)) AS client_id)
+    WHEN size(_items) = 2 AND try_cast(get(_items, 1).id AS BIGINT) = xxhash64(payload) THEN struct(
+        if(schema_of_variant(get(_items, 0).id) = 'BIGINT',
+           try_cast(get(_items, 0).id AS BIGINT), NULL) AS id,
+        if(schema_of_variant(get(_items, 0).client_id) = 'BIGINT',
+           try_cast(get(_items, 0).client_id AS BIGINT), NULL) AS client_id)
+    END
+"""
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -26,64 +49,48 @@ def decode(messages: DataFrame) -> DataFrame:
 
     Both ids are null unless the status is 'ok'. No payload makes this fail.
     """
-    members = _read_members(messages)
-    request, client = F.col("id"), F.col("client_id")
-    return members.withColumns(
-        {
-            "status": F.when(request.isNull(), "bad_id")
-            .when(client.isNull(), "bad_client")
-            .otherwise(OK),
-            "id": F.when(client.isNotNull(), request),
-            "client_id": F.when(request.isNotNull(), client),
-        }
+    return _with_members(messages).selectExpr(
+        *messages.columns,
+        "if(client_id IS NULL, NULL, id) AS id",
+        "if(id IS NULL, NULL, client_id) AS client_id",
+        f"if(id IS NULL, 'bad_id', if(client_id IS NULL, 'bad_client', '{OK}')) AS status",
     )
 
 
 def events(messages: DataFrame) -> DataFrame:
     """The well-formed messages, as (seq, sent_at, id, client_id)."""
-    return _read_members(messages).where("id IS NOT NULL AND client_id IS NOT NULL").select(EVENTS.names)
+    complete = "id IS NOT NULL AND client_id IS NOT NULL"
+    return _with_members(messages).where(complete).selectExpr(*EVENTS.names)
+
+
+def malformed(messages: DataFrame) -> DataFrame:
+    """The other messages, with their raw bytes and the `reason`."""
+    return rejected(decode(messages.where(f"payload IS NULL OR NOT {_IS_USUAL}")))
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
-    """The malformed ones among decoded messages, with their raw bytes and the `reason`."""
-    return decoded.where(F.col("status") != OK).select(*MESSAGES.names, F.col("status").alias("reason"))
+    """Like `malformed`, for messages that are already decoded."""
+    return decoded.where(f"status != '{OK}'").selectExpr(*MESSAGES.names, "status AS reason")
 
 
 def announce(requests: DataFrame) -> DataFrame:
     """One message per request. Ids rise with insertion, so they also serve as `seq`."""
     return requests.select(
         F.col("id").alias("seq"),
-        as_utc(F.current_timestamp()).alias("sent_at"),
+        as_utc("current_timestamp()").alias("sent_at"),
         F.encode(F.to_json(F.struct("id", "client_id")), "UTF-8").alias("payload"),
     )
 
 
 def legible(messages: DataFrame) -> DataFrame:
     """Messages as (id, client_id, payload), with the payload as text."""
-    return decode(messages).select("id", "client_id", F.col("payload").cast("string"))
-
-
-def _read_members(messages: DataFrame) -> DataFrame:
-    text, usual = F.col("payload").cast("string"), F.col("_usual")
-    # `from_json` ignores whatever follows the first value. So the payload is parsed as the first
-    # item of a list whose second item, the payload's own hash, shows that nothing was left over.
-    seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"id":'), seal.cast("string"), F.lit("}]"))
-    items = F.from_json(sealed, "array<struct<id: variant, client_id: variant>>", _STANDARD_JSON)
-    parsed = messages.withColumn("_usual", text.rlike(_USUAL_SPELLING)).withColumn(
-        "_items", F.when(~usual & F.is_valid_utf8(text), items)
+    return decode(messages).selectExpr("id", "client_id", "string(payload) AS payload")
+
+
+def _with_members(messages: DataFrame) -> DataFrame:
+    # The generator keeps later filters from parsing again; see `with_costly_columns`.
+    return (
+        messages.selectExpr("*", f"{_IS_USUAL} AS _usual")
+        .selectExpr("*", f"{_ITEMS} AS _items")
+        .selectExpr(*messages.columns, f"inline(array({_MEMBERS}))")
     )
-    first, second = F.get("_items", 0), F.get("_items", 1)
-    whole = (F.size("_items") == 2) & (second["id"].try_cast("long") == seal)
-    usual_id = F.substring_index(F.substring_index(text, ",", 1), ":", -1)
-    usual_client = F.substring_index(F.substring_index(text, ":", -1), "}", 1)
-    members = {
-        name: F.when(usual, digits.cast("long")).when(whole, _integer(first[name]))
-        for name, digits in (("id", usual_id), ("client_id", usual_client))
-    }
-    return with_costly_columns(parsed, members).drop("_usual", "_items")
-
-
-def _integer(value: Column) -> Column:
-    """A JSON value if it is an integer literal of 64 bits; `"6"` and `7.0` are not."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmatch.session import shuffle_partitions
@@ -31,8 +29,8 @@ def join_on(
     if also is None:
         return rows.join(table, list(keys), how)
     renamed = {key: f"_other_{key}" for key in keys}
-    equal = [F.col(key) == F.col(other) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), [*equal, also], how).drop(*renamed.values())
+    equal = F.expr(" AND ".join(f"{key} = {other}" for key, other in renamed.items()))
+    return rows.join(table.withColumnsRenamed(renamed), equal & also, how).drop(*renamed.values())
 
 
 def join_skewed(
@@ -48,31 +46,60 @@ def join_skewed(
     Hot keys are found first, which reads `rows` once more. Each is split by `spread_by` over as
     many tasks as its share calls for, and only those keys' rows of `table` are repeated.
     """
-    splits = _hot_key_splits(rows, keys)
-    if not splits:
-        return join_on(rows, table, keys, how, also)
-    pairs = ", ".join(f"{key}L, {ways}" for key, ways in splits.items())
-    ways = F.coalesce(F.try_element_at(F.expr(f"map({pairs})"), _key_hash(keys)), F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return join_on(salted, repeated, [*keys, "_salt"], how, also).drop("_salt")
-
+    rows, table, keys = _split_hot_keys(rows, table, keys, spread_by)
+    return join_on(rows, table, keys, how, also).drop("_salt")
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    """A hash of whole-number keys that does not depend on their width."""
-    return F.xxhash64(*(F.col(key).cast("long") for key in keys))
 
+def join_as_of(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    since: str,
+    spread_by: str,
+    forward: bool = False,
+) -> DataFrame:
+    """Give each row the `table` row of its keys with the highest `since` up to its own `at`.
 
-def _hot_key_splits(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For the hash of each hot key, over how many tasks to spread it."""
-    total, frequent = (
-        rows.select(_key_hash(keys).alias("key"))
-        .agg(F.count("*"), F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS})"))
-        .first()
+    With `forward`, it is the lowest `since` from `at` on. Rows without a match get nulls. Both
+    sides are sorted together, so no pairs are formed however many candidates a row has. Hot keys
+    are split as in `join_skewed`; `since` must be unique within `keys` and not null.
+    """
+    values = [name for name in table.columns if name not in keys]
+    kept = rows.columns
+    rows, table, keys = _split_hot_keys(rows, table, keys, spread_by)
+    candidates = table.select(*keys, F.col(since).alias(at), F.struct(*values).alias("_candidate"))
+    is_row = F.col("_candidate").isNull()
+    order = F.desc_nulls_first(at) if forward else F.asc_nulls_first(at)
+    merged = Window.partitionBy(*keys).orderBy(order, is_row)
+    so_far = merged.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rows.unionByName(candidates, allowMissingColumns=True)
+        .withColumn("_match", F.last("_candidate", ignorenulls=True).over(so_far))
+        .where(is_row)
+        .select(*kept, "_match.*")
     )
+
+
+def _split_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the keys on which they meet, with a `_salt` among them if any key is hot."""
+    # The casts make the hash the same on both sides, whatever the width of their keys.
+    types = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+    total, frequent = rows.selectExpr(
+        "count(*)", f"approx_top_k({key_hash}, {_MAX_HOT_KEYS})"
+    ).first()
     # Pieces of half a task's share leave room for the other keys that land in the same task.
     piece = max(total / (2 * shuffle_partitions(rows.sparkSession)), MIN_HOT_ROWS)
-    return {key: math.ceil(count / piece) for key, count in frequent or () if count > piece}
+    splits = [f"{key}L, {math.ceil(n / piece)}" for key, n in frequent or () if n > piece]
+    if not splits:
+        return rows, table, list(keys)
+    ways = f"coalesce(try_element_at(map({', '.join(splits)}), {key_hash}), 1)"
+    salted = rows.withColumn("_salt", F.expr(f"pmod(hash({spread_by}), {ways})"))
+    repeated = table.withColumn("_salt", F.expr(f"explode(sequence(0, {ways} - 1))"))
+    return salted, repeated, [*keys, "_salt"]
 
 
 class KeySelection:
@@ -97,8 +124,8 @@ class KeySelection:
     def prune(self, table: DataFrame) -> DataFrame:
         """The rows with the selected keys, and perhaps some others."""
         if self.ranges is not None:
-            inside = (F.col(self.key).between(low, high) for low, high in self.ranges)
-            table = table.where(reduce(operator.or_, inside, F.lit(False)))
+            inside = (f"{self.key} BETWEEN {low}L AND {high}L" for low, high in self.ranges)
+            table = table.where(" OR ".join(inside) or "false")
         if self.is_small:
             table = table.join(F.broadcast(self.keys), self.key, "left_semi")
         return table

@@ -13,121 +13,125 @@ request with every product. Two observations avoid this:
 from __future__ import annotations
 
 import itertools
-import json
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskmatch.functions.features import finite_or_null
-from riskmatch.functions.suitability import shares_goal, within_appetite
+from riskmatch.functions.suitability import GOAL_FLAGS, PRODUCT_FLAGS, shares_goal, within_appetite
 from riskmatch.operators import joins, ordered
 from riskmatch.operators.per_key import first_per_key
 from riskmatch.operators.scoring import SCORE
 from riskmatch.session import concurrently, shuffle_partitions
 from riskmatch.sources.files import stage
 
-# A catalogue is small up to this many products, and pairs of a product and a (goal, step).
+# A catalogue of up to this many products is held in memory, like the build side of a join.
 SMALL_PRODUCTS = 1_000
-SMALL_PAIRS = 2_000_000
 
-# Up to this many distinct risks are searched directly; beyond it, ranges of them are.
+# With more distinct risks than this, requests and products are sorted together instead.
 MAX_STEPS = 50_000
 
 _MAX_FLAG_PAIRS = 256
-_REQUEST_FLAGS = ("income_investment", "accumulation_investment")
+_MAX_CUTS = 1_024
+
+# Folds the values of all rungs up to the current one, in a window that is ordered by risk.
+Accumulator = Callable[[Column, WindowSpec], Column]
 
 
 class Catalogue:
     """Products, with one row each, prepared for matching.
 
     Requests need the two goal flags, a score and a unique `id`. A score that is null or not
-    finite suits nothing. Each method checks the catalogue's size before it broadcasts anything.
+    finite suits nothing. The catalogue is measured first, and its size picks each method's plan:
+
+    * `is_small`: all answers are worked out in advance and broadcast.
+    * `steps` lists its distinct risks: one running total per goal and risk is broadcast.
+    * Otherwise nothing is broadcast, and requests meet the running totals in an as-of join.
     """
 
     def __init__(self, products: DataFrame):
         self.spark = products.sparkSession
-        products = products.drop("product_name").where(~F.isnan("risk") & F.col("risk").isNotNull())
-        head = products.limit(SMALL_PRODUCTS + 1).toArrow()
+        self.products = products.drop("product_name").where("risk IS NOT NULL AND NOT isnan(risk)")
+        head = self.products.limit(SMALL_PRODUCTS + 1).toArrow()
         if head.num_rows <= SMALL_PRODUCTS:
-            self.products = self.spark.createDataFrame(head, products.schema)
-            self.n_products = head.num_rows
-            self.flag_pairs = set(zip(head["income"].to_pylist(), head["accumulation"].to_pylist()))
-            risks = head["risk"].to_pylist()
+            self.products = self.spark.createDataFrame(head, self.products.schema)
+            self.n_products, risks = head.num_rows, head["risk"].to_pylist()
+            self.flag_pairs = set(zip(*(head[flag].to_pylist() for flag in PRODUCT_FLAGS)))
         else:
-            self.products = products
-            counts, risks = concurrently(
-                self.spark,
-                lambda: products.groupBy("income", "accumulation").count().take(_MAX_FLAG_PAIRS + 1),
-                lambda: products.select("risk").distinct().limit(MAX_STEPS + 1).toArrow(),
-            )
-            self.n_products = sum(row["count"] for row in counts)
-            self.flag_pairs = {(row.income, row.accumulation) for row in counts}
-            risks = risks["risk"].to_pylist()
+            counts, risks = concurrently(self.spark, self._flag_counts, self._distinct_risks)
+            self.n_products, self.flag_pairs = sum(counts.values()), set(counts)
         if len(self.flag_pairs) > _MAX_FLAG_PAIRS:
             raise ValueError("a product's income and accumulation must be flags, not amounts")
 
-        self.steps = ordered.sorted_finite(risks) if len(risks) <= MAX_STEPS else None
-        # Null stands for every flag value that no product has.
+        # None stands for every flag value that no product has.
         self.flag_values = [
             [None, *sorted({pair[side] for pair in self.flag_pairs} - {None})] for side in (0, 1)
         ]
         self.goals = list(itertools.product(*self.flag_values))
+        steps = ordered.sorted_finite(risks)
+        n_cells = len(self.goals) * (len(steps) + 1)
+        few_risks = len(risks) <= MAX_STEPS and 2 * n_cells <= joins.BROADCAST_ROWS
+        self.steps = steps if few_risks else None
         self.is_small = (
-            self.n_products <= SMALL_PRODUCTS
-            and self.steps is not None
-            and self.n_products * len(self.goals) * len(self.steps) <= SMALL_PAIRS
+            few_risks
+            and self.n_products <= SMALL_PRODUCTS
+            and self.n_products * n_cells <= joins.BROADCAST_ROWS
         )
 
-    def goal(self, income: str = _REQUEST_FLAGS[0], accumulation: str = _REQUEST_FLAGS[1]) -> Column:
+    def goal(self, flags: Sequence[str] = GOAL_FLAGS) -> Column:
         """The number of the goal that a pair of flag columns stands for."""
 
         def position(flag: str, values: Sequence[int | None]) -> str:
             cases = " ".join(f"WHEN {value} THEN {n}" for n, value in enumerate(values) if n)
             return f"CASE {flag} {cases} ELSE 0 END" if cases else "0"
 
-        incomes, accumulations = self.flag_values
-        return F.expr(
-            f"{position(income, incomes)} * {len(accumulations)}"
-            f" + {position(accumulation, accumulations)}"
-        )
+        income, accumulation = map(position, flags, self.flag_values)
+        return F.expr(f"{income} * {len(self.flag_values[1])} + {accumulation}")
+
+    def flags_of(self, goal: int) -> list[str]:
+        """The two flags of a goal, as SQL literals."""
+        return [f"int({'NULL' if value is None else value})" for value in self.goals[goal]]
 
     @cached_property
     def offers(self) -> DataFrame:
         """Each product under every `goal` that it serves."""
-        listed = ", ".join(
-            f"struct({n} AS goal, {_int_sql(income)} AS income, {_int_sql(accumulation)} AS accumulation)"
-            for n, (income, accumulation) in enumerate(self.goals)
+        served = ", ".join(
+            f"if({shares_goal(PRODUCT_FLAGS, self.flags_of(goal))}, {goal}, NULL)"
+            for goal in range(len(self.goals))
         )
-        served = F.filter(
-            F.expr(f"array({listed})"),
-            lambda goal: shares_goal(
-                goal["income"], goal["accumulation"], F.col("income"), F.col("accumulation")
-            ),
-        )
-        return self.products.withColumn("goal", F.explode(served["goal"])).drop("income", "accumulation")
+        listed = self.products.withColumn("goal", F.expr(f"explode(array({served}))"))
+        return listed.where("goal IS NOT NULL").drop(*PRODUCT_FLAGS)
 
     def pairs(
-        self, requests: DataFrame, score: str = SCORE, how: str = "inner", also: Column | None = None
+        self,
+        requests: DataFrame,
+        score: str = SCORE,
+        how: str = "inner",
+        also: Column | None = None,
     ) -> DataFrame:
         """One row per request and suitable product that `also` meets a further condition."""
-        suits = within_appetite(F.col("risk"), finite_or_null(score))
+        suits = F.expr(within_appetite("risk", score))
         suits = suits if also is None else suits & also
-        requests = requests.withColumn("goal", self.goal())
+        requests, offers, keys = requests.withColumn("goal", self.goal()), self.offers, ["goal"]
         if self.n_products * len(self.goals) <= joins.BROADCAST_ROWS:
-            return joins.join_on(requests, F.broadcast(self.offers), ["goal"], how, suits).drop("goal")
-        # There are only a few goals, so all of them are hot keys.
-        ways = shuffle_partitions(self.spark)
-        salted = requests.withColumn("_salt", F.pmod(F.hash("id"), F.lit(ways)))
-        offers = self.offers.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
-        return joins.join_on(salted, offers, ["goal", "_salt"], how, suits).drop("goal", "_salt")
+            offers = F.broadcast(offers)
+        else:
+            # There are only a few goals, so all of them are hot keys.
+            ways, keys = shuffle_partitions(self.spark), ["goal", "_salt"]
+            requests = requests.withColumn("_salt", F.expr(f"pmod(hash(id), {ways})"))
+            offers = offers.withColumn("_salt", F.expr(f"explode(sequence(0, {ways - 1}))"))
+        return joins.join_on(requests, offers, keys, how, suits).drop(*keys)
 
     def summarise(self, requests: DataFrame, *aggregates: Column, score: str = SCORE) -> DataFrame:
-        """Add aggregates over each request's suitable products; null where there are none."""
+        """Add aggregates over each request's suitable products; null where there are none.
+
+        Beyond a small catalogue this visits every suitable pair, which `count` and `best` avoid.
+        """
         if not self.is_small:
-            flagged = requests.select("id", score, *_REQUEST_FLAGS)
+            flagged = requests.select("id", score, *GOAL_FLAGS)
             summaries = self.pairs(flagged, score).groupBy("id").agg(*aggregates)
             return requests.join(summaries, "id", "left")
         cells = self._cells.groupBy("goal", "step").agg(*aggregates)
@@ -136,184 +140,110 @@ class Catalogue:
 
     def count(self, requests: DataFrame, score: str = SCORE, name: str = "n_products") -> DataFrame:
         """Add the number of suitable products, 0 included."""
+
+        def running_sum(value: Column, window: WindowSpec) -> Column:
+            return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0))
+
+        tally = F.expr(f"count(*) AS {name}")
         if self.is_small:
-            counted = self.summarise(requests, F.count("*").alias(name), score=score)
+            counted = self.summarise(requests, tally, score=score)
         else:
-            rungs = self.offers.groupBy("goal", "risk").agg(F.count("*").alias(name))
-            counted = self._climb(requests, score, rungs, name, _running_sum)
-        return counted.withColumn(name, F.coalesce(name, F.lit(0)))
+            rungs = self.offers.groupBy("goal", "risk").agg(tally)
+            counted = self._climb(requests, score, rungs, name, running_sum)
+        return counted.withColumn(name, F.expr(f"coalesce({name}, 0)"))
 
     def best(self, requests: DataFrame, limit: int, score: str = SCORE) -> DataFrame:
         """Add `best`: up to `limit` suitable products as (risk, product_id), riskiest first.
 
         Ties go to the lowest product id. The array is null if no product suits.
         """
-        listed = F.collect_list(F.struct((-F.col("risk")).alias("caution"), "product_id"))
 
         def top(products: Column) -> Column:
-            return F.slice(F.sort_array(products), 1, limit)
+            return F.slice(F.array_sort(products, _riskiest_first), 1, limit)
 
         def running_top(value: Column, window: WindowSpec) -> Column:
             # Every rung holds a product, so the best ones lie within the last `limit` rungs.
             return top(F.flatten(F.collect_list(value).over(window.rowsBetween(1 - limit, 0))))
 
+        listed = F.collect_list(F.struct("risk", "product_id"))
         if self.is_small:
-            chosen = self.summarise(requests, top(listed).alias("best"), score=score)
-        else:
-            leaders = first_per_key(self.offers, ["goal", "risk"], ["product_id"], limit, "place")
-            rungs = leaders.groupBy("goal", "risk").agg(listed.alias("best"))
-            chosen = self._climb(requests, score, rungs, "best", running_top)
-        readable = F.transform(
-            "best", lambda item: F.struct((-item["caution"]).alias("risk"), item["product_id"].alias("product_id"))
-        )
-        return chosen.withColumn("best", readable)
-
-    def demand(
-        self,
-        requests: DataFrame,
-        sums: Mapping[str, Column],
-        maxima: Mapping[str, Column] | None = None,
-        score: str = SCORE,
-    ) -> DataFrame:
-        """Per product, sums and maxima over the requests that it suits; null or no row if none."""
-        maxima = maxima or {}
-        points = requests.select(
-            self.goal().alias("goal"),
-            finite_or_null(score).alias("risk"),
-            *(value.alias(name) for name, value in {**sums, **maxima}.items()),
-        )
-        return (
-            self._at_or_above(points, self.offers, list(sums), list(maxima))
-            .groupBy("product_id")
-            .agg(*_folds(list(sums), list(maxima)))
-        )
+            return self.summarise(requests, top(listed).alias("best"), score=score)
+        leaders = first_per_key(self.offers, ["goal", "risk"], ["product_id"], limit, "place")
+        rungs = leaders.groupBy("goal", "risk").agg(listed.alias("best"))
+        return self._climb(requests, score, rungs, "best", running_top)
 
-    def distinct_clients(self, requests: DataFrame, score: str = SCORE) -> DataFrame:
-        """Per product, `n_clients`: exactly how many clients have a request that it suits.
+    def _flag_counts(self) -> dict[tuple[int | None, int | None], int]:
+        counts = self.products.groupBy(*PRODUCT_FLAGS).count().take(_MAX_FLAG_PAIRS + 1)
+        return {(income, accumulation): count for income, accumulation, count in counts}
 
-        For products with the same flags, a client is reached up to the highest score among
-        their requests that share a goal with those flags. That leaves one number per client and
-        pair of flags, and counting numbers above a risk needs no sets of clients.
-        """
-        goals = sorted(self.goals.index(pair) for pair in self.flag_pairs) or [0]
-        flags = [F.col(name) for name in _REQUEST_FLAGS]
-        highest = [
-            F.struct(
-                F.lit(goal).alias("goal"),
-                F.max(
-                    F.when(shares_goal(*flags, *map(F.lit, self.goals[goal])), finite_or_null(score))
-                ).alias("risk"),
-            )
-            for goal in goals
-        ]
-        points = (
-            requests.groupBy("client_id")
-            .agg(F.array(*highest).alias("highest"))
-            .select(F.inline("highest"), F.lit(1).alias("n_clients"))
-        )
-        products = self.products.withColumn("goal", self.goal("income", "accumulation"))
-        return self._at_or_above(points, products, ["n_clients"], []).select("product_id", "n_clients")
+    def _distinct_risks(self) -> list[float]:
+        risks = self.products.select("risk").distinct().limit(MAX_STEPS + 1)
+        return risks.toArrow()["risk"].to_pylist()
 
     @cached_property
     def _cells(self) -> DataFrame:
         """A small catalogue's products under every (goal, step) that they suit."""
-        offers = self.offers.where(F.col("risk") < math.inf).coalesce(1)
+        offers = self.offers.where("risk < double('inf')").coalesce(1)
         stepped = ordered.with_range(offers, "risk", self.steps, "step")
-        return stepped.withColumn("step", F.explode(F.sequence("step", F.lit(len(self.steps)))))
+        return stepped.withColumn("step", F.expr(f"explode(sequence(step, {len(self.steps)}))"))
 
     @cached_property
     def _cuts(self) -> list[float]:
-        if self.steps is not None:
-            return self.steps
-        return ordered.cut_points(self.products.select("risk").distinct(), "risk", ordered.MAX_RANGES)
+        """Risks that divide the distinct risks into ranges of about equal size."""
+        if self.steps is None:
+            return ordered.cut_points(self.products.select("risk").distinct(), "risk")
+        return self.steps[:: 1 + len(self.steps) // _MAX_CUTS]
 
     def _place(self, requests: DataFrame, score: str, cuts: Sequence[float]) -> DataFrame:
         with_goal = requests.withColumn("goal", self.goal())
         return ordered.with_range(with_goal, finite_or_null(score), cuts, "step")
 
     def _climb(
-        self,
-        requests: DataFrame,
-        score: str,
-        rungs: DataFrame,
-        name: str,
-        accumulate: Callable[[Column, WindowSpec], Column],
-    ) -> DataFrame:
-        """Give each request the accumulated `name` of its goal's rungs up to its score.
-
-        `rungs` has one row per goal and risk. They are accumulated within each step, on top of
-        a floor rung that carries the total of all lower steps, so no task sees a whole goal.
-        """
-        value, cuts = F.col(name), self._cuts
-        inside = Window.partitionBy("goal", "step").orderBy(F.col("risk").asc_nulls_first())
-        across = Window.partitionBy("goal").orderBy("step")
-        rungs = ordered.with_range(rungs, "risk", cuts, "step")
-        step_totals = (
-            rungs.withColumn(name, accumulate(value, inside))
-            .groupBy("goal", "step")
-            .agg(F.max_by(name, "risk").alias(name))
-        )
-        next_used = F.lead("step", default=len(cuts) + 1).over(across)
-        floors = step_totals.withColumns({name: accumulate(value, across), "_until": next_used}).select(
-            "goal", F.explode(F.sequence(F.col("step") + 1, "_until")).alias("step"), name
-        )
-        ladder = rungs.unionByName(floors, allowMissingColumns=True).select(
-            "goal",
-            "step",
-            F.coalesce("risk", F.lit(-math.inf)).alias("_from"),
-            F.lead("risk", default=math.inf).over(inside).alias("_below"),
-            accumulate(value, inside).alias(name),
-        )
-
-        placed, keys = self._place(requests, score, cuts), ["goal", "step"]
-        on_rung = (F.col("_from") <= F.col(score)) & (F.col(score) < F.col("_below"))
-        n_risks = self.n_products if self.steps is None else len(self.steps)
-        if len(self.goals) * (n_risks + len(cuts)) <= joins.BROADCAST_ROWS:
-            found = joins.join_on(placed, F.broadcast(ladder), keys, "left", on_rung)
-        else:
-            found = joins.join_skewed(stage(placed), ladder, keys, "id", "left", on_rung)
-        return found.drop(*keys, "_from", "_below")
-
-    def _at_or_above(
-        self, points: DataFrame, products: DataFrame, sums: Sequence[str], maxima: Sequence[str]
+        self, requests: DataFrame, score: str, rungs: DataFrame, name: str, accumulate: Accumulator
     ) -> DataFrame:
-        """For each product, the measures of all points of its `goal` at or above its `risk`."""
-        products = products.select("product_id", "goal", (-F.col("risk")).alias("caution"))
-        points = points.where(F.col("risk").isNotNull())
+        """Give each request the accumulated `name` of its goal's rungs up to its score."""
+        keys, ladder = ["goal", "step"], _ladder(rungs, self._cuts, name, accumulate)
+        placed = self._place(requests, score, self._cuts)
         if self.steps is None:
-            points = points.withColumn("caution", -F.col("risk"))
+            found = joins.join_as_of(stage(placed), ladder, keys, score, "_from", "id")
         else:
-            # Lowering each point to its step changes no result and lets them be summed early.
-            edges = F.from_json(F.lit(json.dumps([-math.inf, *self.steps])), "array<double>")
-            points = ordered.with_range(points, "risk", self.steps, "step")
-            points = points.withColumn("caution", -edges[F.col("step")])
-        levels = (
-            points.unionByName(products.drop("product_id"), allowMissingColumns=True)
-            .groupBy("goal", "caution")
-            .agg(*_folds(sums, maxima))
-        )
-        cuts = []
-        if self.steps is None:
-            levels = stage(levels)
-            cuts = ordered.cut_points(levels, "caution")
-        totals = ordered.running(
-            levels,
-            "caution",
-            cuts,
-            ["goal"],
-            sums={name: F.col(name) for name in sums},
-            maxima={name: F.col(name) for name in maxima},
-        )
-        return products.join(totals, ["goal", "caution"])
-
-
-def _running_sum(value: Column, window: WindowSpec) -> Column:
-    return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0))
-
+            # A request is compared with the few rungs between two cuts: 50 at the very most.
+            on_rung = F.expr(f"_from <= {score} AND {score} < _below")
+            found = joins.join_on(placed, F.broadcast(ladder), keys, "left", on_rung)
+        return found.drop(*keys, "_from", "_below")
 
-def _folds(sums: Sequence[str], maxima: Sequence[str]) -> list[Column]:
-    return [F.sum(name).alias(name) for name in sums] + [F.max(name).alias(name) for name in maxima]
 
+def _ladder(rungs: DataFrame, cuts: Sequence[float], name: str, fold: Accumulator) -> DataFrame:
+    """Accumulate `name` over rungs, one per goal and risk, into spans of `_from` to `_below`.
 
-def _int_sql(value: int | None) -> str:
-    return f"int({'NULL' if value is None else value})"
+    The rungs are accumulated between the cuts, on top of a floor rung that carries the total of
+    everything lower, so no task sees a whole goal.
+    """
+    value = F.col(name)
+    inside = Window.partitionBy("goal", "step").orderBy(F.asc_nulls_first("risk"))
+    across = Window.partitionBy("goal").orderBy("step")
+    rungs = ordered.with_range(rungs, "risk", cuts, "step")
+    floors = (
+        rungs.withColumn(name, fold(value, inside))
+        .groupBy("goal", "step")
+        .agg(F.max_by(name, "risk").alias(name))
+        .withColumns(
+            {name: fold(value, across), "_next": F.lead("step", 1, len(cuts)).over(across)}
+        )
+        .where("step < _next")
+        .selectExpr("goal", "explode(sequence(step + 1, _next)) AS step", name)
+    )
+    return rungs.unionByName(floors, allowMissingColumns=True).select(
+        "goal",
+        "step",
+        F.coalesce("risk", F.lit(-math.inf)).alias("_from"),
+        F.lead("risk", 1, math.inf).over(inside).alias("_below"),
+        fold(value, inside).alias(name),
+    )
+
+
+def _riskiest_first(one: Column, other: Column) -> Column:
+    def rank(product: Column) -> Column:
+        return F.struct((-product["risk"]).alias("caution"), product["product_id"].alias("id"))
+
+    return F.when(rank(one) < rank(other), -1).otherwise(1)

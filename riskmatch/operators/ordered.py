@@ -32,18 +32,20 @@ def sorted_finite(values: Sequence[float]) -> list[float]:
 
 
 def with_range(rows: DataFrame, value: Column | str, cuts: Sequence[float], name: str) -> DataFrame:
-    """Add how many of the `cuts` are at or below `value`, found by binary search."""
-    value = (F.col(value) if isinstance(value, str) else value).cast("double")
+    """Set `name` to how many of the `cuts` are at or below `value`, found by binary search."""
+    others = [f"`{other}`" for other in rows.columns if other != name]
+    value = F.expr(value) if isinstance(value, str) else value
+    # The sum is a double, and it turns -0.0, which the search would put below 0.0, into 0.0.
+    rows = rows.withColumn("_value", value + 0.0)
     if not cuts:
-        return rows.withColumn(name, F.when(value.isNotNull(), 0))
+        return rows.selectExpr(*others, f"if(_value IS NULL, NULL, 0) AS {name}")
     search = Bucketizer(
         splits=[-math.inf, *cuts, math.inf],
         inputCol="_value",
         outputCol="_found",
         handleInvalid="keep",
     )
-    found = search.transform(rows.withColumn("_value", value + 0.0))
-    return found.select(*rows.columns, F.col("_found").cast("int").alias(name, metadata={}))
+    return search.transform(rows).selectExpr(*others, f"int(_found) AS {name}")
 
 
 def running(
@@ -72,9 +74,8 @@ def running(
 
     # One row per key and range, so at most MAX_RANGES rows meet in this window.
     before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ranged.groupBy(*groups).agg(
-        *(fold(fold(value)).over(before).alias(f"_{name}") for name, (fold, value) in measures.items())
-    )
+    earlier = {name: fold(fold(value)).over(before) for name, (fold, value) in measures.items()}
+    carried = ranged.groupBy(*groups).agg(*(earlier[name].alias(f"_{name}") for name in measures))
     totals = {name: F.greatest(name, f"_{name}") for name in maxima or ()}
     totals |= {
         name: F.coalesce(F.col(name) + F.col(f"_{name}"), name, f"_{name}") for name in sums or ()

@@ -1,10 +1,10 @@
-"""Choosing rows per key. Every task trims its own rows before the shuffle, so hot keys are cheap."""
+"""Choosing rows per key. Every task trims its own rows before the shuffle: hot keys are cheap."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # How many requests a client may have admitted, for life.
@@ -12,15 +12,17 @@ QUOTA = 5
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, position: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, position: str
 ) -> DataFrame:
-    """The first `limit` rows of each key, with their `position` counted from 1."""
+    """The first `limit` rows of each key, with their `position` counted from 1.
+
+    Spark trims before the shuffle for limits up to `spark.sql.optimizer.windowGroupLimitThreshold`,
+    which is 1,000 by default.
+    """
     if limit < 0:
         raise ValueError(f"the limit must not be negative, got {limit}")
-    numbered = rows.withColumn(
-        position, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    )
-    return numbered.where(F.col(position) <= limit)
+    number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return rows.withColumn(position, F.expr(number)).where(f"{position} <= {limit}")
 
 
 def admit(
@@ -31,16 +33,20 @@ def admit(
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
-    """Per key, the row that is highest in the `order` columns."""
-    rank = order[0] if len(order) == 1 else F.struct(*order)
-    return _one_per_key(rows, keys, lambda name: F.max_by(name, rank))
+    """Per key, the row that is highest in the `order` columns. Rows that tie must be copies."""
+    return _one_per_key(rows, keys, "max_by", order)
 
 
-def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Per key, the row that is lowest in the `order` column."""
-    return _one_per_key(rows, keys, lambda name: F.min_by(name, order))
+def earliest_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """Per key, the row that is lowest in the `order` columns. Rows that tie must be copies."""
+    return _one_per_key(rows, keys, "min_by", order)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], choose) -> DataFrame:
-    chosen = [choose(name).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*chosen).select(rows.columns)
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], choose: str, order: Sequence[str]
+) -> DataFrame:
+    # Choosing column by column, not one struct, lets Spark skip the columns that nobody reads.
+    rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
+    others = [name for name in rows.columns if name not in keys]
+    chosen = (F.expr(f"{choose}({name}, {rank}) AS {name}") for name in others)
+    return rows.groupBy(*keys).agg(*chosen).selectExpr(*rows.columns)

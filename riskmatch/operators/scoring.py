@@ -26,12 +26,13 @@ def with_inputs(requests: DataFrame, scaler: Scaler | None = None) -> DataFrame:
 def with_scores(requests: DataFrame, models: Mapping[str, Scorer]) -> DataFrame:
     """All requests, with one score column per model; null where a request is not scorable."""
     inputs = model_inputs()
-    return with_costly_columns(requests, {name: model.score(inputs) for name, model in models.items()})
+    scores = {name: model.score(inputs) for name, model in models.items()}
+    return with_costly_columns(requests, scores)
 
 
 def score(requests: DataFrame, model: Scorer, name: str = SCORE) -> DataFrame:
     """The scorable requests, with their score as `name`."""
-    return with_scores(requests, {name: model}).where(F.col(name).isNotNull())
+    return with_scores(requests, {name: model}).where(f"{name} IS NOT NULL")
 
 
 def assess(requests: DataFrame, model: Scorer) -> DataFrame:
@@ -43,11 +44,9 @@ def assess(requests: DataFrame, model: Scorer) -> DataFrame:
     inputs = model_inputs()
     figures = {SCORE: model.score(inputs), "financial_status": inputs[-1]}
     scored = with_costly_columns(requests, figures)
-    unscored = F.col(SCORE).isNull()
-    faults = scored.withColumn("_fault", F.when(unscored, profile_fault()))
-    return faults.withColumns(
-        {
-            "reason": F.when(unscored, F.coalesce("_fault.reason", F.lit("overflow"))),
-            "bad_column": F.col("_fault.bad_column"),
-        }
-    ).drop("_fault")
+    unscored = F.expr(f"{SCORE} IS NULL")
+    return scored.withColumn("_fault", F.when(unscored, profile_fault())).selectExpr(
+        *scored.columns,
+        f"if({SCORE} IS NULL, coalesce(_fault.reason, 'overflow'), NULL) AS reason",
+        "_fault.bad_column",
+    )

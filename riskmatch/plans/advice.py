@@ -11,7 +11,7 @@ from riskmatch.functions.times import sent_on
 from riskmatch.models.network import Scorer
 from riskmatch.operators.advice import WRITTEN_BACK, advise, advised, log_outcomes, refused
 from riskmatch.operators.changes import product_versions
-from riskmatch.operators.events import OK, decode, events, rejected
+from riskmatch.operators.events import OK, decode, events, malformed
 from riskmatch.operators.matching import Catalogue
 from riskmatch.operators.per_key import QUOTA, admit
 from riskmatch.operators.scoring import SCORE, with_scores
@@ -43,7 +43,7 @@ def backfill(
         spark,
         lambda: stage(log_outcomes(messages, needs.read(), model, quota)),
         lambda: Catalogue(products),
-        lambda: write_table(rejected(decode(messages)), f"{output}/rejected_messages"),
+        lambda: write_table(malformed(messages), f"{output}/rejected_messages"),
     )
     scored = advised(outcome)
     listed = catalogue.summarise(scored, F.sort_array(F.collect_list("product_id")).alias("suitable"))

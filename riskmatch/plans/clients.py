@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskmatch.functions.suitability import GOAL_FLAGS
 from riskmatch.models.segments import assign_segments
 from riskmatch.operators.matching import Catalogue
 from riskmatch.operators.ordered import cut_points, with_previous
 from riskmatch.operators.per_key import latest_per_key
 from riskmatch.operators.scoring import SCORE, SLOTS, score, with_inputs
-from riskmatch.plans.products import GOAL_FLAGS
 from riskmatch.schemas import PROFILE
 from riskmatch.session import concurrently
 from riskmatch.sources.dataset import Dataset

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskmatch.functions.times import sent_on
-from riskmatch.operators.events import OK, announce, decode, events, legible, rejected
+from riskmatch.operators.events import OK, announce, events, legible, malformed
 from riskmatch.operators.ordered import cut_points, running
 from riskmatch.plans.intake import highest_id
 from riskmatch.session import concurrently
@@ -94,7 +94,7 @@ def split_messages(messages: DataFrame, output: str) -> tuple[DataFrame, DataFra
     typed, rejects = concurrently(
         messages.sparkSession,
         lambda: write_table(events(messages), f"{output}/events"),
-        lambda: write_table(rejected(decode(messages)), f"{output}/rejected_messages"),
+        lambda: write_table(malformed(messages), f"{output}/rejected_messages"),
     )
     return typed, rejects
 

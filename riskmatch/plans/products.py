@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmatch.functions.features import is_assessed
+from riskmatch.functions.suitability import GOAL_FLAGS
 from riskmatch.operators.changes import current_products, latest_product_changes
 from riskmatch.operators.matching import Catalogue
+from riskmatch.operators.reach import demand, distinct_clients
 from riskmatch.operators.scoring import SCORE, score
 from riskmatch.session import concurrently
 from riskmatch.sources.dataset import Dataset
 from riskmatch.sources.files import stage, work_folder
 from riskmatch.sources.tables import DELETED, Table
 
-GOAL_FLAGS = ("income_investment", "accumulation_investment")
-
 
 def apply_changes(changes: DataFrame, products: Table) -> None:
     """Add, correct and withdraw products in one step, by each product's latest change."""
@@ -72,11 +72,11 @@ def product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     scored, catalogue = _scored_against(data, data["products"])
     scored = stage(scored.select("client_id", *GOAL_FLAGS, SCORE))
-    demand = catalogue.demand(scored, sums={"n_requests": F.lit(1), "total_risk": F.col(SCORE)})
+    totals = demand(catalogue, scored, sums={"n_requests": F.lit(1), "total_risk": F.col(SCORE)})
     return (
         data["products"]
-        .join(demand, "product_id", "left")
-        .join(catalogue.distinct_clients(scored), "product_id", "left")
+        .join(totals, "product_id", "left")
+        .join(distinct_clients(catalogue, scored), "product_id", "left")
         .withColumn("mean_risk", F.col("total_risk") / F.col("n_requests"))
         .select("product_id", "n_requests", "n_clients", "mean_risk")
         .fillna(0, ["n_requests", "n_clients"])
@@ -92,7 +92,7 @@ def approx_market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     products = _market(data)
     scored, market = _scored_against(data, products)
-    reached = market.distinct_clients(scored)
+    reached = distinct_clients(market, scored)
     return products.select("product_id").join(reached, "product_id", "left").fillna(0)
 
 
@@ -119,9 +119,9 @@ def catalogue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each scorable request, how many suitable products the change feed gives and takes."""
     data = Dataset(spark, data_dir)
-    old = data["products"].withColumn("is_new", F.lit(False))
-    new = current_products(data["products"], data["product_changes"]).withColumn("is_new", F.lit(True))
-    scored, both = _scored_against(data, old.unionByName(new))
+    old, new = data["products"], current_products(data["products"], data["product_changes"])
+    editions = old.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true AS is_new"))
+    scored, both = _scored_against(data, editions)
     n_before, n_after = F.count_if(~F.col("is_new")), F.count_if("is_new")
     n_either = F.size(F.collect_set("product_id"))
     counts = {

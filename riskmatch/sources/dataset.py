@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskmatch import schemas
 from riskmatch.models.network import RiskModel
 from riskmatch.models.store import LIVE, load_model
+from riskmatch.sources import files
 from riskmatch.sources.folders import stream_parquet
 from riskmatch.sources.tables import ParquetTable
 
@@ -35,6 +36,10 @@ class Dataset:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def size(self, name: str) -> int:
+        """The bytes that a table takes up."""
+        return files.size(self.spark, self.path(name))
+
     def stream(self, name: str) -> DataFrame:
         """A table's rows as a stream, file by file in no particular order."""
         return stream_parquet(self.spark, self.path(name), SCHEMAS[name])

@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A row group is the least that a task can read or a lookup can skip. The rows here are narrow,
+# so even this size holds hundreds of thousands.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def _hadoop(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.{name}")
@@ -67,10 +71,15 @@ def copy(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
+def new_draft(folder: str) -> str:
+    """The path of a hidden subfolder, which readers of `folder` ignore until it is promoted."""
+    return f"{folder}/_draft-{uuid.uuid4().hex}"
+
+
 def write_draft(rows: DataFrame, folder: str, *partition_by: str) -> str:
-    """Write rows to a hidden subfolder, which readers of `folder` ignore until it is promoted."""
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    rows.write.parquet(draft, partitionBy=list(partition_by) or None)
+    draft = new_draft(folder)
+    writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(draft, partitionBy=list(partition_by) or None)
     return draft
 
 

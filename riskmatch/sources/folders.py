@@ -33,7 +33,7 @@ class BatchFolder:
     def publish(self, rows: DataFrame, batch: str) -> DataFrame:
         """Store a batch unless it is there already, and return it as stored."""
         if not self.has(batch):
-            draft = files.write_draft(rows.select(self.schema.names), self.path)
+            draft = files.write_draft(rows.selectExpr(*self.schema.names), self.path)
             files.promote(self.spark, draft, self.batch_path(batch))
         return self.read_batch(batch)
 
@@ -44,7 +44,7 @@ class BatchFolder:
         """All batches published so far."""
         if not files.exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(self.path).drop("batch")
 
     def stream(self) -> DataFrame:
         """The batches as they are published. A trigger never sees half of one."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Protocol
 
@@ -35,11 +35,16 @@ class Table(Protocol):
 
 
 @dataclass(frozen=True)
-class _Commit:
+class _Write:
+    """The note that is stored with each version of a table."""
+
     kind: str
     columns: list[str]
     tag: str | None = None
+    # A working copy's first version points to the data that it copies.
     source: str | None = None
+    # A compacted version holds the table as of this earlier one.
+    as_of: int | None = None
 
 
 class ParquetTable:
@@ -47,28 +52,38 @@ class ParquetTable:
 
     Each write adds one folder that holds only the changed rows and appears in a single rename.
     Its cost follows the change, not the table, and a reader sees all of it or none. Reading
-    joins the changes onto the last full version; `compact` writes a new full version.
+    joins the changes onto the last full version. `compact` writes a new full version, by itself
+    once `compact_after` changes have piled up.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = ("id",)
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str] = ("id",),
+        compact_after: int | None = None,
     ):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
-        self._seen: dict[int, _Commit] = {}
+        self.compact_after = compact_after
+        self._seen: dict[int, _Write] = {}
 
     def start_from(self, source: str) -> ParquetTable:
         """Make a new table a working copy of plain Parquet data, which stays untouched."""
-        if not self._history():
-            commit = _Commit("replace", self.schema.names, source=source)
-            self._commit(f"{self.path}/_draft-copy", commit)
+        if not self.exists():
+            write = _Write("replace", self.schema.names, source=source)
+            self._commit(files.new_draft(self.path), write)
         return self
 
-    def read(self) -> DataFrame:
-        return self._rows(self._current())
+    def exists(self) -> bool:
+        return bool(self._history())
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has been made."""
-        return any(commit.tag == tag for commit in self._history().values())
+        return any(write.tag == tag for write in self._history().values())
+
+    def read(self) -> DataFrame:
+        return self._rows(self._history())
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make `rows` the table's whole content."""
@@ -78,14 +93,11 @@ class ParquetTable:
         self._write("append", conform(rows, self.schema), tag)
 
     def update(self, changes: DataFrame, tag: str | None = None) -> None:
-        unknown = set(changes.columns) - set(self.schema.names)
-        if unknown:
+        if unknown := set(changes.columns) - set(self.schema.names):
             raise ValueError(f"{self.path} has no columns {sorted(unknown)}")
-        schema = self._part(self.keys + changes.columns)
-        pending = (commit for commit in self._current().values() if commit.kind == "update")
-        if any(commit.columns != schema.names for commit in pending):
-            self.compact()
-        self._write("update", conform(changes, schema), tag)
+        if not set(changes.columns) - set(self.keys):
+            raise ValueError("an update needs a column besides the key")
+        self._write("update", conform(changes, self._part(self.keys + changes.columns)), tag)
 
     def merge(self, rows: DataFrame, tag: str | None = None) -> None:
         if DELETED not in rows.columns:
@@ -93,89 +105,122 @@ class ParquetTable:
         self._write("merge", conform(rows, schema_of(self.schema, **{DELETED: BOOLEAN})), tag)
 
     def compact(self) -> None:
-        """Fold all changes into a full version, sorted by key so that lookups can skip files."""
-        current = self._current()
-        rows = self._rows(current).repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
-        draft = files.write_draft(rows, self.path)
-        self._commit(draft, _Commit("replace", self.schema.names), after=max(current, default=0))
+        """Fold all changes into a full version, sorted by key so that lookups can skip files.
+
+        Other jobs may go on reading and writing meanwhile.
+        """
+        history = self._history()
+        rows = self._rows(history).repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+        write = _Write("replace", self.schema.names, as_of=max(history, default=0))
+        self._commit(files.write_draft(rows, self.path), write)
 
     def _write(self, kind: str, rows: DataFrame, tag: str | None) -> None:
-        if tag is None or not self.has(tag):
-            self._commit(files.write_draft(rows, self.path), _Commit(kind, rows.columns, tag))
+        if tag is not None and self.has(tag):
+            return
+        self._commit(files.write_draft(rows, self.path), _Write(kind, rows.columns, tag))
+        if self.compact_after and len(_in_force(self._history())[1]) >= self.compact_after:
+            self.compact()
 
-    def _commit(self, draft: str, commit: _Commit, after: int | None = None) -> None:
-        files.write_text(self.spark, f"{draft}/_commit.json", json.dumps(asdict(commit)))
-        version = (max(self._history(), default=0) if after is None else after) + 1
+    def _commit(self, draft: str, write: _Write) -> None:
+        files.write_text(self.spark, f"{draft}/_write.json", json.dumps(asdict(write)))
+        version = max(self._history(), default=0) + 1
         while not files.promote(self.spark, draft, self._folder(version)):
-            if after is not None:
-                raise RuntimeError(f"{self.path} changed while it was compacted; try again")
             version += 1
-        self._seen[version] = commit
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
-    def _history(self) -> dict[int, _Commit]:
-        """All commits in order. Versions have no gaps, so only the new ones are looked up."""
-        version = len(self._seen) + 1
+    def _history(self) -> dict[int, _Write]:
+        """All writes in order. Versions have no gaps, so only the new ones are looked up."""
+        seen = dict(self._seen)
+        if seen:
+            version = max(seen) + 1
+        else:
+            version = min(map(int, files.names(self.spark, self.path, "version=")), default=1)
         while files.exists(self.spark, self._folder(version)):
-            note = files.read_text(self.spark, f"{self._folder(version)}/_commit.json")
-            self._seen[version] = _Commit(**json.loads(note))
+            note = files.read_text(self.spark, f"{self._folder(version)}/_write.json")
+            seen[version] = _Write(**json.loads(note))
             version += 1
-        return self._seen
-
-    def _current(self) -> dict[int, _Commit]:
-        """The last full version and the changes since."""
-        history = self._history()
-        first = max((v for v, commit in history.items() if commit.kind == "replace"), default=0)
-        return {version: commit for version, commit in history.items() if version >= first}
+        self._seen = seen
+        return seen
 
     def _part(self, columns: Sequence[str]) -> StructType:
         return StructType([field for field in self.schema.fields if field.name in columns])
 
-    def _scan(self, versions: Sequence[int], schema: StructType) -> DataFrame:
-        schema = schema_of(schema, version=LONG)
-        if not versions:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, versions))
-
-    def _rows(self, commits: dict[int, _Commit]) -> DataFrame:
-        def versions(*kinds: str) -> list[int]:
-            return [v for v, commit in commits.items() if commit.kind in kinds and not commit.source]
-
-        rows = self._scan(versions("replace", "append"), self.schema)
-        for version, commit in commits.items():
-            if commit.source:
-                copied = self.spark.read.schema(self.schema).parquet(commit.source)
-                rows = copied.withColumn("version", F.lit(version)).unionByName(rows)
-        if merges := versions("merge"):
-            changes = self._scan(merges, schema_of(self.schema, **{DELETED: BOOLEAN}))
-            changes = latest_per_key(changes, self.keys, "version")
-            kept = self._meet_later(rows, changes, "left_anti")
-            rows = kept.unionByName(changes.where(~F.col(DELETED)).drop(DELETED))
-        if updates := versions("update"):
-            columns = commits[updates[0]].columns
-            changes = latest_per_key(self._scan(updates, self._part(columns)), self.keys, "version")
-            changed = F.col("_new_version").isNotNull()
-            rows = self._meet_later(rows, changes, "left").withColumns(
-                {
-                    name: F.when(changed, F.col(f"_new_{name}")).otherwise(F.col(name))
-                    for name in columns
-                    if name not in self.keys
-                }
-            )
-        return rows.select(self.schema.names)
-
-    def _meet_later(self, rows: DataFrame, changes: DataFrame, how: str) -> DataFrame:
-        """Join each row to the change that was made to its key after the row was written."""
-        changes = changes.toDF(*(f"_new_{name}" for name in changes.columns))
-        same_key = [F.col(key) == F.col(f"_new_{key}") for key in self.keys]
-        return rows.join(changes, [*same_key, F.col("version") < F.col("_new_version")], how)
+    def _rows(self, history: dict[int, _Write]) -> DataFrame:
+        full, changes = _in_force(history)
+        if full is None:
+            rows = no_rows(self.spark, self.schema)
+        else:
+            base = history[full].source or self._folder(full)
+            rows = self.spark.read.schema(self.schema).parquet(base)
+        if not changes:
+            return rows
+
+        def of_kind(kind: str) -> dict[int, _Write]:
+            return {version: write for version, write in changes.items() if write.kind == kind}
+
+        rows = rows.withColumn("version", F.lit(0))
+        if appends := of_kind("append"):
+            rows = rows.unionByName(self._scan(appends, self.schema))
+        if merges := of_kind("merge"):
+            rows = self._merged(rows, merges)
+        if updates := of_kind("update"):
+            rows = self._updated(rows, updates)
+        return rows.selectExpr(*self.schema.names)
+
+    def _merged(self, rows: DataFrame, merges: dict[int, _Write]) -> DataFrame:
+        changes = self._scan(merges, schema_of(self.schema, **{DELETED: BOOLEAN}))
+        changes = latest_per_key(changes, self.keys, "version")
+        renamed = changes.toDF(*(f"_new_{name}" for name in changes.columns))
+        superseded = F.expr(f"{self._same_key()} AND version < _new_version")
+        kept = rows.join(renamed, superseded, "left_anti")
+        return kept.unionByName(changes.where(f"NOT {DELETED}").drop(DELETED))
+
+    def _updated(self, rows: DataFrame, updates: dict[int, _Write]) -> DataFrame:
+        """Give each column the value of its latest update, unless the row was written since."""
+        setters = {
+            name: [version for version, write in updates.items() if name in write.columns]
+            for name in self.schema.names
+            if name not in self.keys
+        }
+        setters = {name: versions for name, versions in setters.items() if versions}
+        latest, values = [], {}
+        for name, versions in setters.items():
+            listed = f"if(version IN ({', '.join(map(str, versions))}), version, NULL)"
+            when = "version" if len(versions) == len(updates) else listed
+            latest += [f"max_by({name}, {when}) AS _new_{name}", f"max({when}) AS _when_{name}"]
+            values[name] = F.expr(f"if(version < _when_{name}, _new_{name}, {name})")
+        changes = (
+            self._scan(updates, self._part([*self.keys, *setters]))
+            .groupBy(*(F.expr(f"{key} AS _new_{key}") for key in self.keys))
+            .agg(*map(F.expr, latest))
+        )
+        return rows.join(changes, F.expr(self._same_key()), "left").withColumns(values)
+
+    def _scan(self, versions: Iterable[int], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema_of(schema, version=LONG))
+        return reader.option("basePath", self.path).parquet(*map(self._folder, versions))
+
+    def _same_key(self) -> str:
+        return " AND ".join(f"{key} = _new_{key}" for key in self.keys)
+
+
+def _in_force(history: dict[int, _Write]) -> tuple[int | None, dict[int, _Write]]:
+    """The most recent full version, and the changes that it does not hold."""
+    holds = {
+        version: version if write.as_of is None else write.as_of
+        for version, write in history.items()
+        if write.kind == "replace"
+    }
+    full = max(holds, key=lambda version: (holds[version], version), default=None)
+    later = (version for version in history if version > holds.get(full, 0))
+    return full, {version: history[version] for version in later if version not in holds}
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store `rows` as the new content of the table at `path` and return them as stored."""
-    table = ParquetTable(rows.sparkSession, path, schema_of(**{f.name: f.dataType for f in rows.schema}))
+    schema = schema_of(**{field.name: field.dataType for field in rows.schema})
+    table = ParquetTable(rows.sparkSession, path, schema)
     table.replace(rows)
     return table.read()

@@ -70,7 +70,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages, with a `seq` that is unique and rises within each partition."""
     return records.select(
         (F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")).alias("seq"),
-        as_utc(F.col("timestamp")).alias("sent_at"),
+        as_utc("timestamp").alias("sent_at"),
         F.col("value").alias("payload"),
     )
 

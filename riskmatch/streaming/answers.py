@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskmatch.functions.times import period_number
 from riskmatch.operators.events import events
-from riskmatch.operators.joins import KeySelection, join_skewed
+from riskmatch.operators.joins import KeySelection, join_as_of
 from riskmatch.operators.per_key import earliest_per_key
 from riskmatch.schemas import DOUBLE, LONG, UTC_TIME, schema_of
 from riskmatch.session import concurrently
@@ -18,29 +18,26 @@ from riskmatch.sources.dataset import Dataset
 from riskmatch.sources.files import work_folder
 from riskmatch.sources.folders import BatchFolder
 from riskmatch.sources.tables import ParquetTable
-from riskmatch.streaming.batches import Trigger, start_batches
+from riskmatch.streaming.batches import COMPACT_AFTER, Trigger, start_batches
 from riskmatch.streaming.replay import Replay
 
 WAIT = timedelta(hours=1)
 
 ASKED = schema_of(seq=LONG, id=LONG, sent_at=UTC_TIME)
-UPDATES = schema_of(id=LONG, update_no=LONG, scored_at=UTC_TIME, risk_propensity=DOUBLE)
-ANSWERS = schema_of(ASKED, update_no=LONG, scored_at=UTC_TIME, risk_propensity=DOUBLE)
+_ANSWER = schema_of(update_no=LONG, scored_at=UTC_TIME, risk_propensity=DOUBLE)
+ANSWERS = schema_of(ASKED, _ANSWER)
 
+_KEYS = ["id", "period"]
 
-def first_answers(asked: DataFrame, updates: DataFrame, wait: timedelta = WAIT) -> DataFrame:
-    """Give each event the earliest update of its id from the time of sending until `wait` later.
 
-    An update is the earliest for just the events that were sent after the update before it. So
-    each event matches one update at most, and no pairs are formed only to be discarded.
-    """
-    timeline = Window.partitionBy("id", "period").orderBy("scored_at")
+def first_answers(asked: DataFrame, updates: DataFrame, wait: timedelta = WAIT) -> DataFrame:
+    """Give each event the earliest update of its id from the time of sending until `wait` later."""
     candidates = _by_period(earliest_per_key(updates, ["id", "scored_at"], "update_no"), wait)
-    candidates = candidates.withColumn("previous_at", F.lag("scored_at").over(timeline))
-    sent, scored, previous = F.col("sent_at"), F.col("scored_at"), F.col("previous_at")
-    answers = scored.between(sent, sent + F.lit(wait)) & (previous.isNull() | (previous < sent))
-    timed = asked.withColumn("period", period_number(sent, wait))
-    return join_skewed(timed, candidates, ["id", "period"], "seq", "left", answers).select(ANSWERS.names)
+    timed = asked.withColumn("period", period_number("sent_at", wait))
+    nearest = join_as_of(timed, candidates, _KEYS, "sent_at", "scored_at", "seq", forward=True)
+    in_time = F.col("scored_at") <= F.col("sent_at") + F.lit(wait)
+    answer = (F.when(in_time, F.col(name)).alias(name) for name in _ANSWER.names)
+    return nearest.select(*ASKED.names, *answer)
 
 
 def _by_period(updates: DataFrame, wait: timedelta) -> DataFrame:
@@ -59,31 +56,36 @@ class AnswerStream:
 
     def __init__(self, spark: SparkSession, folder: str, wait: timedelta = WAIT):
         self.spark, self.folder, self.wait = spark, folder, wait
-        self.asked = BatchFolder(spark, f"{folder}/events", ASKED)
-        self.updates = BatchFolder(spark, f"{folder}/updates", UPDATES)
-        self.answers = ParquetTable(spark, f"{folder}/answers", ANSWERS, ["seq"])
+        self.received = BatchFolder(spark, f"{folder}/received", ANSWERS)
+        self.answers = ParquetTable(spark, f"{folder}/answers", ANSWERS, ["seq"], COMPACT_AFTER)
 
-    def start(self, messages: DataFrame, updates: DataFrame, trigger: Trigger = None) -> StreamingQuery:
-        both = events(messages).select(ASKED.names).unionByName(
-            updates.select(UPDATES.names), allowMissingColumns=True
-        )
+    def start(
+        self, messages: DataFrame, updates: DataFrame, trigger: Trigger = None
+    ) -> StreamingQuery:
+        both = events(messages).unionByName(updates, allowMissingColumns=True)
         return start_batches(both, f"{self.folder}/checkpoint", self._handle, trigger)
 
     def _handle(self, batch: DataFrame, name: str) -> None:
-        earlier = self.asked.read()
-        asked, updates = concurrently(
-            self.spark,
-            lambda: self.asked.publish(batch.where("seq IS NOT NULL"), name),
-            lambda: self.updates.publish(batch.where("update_no IS NOT NULL"), name),
-        )
-        ids = KeySelection(asked.select("id").union(updates.select("id")))
+        earlier = self.received.read()
+        fresh = self.received.publish(batch, name)
+        ids = KeySelection(fresh)
+        touched = _by_period(_updates_in(fresh), self.wait).select(_KEYS).distinct()
         reopened = (
-            ids.prune(earlier)
+            ids.prune(_events_in(earlier))
             .withColumn("period", period_number("sent_at", self.wait))
-            .join(_by_period(updates, self.wait).select("id", "period").distinct(), ["id", "period"], "left_semi")
+            .join(touched, _KEYS, "left_semi")
         )
-        pending = asked.unionByName(reopened.drop("period"))
-        self.answers.merge(first_answers(pending, ids.prune(self.updates.read()), self.wait), tag=name)
+        pending = _events_in(fresh).unionByName(reopened.drop("period"))
+        updates = ids.prune(_updates_in(self.received.read()))
+        self.answers.merge(first_answers(pending, updates, self.wait), tag=name)
+
+
+def _events_in(received: DataFrame) -> DataFrame:
+    return received.where("seq IS NOT NULL").selectExpr(*ASKED.names)
+
+
+def _updates_in(received: DataFrame) -> DataFrame:
+    return received.where("update_no IS NOT NULL").selectExpr("id", *_ANSWER.names)
 
 
 def stream_attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:

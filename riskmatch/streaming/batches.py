@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskmatch.session import settings
+from riskmatch.session import settings, shuffle_partitions
 
 # The keyword arguments of `DataStreamWriter.trigger`; None runs batches as data arrives.
 Trigger = Mapping[str, Any] | None
@@ -17,6 +19,9 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 # Takes a batch and its name. A batch that is repeated after a crash has the same name.
 BatchHandler = Callable[[DataFrame, str], None]
 
+# A table that a stream keeps up to date is compacted after this many batches.
+COMPACT_AFTER = 20
+
 # State that never expires outgrows the heap. These apply unless the session sets them itself.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,6 +30,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The least and the most stored input that one partition of a bounded stream should get.
+_PARTITION_BYTES = (1 << 20, 32 << 20)
+
 
 def start_batches(
     rows: DataFrame, checkpoint: str, handle: BatchHandler, trigger: Trigger = None
@@ -43,6 +51,16 @@ def start_batches(
     writer = rows.writeStream.outputMode("update").foreachBatch(named)
     if trigger:
         writer = writer.trigger(**trigger)
-    defaults = {key: value for key, value in _STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
-    with settings(spark, defaults):
+    unset = {key: value for key, value in _STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
+    with settings(spark, unset):
         return writer.start(checkpointLocation=checkpoint)
+
+
+def sized_for(spark: SparkSession, n_bytes: int) -> AbstractContextManager[None]:
+    """Give streams that start in this block no more partitions than so much input needs.
+
+    A stream with state cannot merge small partitions as it runs, and each costs files per batch.
+    """
+    most, least = (math.ceil(n_bytes / size) for size in _PARTITION_BYTES)
+    wanted = max(min(spark.sparkContext.defaultParallelism, most), least, 2)
+    return settings(spark, {"spark.sql.shuffle.partitions": min(shuffle_partitions(spark), wanted)})

@@ -18,7 +18,7 @@ from riskmatch.sources.dataset import Dataset
 from riskmatch.sources.files import work_folder
 from riskmatch.sources.folders import BatchFolder
 from riskmatch.sources.tables import DELETED, ParquetTable
-from riskmatch.streaming.batches import Trigger, start_batches
+from riskmatch.streaming.batches import COMPACT_AFTER, Trigger, start_batches
 from riskmatch.streaming.replay import Replay
 
 PAUSE = timedelta(minutes=30)
@@ -38,7 +38,8 @@ class BurstStream:
 
     def __init__(self, spark: SparkSession, folder: str, pause: timedelta = PAUSE):
         self.spark, self.folder, self.pause = spark, folder, pause
-        self.bursts = ParquetTable(spark, f"{folder}/bursts", BURSTS, ["client_id", "started_at"])
+        keys = ["client_id", "started_at"]
+        self.bursts = ParquetTable(spark, f"{folder}/bursts", BURSTS, keys, COMPACT_AFTER)
         self.sightings = BatchFolder(spark, f"{folder}/sightings", SIGHTINGS)
 
     def start(self, messages: DataFrame, trigger: Trigger = None) -> StreamingQuery:
@@ -47,9 +48,9 @@ class BurstStream:
 
     def floods(self, more_than: int = QUOTA) -> DataFrame:
         """The bursts with more than so many events, each with its number of distinct ids."""
-        periods = F.sequence(period_number("started_at", self.pause), period_number("ended_at", self.pause))
+        first, last = (period_number(edge, self.pause) for edge in ("started_at", "ended_at"))
         large = self.bursts.read().where(F.col("n_events") > more_than)
-        covered = large.withColumn("period", F.explode(periods))
+        covered = large.withColumn("period", F.explode(F.sequence(first, last)))
         return (
             join_skewed(self.sightings.read(), covered, ["client_id", "period"], "id")
             .groupBy(BURSTS.names)
@@ -76,9 +77,8 @@ class BurstStream:
             F.count("*").alias("n_events"),
         )
         earliest = batch.groupBy("client_id").agg(F.min("sent_at").alias("since"))
-        touched = join_on(
-            self.bursts.read(), earliest, ["client_id"], "left_semi", ended + pause >= F.col("since")
-        )
+        in_reach = ended + pause >= F.col("since")
+        touched = join_on(self.bursts.read(), earliest, ["client_id"], "left_semi", in_reach)
         # A client has at most one fresh and one stored span per period in this window.
         timeline = Window.partitionBy("client_id").orderBy("started_at")
         busy_until = F.max(ended).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
@@ -90,7 +90,8 @@ class BurstStream:
         # A stored span has no period. Its old start is retired unless a burst still starts there.
         share = F.struct(F.col("burst_start").alias("started_at"), ended, "n_events")
         retired = F.struct(started, ended, F.lit(0).cast("long").alias("n_events"))
-        entries = F.when(F.col("period").isNull(), F.array(share, retired)).otherwise(F.array(share))
+        is_stored = F.col("period").isNull()
+        entries = F.when(is_stored, F.array(share, retired)).otherwise(F.array(share))
         return (
             spans.select("client_id", F.inline(entries))
             .groupBy("client_id", "started_at")
@@ -102,6 +103,7 @@ class BurstStream:
 def stream_request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log and return the bursts with more events than the whole quota allows."""
     folder = work_folder(spark, "bursts")
-    log, stream = Replay(Dataset(spark, data_dir), "notifications", folder), BurstStream(spark, folder)
+    log = Replay(Dataset(spark, data_dir), "notifications", folder)
+    stream = BurstStream(spark, folder)
     log.play(lambda: stream.start(log.stream()))
     return stream.floods()

@@ -15,7 +15,7 @@ from riskmatch.sources.files import work_folder
 from riskmatch.sources.tables import Table
 from riskmatch.sources.topics import FolderTopic
 from riskmatch.streaming.advice import AdviceStream
-from riskmatch.streaming.batches import UNTIL_CAUGHT_UP
+from riskmatch.streaming.batches import UNTIL_CAUGHT_UP, sized_for
 
 
 def run_chain(
@@ -40,7 +40,8 @@ def request_to_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chain on the incoming forms; the figures are read back from the request table."""
     data, folder = Dataset(spark, data_dir), work_folder(spark, "chain")
     needs, products = (data.working_copy(name, folder) for name in ("needs", "products"))
-    report = run_chain(data["new_requests"], needs, products, data.model(), folder)
+    with sized_for(spark, data.size("new_requests")):
+        report = run_chain(data["new_requests"], needs, products, data.model(), folder)
     stored = KeySelection(report).prune(needs.read()).select("id", "client_id", *WRITTEN_BACK)
     return stored.join(report.select("id", "n_products"), "id").select(
         "id", "client_id", "financial_status", "risk_propensity", "n_products"

@@ -11,14 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskmatch.operators.ordered import cut_points, with_range
-from riskmatch.session import settings, shuffle_partitions
 from riskmatch.sources import files
 from riskmatch.sources.dataset import Dataset
 from riskmatch.sources.folders import BatchFolder
+from riskmatch.streaming.batches import sized_for
 
-# Stored bytes per core in one replayed batch, and per partition of a replaying stream.
+# Stored bytes per core in one replayed batch.
 _BATCH_BYTES_PER_CORE = 512 << 20
-_PARTITION_BYTES = 32 << 20
 
 
 class Replay:
@@ -29,16 +28,17 @@ class Replay:
     """
 
     def __init__(
-        self, data: Dataset, name: str, folder: str, min_batches: int = 2, where: Column | None = None
+        self,
+        data: Dataset,
+        name: str,
+        folder: str,
+        min_batches: int = 2,
+        where: Column | None = None,
     ):
-        self.spark = data.spark
+        self.spark, self.n_bytes = data.spark, data.size(name)
         log = data[name] if where is None else data[name].where(where)
-        size, cores = files.size(self.spark, data.path(name)), self.spark.sparkContext.defaultParallelism
-        batches = max(min_batches, math.ceil(size / (cores * _BATCH_BYTES_PER_CORE)))
-        # A stream cannot merge small partitions as it runs, so it gets no more than the log needs.
-        needed = max(cores, math.ceil(size / _PARTITION_BYTES))
-        self.partitions = min(shuffle_partitions(self.spark), needed)
-
+        batch_bytes = self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+        batches = max(min_batches, math.ceil(self.n_bytes / batch_bytes))
         order = log.columns[0]
         self.inbox = BatchFolder(self.spark, f"{folder}/{name}-replay", log.schema)
         pieces = with_range(log, order, cut_points(log, order, batches), "batch")
@@ -59,7 +59,7 @@ class Replay:
         """Start streams that are sized for this log, and stop them when the block ends."""
         queries = []
         try:
-            with settings(self.spark, {"spark.sql.shuffle.partitions": self.partitions}):
+            with sized_for(self.spark, self.n_bytes):
                 for start in starts:
                     queries.append(start())
             yield queries

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskmatch.operators.matching import Catalogue
+from riskmatch.operators.reach import demand
 from riskmatch.operators.scoring import SCORE
 from riskmatch.schemas import DOUBLE, LONG, UTC_TIME, schema_of
 from riskmatch.sources.dataset import Dataset
 from riskmatch.sources.files import work_folder
 from riskmatch.sources.tables import ParquetTable, Table
 from riskmatch.streaming.advice import AdviceStream, dataset_job, replay_through
-from riskmatch.streaming.batches import BatchHandler
+from riskmatch.streaming.batches import COMPACT_AFTER, BatchHandler
 
 
 class ClientAdvice:
@@ -23,7 +24,7 @@ class ClientAdvice:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = ParquetTable(spark, path, self.SCHEMA, ["client_id"])
+        self.table = ParquetTable(spark, path, self.SCHEMA, ["client_id"], COMPACT_AFTER)
 
     def __call__(self, advice: DataFrame, batch: str) -> None:
         fresh = advice.withColumn("n_advised", F.lit(1)).select(self.SCHEMA.names)
@@ -43,8 +44,11 @@ class ProductDemand:
         self.products = products
 
     def __call__(self, advice: DataFrame, batch: str) -> None:
-        fresh = Catalogue(self.products.read()).demand(
-            advice, sums={"n_advised": F.lit(1)}, maxima={"last_sent_at": F.col("sent_at")}
+        fresh = demand(
+            Catalogue(self.products.read()),
+            advice,
+            sums={"n_advised": F.lit(1)},
+            maxima={"last_sent_at": F.col("sent_at")},
         )
         totals = (
             self.table.read()
@@ -75,7 +79,9 @@ class ScoreMonitor:
         max_risk=DOUBLE,
     )
 
-    def __init__(self, spark: SparkSession, path: str, length: str = "24 hours", slide: str = "6 hours"):
+    def __init__(
+        self, spark: SparkSession, path: str, length: str = "24 hours", slide: str = "6 hours"
+    ):
         self.table = ParquetTable(spark, path, self.SCHEMA, ["window_start"])
         self.length, self.slide = length, slide
 
@@ -117,9 +123,9 @@ def stream_client_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log and return the running totals per house product."""
     data, folder = Dataset(spark, data_dir), work_folder(spark, "product-demand")
-    demand = ProductDemand(spark, f"{folder}/product_demand", data.working_copy("products", folder))
-    _replay_scores_to(demand, data, folder)
-    return demand.read()
+    totals = ProductDemand(spark, f"{folder}/product_demand", data.working_copy("products", folder))
+    _replay_scores_to(totals, data, folder)
+    return totals.read()
 
 
 def stream_score_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
