@@ -17,10 +17,18 @@ from riskmatch.sources import files
 
 DELETED = "deleted"
 
+# A table that a stream keeps up to date is compacted after this many batches.
+COMPACT_AFTER = 20
+
+_NOTE = "_write.json"
+
 
 class Table(Protocol):
     """What the jobs need from a keyed table. Repeating a write with the same `tag` is harmless."""
 
+    def create(self, rows: DataFrame) -> None:
+        """Make the table with its first rows; it must not exist yet."""
+
     def read(self) -> DataFrame:
         """The rows as they stand now."""
 
@@ -36,7 +44,7 @@ class Table(Protocol):
 
 @dataclass(frozen=True)
 class _Write:
-    """The note that is stored with each version of a table."""
+    """What one version of a table holds."""
 
     kind: str
     columns: list[str]
@@ -75,6 +83,11 @@ class ParquetTable:
             self._commit(files.new_draft(self.path), write)
         return self
 
+    def create(self, rows: DataFrame) -> None:
+        if self.exists():
+            raise FileExistsError(f"there is a table at {self.path} already")
+        self.replace(rows)
+
     def exists(self) -> bool:
         return bool(self._history())
 
@@ -122,7 +135,8 @@ class ParquetTable:
             self.compact()
 
     def _commit(self, draft: str, write: _Write) -> None:
-        files.write_text(self.spark, f"{draft}/_write.json", json.dumps(asdict(write)))
+        note = {"schema": self.schema.jsonValue(), "keys": self.keys, "write": asdict(write)}
+        files.write_text(self.spark, f"{draft}/{_NOTE}", json.dumps(note))
         version = max(self._history(), default=0) + 1
         while not files.promote(self.spark, draft, self._folder(version)):
             version += 1
@@ -138,8 +152,7 @@ class ParquetTable:
         else:
             version = min(map(int, files.names(self.spark, self.path, "version=")), default=1)
         while files.exists(self.spark, self._folder(version)):
-            note = files.read_text(self.spark, f"{self._folder(version)}/_write.json")
-            seen[version] = _Write(**json.loads(note))
+            seen[version] = _Write(**_note(self.spark, self._folder(version))["write"])
             version += 1
         self._seen = seen
         return seen
@@ -218,6 +231,19 @@ def _in_force(history: dict[int, _Write]) -> tuple[int | None, dict[int, _Write]
     return full, {version: history[version] for version in later if version not in holds}
 
 
+def _note(spark: SparkSession, version_folder: str) -> dict:
+    return json.loads(files.read_text(spark, f"{version_folder}/{_NOTE}"))
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows at `path`, be it a `ParquetTable` or plain Parquet data."""
+    versions = files.names(spark, path, "version=")
+    if not versions:
+        return spark.read.parquet(path)
+    note = _note(spark, f"{path}/version={max(versions, key=int)}")
+    return ParquetTable(spark, path, StructType.fromJson(note["schema"]), note["keys"]).read()
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store `rows` as the new content of the table at `path` and return them as stored."""
     schema = schema_of(**{field.name: field.dataType for field in rows.schema})

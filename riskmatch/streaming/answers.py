@@ -17,8 +17,8 @@ from riskmatch.session import concurrently
 from riskmatch.sources.dataset import Dataset
 from riskmatch.sources.files import work_folder
 from riskmatch.sources.folders import BatchFolder
-from riskmatch.sources.tables import ParquetTable
-from riskmatch.streaming.batches import COMPACT_AFTER, Trigger, start_batches
+from riskmatch.sources.tables import COMPACT_AFTER, ParquetTable
+from riskmatch.streaming.batches import Trigger, start_batches
 from riskmatch.streaming.replay import Replay
 
 WAIT = timedelta(hours=1)

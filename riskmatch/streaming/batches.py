@@ -19,9 +19,6 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 # Takes a batch and its name. A batch that is repeated after a crash has the same name.
 BatchHandler = Callable[[DataFrame, str], None]
 
-# A table that a stream keeps up to date is compacted after this many batches.
-COMPACT_AFTER = 20
-
 # State that never expires outgrows the heap. These apply unless the session sets them itself.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (

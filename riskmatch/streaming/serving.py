@@ -11,9 +11,9 @@ from riskmatch.operators.scoring import SCORE
 from riskmatch.schemas import DOUBLE, LONG, UTC_TIME, schema_of
 from riskmatch.sources.dataset import Dataset
 from riskmatch.sources.files import work_folder
-from riskmatch.sources.tables import ParquetTable, Table
+from riskmatch.sources.tables import COMPACT_AFTER, ParquetTable, Table
 from riskmatch.streaming.advice import AdviceStream, dataset_job, replay_through
-from riskmatch.streaming.batches import COMPACT_AFTER, BatchHandler
+from riskmatch.streaming.batches import BatchHandler
 
 
 class ClientAdvice:
