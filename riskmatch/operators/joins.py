@@ -63,11 +63,11 @@ def join_as_of(
 
     With `forward`, it is the lowest `since` from `at` on. Rows without a match get nulls. Both
     sides are sorted together, so no pairs are formed however many candidates a row has. Hot keys
-    are split as in `join_skewed`; `since` must be unique within `keys` and not null.
+    are split as in `join_skewed`. `since` must be unique within `keys`, and no time may be null.
     """
     values = [name for name in table.columns if name not in keys]
     kept = rows.columns
-    rows, table, keys = _split_hot_keys(rows, table, keys, spread_by)
+    rows, table, keys = _split_hot_keys(rows, table.dropna(subset=keys), keys, spread_by)
     candidates = table.select(*keys, F.col(since).alias(at), F.struct(*values).alias("_candidate"))
     is_row = F.col("_candidate").isNull()
     order = F.desc_nulls_first(at) if forward else F.asc_nulls_first(at)

@@ -23,7 +23,7 @@ def cut_points(rows: DataFrame, column: str, ranges: int | None = None) -> list[
     """Values that cut a numeric column into ranges of about equal size."""
     ranges = ranges or min(_RANGES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_RANGES)
     shares = [n / ranges for n in range(1, ranges)]
-    return sorted_finite(rows.approxQuantile(column, shares, 0.25 / ranges))
+    return sorted_finite(rows.approxQuantile(column, shares, 0.25 / ranges)) if shares else []
 
 
 def sorted_finite(values: Sequence[float]) -> list[float]:

@@ -3,5 +3,6 @@ FROM scored s
 JOIN products p
   ON (p.income = s.income_investment OR p.accumulation = s.accumulation_investment)
  AND p.risk <= s.stored_risk AND p.risk > s.score
-WHERE s.stored_risk BETWEEN 0 AND 1
+-- DuckDB may skip a range check on the strength of Parquet statistics, which ignore NaN.
+WHERE s.stored_risk BETWEEN 0 AND 1 AND NOT isnan(s.stored_risk)
 GROUP BY ALL

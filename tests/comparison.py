@@ -20,7 +20,7 @@ def query(data_dir: str | Path, sql: str) -> pa.Table:
             source = path / "*.parquet" if path.is_dir() else path
             if path.exists():
                 database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{source}'")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
