@@ -6,6 +6,7 @@ import argparse
 import ast
 import inspect
 import time
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import Any
@@ -74,6 +75,12 @@ def advise(spark: SparkSession, args: argparse.Namespace) -> None:
     job.start(open_topic(spark, args.topic).stream(), trigger).awaitTermination()
 
 
+def retry(spark: SparkSession, args: argparse.Namespace) -> None:
+    """While `advise` is stopped, advise the refused requests that have since been corrected."""
+    job = service_job(spark, args.tables, _model(spark, args), args.state)
+    print(f"advised {job.retry_refused(f'retry-{uuid.uuid4().hex}').count()} requests")
+
+
 def chain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load forms, announce them and advise them, in one run."""
     forms, products = spark.read.parquet(args.forms), open_table(spark, args.tables, "products")
@@ -163,8 +170,9 @@ def _parser() -> argparse.ArgumentParser:
     add(init, "data_dir", "--tables")
     add(load, "--forms", "--tables", "--state")
     add(relay, "--tables", "--topic", "--state", "--after", "--keyed", "--every", "--once")
-    add(advise, "--topic", "--tables", "--state", "--quota", "--every", "--once", "--show",
-        model=True)
+    stream_options = ("--topic", "--tables", "--state", "--quota", "--every", "--once", "--show")
+    add(advise, *stream_options, model=True)
+    add(retry, "--tables", "--state", model=True)
     add(chain, "--forms", "--tables", "--state", "--quota", model=True)
     add(rebuild, "--topic", "--tables", "--output", "--quota", model=True)
     add(score, "--tables", "--output", model=True)

@@ -1,4 +1,4 @@
-"""When a product suits a request, and how scores are banded for reporting.
+"""When a product suits a request, and how scores and ages are banded for reporting.
 
 The conditions are SQL text, so that they fit into larger expressions as well as into `where`.
 """
@@ -35,3 +35,8 @@ def risk_band(score: str) -> Column:
     """The tenth of the 0..1 scale that holds a score; scores beyond it take the outer bands."""
     band = f"int(floor(least(greatest({score} * {N_BANDS}, 0), {N_BANDS - 1})))"
     return F.expr(f"if({score} IS NULL, NULL, {band})")
+
+
+def age_band() -> Column:
+    """A request's age, rounded down to a multiple of ten."""
+    return F.expr("floor(age / 10) * 10 AS age_band")

@@ -87,9 +87,7 @@ class ModelFiles:
                     raise ValueError(f"no loader for {path}; known suffixes are {sorted(loaders)}")
                 steps.append((loaders[suffix], _ship(spark, path, suffix), method))
         self._predict = predict_batch_udf(
-            lambda: _predictor([load(SparkFiles.get(name), method) for load, name, method in steps]),
-            return_type=DoubleType(),
-            batch_size=_BATCH_ROWS,
+            lambda: _predictor(steps), return_type=DoubleType(), batch_size=_BATCH_ROWS
         )
 
     def label(self) -> Column:
@@ -108,7 +106,9 @@ def _ship(spark: SparkSession, path: str, suffix: str) -> str:
     return name
 
 
-def _predictor(steps: Sequence[Step]):
+def _predictor(shipped: Sequence[tuple[Loader, str, str]]):
+    steps = [load(SparkFiles.get(name), method) for load, name, method in shipped]
+
     # Spark counts these parameters to see that the columns arrive one by one.
     def predict(age, gender, family, education, income, wealth, for_income, for_growth, status):
         inputs = np.column_stack(

@@ -31,7 +31,9 @@ class LinearFit:
         return 1 / (1 + F.exp(-logit))
 
 
-def fit_ridge(rows: DataFrame, features: Sequence[str], label: str, penalty: float) -> LinearFit | None:
+def fit_ridge(
+    rows: DataFrame, features: Sequence[str], label: str, penalty: float
+) -> LinearFit | None:
     """Minimise the squared errors plus `penalty` times the squared weights, in one scan.
 
     Spark sums the products of all pairs of columns; what remains is one small linear system.
@@ -43,8 +45,8 @@ def fit_ridge(rows: DataFrame, features: Sequence[str], label: str, penalty: flo
         return None
     products = np.zeros((len(terms), len(terms)))
     products[upper] = products.T[upper] = list(sums)
-    penalties = np.diag([0.0] + [penalty] * len(features))
-    intercept, *weights = np.linalg.solve(products[:-1, :-1] + penalties, products[:-1, -1]).tolist()
+    penalised = products[:-1, :-1] + np.diag([0.0] + [penalty] * len(features))
+    intercept, *weights = np.linalg.solve(penalised, products[:-1, -1]).tolist()
     return LinearFit(intercept, tuple(weights), round(sums[0]))
 
 
@@ -56,6 +58,7 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> Linear
         return LinearFit(0.0, (0.0,) * len(features), 0)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
     # A penalty worth one row keeps separable data from driving the weights to infinity.
-    regression = LogisticRegression(labelCol=label, family="binomial", regParam=1 / n_rows, tol=1e-5)
-    model = regression.fit(vectors)
+    model = LogisticRegression(
+        labelCol=label, family="binomial", regParam=1 / n_rows, tol=1e-5
+    ).fit(vectors)
     return LinearFit(model.intercept, tuple(model.coefficients.toArray().tolist()), n_rows)

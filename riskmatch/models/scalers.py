@@ -57,8 +57,12 @@ def load_scaler(scalers: DataFrame, kind: str) -> Scaler:
 
 
 def _summarise(inputs: DataFrame) -> Row:
-    summary = "struct(count(*) size, min({0}) low, max({0}) high, avg({0}) mean, stddev_pop({0}) spread)"
-    return inputs.selectExpr(*(f"{summary.format(slot)} AS {slot}" for slot in SLOTS)).first()
+    summaries = (
+        f"struct(count(*) AS size, min({slot}) AS low, max({slot}) AS high,"
+        f" avg({slot}) AS mean, stddev_pop({slot}) AS spread) AS {slot}"
+        for slot in SLOTS
+    )
+    return inputs.selectExpr(*summaries).first()
 
 
 def _standard(summaries: Sequence[Row]) -> Scaler:

@@ -29,7 +29,8 @@ def assign_segments(points: DataFrame, columns: Sequence[str], n_segments: int)
     )
     labelled = k_means.fit(vectors).transform(vectors).drop("features")
     # The fitted centers are one step behind the final assignment, so the means are taken anew.
-    means = labelled.groupBy("segment").agg(*(F.avg(name).alias(f"_mean_{name}") for name in columns))
+    averages = (F.avg(name).alias(f"_mean_{name}") for name in columns)
+    means = labelled.groupBy("segment").agg(*averages)
     squares = " + ".join(f"({name} - _mean_{name}) * ({name} - _mean_{name})" for name in columns)
     return labelled.join(F.broadcast(means), "segment").select(
         *points.columns, "segment", F.sqrt(F.expr(squares)).alias("distance")

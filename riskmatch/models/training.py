@@ -133,7 +133,8 @@ class _Fit:
 
     def __init__(self, design: Design, left_out: int | None):
         self.design, self.left_out = design, left_out
-        is_weight = [np.tile(np.arange(width) < width - 1, units) for units, width in design.shapes()]
+        shapes = design.shapes()
+        is_weight = [np.tile(np.arange(width) < width - 1, units) for units, width in shapes]
         spreads = np.concatenate([weights / math.sqrt(weights.size) for weights in is_weight])
         self.penalties = design.penalty * np.concatenate(is_weight)
         self.best = self.proposal = np.random.default_rng(_SEED).normal(0, spreads)

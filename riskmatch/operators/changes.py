@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmatch.operators.per_key import latest_per_key
@@ -21,7 +21,15 @@ def latest_product_changes(changes: DataFrame) -> DataFrame:
 
 def current_products(products: DataFrame, changes: DataFrame) -> DataFrame:
     """The catalogue after all changes."""
-    return product_versions(products, changes).where(F.col("valid_until").isNull()).select(PRODUCTS.names)
+    return product_versions(products, changes).where("valid_until IS NULL").select(PRODUCTS.names)
+
+
+def in_force_at(moment: str) -> Column:
+    """Whether a row of `product_versions` held at the time in a column."""
+    return F.expr(
+        f"(valid_from IS NULL OR valid_from <= {moment})"
+        f" AND (valid_until IS NULL OR {moment} < valid_until)"
+    )
 
 
 def product_versions(products: DataFrame, changes: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,12 +19,22 @@ from riskmatch.session import shuffle_partitions
 MAX_RANGES = 16_384
 _RANGES_PER_TASK = 4
 
+# So many sampled values per range get its size right to about a tenth.
+_SAMPLED_PER_RANGE = 100
+
 
 def cut_points(rows: DataFrame, column: str, ranges: int | None = None) -> list[float]:
-    """Values that cut a numeric column into ranges of about equal size."""
+    """Values that cut a numeric column into ranges of about equal size.
+
+    They are read off a sample whose size does not depend on the data. Cuts only divide the work;
+    every row is still handled, and no result depends on where they fall.
+    """
     ranges = ranges or min(_RANGES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_RANGES)
-    shares = [n / ranges for n in range(1, ranges)]
-    return sorted_finite(rows.approxQuantile(column, shares, 0.25 / ranges)) if shares else []
+    values, wanted = rows.select(column), _SAMPLED_PER_RANGE * ranges
+    sample = values.sample(wanted / max(values.count(), wanted), seed=0).toArrow()[column]
+    ordered = np.sort(sample.drop_null().to_numpy().astype(float))
+    places = np.arange(1, ranges) * len(ordered) // ranges
+    return sorted_finite(ordered[places].tolist()) if len(ordered) else []
 
 
 def sorted_finite(values: Sequence[float]) -> list[float]:

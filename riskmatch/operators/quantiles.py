@@ -33,7 +33,7 @@ def exact_quantiles(
     that rank, until the bin holds a single value. A pass is a scan with a small aggregate, and
     about five of them settle a trillion rows.
     """
-    positions = {name: [share * (span.size - 1) for share in shares] for name, span in spans.items()}
+    positions = {name: [share * (spans[name].size - 1) for share in shares] for name in spans}
     found = {
         (name, rank): spans[name]
         for name, wanted in positions.items()

@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskmatch.functions.suitability import GOAL_FLAGS, shares_goal, within_appetite
 from riskmatch.functions.times import sent_on
 from riskmatch.models.network import Scorer
 from riskmatch.operators.advice import WRITTEN_BACK, advise, advised, log_outcomes, refused
-from riskmatch.operators.changes import product_versions
+from riskmatch.operators.changes import current_products, in_force_at, product_versions
 from riskmatch.operators.events import OK, decode, events, malformed
 from riskmatch.operators.matching import Catalogue
 from riskmatch.operators.per_key import QUOTA, admit
@@ -46,7 +47,7 @@ def backfill(
         lambda: write_table(malformed(messages), f"{output}/rejected_messages"),
     )
     scored = advised(outcome)
-    listed = catalogue.summarise(scored, F.sort_array(F.collect_list("product_id")).alias("suitable"))
+    listed = catalogue.summarise(scored, F.expr("sort_array(collect_list(product_id)) AS suitable"))
     product_ids = F.coalesce("suitable", F.array())
     advice = listed.withColumns(
         {"n_products": F.size(product_ids).cast("long"), "product_ids": product_ids}
@@ -71,7 +72,8 @@ def write_daily_report(advice: DataFrame, path: str, day: date | None = None) ->
 def batch_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's first five requests with their risk and product count; nothing is written."""
     data = Dataset(spark, data_dir)
-    return advise(data["notifications"], data["needs"], data["products"], data.model()).select(*REPORTED)
+    advice = advise(data["notifications"], data["needs"], data["products"], data.model())
+    return advice.select(*REPORTED)
 
 
 def advice_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,12 +108,9 @@ def advice_as_of_event(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     requests = advised(log_outcomes(data["notifications"], data["needs"], data.model()))
     versions = Catalogue(product_versions(data["products"], data["product_changes"]))
-    on_offer = F.expr(
-        "(valid_from IS NULL OR valid_from <= sent_at) AND (valid_until IS NULL OR sent_at < valid_until)"
-    )
     # The requests are already partitioned by id, so the matches are counted where they arise.
     return (
-        versions.pairs(requests, how="left", also=on_offer)
+        versions.pairs(requests, how="left", also=in_force_at("sent_at"))
         .groupBy("id")
         .agg(
             F.first("sent_at").alias("sent_at"),
@@ -121,6 +120,26 @@ def advice_as_of_event(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def advice_recall_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom to contact: products that suited a request when it was announced, but no longer do."""
+    data = Dataset(spark, data_dir)
+    products, changes = data["products"], data["product_changes"]
+    today = current_products(products, changes).selectExpr(
+        "product_id", "income AS income_now", "accumulation AS accumulation_now", "risk AS risk_now"
+    )
+    superseded = (
+        product_versions(products, changes)
+        .where("valid_until IS NOT NULL")
+        .join(today.withColumn("cause", F.lit("changed")), "product_id", "left")
+        .fillna("withdrawn", ["cause"])
+    )
+    same_goal = shares_goal(("income_now", "accumulation_now"), GOAL_FLAGS)
+    unsuitable = F.expr(f"(({same_goal}) AND {within_appetite('risk_now', SCORE)}) IS NOT TRUE")
+    requests = advised(log_outcomes(data["notifications"], data["needs"], data.model()))
+    recalled = Catalogue(superseded).pairs(requests, also=in_force_at("sent_at") & unsuitable)
+    return recalled.select("id", "client_id", "product_id", "cause")
+
+
 def advice_funnel(spark: SparkSession, data_dir: str, quota: int = QUOTA) -> DataFrame:
     """Per day, how many messages survive each stage from raw record to suitable products."""
     data = Dataset(spark, data_dir)

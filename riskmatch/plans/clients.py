@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmatch.functions.suitability import GOAL_FLAGS
+from riskmatch.functions.suitability import GOAL_FLAGS, age_band
 from riskmatch.models.segments import assign_segments
 from riskmatch.operators.matching import Catalogue
 from riskmatch.operators.ordered import cut_points, with_previous
@@ -26,7 +26,9 @@ def client_current_advice(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("n_products"),
         F.min_by("product_id", riskiest_first).alias("best_product_id"),
     )
-    return advice.select("client_id", "id", SCORE, "n_products", "best_product_id").fillna(0, ["n_products"])
+    return advice.fillna(0, ["n_products"]).select(
+        "client_id", "id", SCORE, "n_products", "best_product_id"
+    )
 
 
 def client_risk_jumps(spark: SparkSession, data_dir: str, min_jump: float = 0.15) -> DataFrame:
@@ -74,10 +76,8 @@ def approx_heavy_clients(spark: SparkSession, data_dir: str, share: float = 0.01
         F.expr(f"approx_top_k(client_id, {reported}, {tracked})").alias("top"),
         F.count("*").alias("n_total"),
     )
-    return (
-        sketch.select(F.inline("top").alias("client_id", "n_estimate"), "n_total")
-        .where(F.col("n_estimate") >= 0.75 * share * F.col("n_total"))
-    )
+    leaders = sketch.select(F.inline("top").alias("client_id", "n_estimate"), "n_total")
+    return leaders.where(F.col("n_estimate") >= 0.75 * share * F.col("n_total"))
 
 
 def risk_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +85,9 @@ def risk_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     counted = Catalogue(data["products"]).count(score(data["needs"], data.model()))
     # The cube repeats each row eight times, so it runs on the groups and not on the requests.
-    groups = counted.groupBy(
-        (F.floor(F.col("age") / 10) * 10).alias("age_band"), "gender", *GOAL_FLAGS
-    ).agg(F.count("*").alias("n"), F.sum(SCORE).alias("risk"), F.sum("n_products").alias("products"))
+    groups = counted.groupBy(age_band(), "gender", *GOAL_FLAGS).agg(
+        F.count("*").alias("n"), F.sum(SCORE).alias("risk"), F.sum("n_products").alias("products")
+    )
     labels = {
         "age_band": F.col("age_band").cast("string"),
         "gender": F.col("gender").cast("string"),

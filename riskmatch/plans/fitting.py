@@ -52,7 +52,10 @@ def save_model(spark: SparkSession, model: RiskModel, output: str) -> RiskModel:
 
 
 def train(
-    needs: DataFrame, output: str, designs: Sequence[Design] = TRAINING_DESIGNS, name: str = "trained"
+    needs: DataFrame,
+    output: str,
+    designs: Sequence[Design] = TRAINING_DESIGNS,
+    name: str = "trained",
 ) -> RiskModel:
     """Train a scaler and network on the advisers' assessments and save them.
 

@@ -15,7 +15,7 @@ from riskmatch.session import concurrently
 from riskmatch.sources.dataset import Dataset
 from riskmatch.sources.files import stage, work_folder
 from riskmatch.sources.folders import BatchFolder
-from riskmatch.sources.tables import ParquetTable, Table, write_table
+from riskmatch.sources.tables import ParquetTable, Table, write_table, write_tables
 
 RECEIPTS = schema_of(NEEDS, form_no=LONG)
 REJECTED_FORMS = schema_of(FORMS, reason=STRING)
@@ -41,13 +41,13 @@ def load_forms(forms: DataFrame, needs: Table, folder: str) -> DataFrame:
         needs.append(receipts.read_batch(last), tag=f"forms-after-{last}")
 
     forms = conform(forms, FORMS)
-    anonymous = F.col("client_id").isNull()
-    fresh = forms.where(~anonymous).dropDuplicates(["form_no"])
+    anonymous = forms.where("client_id IS NULL").withColumn("reason", F.lit("missing_client"))
+    fresh = forms.where("client_id IS NOT NULL").dropDuplicates(["form_no"])
     fresh, top, _ = concurrently(
         spark,
         lambda: stage(fresh.join(receipts.read(), "form_no", "left_anti")),
         lambda: highest_id(needs.read()) or 0,
-        lambda: refusals.merge(forms.where(anonymous).withColumn("reason", F.lit("missing_client"))),
+        lambda: refusals.merge(anonymous),
     )
     if fresh.isEmpty():
         return no_rows(spark, RECEIPTS)
@@ -63,15 +63,12 @@ def load_forms(forms: DataFrame, needs: Table, folder: str) -> DataFrame:
 
 def import_dump(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Split a text export into typed rows and rejected lines, and return both as stored."""
-    parsed, faulty = parse_lines(lines), F.col("reason").isNotNull()
-    typed, rejects = concurrently(
-        lines.sparkSession,
-        lambda: write_table(parsed.where(~faulty).select("line_no", *NEEDS.names), f"{output}/rows"),
-        lambda: write_table(
-            parsed.where(faulty).select("line_no", "line", "reason"), f"{output}/rejected_lines"
-        ),
+    parsed = parse_lines(lines)
+    return write_tables(
+        output,
+        rows=parsed.where("reason IS NULL").select("line_no", *NEEDS.names),
+        rejected_lines=parsed.where("reason IS NOT NULL").select("line_no", "line", "reason"),
     )
-    return typed, rejects
 
 
 def merge_dump(lines: DataFrame, needs: Table, output: str) -> DataFrame:
@@ -89,15 +86,12 @@ def merge_dump(lines: DataFrame, needs: Table, output: str) -> DataFrame:
 
 def split_by_validity(needs: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Store the scorable requests and the rejects with their reason, and return both as stored."""
-    checked, faulty = needs.withColumn("fault", profile_fault()), F.col("fault").isNotNull()
-    accepted, rejects = concurrently(
-        needs.sparkSession,
-        lambda: write_table(checked.where(~faulty).drop("fault"), f"{output}/accepted"),
-        lambda: write_table(
-            checked.where(faulty).select(*needs.columns, "fault.*"), f"{output}/rejected_requests"
-        ),
+    checked = needs.withColumn("fault", profile_fault())
+    return write_tables(
+        output,
+        accepted=checked.where("fault IS NULL").drop("fault"),
+        rejected_requests=checked.where("fault IS NOT NULL").select(*needs.columns, "fault.*"),
     )
-    return accepted, rejects
 
 
 def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +123,9 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the model can score each request, and if not, the column and the reason."""
     needs = Dataset(spark, data_dir)["needs"]
     accepted, rejects = split_by_validity(needs, work_folder(spark, "validation"))
-    return accepted.select("id", F.lit(OK).alias("verdict")).unionByName(
-        rejects.select("id", F.col("reason").alias("verdict"), "bad_column"), allowMissingColumns=True
-    )
+    good = accepted.select("id", F.lit(OK).alias("verdict"))
+    bad = rejects.select("id", F.col("reason").alias("verdict"), "bad_column")
+    return good.unionByName(bad, allowMissingColumns=True)
 
 
 def request_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

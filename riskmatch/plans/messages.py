@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from riskmatch.session import concurrently
 from riskmatch.sources import files
 from riskmatch.sources.dataset import Dataset
 from riskmatch.sources.files import stage, work_folder
-from riskmatch.sources.tables import write_table
+from riskmatch.sources.tables import write_tables
 from riskmatch.sources.topics import FolderTopic, Topic
 
 # HyperLogLog sketches with 2^14 registers have a standard error of 0.8%.
@@ -91,12 +92,7 @@ def republish_missed(needs: DataFrame, log: DataFrame, topic: Topic) -> None:
 
 def split_messages(messages: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Store the typed events and the malformed messages, and return both as stored."""
-    typed, rejects = concurrently(
-        messages.sparkSession,
-        lambda: write_table(events(messages), f"{output}/events"),
-        lambda: write_table(malformed(messages), f"{output}/rejected_messages"),
-    )
-    return typed, rejects
+    return write_tables(output, events=events(messages), rejected_messages=malformed(messages))
 
 
 def parse_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +123,7 @@ def republish_missed_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per id in the table or the log: whether it was missed, unknown, wrongly charged or repeated."""
+    """Per id in the table or the log: if it was missed, unknown, wrongly charged or repeated."""
     data = Dataset(spark, data_dir)
     sent = events(data["notifications"]).select("id", "client_id", F.lit(False).alias("stored"))
     stored = data["needs"].select("id", "client_id", F.lit(True).alias("stored"))
@@ -177,12 +173,28 @@ def relay_outage_runs(spark: SparkSession, data_dir: str, min_length: int = 5) -
     )
 
 
+def watermark_what_if(
+    spark: SparkSession, data_dir: str, delays: Sequence[int] = (0, 1, 10, 60, 360, 1440, 10080)
+) -> DataFrame:
+    """How many messages a stream could lose if it waited only so many minutes for late ones.
+
+    A message is late by the time from its own sending to the latest of any that arrived before.
+    """
+    log = Dataset(spark, data_dir)["notifications"].select("seq", "sent_at")
+    arrivals = running(log, "seq", cut_points(log, "seq"), maxima={"newest": F.col("sent_at")})
+    tallies = ", ".join(
+        f"struct({delay} AS delay_minutes, count(*) AS n_records,"
+        f" count_if(newest - sent_at > INTERVAL {delay} MINUTES) AS n_late)"
+        for delay in delays
+    )
+    return arrivals.agg(F.expr(f"array({tallies}) AS tallies")).select(F.inline("tallies"))
+
+
 def approx_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct clients per day, trailing week and all time: the size of the quota state."""
-    daily = (
-        events(Dataset(spark, data_dir)["notifications"])
-        .groupBy(sent_on())
-        .agg(F.count("*").alias("n_events"), F.hll_sketch_agg("client_id", _SKETCH_BITS).alias("clients"))
+    """Estimated distinct clients per day, trailing week and all time, to size the quota state."""
+    log = events(Dataset(spark, data_dir)["notifications"])
+    daily = log.groupBy(sent_on()).agg(
+        F.count("*").alias("n_events"), F.hll_sketch_agg("client_id", _SKETCH_BITS).alias("clients")
     )
     # This window sees one sketch per calendar day, however many events there are.
     calendar = Window.orderBy(F.unix_date("sent_on"))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmatch.functions.features import is_assessed, model_inputs
-from riskmatch.functions.suitability import risk_band
+from riskmatch.functions.features import INPUT_NAMES, is_assessed, is_finite, model_inputs
+from riskmatch.functions.suitability import age_band, risk_band
 from riskmatch.models.network import RiskModel
 from riskmatch.models.store import CANDIDATE, LIVE, load_models
+from riskmatch.operators.changes import latest_scores
 from riskmatch.operators.evaluation import with_costly_columns
 from riskmatch.operators.matching import Catalogue
 from riskmatch.operators.scoring import SCORE, SLOTS, score, with_inputs, with_scores
@@ -27,7 +28,10 @@ _DRIFT_BINS = 9
 def against_labels(needs: DataFrame, models: Sequence[RiskModel]) -> DataFrame:
     """One row of (model_name, score, label) per model and assessed request that it can score."""
     columns = {f"score_{number}": model for number, model in enumerate(models)}
-    named = [F.struct(m.label().alias("model_name"), F.col(c).alias("score")) for c, m in columns.items()]
+    named = [
+        F.struct(model.label().alias("model_name"), F.col(column).alias("score"))
+        for column, model in columns.items()
+    ]
     return (
         with_scores(needs.where(is_assessed()), columns)
         .select(F.inline(F.array(*named)), F.col(SCORE).alias("label"))
@@ -84,7 +88,8 @@ def model_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in (LIVE, CANDIDATE):
         rows = catalogue.count(rows.where(F.col(name).isNotNull()), name, f"{name}_products")
     newly_unserved = (F.col("live_products") > 0) & (F.col("candidate_products") == 0)
-    return rows.groupBy(risk_band(LIVE).alias("live_band"), risk_band(CANDIDATE).alias("candidate_band")).agg(
+    bands = (risk_band(name).alias(f"{name}_band") for name in (LIVE, CANDIDATE))
+    return rows.groupBy(*bands).agg(
         F.count("*").alias("n_requests"),
         F.sum("live_products").alias("live_products"),
         F.sum("candidate_products").alias("candidate_products"),
@@ -100,8 +105,43 @@ def stored_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = score(assessed, data.model(), "model_risk").where("stored_risk > model_risk")
     # Whatever suits the lower score suits the higher one too, so the counts can be subtracted.
     rows = catalogue.count(catalogue.count(rows, "stored_risk", "allowed"), "model_risk", "safe")
-    n_too_risky = (F.col("allowed") - F.col("safe")).alias("n_too_risky")
-    return rows.select("id", "client_id", "stored_risk", "model_risk", n_too_risky).where("n_too_risky > 0")
+    return rows.where("allowed > safe").selectExpr(
+        "id", "client_id", "stored_risk", "model_risk", "allowed - safe AS n_too_risky"
+    )
+
+
+def outside_score_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per band of the live model: how far the outside service's latest finite scores differ."""
+    data = Dataset(spark, data_dir)
+    catalogue = Catalogue(data["products"])
+    outside = latest_scores(data["outside_scores"].where(is_finite(SCORE)))
+    delivered = data["needs"].join(outside.select("id", F.col(SCORE).alias("outside")), "id")
+    rows = catalogue.count(catalogue.count(score(delivered, data.model())), "outside", "n_outside")
+    gap = F.col("outside") - F.col(SCORE)
+    return rows.groupBy(risk_band(SCORE).alias("band")).agg(
+        F.count("*").alias("n_requests"),
+        F.avg(gap).alias("mean_gap"),
+        F.avg(F.abs(gap)).alias("mean_absolute_gap"),
+        F.count_if(F.col("n_outside") != F.col("n_products")).alias("n_advised_differently"),
+    )
+
+
+def gender_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By age band and gender: how score and product choice would change with the other gender."""
+    data = Dataset(spark, data_dir)
+    model, catalogue, inputs = data.model(), Catalogue(data["products"]), model_inputs()
+    swapped = [1 - value if name == "gender" else value for name, value in zip(INPUT_NAMES, inputs)]
+    scores = {SCORE: model.score(inputs), "swapped": model.score(swapped)}
+    rows = with_costly_columns(data["needs"].where("gender IN (0, 1)"), scores)
+    rows = catalogue.count(rows.dropna(subset=list(scores)))
+    rows = catalogue.count(rows, "swapped", "n_swapped")
+    return rows.groupBy(age_band(), "gender").agg(
+        F.count("*").alias("n_requests"),
+        F.avg(SCORE).alias("mean_risk"),
+        F.avg(F.col("swapped") - F.col(SCORE)).alias("mean_shift"),
+        F.count_if(F.col("n_swapped") > F.col("n_products")).alias("n_more_products"),
+        F.count_if(F.col("n_swapped") < F.col("n_products")).alias("n_fewer_products"),
+    )
 
 
 def wealth_shock_advice(
@@ -133,12 +173,13 @@ def wealth_shock_advice(
 
 
 def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per scaled input, the population stability index of incoming forms against stored requests."""
+    """Per scaled input, the population stability index of new forms against stored requests."""
     data = Dataset(spark, data_dir)
     scaler = data.model().scaler
 
     def histogram(requests: DataFrame, side: str) -> DataFrame:
-        values = with_inputs(requests, scaler).select(F.posexplode(F.array(*SLOTS)).alias("slot", "z"))
+        slots = F.posexplode(F.array(*SLOTS)).alias("slot", "z")
+        values = with_inputs(requests, scaler).select(slots)
         # The edges -1.75, -1.25, ... 1.75 are the odd quarters, and quarters are exact in binary.
         quarters = F.floor(F.least(F.greatest(F.col("z") * 4, F.lit(-9)), F.lit(7)))
         return values.groupBy("slot", F.floor((quarters + 9) / 2).alias("bin")).agg(
@@ -148,14 +189,15 @@ def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     every_bin = spark.range(len(SLOTS) * _DRIFT_BINS, numPartitions=1).selectExpr(
         f"int(id div {_DRIFT_BINS}) AS slot", f"id % {_DRIFT_BINS} AS bin"
     )
+    forms = data["new_requests"].dropDuplicates(["form_no"])
     bins = (
         every_bin.join(histogram(data["needs"], "old"), ["slot", "bin"], "left")
-        .join(histogram(data["new_requests"].dropDuplicates(["form_no"]), "new"), ["slot", "bin"], "left")
+        .join(histogram(forms, "new"), ["slot", "bin"], "left")
         .fillna(0, ["old", "new"])
     )
     # Half a row is added to every bin, so that an empty one has a finite logarithm.
     shares = {
-        f"{side}_share": (F.col(side) + 0.5) / F.sum(F.col(side) + 0.5).over(Window.partitionBy("slot"))
+        f"{side}_share": F.expr(f"({side} + 0.5D) / sum({side} + 0.5D) OVER (PARTITION BY slot)")
         for side in ("old", "new")
     }
     old, new = F.col("old_share"), F.col("new_share")
@@ -190,5 +232,6 @@ def approx_input_quantiles(
         rows.agg(F.count("*").alias("n_values"), F.array(*estimates).alias("measures"))
         .select("n_values", F.inline("measures"))
         .select("measure", "n_values", F.posexplode("estimates").alias("position", "estimate"))
-        .select("measure", F.lit(list(percents))[F.col("position")].alias("percent"), "n_values", "estimate")
+        .withColumn("percent", F.lit(list(percents))[F.col("position")])
+        .select("measure", "percent", "n_values", "estimate")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskmatch.operators.events import events
@@ -25,8 +25,8 @@ def quota_usage(spark: SparkSession, data_dir: str, quota: int = QUOTA) -> DataF
     """
     data = Dataset(spark, data_dir)
     log = stage(events(data["notifications"]))
-    last_slot = F.when(F.col("slot") == quota, F.col("sent_at"))
-    admitted = admit(log, quota).groupBy("client_id", "id").agg(F.max(last_slot).alias("exhausted_at"))
+    exhausted_at = F.max(F.when(F.col("slot") == quota, F.col("sent_at"))).alias("exhausted_at")
+    admitted = admit(log, quota).groupBy("client_id", "id").agg(exhausted_at)
     scorable = with_inputs(data["needs"]).select("id", F.lit(True).alias("scorable"))
     used = join_skewed(stage(admitted), scorable, ["id"], "client_id", "left")
     n_events, n_admitted = F.count("seq"), F.least(F.count("seq"), F.lit(quota))
@@ -48,21 +48,19 @@ def quota_what_if(spark: SparkSession, data_dir: str, max_quota: int = 20) -> Da
     """What every quota from 1 to `max_quota` would have admitted and dropped."""
     data = Dataset(spark, data_dir)
     log = events(data["notifications"])
+    slot, quota = F.col("slot"), F.col("quota")
     # One slot more than the largest quota shows which clients that quota would cap.
-    slots = admit(log.drop("sent_at"), max_quota + 1)
-    first_slots = slots.groupBy("id").agg(F.min("slot").alias("slot"))
-    slot = F.col("slot")
-    tallies = [
-        log.agg(F.lit(0).alias("slot"), F.count("*").alias("n_all")),
-        slots.groupBy("slot").agg(F.count("*").alias("n_events")),
-        first_slots.join(data["needs"], "id", "left_semi").groupBy("slot").agg(F.count("*").alias("n_ids")),
-    ]
-    per_slot = tallies[0]
-    for tally in tallies[1:]:
-        per_slot = per_slot.unionByName(tally, allowMissingColumns=True)
-
-    quota = F.col("quota")
-    n_admitted = F.coalesce(F.sum(F.when(slot <= quota, F.col("n_events"))), F.lit(0))
+    uses = admit(log, max_quota + 1).groupBy("id", "slot").count()
+    known = data["needs"].select("id", F.lit(True).alias("known"))
+    is_first_use = slot == F.min(slot).over(Window.partitionBy("id"))
+    per_slot = (
+        uses.join(known, "id", "left")
+        .withColumn("brings_request", F.col("known") & is_first_use)
+        .groupBy("slot")
+        .agg(F.sum("count").alias("n_events"), F.count_if("brings_request").alias("n_ids"))
+        .unionByName(log.agg(F.count("*").alias("n_all")), allowMissingColumns=True)
+    )
+    n_admitted = F.zeroifnull(F.sum(F.when(slot <= quota, F.col("n_events"))))
     return (
         per_slot.withColumn("quota", F.explode(F.sequence(F.lit(1), F.lit(max_quota))))
         .groupBy("quota")
@@ -91,15 +89,14 @@ def quota_order_audit(spark: SparkSession, data_dir: str, quota: int = QUOTA) ->
         .count()
         .where(F.col("count") == 1)
     )
-    rivals = log.select("client_id", F.col("seq").alias("rival_seq"), F.col("sent_at").alias("rival_at"))
+    rivals = log.selectExpr("client_id", "seq AS rival_seq", "sent_at AS rival_at")
+    sent_earlier = "rival_at < sent_at OR (rival_at = sent_at AND rival_seq <= seq)"
     # A client has at most 2 * quota disputed events, which bounds the rows that each rival meets.
     return (
         join_skewed(rivals, disputed, ["client_id"], "rival_seq")
         .groupBy("seq", "id", "client_id")
         .agg(
             F.expr("count_if(rival_seq <= seq)").alias("slot_by_arrival"),
-            F.expr("count_if(rival_at < sent_at OR (rival_at = sent_at AND rival_seq <= seq))").alias(
-                "slot_by_time"
-            ),
+            F.expr(f"count_if({sent_earlier})").alias("slot_by_time"),
         )
     )

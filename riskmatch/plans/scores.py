@@ -55,8 +55,8 @@ def apply_updates(updates: DataFrame, needs: Table, output: str) -> None:
     def quarantine() -> None:
         checked = join_skewed(updates, known, ["id"], "update_no", "left")
         reason = F.when(~usable, "not_finite").when(F.col("known").isNull(), "unknown_id")
-        rejects = checked.withColumn("reason", reason).where(F.col("reason").isNotNull())
-        write_table(rejects.drop("known").dropDuplicates(["update_no"]), f"{output}/rejected_updates")
+        rejects = checked.withColumn("reason", reason).where("reason IS NOT NULL").drop("known")
+        write_table(rejects.dropDuplicates(["update_no"]), f"{output}/rejected_updates")
 
     winners = latest_scores(updates.where(usable)).select("id", *WRITTEN_BACK)
     concurrently(updates.sparkSession, quarantine, lambda: needs.update(winners))
@@ -71,7 +71,8 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorable request's nine inputs in slot order, scaled as the live model expects."""
     data = Dataset(spark, data_dir)
-    return with_inputs(data["needs"], data.model().scaler).select("id", F.array(*SLOTS).alias("scaled"))
+    scaled = with_inputs(data["needs"], data.model().scaler)
+    return scaled.select("id", F.array(*SLOTS).alias("scaled"))
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

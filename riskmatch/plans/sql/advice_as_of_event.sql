@@ -1,18 +1,7 @@
-WITH states AS (
-    SELECT *, '-infinity'::TIMESTAMP AS changed_at, false AS withdrawn FROM products
-    UNION ALL BY NAME
-    SELECT * FROM product_changes
-),
-on_offer AS (
-    SELECT a.id, s.*
-    FROM advised a JOIN states s ON s.changed_at <= a.sent_at
-    QUALIFY row_number() OVER (
-        PARTITION BY a.id, s.product_id ORDER BY s.changed_at DESC, s.change_no DESC) = 1
-)
 SELECT a.id, a.sent_at, a.score AS risk_propensity, count(p.product_id) AS n_products
 FROM advised a
-LEFT JOIN on_offer p
-  ON p.id = a.id AND NOT p.withdrawn
+LEFT JOIN offers_at_event p
+  ON p.id = a.id
  AND (p.income = a.income_investment OR p.accumulation = a.accumulation_investment)
  AND p.risk <= a.score
 GROUP BY ALL

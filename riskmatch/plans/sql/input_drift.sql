@@ -1,7 +1,7 @@
 WITH cells AS (
     SELECT source = 'needs' AS is_old, unnest(range(9)) AS slot, unnest(scaled) AS z
     FROM scaled_inputs
-    WHERE source != 'shock' AND model_name = 'live'
+    WHERE source IN ('needs', 'forms') AND model_name = 'live'
 ),
 bins AS (
     SELECT slots.slot, count(*) FILTER (is_old) AS olds, count(*) FILTER (NOT is_old) AS news,

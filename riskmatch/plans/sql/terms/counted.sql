@@ -1,6 +1,2 @@
 -- The scorable requests with their number of suitable products.
-SELECT s.*,
-       (SELECT count(*) FROM products p
-        WHERE (p.income = s.income_investment OR p.accumulation = s.accumulation_investment)
-          AND p.risk <= s.score) AS n_products
-FROM scored s
+SELECT * FROM live_counts WHERE source = 'needs'

@@ -1,9 +1,3 @@
-WITH winners AS (
-    SELECT * EXCLUDE (line_no, well_formed)
-    FROM dump_rows
-    WHERE well_formed
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_no DESC) = 1
-)
-SELECT *, if(id IN (SELECT id FROM needs), 'replaced', 'inserted') AS origin FROM winners
+SELECT *, if(id IN (SELECT id FROM needs), 'replaced', 'inserted') AS origin FROM dump_winners
 UNION ALL BY NAME
-SELECT *, 'kept' AS origin FROM needs WHERE id NOT IN (SELECT id FROM winners)
+SELECT *, 'kept' AS origin FROM needs WHERE id NOT IN (SELECT id FROM dump_winners)

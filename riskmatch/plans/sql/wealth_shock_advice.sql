@@ -1,11 +1,4 @@
-WITH shocked AS (
-    SELECT id, drop_percent, score,
-           (SELECT count(*) FROM products p
-            WHERE (p.income = s.income_investment OR p.accumulation = s.accumulation_investment)
-              AND p.risk <= s.score) AS n_products
-    FROM network_outputs s
-    WHERE source != 'forms' AND model_name = 'live' AND neutral_slot IS NULL
-)
+WITH shocked AS (SELECT * FROM live_counts WHERE source IN ('needs', 'shock'))
 SELECT drop_percent, count(s.id) AS n_requests, avg(s.score) AS mean_risk,
        avg(s.n_products) AS mean_products, count(*) FILTER (s.n_products = 0) AS n_unserved,
        count(*) FILTER (s.n_products < c.n_products) AS n_fewer

@@ -111,7 +111,7 @@ def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
 def few_rows(
     spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: T.StructType
 ) -> DataFrame:
-    """A handful of records, such as fitted parameters, as a DataFrame that needs no Python worker."""
+    """A few records, such as fitted parameters, as a DataFrame that needs no Python worker."""
     if not records:
         return no_rows(spark, schema)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

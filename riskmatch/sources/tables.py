@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,16 @@ from pyspark.sql.types import StructType
 
 from riskmatch.operators.per_key import latest_per_key
 from riskmatch.schemas import BOOLEAN, LONG, conform, no_rows, schema_of
+from riskmatch.session import concurrently
 from riskmatch.sources import files
 
 DELETED = "deleted"
 
-# A table that a stream keeps up to date is compacted after this many batches.
-COMPACT_AFTER = 20
+# After every so many changes, a table checks whether folding them in would pay.
+COMPACT_EVERY = 20
+
+# What it costs to open one more folder of changes, expressed as bytes read.
+_FOLDER_BYTES = 16 << 20
 
 _NOTE = "_write.json"
 
@@ -60,20 +65,14 @@ class ParquetTable:
 
     Each write adds one folder that holds only the changed rows and appears in a single rename.
     Its cost follows the change, not the table, and a reader sees all of it or none. Reading
-    joins the changes onto the last full version. `compact` writes a new full version, by itself
-    once `compact_after` changes have piled up.
+    joins the changes onto the last full version. A new full version is written once reading the
+    changes costs a quarter as much as reading the rest, so a large table is rewritten rarely.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str] = ("id",),
-        compact_after: int | None = None,
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = ("id",)
     ):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
-        self.compact_after = compact_after
         self._seen: dict[int, _Write] = {}
 
     def start_from(self, source: str) -> ParquetTable:
@@ -98,6 +97,11 @@ class ParquetTable:
     def read(self) -> DataFrame:
         return self._rows(self._history())
 
+    def appended(self, tag: str) -> DataFrame:
+        """The rows that were appended with this tag."""
+        version = next(version for version, write in self._history().items() if write.tag == tag)
+        return self.spark.read.schema(self.schema).parquet(self._folder(version))
+
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make `rows` the table's whole content."""
         self._write("replace", conform(rows, self.schema), tag)
@@ -131,9 +135,17 @@ class ParquetTable:
         if tag is not None and self.has(tag):
             return
         self._commit(files.write_draft(rows, self.path), _Write(kind, rows.columns, tag))
-        if self.compact_after and len(_in_force(self._history())[1]) >= self.compact_after:
+        if kind != "replace" and self._worth_compacting():
             self.compact()
 
+    def _worth_compacting(self) -> bool:
+        history = self._history()
+        full, changes = _in_force(history)
+        if len(changes) % COMPACT_EVERY:
+            return False
+        cost = sum(files.size(self.spark, self._folder(v)) + _FOLDER_BYTES for v in changes)
+        return full is None or 4 * cost >= files.size(self.spark, self._data(history, full))
+
     def _commit(self, draft: str, write: _Write) -> None:
         note = {"schema": self.schema.jsonValue(), "keys": self.keys, "write": asdict(write)}
         files.write_text(self.spark, f"{draft}/{_NOTE}", json.dumps(note))
@@ -144,6 +156,9 @@ class ParquetTable:
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
+    def _data(self, history: dict[int, _Write], version: int) -> str:
+        return history[version].source or self._folder(version)
+
     def _history(self) -> dict[int, _Write]:
         """All writes in order. Versions have no gaps, so only the new ones are looked up."""
         seen = dict(self._seen)
@@ -165,8 +180,7 @@ class ParquetTable:
         if full is None:
             rows = no_rows(self.spark, self.schema)
         else:
-            base = history[full].source or self._folder(full)
-            rows = self.spark.read.schema(self.schema).parquet(base)
+            rows = self.spark.read.schema(self.schema).parquet(self._data(history, full))
         if not changes:
             return rows
 
@@ -250,3 +264,10 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     table = ParquetTable(rows.sparkSession, path, schema)
     table.replace(rows)
     return table.read()
+
+
+def write_tables(folder: str, **tables: DataFrame) -> tuple[DataFrame, ...]:
+    """`write_table` for several tables side by side, each under its name in `folder`."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items())
+    return tuple(concurrently(spark, *writes))

@@ -16,8 +16,7 @@ from riskmatch.schemas import DOUBLE, LONG, UTC_TIME, schema_of
 from riskmatch.session import concurrently
 from riskmatch.sources.dataset import Dataset
 from riskmatch.sources.files import work_folder
-from riskmatch.sources.folders import BatchFolder
-from riskmatch.sources.tables import COMPACT_AFTER, ParquetTable
+from riskmatch.sources.tables import ParquetTable
 from riskmatch.streaming.batches import Trigger, start_batches
 from riskmatch.streaming.replay import Replay
 
@@ -56,8 +55,8 @@ class AnswerStream:
 
     def __init__(self, spark: SparkSession, folder: str, wait: timedelta = WAIT):
         self.spark, self.folder, self.wait = spark, folder, wait
-        self.received = BatchFolder(spark, f"{folder}/received", ANSWERS)
-        self.answers = ParquetTable(spark, f"{folder}/answers", ANSWERS, ["seq"], COMPACT_AFTER)
+        self.received = ParquetTable(spark, f"{folder}/received", ANSWERS, ["id", "seq"])
+        self.answers = ParquetTable(spark, f"{folder}/answers", ANSWERS, ["seq"])
 
     def start(
         self, messages: DataFrame, updates: DataFrame, trigger: Trigger = None
@@ -67,7 +66,8 @@ class AnswerStream:
 
     def _handle(self, batch: DataFrame, name: str) -> None:
         earlier = self.received.read()
-        fresh = self.received.publish(batch, name)
+        self.received.append(batch, tag=name)
+        fresh = self.received.appended(name)
         ids = KeySelection(fresh)
         touched = _by_period(_updates_in(fresh), self.wait).select(_KEYS).distinct()
         reopened = (

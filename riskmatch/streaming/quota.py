@@ -60,7 +60,7 @@ class QuotaStream:
     def start(
         self, messages: DataFrame, then: BatchHandler | None = None, trigger: Trigger = None
     ) -> StreamingQuery:
-        """Run on raw messages. `then` is given each batch's admitted events once they are stored."""
+        """Run on raw messages. `then` gets each batch's admitted events once they are stored."""
         # Only malformed messages keep their bytes, for the quarantine.
         evidence = F.when(F.col("status") != OK, F.col("payload"))
         return self._start(decode(messages).withColumn("payload", evidence), then, trigger)
@@ -72,9 +72,11 @@ class QuotaStream:
         )
         return self._start(passed, None, trigger)
 
-    def _start(self, decoded: DataFrame, then: BatchHandler | None, trigger: Trigger) -> StreamingQuery:
+    def _start(
+        self, decoded: DataFrame, then: BatchHandler | None, trigger: Trigger
+    ) -> StreamingQuery:
         decoded = decoded.withColumn("sent_on", sent_on())
-        charges = decoded.where(F.col("status") == OK).select(*self.keys, F.lit(1).alias("n_events"))
+        charges = decoded.where(F.col("status") == OK).selectExpr(*self.keys, "1 AS n_events")
         totals = (
             charges.unionByName(self.history.stream())
             .groupBy(self.keys)
@@ -120,7 +122,8 @@ class QuotaStream:
 
 def _admitted_in_replay(data: Dataset, quota: int, keys: Sequence[str]) -> DataFrame:
     folder = work_folder(data.spark, "quota")
-    log, stream = Replay(data, "notifications", folder), QuotaStream(data.spark, folder, quota, keys)
+    log = Replay(data, "notifications", folder)
+    stream = QuotaStream(data.spark, folder, quota, keys)
     log.play(lambda: stream.start(log.stream()))
     return stream.admitted.read()
 
@@ -151,7 +154,9 @@ def stream_quota_handover(
     return stream.admitted.read().select(*_REPORTED)
 
 
-def stream_quota_without_repeats(spark: SparkSession, data_dir: str, quota: int = QUOTA) -> DataFrame:
+def stream_quota_without_repeats(
+    spark: SparkSession, data_dir: str, quota: int = QUOTA
+) -> DataFrame:
     """Drop redelivered messages before the quota, so that retries cost no slots.
 
     `dropDuplicates` would keep any one of a batch's copies. A quota of one per id keeps the first.

@@ -1,4 +1,4 @@
-"""A recovery drill for the advice job."""
+"""How the advice job recovers: from a stop, and from requests that it had to refuse."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskmatch.plans.advice import REPORTED
+from riskmatch.plans.intake import merge_dump
 from riskmatch.sources.dataset import Dataset
 from riskmatch.sources.files import work_folder
-from riskmatch.streaming.advice import AdviceStream, dataset_job
+from riskmatch.streaming.advice import AdviceStream, dataset_job, replay_through
 from riskmatch.streaming.replay import Replay
 
 
@@ -37,7 +39,7 @@ def run_until_planned_stop(job: AdviceStream, log: Replay, batches: int) -> None
 
 
 def stream_advice_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the advice job midway and restart it; returns the requests and how often each was reported.
+    """Stop the advice job midway and restart it; each request comes with its number of reports.
 
     The restarted job knows only what is stored. It handles the interrupted batch a second time
     and then the messages that arrived meanwhile, and must end up where one clean run would.
@@ -49,3 +51,12 @@ def stream_advice_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     log.play(lambda: job.start(log.stream()))
     reports = job.report.read().groupBy("id").agg(F.count("*").alias("n_reports"))
     return job.needs.read().join(reports, "id", "left").fillna(0, ["n_reports"])
+
+
+def stream_advice_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advise the refused requests that a branch's export supplies or corrects afterwards."""
+    data, folder = Dataset(spark, data_dir), work_folder(spark, "advice-retry")
+    job = dataset_job(data, folder)
+    replay_through(job, data, folder)
+    merge_dump(data["needs_dump"], job.needs, f"{folder}/dump")
+    return job.retry_refused("after-dump").select(*REPORTED)

@@ -21,8 +21,11 @@ def start_relay(
     inserts: DataFrame, topic: Topic, checkpoint: str, trigger: Trigger = None
 ) -> StreamingQuery:
     """Publish one message for each row of a stream of inserted requests."""
-    rows = inserts.select("id", "client_id")
-    return start_batches(rows, checkpoint, lambda batch, name: topic.publish(announce(batch), name), trigger)
+
+    def publish(batch: DataFrame, name: str) -> None:
+        topic.publish(announce(batch), name)
+
+    return start_batches(inserts.select("id", "client_id"), checkpoint, publish, trigger)
 
 
 def start_archive(
@@ -49,8 +52,8 @@ def relay_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the message stream in daily folders, and summarise each day as read back."""
-    folder, messages = work_folder(spark, "archive"), Dataset(spark, data_dir).stream("notifications")
-    start_archive(messages, f"{folder}/days", f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
+    folder, log = work_folder(spark, "archive"), Dataset(spark, data_dir).stream("notifications")
+    start_archive(log, f"{folder}/days", f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
     return (
         spark.read.schema(ARCHIVE)
         .parquet(f"{folder}/days")

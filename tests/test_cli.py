@@ -50,6 +50,8 @@ def test_loader_relay_and_advice_work_together(spark, service, folder, capsys):
     service(f"advise {tables} {models} --topic {{}}/topic --state {{}}/a --quota 2 --once --show")
     assert scored_ids(spark, f"{folder}/tables/needs") == [11, 12]
     assert "n_products" in capsys.readouterr().out
+    service(f"retry {tables} {models} --state {{}}/a")
+    assert capsys.readouterr().out == "advised 0 requests\n"
 
     service(f"rebuild {tables} {models} --topic {{}}/topic --output {{}}/rebuilt")
     assert scored_ids(spark, f"{folder}/tables/needs") == [11, 12, 13]

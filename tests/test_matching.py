@@ -36,8 +36,12 @@ REQUESTS = [
     )
     for id in range(300)
 ]
-PAIRS = [(row, item) for row in REQUESTS for item in CATALOGUE
-         if suits(item, row, row["risk_propensity"])]
+PAIRS = [
+    (row, item)
+    for row in REQUESTS
+    for item in CATALOGUE
+    if suits(item, row, row["risk_propensity"])
+]
 
 
 def suitable(row: dict) -> list[dict]:
@@ -99,14 +103,16 @@ def test_best(catalogue, requests):
 def test_demand(catalogue, requests):
     found = demand(catalogue, requests, sums={"n": F.lit(1)}, maxima={"last": F.col("id")})
     assert values(found.dropna(), "product_id", "n", "last") == [
-        (item["product_id"], len(rows), rows[-1]["id"]) for item in CATALOGUE
+        (item["product_id"], len(rows), rows[-1]["id"])
+        for item in CATALOGUE
         if (rows := suited(item))
     ]
 
 
 def test_distinct_clients(catalogue, requests):
     assert values(distinct_clients(catalogue, requests).dropna(), "product_id", "n_clients") == [
-        (item["product_id"], len({row["client_id"] for row in rows})) for item in CATALOGUE
+        (item["product_id"], len({row["client_id"] for row in rows}))
+        for item in CATALOGUE
         if (rows := suited(item))
     ]
 
@@ -122,6 +128,7 @@ def test_the_rule_on_its_edges(spark):
         "just too risky": (0, 1, 0.500001),
         "risk is no number": (0, 1, NAN),
     }
-    products = frame(spark, PRODUCTS, (product(n, *item) for n, item in enumerate(offered.values())))
+    products = (product(id, *item) for id, item in enumerate(offered.values()))
     row = request(1, risk_propensity=0.5, income_investment=0, accumulation_investment=1)
-    assert values(Catalogue(products).pairs(frame(spark, NEEDS, [row])), "product_id") == [0, 1, 2, 3]
+    pairs = Catalogue(frame(spark, PRODUCTS, products)).pairs(frame(spark, NEEDS, [row]))
+    assert values(pairs, "product_id") == [0, 1, 2, 3]

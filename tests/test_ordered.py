@@ -49,7 +49,8 @@ def test_the_previous_row_is_found_across_the_cuts(rows, cuts):
     for group in GROUPS:
         seqs = [row["seq"] for row in group]
         expected += zip(seqs, [None, *seqs])
-    assert values(found.selectExpr("seq", "previous.seq AS last"), "seq", "last") == sorted(expected)
+    linked = found.selectExpr("seq", "previous.seq AS last")
+    assert values(linked, "seq", "last") == sorted(expected)
 
 
 def test_consecutive_ids_follow_the_order_without_gaps(rows):

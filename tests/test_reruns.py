@@ -76,16 +76,17 @@ def test_capture_announces_each_insert_once_despite_a_crash(spark, folder, after
 
 
 def test_missed_inserts_are_republished_once(spark, folder):
-    needs, topic = frame(spark, NEEDS, map(request, range(3))), FolderTopic(spark, f"{folder}/topic")
+    needs, topic = frame(spark, NEEDS, map(request, range(3))), FolderTopic(spark, folder)
     for _ in range(2):
         republish_missed(needs, messages(spark, [message(1, id=1, client_id=99)]), topic)
     assert values(events(topic.read()), "id") == [0, 2]
 
 
 def test_a_backfill_writes_back_and_quarantines_and_can_be_repeated(spark, folder):
-    rows = [request(1, risk_propensity=0.9), request(2, wealth=0.0), request(3, risk_propensity=0.3)]
+    rows = [request(1, risk_propensity=0.9), request(2, wealth=0), request(3, risk_propensity=0.3)]
     needs, model = samples.needs_table(spark, folder, rows), samples.model()
-    log = [message(1, 1), message(2, 2), message(3, 404), message(4, 3), samples.raw_message(5, b"")]
+    log = [message(seq, id) for seq, id in enumerate([1, 2, 404, 3])]
+    log.append(samples.raw_message(5, b""))
     products = frame(spark, PRODUCTS, [product(8, 1, 1, 0.0), product(7, 0, 0, 0.0)])
     for _ in range(2):
         advice = backfill(messages(spark, log), needs, products, model, folder, quota=3)
@@ -130,7 +131,8 @@ def test_merging_an_export_twice_changes_nothing(spark, folder):
     lines = frame(spark, DUMP_LINES, ({"line_no": n, "line": text} for n, text in enumerate(texts)))
     for _ in range(2):
         merge_dump(lines, needs, folder)
-        assert values(needs.read(), "id", "age", "gender") == [(1, 51, None), (2, 40, 1), (3, 60, None)]
+        merged = values(needs.read(), "id", "age", "gender")
+        assert merged == [(1, 51, None), (2, 40, 1), (3, 60, None)]
         refused = read_table(spark, f"{folder}/rejected_lines")
         assert values(refused, "line", "reason") == [(texts[3], "bad_age")]
 
@@ -150,4 +152,5 @@ def test_rejected_requests_are_stored_whole(spark, folder):
     rows = [request(1), request(2, income=-1.0)]
     accepted, rejects = split_by_validity(frame(spark, NEEDS, rows), folder)
     assert samples.records(accepted) == rows[:1]
-    assert samples.records(rejects) == [rows[1] | {"reason": "out_of_domain", "bad_column": "income"}]
+    fault = {"reason": "out_of_domain", "bad_column": "income"}
+    assert samples.records(rejects) == [rows[1] | fault]

@@ -93,10 +93,21 @@ def test_advice_sees_the_tables_as_they_stand_and_is_given_once(spark, folder, f
     ]
 
 
+def test_a_refused_request_is_advised_once_it_is_corrected(spark, folder, feed):
+    needs = samples.needs_table(spark, folder, [request(1, wealth=None), request(3, age=None)])
+    job = AdviceStream(spark, needs, None, MODEL, folder, quota=3)
+    feed(job.start, *(message(seq, seq) for seq in (1, 2, 3, 4)))
+    needs.merge(frame(spark, NEEDS, map(request, (1, 2, 4))))
+    assert values(job.retry_refused("first"), "id") == [1, 2]
+    assert job.retry_refused("second").isEmpty()
+    assert values(needs.read().dropna(subset="risk_propensity"), "id") == [1, 2]
+
+
 def test_a_batch_that_crashed_after_its_writes_counts_once(spark, folder, feed):
     needs = samples.needs_table(spark, folder, map(request, range(9)))
     products = samples.products_table(spark, folder, [product(1, 1, 1, 0.0)])
-    latest, monitor = ClientAdvice(spark, f"{folder}/latest"), ScoreMonitor(spark, f"{folder}/level")
+    latest = ClientAdvice(spark, f"{folder}/latest")
+    monitor = ScoreMonitor(spark, f"{folder}/windows")
     totals = ProductDemand(spark, f"{folder}/demand", products)
     job = AdviceStream(spark, needs, products, MODEL, folder, subscribers=[latest, totals, monitor])
 
@@ -146,7 +157,8 @@ def test_the_lookup_finds_rows_that_were_added_since_the_start(spark, folder):
 
 def test_a_late_event_merges_two_bursts(spark, folder, feed):
     stream = BurstStream(spark, folder)
-    feed(stream.start, *(message(n, n % 3, minute=m) for n, m in enumerate([0, 30, 31, 91, 92, 123])))
+    minutes = [0, 30, 31, 91, 92, 123]
+    feed(stream.start, *(message(n, n % 3, minute=minute) for n, minute in enumerate(minutes)))
     assert values(stream.floods(more_than=1), "started_at", "n_events") == [(at(0), 3), (at(91), 2)]
     feed(stream.start, message(6, 0, minute=61), message(7, 9, minute=-30))
     assert values(stream.floods(), "started_at", "ended_at", "n_events", "n_ids") == [
@@ -155,7 +167,8 @@ def test_a_late_event_merges_two_bursts(spark, folder, feed):
 
 
 def test_answers_do_not_depend_on_which_stream_runs_ahead(spark, folder, feed):
-    stream, updates = AnswerStream(spark, folder), BatchFolder(spark, f"{folder}/in", OUTSIDE_SCORES)
+    stream = AnswerStream(spark, folder)
+    updates = BatchFolder(spark, f"{folder}/updates", OUTSIDE_SCORES)
 
     def deliver(*delivered: tuple[int, int, float]) -> None:
         rows = [{"update_no": n, "id": id, "scored_at": at(minute)} for n, id, minute in delivered]
@@ -172,7 +185,8 @@ def test_answers_do_not_depend_on_which_stream_runs_ahead(spark, folder, feed):
 
 
 def test_the_relay_publishes_rows_that_were_inserted_during_a_stop(spark, folder):
-    inserts, topic = BatchFolder(spark, f"{folder}/needs", NEEDS), FolderTopic(spark, f"{folder}/out")
+    inserts = BatchFolder(spark, f"{folder}/needs", NEEDS)
+    topic = FolderTopic(spark, f"{folder}/topic")
     for ids in ((1, 2), (3,), ()):
         inserts.publish(frame(spark, NEEDS, map(request, ids)), str(len(ids)))
         start_relay(inserts.stream(), topic, f"{folder}/relay", UNTIL_CAUGHT_UP).awaitTermination()

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskmatch.schemas import BOOLEAN, DOUBLE, INT, LONG, schema_of
+from riskmatch.sources import tables
 from riskmatch.sources.database import JdbcTable, run_in_transaction
 from riskmatch.sources.tables import ParquetTable, read_table, write_table
 from tests.samples import frame, values
@@ -112,12 +113,25 @@ def test_a_result_table_holds_only_its_latest_content(spark, folder):
     assert values(write_table(rows(spark, FIRST[0]), folder), *SCHEMA.names) == FIRST[:1]
 
 
-@pytest.mark.parametrize("compact_after", [None, 4])
-def test_any_series_of_writes_ends_like_a_dictionary(spark, parquet, compact_after):
+@pytest.mark.parametrize("size, rewritten", [(1, True), (500_000, False)])
+def test_only_weighty_changes_cause_a_rewrite(spark, folder, monkeypatch, size, rewritten):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(tables, "_FOLDER_BYTES", 0)
+    table = ParquetTable(spark, folder, SCHEMA)
+    table.create(spark.range(size).selectExpr("id", "1 AS age", "rand() AS risk"))
+    for age in (2, 3):
+        table.update(rows(spark, (0, age), id=LONG, age=INT))
+    assert all("version=4" in file for file in table.read().inputFiles()) == rewritten
+    assert values(table.read().where("id = 0"), "age") == [3]
+
+
+@pytest.mark.parametrize("compact_every", [100, 4])
+def test_any_series_of_writes_ends_like_a_dictionary(spark, parquet, monkeypatch, compact_every):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", compact_every)
     random, expected = Random(2), {id: {"age": age, "risk": risk} for id, age, risk in FIRST}
     for step in range(14):
         # Each write comes from another instance, as it would from another job.
-        table = ParquetTable(spark, parquet.path, SCHEMA, compact_after=compact_after)
+        table = ParquetTable(spark, parquet.path, SCHEMA)
         ids, kind = random.sample(range(8), 3), random.choice(["append", "merge", "age", "risk"])
         fresh = {"age": random.choice([step, None]), "risk": step / 16}
         if kind == "append":
