@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import ast
 import inspect
+import logging
 import time
 import uuid
 from collections.abc import Callable, Sequence
@@ -22,12 +23,15 @@ from riskmatch.plans.advice import backfill
 from riskmatch.plans.intake import load_forms
 from riskmatch.plans.messages import HighWaterMark, capture_inserts
 from riskmatch.plans.scores import write_scores
+from riskmatch.schemas import NEEDS
 from riskmatch.sources.dataset import Dataset
+from riskmatch.sources.folders import stream_parquet
 from riskmatch.sources.locations import open_table, open_topic
 from riskmatch.sources.tables import Table, read_table
 from riskmatch.streaming.advice import service_job
-from riskmatch.streaming.batches import UNTIL_CAUGHT_UP
+from riskmatch.streaming.batches import UNTIL_CAUGHT_UP, Trigger
 from riskmatch.streaming.chain import run_chain
+from riskmatch.streaming.transport import start_relay
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -66,13 +70,19 @@ def relay(spark: SparkSession, args: argparse.Namespace) -> None:
         time.sleep(args.every)
 
 
+def follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Announce each request that lands in a folder of Parquet files, in any order of ids."""
+    inserts = stream_parquet(spark, args.inserts, NEEDS)
+    topic = open_topic(spark, args.topic, args.keyed)
+    start_relay(inserts, topic, f"{args.state}/checkpoint", _trigger(args)).awaitTermination()
+
+
 def advise(spark: SparkSession, args: argparse.Namespace) -> None:
     """Admit requests from the message stream, score them, write back and report."""
     job = service_job(spark, args.tables, _model(spark, args), args.state, args.quota)
     if args.show:
         job.subscribers.append(_show)
-    trigger = UNTIL_CAUGHT_UP if args.once else {"processingTime": f"{args.every} seconds"}
-    job.start(open_topic(spark, args.topic).stream(), trigger).awaitTermination()
+    job.start(open_topic(spark, args.topic).stream(), _trigger(args)).awaitTermination()
 
 
 def retry(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,6 +117,10 @@ def _needs(spark: SparkSession, args: argparse.Namespace) -> Table:
     return open_table(spark, args.tables, "needs")
 
 
+def _trigger(args: argparse.Namespace) -> Trigger:
+    return UNTIL_CAUGHT_UP if args.once else {"processingTime": f"{args.every} seconds"}
+
+
 def _model(spark: SparkSession, args: argparse.Namespace) -> Scorer:
     if args.model_file:
         return ModelFiles(spark, args.model_file, args.scaler_file)
@@ -131,6 +145,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--tables": {"required": True, "help": "the JDBC URL or folder of needs and products"},
     "--topic": {"required": True, "help": "kafka://servers/topic, or a folder"},
     "--forms": {"required": True, "help": "Parquet data with the incoming forms"},
+    "--inserts": {"required": True, "help": "the folder in which new request rows land"},
     "--state": {"required": True, "help": "this job's own folder, for progress and reports"},
     "--output": {"required": True, "help": "the folder to write to"},
     "--quota": {"type": int, "default": QUOTA, "help": "requests admitted per client"},
@@ -170,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     add(init, "data_dir", "--tables")
     add(load, "--forms", "--tables", "--state")
     add(relay, "--tables", "--topic", "--state", "--after", "--keyed", "--every", "--once")
+    add(follow, "--inserts", "--topic", "--state", "--keyed", "--every", "--once")
     stream_options = ("--topic", "--tables", "--state", "--quota", "--every", "--once", "--show")
     add(advise, *stream_options, model=True)
     add(retry, "--tables", "--state", model=True)
@@ -185,4 +201,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in registry.jobs().items():
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
     else:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("riskmatch").setLevel(logging.INFO)
         args.command(SparkSession.builder.appName("riskmatch").getOrCreate(), args)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from riskmatch.session import shuffle_partitions
 
+_log = logging.getLogger(__name__)
+
 # The most rows, of a few numbers each, that are ever broadcast.
 BROADCAST_ROWS = 2_000_000
 
@@ -96,6 +99,7 @@ def _split_hot_keys(
     splits = [f"{key}L, {math.ceil(n / piece)}" for key, n in frequent or () if n > piece]
     if not splits:
         return rows, table, list(keys)
+    _log.info("splitting %d hot values of %s", len(splits), ", ".join(keys))
     ways = f"coalesce(try_element_at(map({', '.join(splits)}), {key_hash}), 1)"
     salted = rows.withColumn("_salt", F.expr(f"pmod(hash({spread_by}), {ways})"))
     repeated = table.withColumn("_salt", F.expr(f"explode(sequence(0, {ways} - 1))"))
@@ -121,6 +125,11 @@ class KeySelection:
         self.ranges = _cover([(block.low, block.high) for block in blocks]) if complete else None
         self.is_small = complete and sum(block.size for block in blocks) <= BROADCAST_ROWS
 
+        def size(span: tuple[int, int]) -> int:
+            return sum(block.size for block in blocks if span[0] <= block.low <= span[1])
+
+        self.busiest_range = max(self.ranges or (), key=size, default=None)
+
     def prune(self, table: DataFrame) -> DataFrame:
         """The rows with the selected keys, and perhaps some others."""
         if self.ranges is not None:

@@ -65,7 +65,10 @@ def write_daily_report(advice: DataFrame, path: str, day: date | None = None) ->
     """File advice under the day of its event. With `day`, only that day is written."""
     report = DailyFolder(advice.sparkSession, path, ADVICE)
     dated = advice.withColumn("sent_on", sent_on())
-    report.write(dated if day is None else dated.where(F.col("sent_on") == day))
+    if day is None:
+        report.write(dated)
+    else:
+        report.write_day(dated, day)
     return report
 
 

@@ -98,7 +98,7 @@ def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the incoming forms to a copy of the request table, and read the new rows back."""
     data, folder = Dataset(spark, data_dir), work_folder(spark, "loader")
     needs = data.working_copy("needs", folder)
-    issued = load_forms(data["new_requests"], needs, folder)
+    issued = load_forms(data.as_delivered("new_requests"), needs, folder)
     first_id = issued.agg(F.min("id")).first()[0]
     return needs.read().where(F.col("id") >= F.lit(first_id))
 

@@ -36,6 +36,10 @@ class Dataset:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def as_delivered(self, name: str) -> DataFrame:
+        """A table with the columns that its files have, for jobs that check them."""
+        return self.spark.read.parquet(self.path(name))
+
     def size(self, name: str) -> int:
         """The bytes that a table takes up."""
         return files.size(self.spark, self.path(name))

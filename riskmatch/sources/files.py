@@ -115,15 +115,21 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new work folder that is removed when the application ends."""
+    path = work_folder(spark, purpose)
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder and read them back.
+    """Compute rows once into a scratch folder and read them back.
 
-    Unlike a cache, the copy outlives lost executors, and it gives the planner a true size. It
-    is removed when the application ends.
+    Unlike a cache, the copy outlives lost executors, and it gives the planner a true size.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, "stage")
+    path = f"{scratch_folder(spark, 'stage')}/rows"
     rows.write.parquet(path)
-    system, location = _locate(spark, path)
-    system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskmatch.schemas import DATE, no_rows, schema_of
 from riskmatch.sources import files
 
+_log = logging.getLogger(__name__)
+
 
 class BatchFolder:
     """An append-only folder of named batches.
@@ -32,7 +36,9 @@ class BatchFolder:
 
     def publish(self, rows: DataFrame, batch: str) -> DataFrame:
         """Store a batch unless it is there already, and return it as stored."""
-        if not self.has(batch):
+        if self.has(batch):
+            _log.info("kept %s, which was published before", self.batch_path(batch))
+        else:
             draft = files.write_draft(rows.selectExpr(*self.schema.names), self.path)
             files.promote(self.spark, draft, self.batch_path(batch))
         return self.read_batch(batch)
@@ -70,10 +76,12 @@ class DailyFolder:
         by_day = rows.select(self.schema.names).hint("rebalance", self.day)
         draft = files.write_draft(by_day, self.path, self.day)
         for name in self._day_names(draft):
-            source, folder = f"{draft}/{self.day}={name}", f"{self.path}/{self.day}={name}"
-            edition = self._latest_edition(folder) + 1
-            while not files.promote(self.spark, source, f"{folder}/edition={edition}"):
-                edition += 1
+            self._add_edition(f"{draft}/{self.day}={name}", name)
+
+    def write_day(self, rows: DataFrame, day: date) -> None:
+        """Replace one day by those of `rows` that belong to it, even if there are none."""
+        own = rows.where(F.col(self.day) == day).select(self.schema.names).drop(self.day)
+        self._add_edition(files.write_draft(own, self.path), day.isoformat())
 
     def read(self) -> DataFrame:
         folders = [f"{self.path}/{self.day}={name}" for name in self._day_names(self.path)]
@@ -84,6 +92,12 @@ class DailyFolder:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).select(self.schema.names)
 
+    def _add_edition(self, draft: str, day_name: str) -> None:
+        folder = f"{self.path}/{self.day}={day_name}"
+        edition = self._latest_edition(folder) + 1
+        while not files.promote(self.spark, draft, f"{folder}/edition={edition}"):
+            edition += 1
+
     def _day_names(self, folder: str) -> list[str]:
         return files.names(self.spark, folder, f"{self.day}=")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -12,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskmatch.operators.joins import KeySelection
 from riskmatch.operators.per_key import latest_per_key
 from riskmatch.schemas import BOOLEAN, LONG, conform, no_rows, schema_of
 from riskmatch.session import concurrently
 from riskmatch.sources import files
 
+_log = logging.getLogger(__name__)
+
 DELETED = "deleted"
 
 # After every so many changes, a table checks whether folding them in would pay.
@@ -37,6 +41,9 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """The rows as they stand now."""
 
+    def lookup(self, keys: KeySelection) -> DataFrame:
+        """The rows with the selected keys, and perhaps some others."""
+
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows whose keys are new."""
 
@@ -97,6 +104,9 @@ class ParquetTable:
     def read(self) -> DataFrame:
         return self._rows(self._history())
 
+    def lookup(self, keys: KeySelection) -> DataFrame:
+        return keys.prune(self.read())
+
     def appended(self, tag: str) -> DataFrame:
         """The rows that were appended with this tag."""
         version = next(version for version, write in self._history().items() if write.tag == tag)
@@ -152,6 +162,7 @@ class ParquetTable:
         version = max(self._history(), default=0) + 1
         while not files.promote(self.spark, draft, self._folder(version)):
             version += 1
+        _log.info("wrote %s (%s)", self._folder(version), write.kind)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"

@@ -92,9 +92,7 @@ def stream_attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log and the outside scores, and show which events were scored within an hour."""
     data, folder = Dataset(spark, data_dir), work_folder(spark, "answers")
     log, scores = concurrently(
-        spark,
-        lambda: Replay(data, "notifications", folder),
-        lambda: Replay(data, "outside_scores", folder),
+        spark, lambda: Replay(data, "notifications"), lambda: Replay(data, "outside_scores")
     )
     stream = AnswerStream(spark, folder)
     log.play(lambda: stream.start(log.stream(), scores.stream()), alongside=[scores])

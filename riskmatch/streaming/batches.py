@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import math
+import time
 from collections.abc import Callable, Mapping
 from contextlib import AbstractContextManager
 from typing import Any
@@ -12,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskmatch.session import settings, shuffle_partitions
 
+_log = logging.getLogger(__name__)
+
 # The keyword arguments of `DataStreamWriter.trigger`; None runs batches as data arrives.
 Trigger = Mapping[str, Any] | None
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
@@ -43,7 +47,9 @@ def start_batches(
 
     def named(batch: DataFrame, number: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        start = time.monotonic()
         handle(batch, f"{number:08d}-{stream_id}")
+        _log.info("handled batch %d of %s in %.1f s", number, checkpoint, time.monotonic() - start)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(named)
     if trigger:
@@ -54,7 +60,7 @@ def start_batches(
 
 
 def sized_for(spark: SparkSession, n_bytes: int) -> AbstractContextManager[None]:
-    """Give streams that start in this block no more partitions than so much input needs.
+    """Give the streams in this block no more partitions than so much input needs.
 
     A stream with state cannot merge small partitions as it runs, and each costs files per batch.
     """

@@ -102,7 +102,7 @@ class BurstStream:
 def stream_request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log and return the bursts with more events than the whole quota allows."""
     folder = work_folder(spark, "bursts")
-    log = Replay(Dataset(spark, data_dir), "notifications", folder)
+    log = Replay(Dataset(spark, data_dir), "notifications")
     stream = BurstStream(spark, folder)
     log.play(lambda: stream.start(log.stream()))
     return stream.floods()

@@ -40,9 +40,10 @@ def request_to_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chain on the incoming forms; the figures are read back from the request table."""
     data, folder = Dataset(spark, data_dir), work_folder(spark, "chain")
     needs, products = (data.working_copy(name, folder) for name in ("needs", "products"))
+    forms = data.as_delivered("new_requests")
     with sized_for(spark, data.size("new_requests")):
-        report = run_chain(data["new_requests"], needs, products, data.model(), folder)
-    stored = KeySelection(report).prune(needs.read()).select("id", "client_id", *WRITTEN_BACK)
+        report = run_chain(forms, needs, products, data.model(), folder)
+    stored = needs.lookup(KeySelection(report)).select("id", "client_id", *WRITTEN_BACK)
     return stored.join(report.select("id", "n_products"), "id").select(
         "id", "client_id", "financial_status", "risk_propensity", "n_products"
     )

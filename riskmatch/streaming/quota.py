@@ -122,7 +122,7 @@ class QuotaStream:
 
 def _admitted_in_replay(data: Dataset, quota: int, keys: Sequence[str]) -> DataFrame:
     folder = work_folder(data.spark, "quota")
-    log = Replay(data, "notifications", folder)
+    log = Replay(data, "notifications")
     stream = QuotaStream(data.spark, folder, quota, keys)
     log.play(lambda: stream.start(log.stream()))
     return stream.admitted.read()
@@ -147,7 +147,7 @@ def stream_quota_handover(
     stream, is_history = QuotaStream(spark, folder, quota), F.col("sent_at") < utc_time(at)
     log, _ = concurrently(
         spark,
-        lambda: Replay(data, "notifications", folder, where=~is_history),
+        lambda: Replay(data, "notifications", where=~is_history),
         lambda: stream.take_over(data["notifications"].where(is_history)),
     )
     log.play(lambda: stream.start(log.stream()))
@@ -162,7 +162,7 @@ def stream_quota_without_repeats(
     `dropDuplicates` would keep any one of a batch's copies. A quota of one per id keeps the first.
     """
     folder = work_folder(spark, "quota-without-repeats")
-    log = Replay(Dataset(spark, data_dir), "notifications", folder)
+    log = Replay(Dataset(spark, data_dir), "notifications")
     originals = QuotaStream(spark, f"{folder}/originals", 1, PER_REQUEST)
     stream = QuotaStream(spark, f"{folder}/quota", quota)
     log.play(lambda: originals.start(log.stream()), lambda: stream.start_after(originals))

@@ -45,7 +45,7 @@ def stream_advice_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     and then the messages that arrived meanwhile, and must end up where one clean run would.
     """
     data, folder = Dataset(spark, data_dir), work_folder(spark, "advice-resume")
-    log = Replay(data, "notifications", folder, min_batches=3)
+    log = Replay(data, "notifications", min_batches=3)
     run_until_planned_stop(dataset_job(data, folder), log, batches=len(log.undelivered) // 2 + 1)
     job = dataset_job(data, folder)
     log.play(lambda: job.start(log.stream()))
@@ -57,6 +57,6 @@ def stream_advice_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advise the refused requests that a branch's export supplies or corrects afterwards."""
     data, folder = Dataset(spark, data_dir), work_folder(spark, "advice-retry")
     job = dataset_job(data, folder)
-    replay_through(job, data, folder)
+    replay_through(job, data)
     merge_dump(data["needs_dump"], job.needs, f"{folder}/dump")
     return job.retry_refused("after-dump").select(*REPORTED)

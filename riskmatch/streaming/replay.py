@@ -27,20 +27,13 @@ class Replay:
     rewritten once, without a shuffle, as ranges of its sequence number.
     """
 
-    def __init__(
-        self,
-        data: Dataset,
-        name: str,
-        folder: str,
-        min_batches: int = 2,
-        where: Column | None = None,
-    ):
+    def __init__(self, data: Dataset, name: str, min_batches: int = 2, where: Column | None = None):
         self.spark, self.n_bytes = data.spark, data.size(name)
         log = data[name] if where is None else data[name].where(where)
         batch_bytes = self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
         batches = max(min_batches, math.ceil(self.n_bytes / batch_bytes))
         order = log.columns[0]
-        self.inbox = BatchFolder(self.spark, f"{folder}/{name}-replay", log.schema)
+        self.inbox = BatchFolder(self.spark, files.scratch_folder(self.spark, "replay"), log.schema)
         pieces = with_range(log, order, cut_points(log, order, batches), "batch")
         self._draft = files.write_draft(pieces, self.inbox.path, "batch")
         self.undelivered = deque(sorted(files.names(self.spark, self._draft, "batch="), key=int))
@@ -58,14 +51,14 @@ class Replay:
     def running(self, *starts: Callable[[], StreamingQuery]) -> Iterator[list[StreamingQuery]]:
         """Start streams that are sized for this log, and stop them when the block ends."""
         queries = []
-        try:
-            with sized_for(self.spark, self.n_bytes):
+        with sized_for(self.spark, self.n_bytes):
+            try:
                 for start in starts:
                     queries.append(start())
-            yield queries
-        finally:
-            for query in queries:
-                query.stop()
+                yield queries
+            finally:
+                for query in queries:
+                    query.stop()
 
     def play(self, *starts: Callable[[], StreamingQuery], alongside: Sequence[Replay] = ()) -> None:
         """Deliver all pieces, letting the streams catch up in turn after each one."""

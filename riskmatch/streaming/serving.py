@@ -116,7 +116,7 @@ def stream_client_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log and return the serving table of each client's latest advice."""
     data, folder = Dataset(spark, data_dir), work_folder(spark, "client-advice")
     serving = ClientAdvice(spark, f"{folder}/client_advice")
-    replay_through(dataset_job(data, folder, write_back=False, subscribers=[serving]), data, folder)
+    replay_through(dataset_job(data, folder, write_back=False, subscribers=[serving]), data)
     return serving.table.read()
 
 
@@ -141,4 +141,4 @@ def _replay_scores_to(subscriber: BatchHandler, data: Dataset, folder: str) -> N
     job = AdviceStream(
         data.spark, needs, None, data.model(), folder, write_back=False, subscribers=[subscriber]
     )
-    replay_through(job, data, folder)
+    replay_through(job, data)

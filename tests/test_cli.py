@@ -5,6 +5,7 @@ import pytest
 from riskmatch import registry
 from riskmatch.cli import main
 from riskmatch.models.store import to_record
+from riskmatch.operators.events import events
 from riskmatch.sources.tables import read_table
 from tests import samples
 from tests.samples import form, product, request, values
@@ -59,6 +60,11 @@ def test_loader_relay_and_advice_work_together(spark, service, folder, capsys):
     assert scored_ids(spark, f"{folder}/scores") == [10, 11, 12, 13]
 
 
+def test_a_folder_of_inserts_is_announced(spark, service, folder):
+    service("follow --inserts {}/needs.parquet --topic {}/topic --state {}/relay --once")
+    assert values(events(spark.read.parquet(f"{folder}/topic")), "id", "client_id") == [(10, 1)]
+
+
 def test_the_chain_can_be_run_again(spark, service, folder):
     for _ in range(2):
         service(

@@ -89,6 +89,13 @@ def test_the_trained_model_beats_a_linear_fit_on_held_out_clients(spark, small_d
     assert rmse(errors) < rmse((linear - labels)[held_out])
 
 
+def test_every_held_out_row_gets_a_finite_prediction_despite_odd_rows(spark, awkward_dir):
+    found = values(fitting.train_risk_model(spark, awkward_dir), "id", "label", "prediction")
+    held_out = (row for row in labelled(awkward_dir) if row["client_id"] % 5 == 0)
+    assert [row[:2] for row in found] == sorted((r["id"], r["risk_propensity"]) for r in held_out)
+    assert np.isfinite([prediction for _, _, prediction in found]).all()
+
+
 def test_held_out_clients_do_not_influence_training(spark, awkward_dir, folder):
     needs = Dataset(spark, awkward_dir)["needs"]
     changed = needs.withColumn("age", F.when(fitting.is_held_out(), 999).otherwise(F.col("age")))
@@ -146,6 +153,22 @@ def test_goals_are_predicted_as_well_as_by_plain_logistic_regression(spark, smal
     assert log_loss(ours) <= 1.01 * log_loss(1 / (1 + np.exp(-inputs @ weights)))
 
 
+def test_goals_are_learnt_from_valid_flags_of_clients_that_are_not_held_out(spark, tmp_path):
+    def profile(id: int, client_id: int, flag: int | None, **others) -> dict:
+        return request(id, client_id, age=20 + id % 60, income_investment=flag, **others)
+
+    taught = [profile(id, 1, int(id % 60 >= 30)) for id in range(240)]
+    misleading = [profile(id, 5, int(id % 60 < 30)) for id in range(240, 1200)]
+    unflagged = [profile(1200, 1, None), profile(1259, 1, 7), profile(1260, 1, 0, wealth=1e300)]
+    unusable = [profile(2000, 1, 1, income=-1.0), profile(2001, 1, 1, wealth=samples.NAN)]
+    data_dir = samples.write_dataset(tmp_path, needs=taught + misleading + unflagged + unusable)
+    found = {row["id"]: row for row in records(fitting.predict_investment_goals(spark, data_dir))}
+    assert found.keys() == {row["id"] for row in taught + misleading + unflagged}
+    assert found[1200]["p_income"] < 0.01 and found[1259]["p_income"] > 0.99
+    assert all(0 < row["p_income"] < 1 for row in found.values())
+    assert all(0 < row["p_accumulation"] < 0.5 for row in found.values())
+
+
 def test_segments_are_nearly_as_tight_as_the_best_of_many_tries(spark, data_dir):
     scaler = Dataset(spark, data_dir).model().scaler
     by_id = sorted(stored(data_dir, "needs"), key=lambda row: row["id"])
@@ -187,6 +210,12 @@ def test_without_rows_there_is_nothing_to_report(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
 
 
+def test_tuning_validates_every_design_on_every_labelled_row(spark, awkward_dir):
+    found = records(fitting.tune_risk_model(spark, awkward_dir).orderBy("cv_rmse"))
+    assert [row["chosen"] for row in found] == [True] + [False] * (len(fitting.TUNING_DESIGNS) - 1)
+    assert {row["n_rows"] for row in found} == {len(labelled(awkward_dir))}
+
+
 def test_tuning_without_rows_keeps_the_simplest_design(spark, empty_dir):
     chosen = fitting.tune_risk_model(spark, empty_dir).where("chosen")
     assert values(chosen, "shape", "n_rows", "cv_rmse") == [("9-1", 0, None)]

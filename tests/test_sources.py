@@ -48,6 +48,8 @@ def test_writing_a_day_again_replaces_only_that_day(spark, folder):
     report.write(dated((1, 1), (2, 2), (3, 2)))
     report.write(dated((4, 2)))
     assert values(report.read(), "id", "sent_on") == [(1, date(2025, 9, 1)), (4, date(2025, 9, 2))]
+    report.write_day(dated((5, 2)), date(2025, 9, 1))
+    assert values(report.read(), "id") == [4]
     assert report.days() == [date(2025, 9, 1), date(2025, 9, 2)]
 
 

@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from riskmatch.operators.joins import KeySelection
 from riskmatch.schemas import BOOLEAN, DOUBLE, INT, LONG, schema_of
 from riskmatch.sources import tables
 from riskmatch.sources.database import JdbcTable, run_in_transaction
@@ -88,6 +89,19 @@ def test_a_database_is_read_over_several_connections(database):
     assert database.read().rdd.getNumPartitions() == database.connections
 
 
+def test_a_lookup_finds_its_keys_in_all_ranges(spark, table):
+    table.append(rows(spark, *((id, 0, 0.0) for id in range(100, 200))))
+    wanted = [1, *range(120, 190), 2**40]
+    found = table.lookup(KeySelection(rows(spark, *zip([*wanted, 404]), id=LONG)))
+    assert values(found, "id") == wanted
+
+
+def test_a_lookup_of_neighbouring_keys_uses_all_connections(spark, database):
+    database.append(rows(spark, *((id, 0, 0.0) for id in range(100, 200))))
+    found = database.lookup(KeySelection(spark.range(100, 200)))
+    assert len(set(values(found.select(F.spark_partition_id().alias("task")), "task"))) == 8
+
+
 def test_names_cannot_smuggle_sql_into_the_database(spark):
     with pytest.raises(ValueError, match="not a plain SQL name"):
         JdbcTable(spark, "jdbc:derby:", "asked; DROP TABLE asked", SCHEMA)
