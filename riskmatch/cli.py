@@ -21,12 +21,13 @@ from riskmatch.models.store import LIVE, load_model
 from riskmatch.operators.per_key import QUOTA
 from riskmatch.plans.advice import backfill
 from riskmatch.plans.intake import load_forms
-from riskmatch.plans.messages import HighWaterMark, capture_inserts
+from riskmatch.plans.messages import capture_inserts
 from riskmatch.plans.scores import write_scores
 from riskmatch.schemas import NEEDS
 from riskmatch.sources.dataset import Dataset
 from riskmatch.sources.folders import stream_parquet
-from riskmatch.sources.locations import open_table, open_topic
+from riskmatch.sources.locations import create_table, open_table, open_topic
+from riskmatch.sources.marks import HighWaterMark
 from riskmatch.sources.tables import Table, read_table
 from riskmatch.streaming.advice import service_job
 from riskmatch.streaming.batches import UNTIL_CAUGHT_UP, Trigger
@@ -49,7 +50,7 @@ def init(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the request and product tables, filled from a dataset folder."""
     data = Dataset(spark, args.data_dir)
     for name in ("needs", "products"):
-        open_table(spark, args.tables, name).create(data[name])
+        create_table(data.as_delivered(name), args.tables, name)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:

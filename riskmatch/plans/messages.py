@@ -13,9 +13,9 @@ from riskmatch.operators.events import OK, announce, events, legible, malformed
 from riskmatch.operators.ordered import cut_points, running
 from riskmatch.plans.intake import highest_id
 from riskmatch.session import concurrently
-from riskmatch.sources import files
 from riskmatch.sources.dataset import Dataset
 from riskmatch.sources.files import stage, work_folder
+from riskmatch.sources.marks import HighWaterMark
 from riskmatch.sources.tables import write_tables
 from riskmatch.sources.topics import FolderTopic, Topic
 
@@ -23,37 +23,6 @@ from riskmatch.sources.topics import FolderTopic, Topic
 _SKETCH_BITS = 14
 
 
-class HighWaterMark:
-    """The highest id that has been announced, kept as empty marker files in a folder.
-
-    A move is noted as planned before its rows are sent and as reached afterwards, so a run that
-    follows a crash sends the very same rows under the very same batch name.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
-
-    def reached(self) -> int | None:
-        return self._highest("reached")
-
-    def unfinished(self) -> int | None:
-        """A planned move that was never reached."""
-        planned, reached = self._highest("planned"), self.reached()
-        return planned if planned is not None and (reached is None or planned > reached) else None
-
-    def start_at(self, mark: int | None) -> None:
-        """On first use, declare the ids up to `mark` announced. Later calls change nothing."""
-        if not files.exists(self.spark, self.path):
-            marker = "started" if mark is None else f"reached={mark}"
-            files.write_text(self.spark, f"{self.path}/{marker}", "")
-
-    def note(self, state: str, mark: int) -> None:
-        files.write_text(self.spark, f"{self.path}/{state}={mark}", "")
-
-    def _highest(self, state: str) -> int | None:
-        return max(map(int, files.names(self.spark, self.path, f"{state}=")), default=None)
-
-
 def capture_inserts(needs: DataFrame, mark: HighWaterMark, topic: Topic) -> DataFrame:
     """Announce the requests above the mark, then move the mark; returns their (id, client_id).
 
@@ -67,16 +36,16 @@ def capture_inserts(needs: DataFrame, mark: HighWaterMark, topic: Topic) -> Data
         return later if until is None else later.where(F.col("id") <= until)
 
     def send(until: int) -> None:
-        topic.publish(announce(between(mark.reached(), until)), f"captured-{until}")
-        mark.note("reached", until)
-
-    start = mark.reached()
-    if (until := mark.unfinished()) is not None:
-        send(until)
-    if (until := highest_id(between(mark.reached(), None))) is not None:
-        mark.note("planned", until)
+        topic.publish(announce(between(mark.reached, until)), f"captured-{until}")
+        mark.reach(until)
+
+    start = mark.reached
+    if mark.planned is not None:
+        send(mark.planned)
+    if (until := highest_id(between(mark.reached, None))) is not None:
+        mark.plan(until)
         send(until)
-    return between(start, mark.reached())
+    return between(start, mark.reached)
 
 
 def announced_ids(messages: DataFrame) -> DataFrame:

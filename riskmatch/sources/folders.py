@@ -36,11 +36,10 @@ class BatchFolder:
 
     def publish(self, rows: DataFrame, batch: str) -> DataFrame:
         """Store a batch unless it is there already, and return it as stored."""
-        if self.has(batch):
-            _log.info("kept %s, which was published before", self.batch_path(batch))
-        else:
+        if not self.has(batch):
             draft = files.write_draft(rows.selectExpr(*self.schema.names), self.path)
             files.promote(self.spark, draft, self.batch_path(batch))
+            _log.info("published %s", self.batch_path(batch))
         return self.read_batch(batch)
 
     def read_batch(self, batch: str) -> DataFrame:

@@ -9,9 +9,10 @@ from riskmatch.operators.advice import WRITTEN_BACK
 from riskmatch.operators.joins import KeySelection
 from riskmatch.operators.per_key import QUOTA
 from riskmatch.plans.intake import highest_id, load_forms
-from riskmatch.plans.messages import HighWaterMark, capture_inserts
+from riskmatch.plans.messages import capture_inserts
 from riskmatch.sources.dataset import Dataset
 from riskmatch.sources.files import work_folder
+from riskmatch.sources.marks import HighWaterMark
 from riskmatch.sources.tables import Table
 from riskmatch.sources.topics import FolderTopic
 from riskmatch.streaming.advice import AdviceStream

@@ -36,7 +36,7 @@ def scored_ids(spark, table: str) -> list[int]:
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
-    assert [name for name, purpose in listed] == list(registry.jobs())
+    assert [name for name, _ in listed] == list(registry.jobs())
 
 
 def test_a_job_runs_with_parameters(spark, awkward_dir, folder):
@@ -60,6 +60,15 @@ def test_loader_relay_and_advice_work_together(spark, service, folder, capsys):
     assert scored_ids(spark, f"{folder}/scores") == [10, 11, 12, 13]
 
 
+def test_a_mistyped_address_stops_the_job_before_any_quota_is_charged(service, tmp_path):
+    with pytest.raises(FileNotFoundError, match="tabels"):
+        service(
+            "advise --tables {}/tabels --topic {}/topic --state {}/advice --once"
+            " --models {}/risk_models.parquet"
+        )
+    assert not (tmp_path / "advice").exists()
+
+
 def test_a_folder_of_inserts_is_announced(spark, service, folder):
     service("follow --inserts {}/needs.parquet --topic {}/topic --state {}/relay --once")
     assert values(events(spark.read.parquet(f"{folder}/topic")), "id", "client_id") == [(10, 1)]

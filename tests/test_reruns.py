@@ -7,10 +7,11 @@ import pytest
 from riskmatch.operators.events import events
 from riskmatch.plans.advice import backfill
 from riskmatch.plans.intake import load_forms, merge_dump, split_by_validity
-from riskmatch.plans.messages import HighWaterMark, capture_inserts, republish_missed
+from riskmatch.plans.messages import capture_inserts, republish_missed
 from riskmatch.plans.products import apply_changes
 from riskmatch.plans.scores import apply_updates, score_pending
 from riskmatch.schemas import DUMP_LINES, FORMS, NEEDS, OUTSIDE_SCORES, PRODUCT_CHANGES, PRODUCTS
+from riskmatch.sources.marks import HighWaterMark
 from riskmatch.sources.tables import read_table
 from riskmatch.sources.topics import FolderTopic
 from tests import samples
@@ -68,10 +69,11 @@ def test_capture_announces_each_insert_once_despite_a_crash(spark, folder, after
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Crash):
         crash_in(patch, topic, "publish", after_publish)
         capture_inserts(frame(spark, NEEDS, map(request, range(3))), mark, topic)
-    assert mark.reached() == 1
+    assert HighWaterMark(spark, mark.path).reached == 1
     grown = frame(spark, NEEDS, map(request, range(5)))
-    assert values(capture_inserts(grown, mark, topic), "id") == [2, 3, 4]
-    assert capture_inserts(grown, mark, topic).isEmpty()
+    for expected in ([2, 3, 4], []):
+        captured = capture_inserts(grown, HighWaterMark(spark, mark.path), topic)
+        assert values(captured, "id") == expected
     assert values(events(topic.read()), "id") == [2, 3, 4]
 
 

@@ -12,7 +12,7 @@ from riskmatch.operators.events import events
 from riskmatch.schemas import NEEDS, OUTSIDE_SCORES, PRODUCTS
 from riskmatch.session import settings
 from riskmatch.sources.folders import BatchFolder
-from riskmatch.sources.locations import open_table
+from riskmatch.sources.locations import create_table
 from riskmatch.sources.topics import FolderTopic
 from riskmatch.streaming.advice import ENRICHED, AdviceStream, service_job, start_lookup
 from riskmatch.streaming.answers import AnswerStream
@@ -127,8 +127,8 @@ def test_a_batch_that_crashed_after_its_writes_counts_once(spark, folder, feed):
 
 def test_advice_is_written_back_to_a_database(spark, folder, feed):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    open_table(spark, url, "needs").create(frame(spark, NEEDS, map(request, (1, 2, 2**40))))
-    open_table(spark, url, "products").create(frame(spark, PRODUCTS, [product(1, 1, 1, 0.0)]))
+    create_table(frame(spark, NEEDS, map(request, (1, 2, 2**40))), url, "needs")
+    create_table(frame(spark, PRODUCTS, [product(1, 1, 1, 0.0)]), url, "products")
     job = service_job(spark, url, MODEL, folder, quota=2)
     feed(job.start, message(1, 2**40), message(2, 1), message(3, 2))
     expected = pytest.approx(score_of(request(1), MODEL))
