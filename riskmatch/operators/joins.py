@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskmatch.operators.sketches import frequent_values
 from riskmatch.session import shuffle_partitions
 
 _log = logging.getLogger(__name__)
@@ -18,7 +19,9 @@ BROADCAST_ROWS = 2_000_000
 
 # A key with fewer rows than this is not worth splitting, whatever its share.
 MIN_HOT_ROWS = 10_000
-_MAX_HOT_KEYS = 1_000
+
+# A hot key holds at least a thousandth of the rows, which also bounds their number.
+_HOT_KEY_PRECISION = 1_000
 
 _BLOCK_BITS = 20
 _MAX_BLOCKS = 20_000
@@ -46,7 +49,7 @@ def join_skewed(
 ) -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to a table with few rows per key.
 
-    Hot keys are found first, which reads `rows` once more. Each is split by `spread_by` over as
+    Hot keys are found first, in a scan of the keys of `rows`. Each is split by `spread_by` over as
     many tasks as its share calls for, and only those keys' rows of `table` are repeated.
     """
     rows, table, keys = _split_hot_keys(rows, table, keys, spread_by)
@@ -91,12 +94,7 @@ def _split_hot_keys(
     # The casts make the hash the same on both sides, whatever the width of their keys.
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
-    total, frequent = rows.selectExpr(
-        "count(*)", f"approx_top_k({key_hash}, {_MAX_HOT_KEYS})"
-    ).first()
-    # Pieces of half a task's share leave room for the other keys that land in the same task.
-    piece = max(total / (2 * shuffle_partitions(rows.sparkSession)), MIN_HOT_ROWS)
-    splits = [f"{key}L, {math.ceil(n / piece)}" for key, n in frequent or () if n > piece]
+    splits = [f"{key}L, {pieces}" for key, pieces in _hot_values(rows, key_hash).items()]
     if not splits:
         return rows, table, list(keys)
     _log.info("splitting %d hot values of %s", len(splits), ", ".join(keys))
@@ -106,6 +104,18 @@ def _split_hot_keys(
     return salted, repeated, [*keys, "_salt"]
 
 
+def _hot_values(rows: DataFrame, value: str) -> dict[int, int]:
+    """The values that are too frequent for one task, with how many pieces each needs."""
+    total = rows.count()
+    # Pieces of half a task's share leave room for the other keys that land in the same task.
+    piece = max(total // (2 * shuffle_partitions(rows.sparkSession)), MIN_HOT_ROWS)
+    if total <= piece:
+        return {}
+    least = max(piece, total // _HOT_KEY_PRECISION)
+    hot = frequent_values(rows, value, _HOT_KEY_PRECISION).where(f"n_estimate > {least}")
+    return {row.value: math.ceil(row.n_estimate / piece) for row in hot.collect()}
+
+
 class KeySelection:
     """The keys that a batch mentions, as a filter for large tables.
 

@@ -11,6 +11,7 @@ from riskmatch.operators.matching import Catalogue
 from riskmatch.operators.ordered import cut_points, with_previous
 from riskmatch.operators.per_key import latest_per_key
 from riskmatch.operators.scoring import SCORE, SLOTS, score, with_inputs
+from riskmatch.operators.sketches import frequent_values
 from riskmatch.schemas import PROFILE
 from riskmatch.session import concurrently
 from riskmatch.sources.dataset import Dataset
@@ -68,16 +69,15 @@ def repeated_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_clients(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """The clients that file at least `share` of all requests, with estimated counts.
 
-    A frequent-items sketch finds them in one scan, without shuffling the clients. It is sized to
-    err by less than a quarter of `share`, so nobody with under half of `share` is reported.
+    The estimates err by about a twentieth of `share`, so nobody with under half of it is reported.
     """
-    reported, tracked = int(2 / share), int(20 / share)
-    sketch = Dataset(spark, data_dir)["needs"].agg(
-        F.expr(f"approx_top_k(client_id, {reported}, {tracked})").alias("top"),
-        F.count("*").alias("n_total"),
+    needs = Dataset(spark, data_dir)["needs"]
+    total = needs.count()
+    return (
+        frequent_values(needs, "client_id", precision=int(20 / share))
+        .where(F.col("n_estimate") >= 0.75 * share * total)
+        .selectExpr("value AS client_id", "n_estimate", f"{total}L AS n_total")
     )
-    leaders = sketch.select(F.inline("top").alias("client_id", "n_estimate"), "n_total")
-    return leaders.where(F.col("n_estimate") >= 0.75 * share * F.col("n_total"))
 
 
 def risk_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

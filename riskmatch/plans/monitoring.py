@@ -15,13 +15,11 @@ from riskmatch.operators.changes import latest_scores
 from riskmatch.operators.evaluation import with_costly_columns
 from riskmatch.operators.matching import Catalogue
 from riskmatch.operators.scoring import SCORE, SLOTS, score, with_inputs, with_scores
+from riskmatch.operators.sketches import estimated_quantiles
 from riskmatch.sources.dataset import Dataset
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
-# Estimated quantiles are off by at most 1 / _QUANTILE_ACCURACY of the rows.
-_QUANTILE_ACCURACY = 1_000
-
 _DRIFT_BINS = 9
 
 
@@ -220,17 +218,8 @@ def approx_input_quantiles(
     """Estimated quantiles of the nine unscaled inputs and of the score, in one scan."""
     data = Dataset(spark, data_dir)
     rows = score(with_inputs(data["needs"]), data.model(), "score")
-    shares = [percent / 100 for percent in percents]
-    estimates = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.percentile_approx(name, shares, _QUANTILE_ACCURACY).alias("estimates"),
-        )
-        for name in (*SLOTS, "score")
-    ]
     return (
-        rows.agg(F.count("*").alias("n_values"), F.array(*estimates).alias("measures"))
-        .select("n_values", F.inline("measures"))
+        estimated_quantiles(rows, [*SLOTS, "score"], [percent / 100 for percent in percents])
         .select("measure", "n_values", F.posexplode("estimates").alias("position", "estimate"))
         .withColumn("percent", F.lit(list(percents))[F.col("position")])
         .select("measure", "percent", "n_values", "estimate")

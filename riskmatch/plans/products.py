@@ -24,7 +24,7 @@ def apply_changes(changes: DataFrame, products: Table) -> None:
 
 def _market(data: Dataset) -> DataFrame:
     """The open market's products; one that is listed twice counts once."""
-    return data["market_products"].drop("product_name").dropDuplicates(["product_id"])
+    return stage(data["market_products"].drop("product_name").dropDuplicates(["product_id"]))
 
 
 def _scored_against(data: Dataset, products: DataFrame) -> tuple[DataFrame, Catalogue]:

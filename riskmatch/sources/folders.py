@@ -14,6 +14,8 @@ from riskmatch.sources import files
 
 _log = logging.getLogger(__name__)
 
+_BATCH_BYTES_PER_CORE = 512 << 20
+
 
 class BatchFolder:
     """An append-only folder of named batches.
@@ -53,7 +55,7 @@ class BatchFolder:
 
     def stream(self) -> DataFrame:
         """The batches as they are published. A trigger never sees half of one."""
-        return stream_parquet(self.spark, self.batch_path("*"), self.schema)
+        return stream_parquet(self.spark, self.batch_path("*"), self.schema, all_at_once=True)
 
 
 class DailyFolder:
@@ -104,10 +106,23 @@ class DailyFolder:
         return max(map(int, files.names(self.spark, folder, "edition=")), default=0)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Stream the Parquet files at `path`, which may be a folder, a pattern or a single file."""
+def batch_bytes(spark: SparkSession) -> int:
+    """How much stored input one batch of a stream should take at most."""
+    return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, all_at_once: bool = False
+) -> DataFrame:
+    """Stream the Parquet files at `path`, which may be a folder, a pattern or a single file.
+
+    A large backlog is taken in several batches, by file time, unless it must come `all_at_once`.
+    """
     parent, _, name = path.rstrip("/").rpartition("/")
     # As a pattern, the path need not exist yet and need not be a folder. Files are never
     # skipped for their age, because a rename keeps the time at which they were written.
     pattern = f"{parent}/{{{name}}}" if parent else f"{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(pattern)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if not all_at_once:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
+    return reader.parquet(pattern)

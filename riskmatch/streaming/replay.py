@@ -13,12 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from riskmatch.operators.ordered import cut_points, with_range
 from riskmatch.sources import files
 from riskmatch.sources.dataset import Dataset
-from riskmatch.sources.folders import BatchFolder
+from riskmatch.sources.folders import BatchFolder, batch_bytes
 from riskmatch.streaming.batches import sized_for
 
-# Stored bytes per core in one replayed batch.
-_BATCH_BYTES_PER_CORE = 512 << 20
-
 
 class Replay:
     """A table of a dataset, cut along its first column and delivered to a stream piece by piece.
@@ -30,8 +27,7 @@ class Replay:
     def __init__(self, data: Dataset, name: str, min_batches: int = 2, where: Column | None = None):
         self.spark, self.n_bytes = data.spark, data.size(name)
         log = data[name] if where is None else data[name].where(where)
-        batch_bytes = self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-        batches = max(min_batches, math.ceil(self.n_bytes / batch_bytes))
+        batches = max(min_batches, math.ceil(self.n_bytes / batch_bytes(self.spark)))
         order = log.columns[0]
         self.inbox = BatchFolder(self.spark, files.scratch_folder(self.spark, "replay"), log.schema)
         pieces = with_range(log, order, cut_points(log, order, batches), "batch")

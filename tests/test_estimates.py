@@ -8,13 +8,14 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from riskmatch.operators import sketches
 from riskmatch.plans.clients import approx_heavy_clients
 from riskmatch.plans.messages import approx_active_clients
 from riskmatch.plans.monitoring import PERCENTS, approx_input_quantiles
 from riskmatch.registry import with_shared_terms
 from riskmatch.sources.dataset import Dataset
 from tests.comparison import query
-from tests.samples import inputs_of, records, score_of, stored
+from tests.samples import inputs_of, records, score_of, stored, values
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir", "empty_dir"])
@@ -22,6 +23,18 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+def test_sketches_are_merged_across_groups_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_TASKS_PER_GROUP", 2)
+    rows = spark.range(300_000, numPartitions=9).selectExpr("double(id) AS x", "id")
+    frequent = sketches.frequent_values(rows, "if(id % 3 = 0, -1, id)", precision=100)
+    assert values(frequent.where("n_estimate > 3000"), "value", "n_estimate") == [
+        (-1, pytest.approx(100_000, abs=3000))
+    ]
+    assert records(sketches.estimated_quantiles(rows, ["x"], [0.1, 0.5])) == [
+        {"measure": "x", "n_values": 300_000, "estimates": pytest.approx([3e4, 15e4], abs=600)}
+    ]
+
+
 def test_active_clients_are_within_five_percent(spark, data_dir):
     days = defaultdict(list)
     for event in query(data_dir, with_shared_terms("SELECT * FROM log_events")).to_pylist():

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from riskmatch.operators.events import events
 from riskmatch.schemas import NEEDS, OUTSIDE_SCORES, PRODUCTS
 from riskmatch.session import settings
+from riskmatch.sources import folders
 from riskmatch.sources.folders import BatchFolder
 from riskmatch.sources.locations import create_table
 from riskmatch.sources.topics import FolderTopic
@@ -61,6 +62,22 @@ def test_the_quota_takes_the_lowest_seq_and_survives_restarts(spark, folder, fee
     ]
 
 
+def test_the_quota_survives_losing_its_cache_and_shuffle_output(spark, folder, feed, monkeypatch):
+    stream = QuotaStream(spark, folder, quota=3)
+    admit, services = stream._admit, spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def admit_after_a_loss(batch):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            services.blockManager().master().removeRdd(cached, True)
+        services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+        return admit(batch)
+
+    monkeypatch.setattr(stream, "_admit", admit_after_a_loss)
+    for first in (0, 2, 4):
+        feed(stream.start, message(first, 1), message(first + 1, 1))
+    assert values(stream.admitted.read(), "seq", "slot") == [(0, 1), (1, 2), (2, 3)]
+
+
 def test_a_late_event_is_charged_to_the_day_it_was_sent(spark, folder, feed):
     stream, day = QuotaStream(spark, folder, 1, PER_CLIENT_AND_DAY), 24 * 60
     feed(stream.start, message(1, 1, minute=0), message(2, 2, minute=300 * day))
@@ -193,6 +210,15 @@ def test_the_relay_publishes_rows_that_were_inserted_during_a_stop(spark, folder
     assert values(events(topic.read()), "id") == [1, 2, 3]
 
 
+def test_the_relay_takes_a_large_backlog_in_several_batches(spark, folder, monkeypatch):
+    monkeypatch.setattr(folders, "_BATCH_BYTES_PER_CORE", 1)
+    frame(spark, NEEDS, map(request, range(9))).repartition(3).write.parquet(f"{folder}/needs")
+    inserts = folders.stream_parquet(spark, f"{folder}/needs", NEEDS)
+    topic = FolderTopic(spark, f"{folder}/topic")
+    start_relay(inserts, topic, f"{folder}/relay", UNTIL_CAUGHT_UP).awaitTermination()
+    assert len(topic.batches()) == 3 and values(events(topic.read()), "id") == list(range(9))
+
+
 def test_the_archive_keeps_every_record_once_across_restarts(spark, folder, feed):
     def start(log, trigger):
         return start_archive(log, f"{folder}/days", f"{folder}/checkpoint", trigger)
