@@ -28,7 +28,7 @@ from riskmatch.sources.dataset import Dataset
 from riskmatch.sources.folders import stream_parquet
 from riskmatch.sources.locations import create_table, open_table, open_topic
 from riskmatch.sources.marks import HighWaterMark
-from riskmatch.sources.tables import Table, read_table
+from riskmatch.sources.tables import ParquetTable, Table, read_table
 from riskmatch.streaming.advice import service_job
 from riskmatch.streaming.batches import UNTIL_CAUGHT_UP, Trigger
 from riskmatch.streaming.chain import run_chain
@@ -114,6 +114,26 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"scored {scores.count()} requests")
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold a Parquet table's changes into a full version, and list the folders it supersedes."""
+    table = ParquetTable.open(spark, args.table)
+    if table is None:
+        raise FileNotFoundError(f"there is no table at {args.table}")
+    table.compact()
+    print(*table.superseded(), sep="\n")
+
+
+def _describe(name: str | None) -> None:
+    jobs = registry.jobs()
+    if name is None:
+        for listed, job in jobs.items():
+            print(f"{listed:30}{inspect.getdoc(job).splitlines()[0]}")
+        return
+    print(inspect.getdoc(jobs[name]))
+    for parameter in list(inspect.signature(jobs[name]).parameters.values())[2:]:
+        print(f"  --set {parameter.name}=...  (default: {parameter.default})")
+
+
 def _needs(spark: SparkSession, args: argparse.Namespace) -> Table:
     return open_table(spark, args.tables, "needs")
 
@@ -138,11 +158,12 @@ def _parameter(assignment: str) -> tuple[str, Any]:
     try:
         return name, ast.literal_eval(text)
     except (SyntaxError, ValueError):
-        return name, datetime.fromisoformat(text)
+        return name, datetime.fromisoformat(text) if text[:1].isdigit() else text
 
 
 _OPTIONS: dict[str, dict[str, Any]] = {
     "data_dir": {"help": "a folder that holds each table as <name>.parquet"},
+    "table": {"help": "the folder of one table"},
     "--tables": {"required": True, "help": "the JDBC URL or folder of needs and products"},
     "--topic": {"required": True, "help": "kafka://servers/topic, or a folder"},
     "--forms": {"required": True, "help": "Parquet data with the incoming forms"},
@@ -161,7 +182,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskmatch", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands.add_parser("list", help="List the jobs for `run`.").set_defaults(command=None)
+    listing = commands.add_parser("list", help="List the jobs for `run`, or describe one.")
+    listing.add_argument("job", nargs="?", choices=registry.jobs(), metavar="job")
+    listing.set_defaults(command=None)
 
     def add(command: Command, *options: str, model: bool = False) -> argparse.ArgumentParser:
         added = commands.add_parser(
@@ -193,14 +216,14 @@ def _parser() -> argparse.ArgumentParser:
     add(chain, "--forms", "--tables", "--state", "--quota", model=True)
     add(rebuild, "--topic", "--tables", "--output", "--quota", model=True)
     add(score, "--tables", "--output", model=True)
+    add(compact, "table")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command is None:
-        for name, job in registry.jobs().items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+        _describe(args.job)
     else:
         logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
         logging.getLogger("riskmatch").setLevel(logging.INFO)

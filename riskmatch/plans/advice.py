@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskmatch.functions.suitability import GOAL_FLAGS, shares_goal, within_appetite
 from riskmatch.functions.times import sent_on
 from riskmatch.models.network import Scorer
+from riskmatch.models.store import LIVE
 from riskmatch.operators.advice import WRITTEN_BACK, advise, advised, log_outcomes, refused
 from riskmatch.operators.changes import current_products, in_force_at, product_versions
 from riskmatch.operators.events import OK, decode, events, malformed
@@ -72,15 +73,26 @@ def write_daily_report(advice: DataFrame, path: str, day: date | None = None) ->
     return report
 
 
-def batch_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each client's first five requests with their risk and product count; nothing is written."""
+def batch_advice(
+    spark: SparkSession, data_dir: str, quota: int = QUOTA, model_name: str = LIVE
+) -> DataFrame:
+    """Each client's first five requests with their risk and product count; nothing is written.
+
+    This is what the advice stream would report for the same log, which makes it the cheap way to
+    try another quota or model.
+    """
     data = Dataset(spark, data_dir)
-    advice = advise(data["notifications"], data["needs"], data["products"], data.model())
+    model = data.model(model_name)
+    advice = advise(data["notifications"], data["needs"], data["products"], model, quota)
     return advice.select(*REPORTED)
 
 
 def advice_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild all advice from the log in one run, with the products that suit each request."""
+    """Rebuild all advice from the log in one run, with the products that suit each request.
+
+    Use it after a change of model or catalogue, when past advice is out of date. Scores go back to
+    a copy of the request table, and whatever gets no advice is quarantined with its reason.
+    """
     data, folder = Dataset(spark, data_dir), work_folder(spark, "backfill")
     needs = data.working_copy("needs", folder)
     advice = backfill(data["notifications"], needs, data["products"], data.model(), folder)
@@ -88,7 +100,11 @@ def advice_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_advice_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the report by day, write its last day again, and summarise what is stored."""
+    """Write the report by day, write its last day again, and summarise what is stored.
+
+    One folder per day of sending lets a faulty day be redone alone. The summary counts each day's
+    requests, those left without a product and the products advised, with the mean score.
+    """
     data, path = Dataset(spark, data_dir), work_folder(spark, "daily-report")
     advice = stage(advise(data["notifications"], data["needs"], data["products"], data.model()))
     report = write_daily_report(advice, path)
@@ -107,7 +123,11 @@ def daily_advice_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advice_as_of_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each advised request's products in the catalogue as it stood when it was announced."""
+    """Count each advised request's products in the catalogue as it stood when it was announced.
+
+    A complaint or audit asks what a client could have been offered then, not today. A change counts
+    from the time that it took effect, however late it was delivered.
+    """
     data = Dataset(spark, data_dir)
     requests = advised(log_outcomes(data["notifications"], data["needs"], data.model()))
     versions = Catalogue(product_versions(data["products"], data["product_changes"]))
@@ -124,7 +144,11 @@ def advice_as_of_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advice_recall_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whom to contact: products that suited a request when it was announced, but no longer do."""
+    """Whom to contact: products that suited a request when it was announced, but no longer do.
+
+    One row per advised request and product. The `cause` is 'withdrawn' if the product is gone, and
+    'changed' if its goals or risk have moved away from the request.
+    """
     data = Dataset(spark, data_dir)
     products, changes = data["products"], data["product_changes"]
     today = current_products(products, changes).selectExpr(
@@ -144,7 +168,11 @@ def advice_recall_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advice_funnel(spark: SparkSession, data_dir: str, quota: int = QUOTA) -> DataFrame:
-    """Per day, how many messages survive each stage from raw record to suitable products."""
+    """Per day, how many messages survive each stage from raw record to suitable products.
+
+    A sudden drop at one stage shows where to look: senders, quota, table, profiles or catalogue.
+    Repeats count like any message, and the quota runs across days.
+    """
     data = Dataset(spark, data_dir)
     messages = data["notifications"]
     received = decode(messages).groupBy(sent_on()).agg(

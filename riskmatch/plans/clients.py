@@ -18,7 +18,11 @@ from riskmatch.sources.dataset import Dataset
 
 
 def client_current_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One recommendation per client, from their newest request that can be scored."""
+    """One recommendation per client, from their newest request that can be scored.
+
+    For an adviser's screen, so no quota applies. The best product is the riskiest that still suits;
+    among equals, the one with the lowest id.
+    """
     data = Dataset(spark, data_dir)
     scored = score(data["needs"], data.model()).select("client_id", "id", SCORE, *GOAL_FLAGS)
     riskiest_first = F.struct((-F.col("risk")).alias("caution"), "product_id")
@@ -33,7 +37,11 @@ def client_current_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_risk_jumps(spark: SparkSession, data_dir: str, min_jump: float = 0.15) -> DataFrame:
-    """Requests that score well above the client's previous one, a sign of tuned answers."""
+    """Requests that score well above the client's previous one, a sign of tuned answers.
+
+    Clients may vary their answers until riskier products open up. Requests follow one another by
+    id, and those that cannot be scored are passed over.
+    """
     data = Dataset(spark, data_dir)
     model, cuts = concurrently(spark, data.model, lambda: cut_points(data["needs"], "id"))
     scored = score(data["needs"], model).select("id", "client_id", SCORE)
@@ -52,7 +60,11 @@ def client_risk_jumps(spark: SparkSession, data_dir: str, min_jump: float = 0.15
 
 
 def repeated_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of requests in which a client filed the very same profile more than once."""
+    """Groups of requests in which a client filed the very same profile more than once.
+
+    Each repeat spends a slot on an answer that the client already has. Null equals null and NaN
+    equals NaN here; stored scores are not compared.
+    """
     return (
         Dataset(spark, data_dir)["needs"]
         .groupBy("client_id", *PROFILE.names)
@@ -81,7 +93,11 @@ def approx_heavy_clients(spark: SparkSession, data_dir: str, share: float = 0.01
 
 
 def risk_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean risk and product choice by age band, gender and goals, with all subtotals."""
+    """Mean risk and product choice by age band, gender and goals, with all subtotals.
+
+    Shows whom the catalogue serves well. In a subtotal, the label that is summed over reads 'all';
+    goals read as in '1/0', income first.
+    """
     data = Dataset(spark, data_dir)
     counted = Catalogue(data["products"]).count(score(data["needs"], data.model()))
     # The cube repeats each row eight times, so it runs on the groups and not on the requests.
@@ -106,7 +122,11 @@ def risk_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_segments(spark: SparkSession, data_dir: str, n_segments: int = 4) -> DataFrame:
-    """Clients grouped by the scaled inputs of their newest scorable request."""
+    """Clients grouped by the scaled inputs of their newest scorable request.
+
+    The groups, found by k-means, help in planning products for kinds of client. A large `distance`
+    to the group's mean marks a client who fits none of them well.
+    """
     data = Dataset(spark, data_dir)
     points = with_inputs(data["needs"], data.model().scaler).select("client_id", "id", *SLOTS)
     segmented = assign_segments(latest_per_key(points, ["client_id"], "id"), SLOTS, n_segments)

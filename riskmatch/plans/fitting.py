@@ -90,13 +90,21 @@ def tune(
 
 
 def fit_box_cox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Box-Cox exponents of income and wealth that best fit the current requests."""
+    """The Box-Cox exponents of income and wealth that best fit the current requests.
+
+    The exponents in use were fitted once. If these differ much from them, the amounts have changed
+    shape and the model is due for retraining.
+    """
     fits = fit_exponents(Dataset(spark, data_dir)["needs"], ["income", "wealth"])
     return few_rows(spark, [asdict(fit) for fit in fits], _BOX_COX)
 
 
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save standard, min-max and robust scalers, and list them slot by slot."""
+    """Fit and save standard, min-max and robust scalers, and list them slot by slot.
+
+    A new model needs a scaler that matches today's inputs. The robust one, from median and
+    quartiles, is the least swayed by huge amounts. `scalers.load_scaler` reads them back.
+    """
     fitted = scalers.fit_scalers(with_inputs(Dataset(spark, data_dir)["needs"]))
     saved = write_table(scalers.as_rows(spark, fitted), work_folder(spark, "scalers"))
     slots = saved.select("kind", "scales", F.posexplode("centers").alias("slot", "center"))
@@ -104,7 +112,10 @@ def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_linear_risk(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
-    """A ridge regression of the assessments on the scaled inputs; slot -1 is the intercept."""
+    """A ridge regression of the assessments on the scaled inputs; slot -1 is the intercept.
+
+    Its weights can be read and explained, and a network is only worth having if it does better.
+    """
     data = Dataset(spark, data_dir)
     rows = with_inputs(data["needs"].where(is_assessed()), data.model().scaler)
     fit = fit_ridge(rows, SLOTS, SCORE, penalty)
@@ -116,7 +127,11 @@ def fit_linear_risk(spark: SparkSession, data_dir: str, penalty: float = 1.0) ->
 
 
 def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a new model, and score the held-out clients' assessed requests with it."""
+    """Train and save a new model, and score the held-out clients' assessed requests with it.
+
+    Scaler and network are saved in the layout of `risk_models`, and the predictions come from the
+    copy as loaded back, so they show how the stored model treats clients it has never seen.
+    """
     needs = Dataset(spark, data_dir)["needs"]
     model = train(needs, work_folder(spark, "training"))
     held_out = needs.where(is_held_out() & is_assessed()).withColumnRenamed(SCORE, "label")
@@ -124,12 +139,20 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each network design's cross-validated error, and which one was saved as the successor."""
+    """Each network design's cross-validated error, and which one was saved as the successor.
+
+    Folds hold whole clients. The winner is trained again on all assessed requests and saved under
+    the name 'candidate'.
+    """
     return tune(Dataset(spark, data_dir)["needs"], work_folder(spark, "tuning"))
 
 
 def predict_investment_goals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each request is to have either goal, judged by the client's circumstances."""
+    """How likely each request is to have either goal, judged by the client's circumstances.
+
+    Gives a suggestion for forms that leave their goals blank. Each flag is learnt by logistic
+    regression from the requests where it is 0 or 1, leaving out the `held_out` clients.
+    """
     features = {
         "age": F.col("age"),
         "gender": F.col("gender"),

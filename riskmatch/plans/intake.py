@@ -12,6 +12,7 @@ from riskmatch.operators.ordered import with_consecutive_ids
 from riskmatch.operators.per_key import latest_per_key
 from riskmatch.schemas import FORMS, LONG, NEEDS, STRING, conform, no_rows, schema_of
 from riskmatch.session import concurrently
+from riskmatch.sources import files
 from riskmatch.sources.dataset import Dataset
 from riskmatch.sources.files import stage, work_folder
 from riskmatch.sources.folders import BatchFolder
@@ -36,9 +37,15 @@ def load_forms(forms: DataFrame, needs: Table, folder: str) -> DataFrame:
     spark = forms.sparkSession
     receipts = BatchFolder(spark, f"{folder}/receipts", RECEIPTS)
     refusals = ParquetTable(spark, f"{folder}/rejected_forms", REJECTED_FORMS, ["form_no"])
+
+    def append(batch: str) -> None:
+        done = f"{receipts.batch_path(batch)}/_appended"
+        if not files.exists(spark, done):
+            needs.append(receipts.read_batch(batch), tag=f"forms-after-{batch}")
+            files.write_text(spark, done, "")
+
     if earlier := receipts.batches():
-        last = max(earlier, key=int)
-        needs.append(receipts.read_batch(last), tag=f"forms-after-{last}")
+        append(max(earlier, key=int))
 
     forms = conform(forms, FORMS)
     anonymous = forms.where("client_id IS NULL").withColumn("reason", F.lit("missing_client"))
@@ -57,7 +64,7 @@ def load_forms(forms: DataFrame, needs: Table, folder: str) -> DataFrame:
         {"risk_propensity": F.lit(None).cast("double"), "financial_status": F.lit(0.0)}
     )
     issued = receipts.publish(rows, str(top))
-    needs.append(issued, tag=f"forms-after-{top}")
+    append(str(top))
     return issued
 
 
@@ -95,7 +102,11 @@ def split_by_validity(needs: DataFrame, output: str) -> tuple[DataFrame, DataFra
 
 
 def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the incoming forms to a copy of the request table, and read the new rows back."""
+    """Append the incoming forms to a copy of the request table, and read the new rows back.
+
+    A form that is delivered twice is added once, and one without a client is quarantined. Profiles
+    are stored as they come; whether they can be scored is judged later.
+    """
     data, folder = Dataset(spark, data_dir), work_folder(spark, "loader")
     needs = data.working_copy("needs", folder)
     issued = load_forms(data.as_delivered("new_requests"), needs, folder)
@@ -104,7 +115,11 @@ def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_needs_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line of a branch's export as typed columns, which are all null if it is malformed."""
+    """Each line of a branch's export as typed columns, which are all null if it is malformed.
+
+    Exports are written by many hands, so no line stops the job: faulty ones are quarantined with
+    their text and first fault.
+    """
     typed, rejects = import_dump(Dataset(spark, data_dir)["needs_dump"], work_folder(spark, "dump"))
     good = typed.select("line_no", F.lit(True).alias("well_formed"), *NEEDS.names)
     bad = rejects.select("line_no", F.lit(False).alias("well_formed"))
@@ -112,7 +127,11 @@ def read_needs_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_needs_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the request table with a branch's export merged in, and where each row is from."""
+    """A copy of the request table with a branch's export merged in, and where each row is from.
+
+    A line replaces the whole request with its id, or adds it. The `origin` is 'replaced',
+    'inserted' or 'kept'; nothing is ever deleted.
+    """
     data, folder = Dataset(spark, data_dir), work_folder(spark, "dump-merge")
     needs = data.working_copy("needs", folder)
     merged = merge_dump(data["needs_dump"], needs, folder)
@@ -120,7 +139,11 @@ def upsert_needs_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the model can score each request, and if not, the column and the reason."""
+    """Whether the model can score each request, and if not, the column and the reason.
+
+    Both kinds of row are stored, so that the rejects can go back to whoever filed them. The
+    `verdict` is 'ok', 'missing', 'not_finite' or 'out_of_domain'.
+    """
     needs = Dataset(spark, data_dir)["needs"]
     accepted, rejects = split_by_validity(needs, work_folder(spark, "validation"))
     good = accepted.select("id", F.lit(OK).alias("verdict"))
@@ -129,7 +152,11 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each measure of the request table: missing and non-finite values, range, mean, spread."""
+    """For each measure of the request table: missing and non-finite values, range, mean, spread.
+
+    A first look at a new delivery, before anything is scored. Range, mean and spread are over the
+    finite values, however implausible they are.
+    """
 
     def profile(name: str) -> str:
         finite = f"if(abs(double({name})) < double('inf'), double({name}), NULL)"

@@ -65,7 +65,11 @@ def split_messages(messages: DataFrame, output: str) -> tuple[DataFrame, DataFra
 
 
 def parse_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message's status, with its request and client if it is well-formed."""
+    """Each message's status, with its request and client if it is well-formed.
+
+    Events are stored as a typed table for other jobs to read. The rest is quarantined with its raw
+    bytes, as 'bad_id' or 'bad_client', so that the sender can be told.
+    """
     messages = Dataset(spark, data_dir)["notifications"]
     typed, rejects = split_messages(messages, work_folder(spark, "messages"))
     return typed.select("seq", F.lit(OK).alias("status"), "id", "client_id").unionByName(
@@ -74,7 +78,11 @@ def parse_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capture_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Announce the requests inserted after the last one that the log announces."""
+    """Announce the requests inserted after the last one that the log announces.
+
+    This starts a polling relay where the log ends. Older requests that were missed are left to
+    `republish_missed_inserts`.
+    """
     data, folder = Dataset(spark, data_dir), work_folder(spark, "capture")
     needs = data["needs"]
     last_announced = highest_id(needs.join(announced_ids(data["notifications"]), "id", "left_semi"))
@@ -85,14 +93,22 @@ def capture_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def republish_missed_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a message for each request that the log never announced, and read them back."""
+    """Publish a message for each request that the log never announced, and read them back.
+
+    Without a message, a request is never advised. Messages that were republished before count as
+    announcements, so running it again sends nothing twice.
+    """
     data, topic = Dataset(spark, data_dir), FolderTopic(spark, work_folder(spark, "republished"))
     republish_missed(data["needs"], data["notifications"], topic)
     return legible(topic.read())
 
 
 def reconcile_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per id in the table or the log: if it was missed, unknown, wrongly charged or repeated."""
+    """Per id in the table or the log: if it was missed, unknown, wrongly charged or repeated.
+
+    Each of these costs a client advice or quota. The `status` is the first that applies of
+    'unknown', 'missed', 'wrong_client', 'repeated' and 'ok'.
+    """
     data = Dataset(spark, data_dir)
     sent = events(data["notifications"]).select("id", "client_id", F.lit(False).alias("stored"))
     stored = data["needs"].select("id", "client_id", F.lit(True).alias("stored"))
@@ -119,7 +135,11 @@ def reconcile_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relay_outage_runs(spark: SparkSession, data_dir: str, min_length: int = 5) -> DataFrame:
-    """Unbroken runs of requests, in id order, that were never announced."""
+    """Unbroken runs of requests, in id order, that were never announced.
+
+    A single miss is a lost message; `min_length` or more in a row point to a relay that was down.
+    Gaps in the ids do not break a run.
+    """
     data = Dataset(spark, data_dir)
     needs = data["needs"].select("id", "client_id")
     announced = announced_ids(data["notifications"]).withColumn("announced", F.col("id"))

@@ -56,7 +56,11 @@ def model_errors(needs: DataFrame, models: Sequence[RiskModel]) -> DataFrame:
 
 
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored model's bias, mean errors and R² against the advisers' assessments."""
+    """Each stored model's bias, mean errors and R² against the advisers' assessments.
+
+    The check before a candidate goes live. A positive bias means that a model takes clients for
+    bolder than their advisers do.
+    """
     data = Dataset(spark, data_dir)
     errors = model_errors(data["needs"], list(load_models(data["risk_models"]).values()))
     names = data["risk_models"].select("model_name")
@@ -64,7 +68,11 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_calibration(spark: SparkSession, data_dir: str, tolerance: float = 0.1) -> DataFrame:
-    """Per model and score band, the mean score beside the advisers' mean figure."""
+    """Per model and score band, the mean score beside the advisers' mean figure.
+
+    A model can be right on average and wrong at the ends of the scale. `n_overrated` counts the
+    dangerous side: scores more than `tolerance` above the adviser's figure.
+    """
     data = Dataset(spark, data_dir)
     return (
         against_labels(data["needs"], list(load_models(data["risk_models"]).values()))
@@ -79,7 +87,11 @@ def score_calibration(spark: SparkSession, data_dir: str, tolerance: float = 0.1
 
 
 def model_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How requests would move between risk bands, and in product choice, under the candidate."""
+    """How requests would move between risk bands, and in product choice, under the candidate.
+
+    Shows what clients would notice of a switch, above all how many would be left without any
+    product.
+    """
     data = Dataset(spark, data_dir)
     models, catalogue = load_models(data["risk_models"]), Catalogue(data["products"])
     rows = with_scores(data["needs"], {name: models[name] for name in (LIVE, CANDIDATE)})
@@ -96,7 +108,11 @@ def model_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests whose stored score allows products that are too risky by the live model."""
+    """Requests whose stored score allows products that are too risky by the live model.
+
+    A stored score may be old or an adviser's own. `n_too_risky` counts the products that it admits
+    and the model's score does not.
+    """
     data = Dataset(spark, data_dir)
     catalogue = Catalogue(data["products"])
     assessed = data["needs"].where(is_assessed()).withColumnRenamed(SCORE, "stored_risk")
@@ -109,7 +125,11 @@ def stored_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outside_score_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per band of the live model: how far the outside service's latest finite scores differ."""
+    """Per band of the live model: how far the outside service's latest finite scores differ.
+
+    Worth knowing before those scores are written back. A positive gap means that the service scores
+    higher.
+    """
     data = Dataset(spark, data_dir)
     catalogue = Catalogue(data["products"])
     outside = latest_scores(data["outside_scores"].where(is_finite(SCORE)))
@@ -125,7 +145,11 @@ def outside_score_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gender_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By age band and gender: how score and product choice would change with the other gender."""
+    """By age band and gender: how score and product choice would change with the other gender.
+
+    Gender is a model input, so the service must be able to say what difference it makes. Each
+    request is scored again with only that input swapped.
+    """
     data = Dataset(spark, data_dir)
     model, catalogue, inputs = data.model(), Catalogue(data["products"]), model_inputs()
     swapped = [1 - value if name == "gender" else value for name, value in zip(INPUT_NAMES, inputs)]
@@ -145,7 +169,11 @@ def gender_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def wealth_shock_advice(
     spark: SparkSession, data_dir: str, drops: Sequence[int] = (10, 30, 50)
 ) -> DataFrame:
-    """A stress test: risk and product choice if all wealth fell by each percentage in `drops`."""
+    """A stress test: risk and product choice if all wealth fell by each percentage in `drops`.
+
+    Shows how many clients a market fall would leave with fewer products or none. All inputs that
+    depend on wealth are derived anew; drop 0 is the baseline.
+    """
     data = Dataset(spark, data_dir)
     model, catalogue, drops = data.model(), Catalogue(data["products"]), (0, *drops)
     scores = {
@@ -171,7 +199,11 @@ def wealth_shock_advice(
 
 
 def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per scaled input, the population stability index of new forms against stored requests."""
+    """Per scaled input, the population stability index of new forms against stored requests.
+
+    A model is only as good as its inputs resemble those it was fitted on. By the usual rule of
+    thumb, a `psi` under 0.1 is stable and one over 0.25 calls for retraining.
+    """
     data = Dataset(spark, data_dir)
     scaler = data.model().scaler
 
@@ -215,7 +247,10 @@ def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_input_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
-    """Estimated quantiles of the nine unscaled inputs and of the score, in one scan."""
+    """Estimated quantiles of the nine unscaled inputs and of the score, in one scan.
+
+    They show the ranges that are normal, for setting alarms and plausibility checks.
+    """
     data = Dataset(spark, data_dir)
     rows = score(with_inputs(data["needs"]), data.model(), "score")
     return (

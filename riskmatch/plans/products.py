@@ -33,7 +33,11 @@ def _scored_against(data: Dataset, products: DataFrame) -> tuple[DataFrame, Cata
 
 
 def apply_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the house catalogue, brought up to date from its change feed."""
+    """A copy of the house catalogue, brought up to date from its change feed.
+
+    Per product, the change that took effect last decides, so repeats and late deliveries do no
+    harm.
+    """
     data = Dataset(spark, data_dir)
     products = data.working_copy("products", work_folder(spark, "catalogue"))
     apply_changes(data["product_changes"], products)
@@ -41,21 +45,30 @@ def apply_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of an assessed request and a product that suits its stored score."""
+    """Every pair of an assessed request and a product that suits its stored score.
+
+    These are the lists behind the advisers' own figures; the model is not used.
+    """
     data = Dataset(spark, data_dir)
     pairs = Catalogue(data["products"]).pairs(data["needs"].where(is_assessed()))
     return pairs.select("id", "product_id", F.col("risk").alias("product_risk"))
 
 
 def count_market_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each scorable request, how many products of the open market suit it."""
+    """For each scorable request, how many products of the open market suit it.
+
+    The market grows along with the requests, so the products are counted without being listed.
+    """
     data = Dataset(spark, data_dir)
     scored, market = _scored_against(data, _market(data))
     return market.count(scored).select("id", SCORE, "n_products")
 
 
 def best_market_products(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
-    """For each scorable request, the market products closest to its risk without exceeding it."""
+    """For each scorable request, the market products closest to its risk without exceeding it.
+
+    Place 1 is the riskiest product that suits; among equals, the lowest id comes first.
+    """
     data = Dataset(spark, data_dir)
     scored, market = _scored_against(data, _market(data))
     ranked = market.best(scored, places).select("id", F.posexplode("best").alias("rank", "product"))
@@ -68,7 +81,11 @@ def best_market_products(spark: SparkSession, data_dir: str, places: int = 3) ->
 
 
 def product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each house product, the requests and clients that it suits, and their mean score."""
+    """For each house product, the requests and clients that it suits, and their mean score.
+
+    Products that suit hardly anyone are candidates for withdrawal. All scorable requests count,
+    whatever the quota.
+    """
     data = Dataset(spark, data_dir)
     scored, catalogue = _scored_against(data, data["products"])
     scored = stage(scored.select("client_id", *GOAL_FLAGS, SCORE))
@@ -97,7 +114,10 @@ def approx_market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By goals, the requests that no house product suits, and how cautious one would have to be."""
+    """By goals, the requests that no house product suits, and how cautious one would have to be.
+
+    A new product for these goals with a risk of `lowest_unserved_score` would close the gap.
+    """
     data = Dataset(spark, data_dir)
     scored, catalogue = _scored_against(data, data["products"])
     # One row per goal, of which there are only a few.
@@ -117,7 +137,10 @@ def catalogue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each scorable request, how many suitable products the change feed gives and takes."""
+    """For each scorable request, how many suitable products the change feed gives and takes.
+
+    Equal counts before and after can hide an exchange, so gains and losses are counted by product.
+    """
     data = Dataset(spark, data_dir)
     old, new = data["products"], current_products(data["products"], data["product_changes"])
     editions = old.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true AS is_new"))

@@ -45,7 +45,11 @@ def quota_usage(spark: SparkSession, data_dir: str, quota: int = QUOTA) -> DataF
 
 
 def quota_what_if(spark: SparkSession, data_dir: str, max_quota: int = 20) -> DataFrame:
-    """What every quota from 1 to `max_quota` would have admitted and dropped."""
+    """What every quota from 1 to `max_quota` would have admitted and dropped.
+
+    For choosing the limit: the clients that each quota would cap, beside the stored requests that
+    it would let through.
+    """
     data = Dataset(spark, data_dir)
     log = events(data["notifications"])
     slot, quota = F.col("slot"), F.col("quota")

@@ -63,26 +63,39 @@ def apply_updates(updates: DataFrame, needs: Table, output: str) -> None:
 
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request's financial status and Box-Cox transformed income and wealth."""
+    """Every request's financial status and Box-Cox transformed income and wealth.
+
+    These are the model's three computed inputs, for use in other tools. Each is null where a value
+    that it needs is missing or out of its domain.
+    """
     features = derived_features()
     return Dataset(spark, data_dir)["needs"].withColumns(features).select("id", *features)
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scorable request's nine inputs in slot order, scaled as the live model expects."""
+    """Each scorable request's nine inputs in slot order, scaled as the live model expects.
+
+    This is exactly what the network is fed, which helps in checking it against another runtime.
+    """
     data = Dataset(spark, data_dir)
     scaled = with_inputs(data["needs"], data.model().scaler)
     return scaled.select("id", F.array(*SLOTS).alias("scaled"))
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the whole request table with the live model and store the scores."""
+    """Score the whole request table with the live model and store the scores.
+
+    No quota applies, and the scores go to a table of their own; the requests stay as they are.
+    """
     data = Dataset(spark, data_dir)
     return write_scores(data["needs"], data.model(), work_folder(spark, "scores"))
 
 
 def quote_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quote a risk for each incoming form through the SQL scorer; null if it is not scorable."""
+    """Quote a risk for each incoming form through the SQL scorer; null if it is not scorable.
+
+    A quote stores nothing and uses no quota, so it can be given before a form is accepted.
+    """
     data = Dataset(spark, data_dir)
     register_scorer(spark, data.model())
     quote = F.call_function(SQL_SCORER, *model_inputs())
@@ -91,7 +104,11 @@ def quote_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each score, what it would be with each input neutralised, and the input that matters most."""
+    """Each score, what it would be with each input neutralised, and the input that matters most.
+
+    For telling a client why they were rated as they were. An input is neutralised by setting it to
+    its scaler's center; `main_slot` is the one that moves the score furthest.
+    """
     data = Dataset(spark, data_dir)
     model, inputs = data.model(), model_inputs()
     scores = {SCORE: model.score(inputs), "score_without": model.scores_without_each(inputs)}
@@ -105,7 +122,11 @@ def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_outside_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request beside its latest outside score, keeping the ids that have only one of them."""
+    """Each request beside its latest outside score, keeping the ids that have only one of them.
+
+    The `side` shows what the service has yet to score ('request_only') and what it scored that is
+    unknown here ('score_only').
+    """
     data = Dataset(spark, data_dir)
     stored = data["needs"].select("id", "client_id", F.col(SCORE).alias("stored_risk"))
     outside = latest_scores(data["outside_scores"]).select(
@@ -122,7 +143,11 @@ def attach_outside_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_score_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the request table with the delivered outside scores written back."""
+    """A copy of the request table with the delivered outside scores written back.
+
+    Only risk and financial status change. The score that was made last wins, not the one that was
+    delivered last.
+    """
     data, folder = Dataset(spark, data_dir), work_folder(spark, "score-updates")
     needs = data.working_copy("needs", folder)
     apply_updates(data["outside_scores"], needs, folder)
@@ -130,7 +155,11 @@ def apply_score_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch up on unscored requests in a copy of the table, and mark the rows that changed."""
+    """Catch up on unscored requests in a copy of the table, and mark the rows that changed.
+
+    Any stored value counts as scored, so advisers' figures are never overwritten. Pending requests
+    that cannot be scored are quarantined.
+    """
     data, folder = Dataset(spark, data_dir), work_folder(spark, "pending")
     needs = data.working_copy("needs", folder)
     updated = score_pending(needs, data.model(), folder).withColumn("updated", F.lit(True))

@@ -82,6 +82,15 @@ class ParquetTable:
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
         self._seen: dict[int, _Write] = {}
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> ParquetTable | None:
+        """The table at `path`, with the schema and keys it was written with; None if it is none."""
+        versions = files.names(spark, path, "version=")
+        if not versions:
+            return None
+        note = _note(spark, f"{path}/version={max(versions, key=int)}")
+        return cls(spark, path, StructType.fromJson(note["schema"]), note["keys"])
+
     def start_from(self, source: str) -> ParquetTable:
         """Make a new table a working copy of plain Parquet data, which stays untouched."""
         if not self.exists():
@@ -141,6 +150,16 @@ class ParquetTable:
         write = _Write("replace", self.schema.names, as_of=max(history, default=0))
         self._commit(files.write_draft(rows, self.path), write)
 
+    def superseded(self) -> list[str]:
+        """The oldest folders, which can be deleted once no running job still reads them.
+
+        Their tags go with them, so a job that crashed must be restarted first.
+        """
+        history = self._history()
+        full, changes = _in_force(history)
+        oldest_needed = min([full or 0, *changes])
+        return [self._folder(version) for version in history if version < oldest_needed]
+
     def _write(self, kind: str, rows: DataFrame, tag: str | None) -> None:
         if tag is not None and self.has(tag):
             return
@@ -262,11 +281,8 @@ def _note(spark: SparkSession, version_folder: str) -> dict:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows at `path`, be it a `ParquetTable` or plain Parquet data."""
-    versions = files.names(spark, path, "version=")
-    if not versions:
-        return spark.read.parquet(path)
-    note = _note(spark, f"{path}/version={max(versions, key=int)}")
-    return ParquetTable(spark, path, StructType.fromJson(note["schema"]), note["keys"]).read()
+    table = ParquetTable.open(spark, path)
+    return spark.read.parquet(path) if table is None else table.read()
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

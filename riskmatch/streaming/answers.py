@@ -89,7 +89,11 @@ def _updates_in(received: DataFrame) -> DataFrame:
 
 
 def stream_attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log and the outside scores, and show which events were scored within an hour."""
+    """Stream the log and the outside scores, and show which events were scored within an hour.
+
+    Holds the outside service to its response time. One row per event, with the earliest update that
+    came in time, or nulls.
+    """
     data, folder = Dataset(spark, data_dir), work_folder(spark, "answers")
     log, scores = concurrently(
         spark, lambda: Replay(data, "notifications"), lambda: Replay(data, "outside_scores")

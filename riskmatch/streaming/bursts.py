@@ -100,7 +100,11 @@ class BurstStream:
 
 
 def stream_request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log and return the bursts with more events than the whole quota allows."""
+    """Stream the log and return the bursts with more events than the whole quota allows.
+
+    A burst is a client's run of events with no pause over half an hour. Many events with few
+    distinct ids point to a sender that keeps retrying.
+    """
     folder = work_folder(spark, "bursts")
     log = Replay(Dataset(spark, data_dir), "notifications")
     stream = BurstStream(spark, folder)

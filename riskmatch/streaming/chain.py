@@ -38,7 +38,11 @@ def run_chain(
 
 
 def request_to_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the chain on the incoming forms; the figures are read back from the request table."""
+    """Run the chain on the incoming forms; the figures are read back from the request table.
+
+    This is the whole service from end to end: only the new requests are announced, and each
+    client's first five of them are advised.
+    """
     data, folder = Dataset(spark, data_dir), work_folder(spark, "chain")
     needs, products = (data.working_copy(name, folder) for name in ("needs", "products"))
     forms = data.as_delivered("new_requests")

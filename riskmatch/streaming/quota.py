@@ -129,7 +129,11 @@ def _admitted_in_replay(data: Dataset, quota: int, keys: Sequence[str]) -> DataF
 
 
 def stream_quota(spark: SparkSession, data_dir: str, quota: int = QUOTA) -> DataFrame:
-    """Stream the log and pass each client's first events."""
+    """Stream the log and pass each client's first events.
+
+    Keeps a few clients from using up the service. Each admitted event comes with the `slot` that it
+    took.
+    """
     return _admitted_in_replay(Dataset(spark, data_dir), quota, PER_CLIENT).select(*_REPORTED)
 
 
@@ -142,7 +146,10 @@ def stream_daily_quota(spark: SparkSession, data_dir: str, quota: int = QUOTA) -
 def stream_quota_handover(
     spark: SparkSession, data_dir: str, quota: int = QUOTA, at: datetime = HANDOVER_AT
 ) -> DataFrame:
-    """Count the messages sent before `at` in one batch run, and stream the rest on those counts."""
+    """Count the messages sent before `at` in one batch run, and stream the rest on those counts.
+
+    Clients keep the slots that they have used, and a long history need not be streamed again.
+    """
     data, folder = Dataset(spark, data_dir), work_folder(spark, "handover")
     stream, is_history = QuotaStream(spark, folder, quota), F.col("sent_at") < utc_time(at)
     log, _ = concurrently(

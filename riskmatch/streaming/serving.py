@@ -113,7 +113,11 @@ class ScoreMonitor:
 
 
 def stream_client_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log and return the serving table of each client's latest advice."""
+    """Stream the log and return the serving table of each client's latest advice.
+
+    One row per client, kept current after every batch, so that an application need not search the
+    report.
+    """
     data, folder = Dataset(spark, data_dir), work_folder(spark, "client-advice")
     serving = ClientAdvice(spark, f"{folder}/client_advice")
     replay_through(dataset_job(data, folder, write_back=False, subscribers=[serving]), data)
@@ -121,7 +125,11 @@ def stream_client_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log and return the running totals per house product."""
+    """Stream the log and return the running totals per house product.
+
+    Tells product managers what is being recommended. A product counts once for each advised request
+    that it suits.
+    """
     data, folder = Dataset(spark, data_dir), work_folder(spark, "product-demand")
     totals = ProductDemand(spark, f"{folder}/product_demand", data.working_copy("products", folder))
     _replay_scores_to(totals, data, folder)
@@ -129,7 +137,11 @@ def stream_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_score_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log and return the score statistics of one-day windows, six hours apart."""
+    """Stream the log and return the score statistics of one-day windows, six hours apart.
+
+    A shift in level or spread is the first sign of a broken input or model. Late events count in
+    the windows in which they were sent.
+    """
     data, folder = Dataset(spark, data_dir), work_folder(spark, "score-monitor")
     monitor = ScoreMonitor(spark, f"{folder}/score_windows")
     _replay_scores_to(monitor, data, folder)

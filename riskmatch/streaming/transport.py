@@ -43,7 +43,11 @@ def start_archive(
 
 
 def relay_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relay the whole request table as a stream of inserts, and read the messages back."""
+    """Relay the whole request table as a stream of inserts, and read the messages back.
+
+    The messages are what sets the advice job going. Progress is saved, so a restart neither loses
+    nor repeats one.
+    """
     folder = work_folder(spark, "relay")
     topic, inserts = FolderTopic(spark, f"{folder}/topic"), Dataset(spark, data_dir).stream("needs")
     start_relay(inserts, topic, f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
@@ -51,7 +55,11 @@ def relay_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the message stream in daily folders, and summarise each day as read back."""
+    """Archive the message stream in daily folders, and summarise each day as read back.
+
+    Brokers forget. The archive keeps every record as it came, malformed ones too, so that advice
+    can be rebuilt later.
+    """
     folder, log = work_folder(spark, "archive"), Dataset(spark, data_dir).stream("notifications")
     start_archive(log, f"{folder}/days", f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
     return (

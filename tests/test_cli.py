@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
+
 import pytest
 
 from riskmatch import registry
@@ -39,6 +42,28 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in listed] == list(registry.jobs())
 
 
+def test_one_job_is_described_with_its_parameters(capsys):
+    main(["list", "stream_quota"])
+    assert "--set quota=...  (default: 5)" in capsys.readouterr().out
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in registry.jobs() if f"`{name}`" not in readme] == []
+
+
+def test_a_table_does_without_the_folders_that_compaction_lists(spark, service, tmp_path, capsys):
+    service("load --tables {}/tables --forms {}/new_requests.parquet --state {}/loader")
+    capsys.readouterr()
+    service("compact {}/tables/needs")
+    superseded = {Path(line).name for line in capsys.readouterr().out.split()}
+    assert superseded == {"version=1", "version=2"}
+    kept = tmp_path / "kept/needs"
+    shutil.copytree(tmp_path / "tables/needs", kept, ignore=lambda *_: superseded)
+    service("load --tables {}/kept --forms {}/new_requests.parquet --state {}/loader")
+    assert values(read_table(spark, str(kept)), "id") == [10, 11, 12, 13]
+
+
 def test_a_job_runs_with_parameters(spark, awkward_dir, folder):
     main(["run", "first_requests_per_client", awkward_dir, "--set=quota=2", f"--output={folder}/o"])
     assert set(values(spark.read.parquet(f"{folder}/o"), "slot")) == {1, 2}

@@ -99,6 +99,7 @@ def test_damaged_payloads_are_judged_like_a_standard_parser_does(spark):
     random = Random(0)
 
     def damaged() -> bytes:
+        """A good payload, corrupted at random for the test."""
         payload = bytearray(random.choice([payload for payload in CASES if payload][:12]))
         for _ in range(random.randint(1, 2)):
             start = random.randrange(len(payload))

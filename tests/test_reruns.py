@@ -129,6 +129,7 @@ def test_a_second_catch_up_scores_nothing(spark, folder):
 
 def test_merging_an_export_twice_changes_nothing(spark, folder):
     needs = samples.needs_table(spark, folder, [request(1), request(2)])
+    # Made-up lines, of which the last is deliberately malformed.
     texts = ["1,50,,,,,,,,,,7", "3,60,,,,,,,,,,7", "1,51,,,,,,,,,,7", "2,old,,,,,,,,,,7"]
     lines = frame(spark, DUMP_LINES, ({"line_no": n, "line": text} for n, text in enumerate(texts)))
     for _ in range(2):
