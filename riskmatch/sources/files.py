@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -92,17 +93,26 @@ def promote(spark: SparkSession, draft: str, target: str) -> bool:
     system, origin = _locate(spark, draft)
     _, location = _locate(spark, target)
     system.mkdirs(location.getParent())
-    context = _hadoop(spark, "fs.FileContext").getFileContext(system.getUri(), system.getConf())
-    no_overwrite = spark.sparkContext._gateway.new_array(_hadoop(spark, "fs.Options$Rename"), 0)
     try:
-        context.rename(origin, location, no_overwrite)
-    except Py4JJavaError:
+        _rename(spark, system, origin, location)
+    except (OSError, Py4JJavaError):
         if system.exists(origin) and system.exists(location):
             return False
         raise
     return True
 
 
+def _rename(spark: SparkSession, system, origin, location) -> None:
+    """Rename a folder, or fail if the new name is taken."""
+    if system.getUri().getScheme() == "file":
+        # Here Hadoop would copy the loser of a race into the winner's folder and report success.
+        os.rename(*(system.makeQualified(path).toUri().getPath() for path in (origin, location)))
+        return
+    context = _hadoop(spark, "fs.FileContext").getFileContext(system.getUri(), system.getConf())
+    no_overwrite = spark.sparkContext._gateway.new_array(_hadoop(spark, "fs.Options$Rename"), 0)
+    context.rename(origin, location, no_overwrite)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path below the folder that the cluster shares, as named by `spark.checkpoint.dir`."""
     context = spark.sparkContext

@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from riskmatch.schemas import DATE, LONG, NEEDS, conform, schema_of
-from riskmatch.session import settings
+from riskmatch.session import concurrently, settings
 from riskmatch.sources import files
 from riskmatch.sources.database import JdbcTable
 from riskmatch.sources.folders import BatchFolder, DailyFolder
@@ -65,11 +67,34 @@ def test_a_cluster_must_name_its_shared_folder():
         files.work_folder(SimpleNamespace(sparkContext=context, conf={}), "any")
 
 
-def test_a_draft_never_replaces_what_is_published(spark, folder):
+@pytest.mark.parametrize("mounted", [False, True])
+def test_a_draft_never_replaces_what_is_published(spark, folder, mounted):
+    if mounted:
+        # A mount table stands in for a file system that is not the machine's own.
+        hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+        hadoop.set("fs.viewfs.mounttable.cluster.link./shared", f"file://{folder}")
+        folder = "viewfs://cluster/shared"
     first, second = (files.write_draft(spark.range(size), folder) for size in (1, 2))
     assert files.promote(spark, first, f"{folder}/published")
     assert not files.promote(spark, second, f"{folder}/published")
-    assert spark.read.parquet(f"{folder}/published").count() == 1 and Path(second).exists()
+    assert spark.read.parquet(f"{folder}/published").count() == 1 and files.exists(spark, second)
+
+
+def test_exactly_one_of_several_racing_drafts_wins(spark, tmp_path):
+    start = Barrier(8)
+
+    def race(target: Path, draft: Path) -> bool:
+        draft.mkdir()
+        (draft / "rows").write_text(draft.name)
+        start.wait()
+        return files.promote(spark, str(draft), str(target))
+
+    for attempt in range(150):
+        target = tmp_path / f"published-{attempt}"
+        drafts = [tmp_path / f"_draft-{attempt}-{n}" for n in range(start.parties)]
+        won = concurrently(spark, *(partial(race, target, draft) for draft in drafts))
+        assert [not draft.exists() for draft in drafts] == won and sum(won) == 1
+        assert [file.read_text() for file in target.iterdir()] == [drafts[won.index(True)].name]
 
 
 def test_kafka_records_keep_their_order_within_a_partition(spark):
