@@ -7,7 +7,6 @@ import ast
 import inspect
 import logging
 import time
-import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import Any
@@ -89,7 +88,7 @@ def advise(spark: SparkSession, args: argparse.Namespace) -> None:
 def retry(spark: SparkSession, args: argparse.Namespace) -> None:
     """While `advise` is stopped, advise the refused requests that have since been corrected."""
     job = service_job(spark, args.tables, _model(spark, args), args.state)
-    print(f"advised {job.retry_refused(f'retry-{uuid.uuid4().hex}').count()} requests")
+    print(f"advised {job.retry_refused().count()} requests")
 
 
 def chain(spark: SparkSession, args: argparse.Namespace) -> None:

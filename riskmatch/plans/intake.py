@@ -12,7 +12,6 @@ from riskmatch.operators.ordered import with_consecutive_ids
 from riskmatch.operators.per_key import latest_per_key
 from riskmatch.schemas import FORMS, LONG, NEEDS, STRING, conform, no_rows, schema_of
 from riskmatch.session import concurrently
-from riskmatch.sources import files
 from riskmatch.sources.dataset import Dataset
 from riskmatch.sources.files import stage, work_folder
 from riskmatch.sources.folders import BatchFolder
@@ -39,10 +38,9 @@ def load_forms(forms: DataFrame, needs: Table, folder: str) -> DataFrame:
     refusals = ParquetTable(spark, f"{folder}/rejected_forms", REJECTED_FORMS, ["form_no"])
 
     def append(batch: str) -> None:
-        done = f"{receipts.batch_path(batch)}/_appended"
-        if not files.exists(spark, done):
+        if not receipts.is_done(batch):
             needs.append(receipts.read_batch(batch), tag=f"forms-after-{batch}")
-            files.write_text(spark, done, "")
+            receipts.mark_done(batch)
 
     if earlier := receipts.batches():
         append(max(earlier, key=int))

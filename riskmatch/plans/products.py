@@ -29,7 +29,7 @@ def _market(data: Dataset) -> DataFrame:
 
 def _scored_against(data: Dataset, products: DataFrame) -> tuple[DataFrame, Catalogue]:
     model, catalogue = concurrently(data.spark, data.model, lambda: Catalogue(products))
-    return score(data["needs"], model), catalogue
+    return score(data["needs"], model).select("id", "client_id", *GOAL_FLAGS, SCORE), catalogue
 
 
 def apply_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     scored, catalogue = _scored_against(data, data["products"])
-    scored = stage(scored.select("client_id", *GOAL_FLAGS, SCORE))
+    scored = stage(scored.drop("id"))
     totals = demand(catalogue, scored, sums={"n_requests": F.lit(1), "total_risk": F.col(SCORE)})
     return (
         data["products"]

@@ -44,6 +44,13 @@ class BatchFolder:
             _log.info("published %s", self.batch_path(batch))
         return self.read_batch(batch)
 
+    def is_done(self, batch: str) -> bool:
+        return files.exists(self.spark, f"{self.batch_path(batch)}/_done")
+
+    def mark_done(self, batch: str) -> None:
+        """Note that all work which follows from a published batch is finished."""
+        files.write_text(self.spark, f"{self.batch_path(batch)}/_done", "")
+
     def read_batch(self, batch: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.batch_path(batch))
 

@@ -56,11 +56,10 @@ def stream_advice_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_advice_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advise the refused requests that a branch's export supplies or corrects afterwards.
 
-    Their slots are already paid for, so no quota is charged. Returns the advice that the retry
-    adds.
+    Their slots are already paid for, so no quota is charged. Returns the added advice.
     """
     data, folder = Dataset(spark, data_dir), work_folder(spark, "advice-retry")
     job = dataset_job(data, folder)
     replay_through(job, data)
     merge_dump(data["needs_dump"], job.needs, f"{folder}/dump")
-    return job.retry_refused("after-dump").select(*REPORTED)
+    return job.retry_refused().select(*REPORTED)

@@ -28,6 +28,10 @@ from tests.samples import at, frame, message, messages, product, request, score_
 MODEL = samples.model()
 
 
+def crash(advice, batch):
+    raise RuntimeError("the machine is gone")
+
+
 @pytest.fixture(autouse=True)
 def two_partitions(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": 2}):
@@ -115,8 +119,12 @@ def test_a_refused_request_is_advised_once_it_is_corrected(spark, folder, feed):
     job = AdviceStream(spark, needs, None, MODEL, folder, quota=3)
     feed(job.start, *(message(seq, seq) for seq in (1, 2, 3, 4)))
     needs.merge(frame(spark, NEEDS, map(request, (1, 2, 4))))
-    assert values(job.retry_refused("first"), "id") == [1, 2]
-    assert job.retry_refused("second").isEmpty()
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(job, "subscribers", [crash])
+        job.retry_refused()
+    assert values(job.retry_refused(), "id") == [1, 2]
+    assert job.retry_refused().isEmpty()
+    assert values(job.report.read(), "id") == [1, 2]
     assert values(needs.read().dropna(subset="risk_propensity"), "id") == [1, 2]
 
 
@@ -127,10 +135,6 @@ def test_a_batch_that_crashed_after_its_writes_counts_once(spark, folder, feed):
     monitor = ScoreMonitor(spark, f"{folder}/windows")
     totals = ProductDemand(spark, f"{folder}/demand", products)
     job = AdviceStream(spark, needs, products, MODEL, folder, subscribers=[latest, totals, monitor])
-
-    def crash(advice, batch):
-        raise RuntimeError("the machine is gone")
-
     job.subscribers.append(crash)
     with pytest.raises(StreamingQueryException):
         feed(job.start, *(message(seq, seq) for seq in range(3)))
