@@ -1,9 +1,9 @@
 """A toxicity classifier that is trained not to react to the mere mention of a group.
 
-The model is a sparse logistic regression on the words of a text and their beginnings. Abuse often
-names its target, so such a model learns that a group's name is itself toxic. Counterfactual logit
-pairing (Garg et al., 2019) works against this: each labelled sentence that names a group is also
-scored with other groups in its place, and every change of the score is penalised.
+The model is a sparse logistic regression on how often words and word stems occur in a text, for
+its length. Abuse often names its target, so such a model learns that a group's name is itself
+toxic. Counterfactual logit pairing (Garg et al., 2019) works against this: each labelled sentence
+that names a group is also scored with other groups in its place, and every change is penalised.
 """
 
 from __future__ import annotations
@@ -38,7 +38,11 @@ IDENTITY_TERMS = (
     ("mujeres", "hombres", "judíos", "cristianos", "musulmanes"),
 )
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(3, 9)
+# A rate is a count per 200 words. Texts count as 100 words longer than they are, and rates are
+# limited, so that neither a very short text nor one endlessly repeated word decides too much.
+_RATE_WORDS, _ADDED_WORDS, _MAX_RATE = 200, 100, 6
+_RATE = np.dtype([("feature", "<u4"), ("rate", "<f4")])
 _SETTLED = 1e-3
 
 
@@ -47,21 +51,23 @@ class Training:
     """The settings of a fit.
 
     At most `max_examples` labelled documents are used, half of them from each class. They and
-    `max_features` bound what reaches the driver. `pairing` weighs the counterfactual penalty
-    against the log loss, and `sparsity` and `shrinkage` are the L1 and L2 penalties.
+    `max_features` bound what reaches the driver. In the log loss, a toxic text counts
+    `toxic_weight` times. `pairing` weighs the counterfactual penalty against that loss, and
+    `sparsity` and `shrinkage` are the L1 and L2 penalties.
     """
 
     max_examples: int = 20_000
-    max_features: int = 1024
+    max_features: int = 512
+    toxic_weight: float = 3.0
     pairing: float = 1.0
-    sparsity: float = 0.3
-    shrinkage: float = 0.01
+    sparsity: float = 1.0
+    shrinkage: float = 0.1
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A bias, and the evidence that each word (ending in a space) or stem adds if it is present."""
+    """A bias, and the weight of the rate of each stem and each word, which ends in a space."""
 
     bias: float
     weights: dict[str, float]
@@ -79,23 +85,21 @@ class ToxicityModel:
             return cls(-float(np.log(sizes.get(0, 0) + 2)), {})
 
         features = _telling_features(examples, sizes, training.max_features)
-        present = per_text(lambda texts: _as_bitmaps(texts, features), "binary")
-        table = examples.select("doc_id", "toxic", present("text").alias("present")).toArrow()
-        table = table.sort_by("doc_id")
-        bitmaps = arrays.buffers(table["present"])[0].reshape(len(table), -1)
-        holders = [np.flatnonzero(bitmaps[:, f // 8] >> 7 - f % 8 & 1) for f in range(len(features))]
+        columns, toxic = _gather(examples, features)
         changes = _counterfactual_changes(examples, features, training.identity_terms)
-        bias, weights = _minimise(holders, table["toxic"].to_numpy(), changes, training)
+        bias, weights = _minimise(columns, toxic, changes, training)
         learned = {word: weight for word, weight in zip(features, weights.tolist()) if weight}
         return cls(bias + sampling_shift, learned)
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. A null or empty text has only the bias."""
         features, weights = list(self.weights), np.array(list(self.weights.values()))
+        bias = self.bias
 
         def kernel(texts: pa.Array) -> pa.Array:
-            rows, found, _ = _features(texts, features)
-            return pa.array(_sigmoid(self.bias + np.bincount(rows, weights[found], len(texts))))
+            rows, found, rates, _ = _features(texts, features)
+            evidence = np.bincount(rows, weights[found] * rates, len(texts))
+            return pa.array(_sigmoid(bias + evidence))
 
         return per_text(kernel, "double")(text)
 
@@ -114,7 +118,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _features(texts: pa.Array, known: list[str] | None = None):
-    """The distinct pairs of text and feature as two arrays, and the features that they number."""
+    """Text, feature and rate of all that occurs, and the names of the features."""
     tokens = split_words(texts)
     try:
         strings = tokens.vocabulary.cast(pa.large_string())
@@ -123,7 +127,12 @@ def _features(texts: pa.Array, known: list[str] | None = None):
     parts = pc.split_pattern_regex(pc.utf8_lower(strings), r"[^\p{L}\p{M}\p{N}]+")
     space, nothing = (pa.scalar(value, pa.large_string()) for value in (" ", ""))
     words = pc.binary_join_element_wise(parts.flatten(), space, nothing)
-    forms = pa.concat_arrays([words, *(pc.utf8_slice_codeunits(words, 0, n) for n in _STEM_LENGTHS)])
+    lengths = pc.utf8_length(words)
+    stems = (
+        pc.if_else(pc.greater(lengths, n), pc.utf8_slice_codeunits(words, 0, n), space)
+        for n in _STEM_LENGTHS
+    )
+    forms = pa.concat_arrays([words, *stems])
     names = pc.unique(forms) if known is None else pa.array(known, pa.large_string())
     names = names.filter(pc.not_equal(names, space))
 
@@ -132,21 +141,28 @@ def _features(texts: pa.Array, known: list[str] | None = None):
     token_offsets = arrays.offsets_of((table >= 0).sum(axis=1))[parts.offsets.to_numpy()]
     counts = np.diff(token_offsets)[tokens.codes]
     found = table[table >= 0][arrays.ranges(token_offsets[tokens.codes], counts)]
-    pairs = np.sort(np.repeat(arrays.owners(tokens.offsets), counts) << 32 | found)
-    pairs = pairs[arrays.run_heads(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF, names
+    pairs = np.repeat(arrays.owners(tokens.offsets), counts) << 32 | found
+    pairs, times = np.unique(pairs, return_counts=True)
+    rates = times * _RATE_WORDS / (np.diff(tokens.offsets)[pairs >> 32] + _ADDED_WORDS)
+    return pairs >> 32, pairs & 0xFFFFFFFF, np.minimum(rates, _MAX_RATE), names
 
 
-def _as_matrix(texts: pa.Array, features: list[str]) -> np.ndarray:
-    rows, found, _ = _features(texts, features)
-    matrix = np.zeros((len(texts), len(features)), np.int8)
-    matrix[rows, found] = 1
-    return matrix
+def _gather(examples: DataFrame, features: list[str]):
+    """For each feature the examples that hold it with their rates, and the examples' labels."""
 
+    def packed_rates(texts: pa.Array) -> pa.Array:
+        rows, found, rates, _ = _features(texts, features)
+        entries = np.rec.fromarrays([found, rates], dtype=_RATE)
+        offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+        return arrays.from_buffers(entries, offsets).cast(pa.binary())
 
-def _as_bitmaps(texts: pa.Array, features: list[str]) -> pa.Array:
-    bitmaps = np.packbits(_as_matrix(texts, features), axis=1)
-    return pa.array([bitmap.tobytes() for bitmap in bitmaps], pa.binary())
+    rates = per_text(packed_rates, "binary")("text").alias("rates")
+    table = examples.select("doc_id", "toxic", rates).toArrow().sort_by("doc_id")
+    data, offsets = arrays.buffers(table["rates"])
+    entries, rows = data.view(_RATE), arrays.owners(offsets // _RATE.itemsize)
+    held = (entries["feature"] == feature for feature in range(len(features)))
+    columns = [(rows[mask], entries["rate"][mask].astype(float)) for mask in held]
+    return columns, table["toxic"].to_numpy()
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[DataFrame, float]:
@@ -175,7 +191,7 @@ def _telling_features(examples: DataFrame, sizes: dict[int, int], limit: int) ->
         for batch in batches:
             texts, toxic = arrays.as_bytes(batch["text"]), batch["toxic"].to_numpy()
             for start, end in portions(texts):
-                rows, found, names = _features(texts[start:end])
+                rows, found, _, names = _features(texts[start:end])
                 holders = np.bincount(found, minlength=len(names))
                 hits = np.bincount(found[toxic[start:end][rows] == 1], minlength=len(names))
                 yield pa.record_batch([names.cast(pa.string()), holders, hits], ["f", "n", "hits"])
@@ -218,8 +234,10 @@ def _counterfactual_changes(examples: DataFrame, features: list[str], identity_t
         for batch in batches:
             for sentence in decoded(batch["sentence"]):
                 if variants := counterfactuals(sentence, identity_terms):
-                    present = _as_matrix(pa.array([sentence, *variants]), features).astype(float)
-                    change = present[1:] - present[0]
+                    rows, found, rates, _ = _features(pa.array([sentence, *variants]), features)
+                    table = np.zeros((len(variants) + 1, len(features)))
+                    table[rows, found] = rates
+                    change = table[1:] - table[0]
                     moved = np.flatnonzero(change.any(axis=0))
                     change = change[:, moved]
                     total[np.ix_(moved, moved)] += change.T @ change / len(variants)
@@ -230,37 +248,41 @@ def _counterfactual_changes(examples: DataFrame, features: list[str], identity_t
     sentences = F.split(F.make_valid_utf8(F.col("text").cast("string")), r"[.!?\n]+")
     sentences = examples.select(F.explode(sentences).alias("sentence"))
     words = F.split(F.lower("sentence"), r"[^\p{L}\p{M}\p{N}]+")
-    mentions = sentences.where(F.arrays_overlap(words, terms)).select(utf8("sentence").alias("sentence"))
+    mentions = sentences.where(F.arrays_overlap(words, terms))
+    mentions = mentions.select(utf8("sentence").alias("sentence"))
     entries = mentions.mapInArrow(changes, "i long, j long, value double")
     entries = entries.groupBy("i", "j").agg(F.sum("value").alias("value")).toArrow()
     matrix[entries["i"].to_numpy(), entries["j"].to_numpy()] = entries["value"].to_numpy()
     return matrix
 
 
-def _minimise(holders: list[np.ndarray], toxic: np.ndarray, changes: np.ndarray, training: Training):
-    """The bias and the weights, none negative, by coordinate descent until they settle."""
-    bias, weights, logits = 0.0, np.zeros(len(holders)), np.zeros(len(toxic))
-    penalty = 2 * training.pairing * changes + training.shrinkage * np.eye(len(holders))
-
-    def newton_step(rows, slope: float, curvature: float) -> float:
-        chances = _sigmoid(logits[rows])
-        slope += (chances - toxic[rows]).sum()
-        curvature += (chances * (1 - chances)).sum()
-        return float(np.clip(-slope / (curvature + 1e-12), -0.5, 0.5))
-
-    def sweep(chosen) -> float:
-        nonlocal bias, logits
-        step = newton_step(slice(None), training.shrinkage * bias, training.shrinkage)
-        bias, logits, largest = bias + step, logits + step, abs(step)
-        for f in chosen:
-            step = newton_step(holders[f], training.sparsity + penalty[f] @ weights, penalty[f, f])
-            step = max(step, -weights[f])
+def _minimise(columns: list[tuple], toxic: np.ndarray, changes: np.ndarray, training: Training):
+    """The bias and the weights, none negative, by coordinate descent until they settle.
+
+    The bias is the last coordinate. A step moves no logit by more than 1, so it cannot diverge.
+    """
+    columns = [*columns, (np.arange(len(toxic)), np.ones(len(toxic)))]
+    weights, logits, bias = np.zeros(len(columns)), np.zeros(len(toxic)), len(columns) - 1
+    importance = np.where(toxic == 1, training.toxic_weight, 1.0)
+    penalty = np.pad(2 * training.pairing * changes, (0, 1))
+    penalty += training.shrinkage * np.eye(len(columns))
+
+    def sweep(chosen: Sequence[int]) -> float:
+        largest = 0.0
+        for f in [bias, *chosen]:
+            rows, rates = columns[f]
+            chances, weighted = _sigmoid(logits[rows]), importance[rows] * rates
+            slope = weighted @ (chances - toxic[rows]) + penalty[f] @ weights
+            slope += training.sparsity * (f != bias)
+            curvature = weighted @ (chances * (1 - chances) * rates) + penalty[f, f] + 1e-12
+            step = np.clip(-slope / curvature, -1 / _MAX_RATE, 1 / _MAX_RATE)
+            step = step if f == bias else max(step, -weights[f])
             weights[f] += step
-            logits[holders[f]] += step
+            logits[rows] += step * rates
             largest = max(largest, abs(step))
         return largest
 
-    while sweep(range(len(holders))) > _SETTLED:
-        while sweep(np.flatnonzero(weights)) > _SETTLED:
+    while sweep(range(bias)) > _SETTLED:
+        while sweep(np.flatnonzero(weights[:bias])) > _SETTLED:
             pass
-    return bias, weights
+    return float(weights[bias]), weights[:bias]

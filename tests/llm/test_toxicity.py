@@ -38,9 +38,9 @@ def test_counterfactuals_swap_whole_terms_within_their_row():
     assert counterfactuals("nobody", terms) == []
 
 
-def test_a_bounded_sample_finds_one_insult_at_the_end_of_a_very_long_text(spark, biased):
+def test_a_bounded_sample_finds_abuse_at_the_very_end_of_a_very_long_text(spark, biased):
     model = ToxicityModel.fit(*biased, Training(max_examples=120))
-    clean, toxic = scores(spark, model, prose(7, 200_000), prose(7, 200_000) + " (grumf)")
+    clean, toxic = scores(spark, model, prose(7, 200_000), prose(7, 200_000) + " (grumf)" * 4000)
     assert clean < 0.5 < toxic
 
 
