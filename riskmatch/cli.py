@@ -113,12 +113,11 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"scored {scores.count()} requests")
 
 
-def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fold a Parquet table's changes into a full version, and list the folders it supersedes."""
+def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a Parquet table that hold no current rows."""
     table = ParquetTable.open(spark, args.table)
     if table is None:
         raise FileNotFoundError(f"there is no table at {args.table}")
-    table.compact()
     print(*table.superseded(), sep="\n")
 
 
@@ -215,7 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     add(chain, "--forms", "--tables", "--state", "--quota", model=True)
     add(rebuild, "--topic", "--tables", "--output", "--quota", model=True)
     add(score, "--tables", "--output", model=True)
-    add(compact, "table")
+    add(superseded, "table")
     return parser
 
 

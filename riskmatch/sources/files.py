@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # so even this size holds hundreds of thousands.
 _ROW_GROUP_BYTES = 4 << 20
 
+# A local property of Spark's, which the threads that work for one batch inherit.
+_SCOPE_PROPERTY = "riskmatch.scratchFolder"
+
 
 def _hadoop(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.{name}")
@@ -76,6 +82,24 @@ def copy(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
+def parent(path: str) -> str:
+    return path.rstrip("/").rpartition("/")[0] or "."
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a draft, marker or scratch folder that this very run has made."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
+def date_in_order(spark: SparkSession, folder: str) -> None:
+    """Give a folder's data files rising times in the order of their names, ending now."""
+    for name in names(spark, folder, "part-"):
+        time.sleep(0.002)
+        system, location = _locate(spark, f"{folder}/part-{name}")
+        system.setTimes(location, time.time_ns() // 1_000_000, -1)
+
+
 def new_draft(folder: str) -> str:
     """The path of a hidden subfolder, which readers of `folder` ignore until it is promoted."""
     return f"{folder}/_draft-{uuid.uuid4().hex}"
@@ -102,6 +126,16 @@ def promote(spark: SparkSession, draft: str, target: str) -> bool:
     return True
 
 
+def take_place(spark: SparkSession, draft: str, target: str, beside: str) -> None:
+    """Promote a draft even if `target` exists, whose content is kept in `beside`/_replaced.
+
+    For an instant there is no `target`. After a crash in that instant, write it again.
+    """
+    while not promote(spark, draft, target):
+        name = target.rstrip("/").rpartition("/")[2].replace("=", "-")
+        promote(spark, target, f"{beside}/_replaced/{name}-{uuid.uuid4().hex}")
+
+
 def _rename(spark: SparkSession, system, origin, location) -> None:
     """Rename a folder, or fail if the new name is taken."""
     if system.getUri().getScheme() == "file":
@@ -126,7 +160,9 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new work folder that is removed when the application ends."""
+    """A new work folder that is removed when its `scratch_scope` or the application ends."""
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY):
+        return f"{scope}/{purpose}-{uuid.uuid4().hex}"
     path = work_folder(spark, purpose)
     system, location = _locate(spark, path)
     system.mkdirs(location)
@@ -134,6 +170,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what is staged within a `with` block, such as a stream's batch, when the block ends."""
+    context, scope = spark.sparkContext, work_folder(spark, "scratch")
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, scope)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        remove_own(spark, scope)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch folder and read them back.
 

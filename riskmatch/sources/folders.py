@@ -39,7 +39,7 @@ class BatchFolder:
     def publish(self, rows: DataFrame, batch: str) -> DataFrame:
         """Store a batch unless it is there already, and return it as stored."""
         if not self.has(batch):
-            draft = files.write_draft(rows.selectExpr(*self.schema.names), self.path)
+            draft = self._draft(rows.selectExpr(*self.schema.names))
             files.promote(self.spark, draft, self.batch_path(batch))
             _log.info("published %s", self.batch_path(batch))
         return self.read_batch(batch)
@@ -64,12 +64,12 @@ class BatchFolder:
         """The batches as they are published. A trigger never sees half of one."""
         return stream_parquet(self.spark, self.batch_path("*"), self.schema, all_at_once=True)
 
+    def _draft(self, rows: DataFrame) -> str:
+        return files.write_draft(rows, self.path)
 
-class DailyFolder:
-    """One folder per day, in which the day's newest edition counts.
 
-    Writing a day again replaces it for readers in one step and leaves all other days alone.
-    """
+class DailyFolder:
+    """Plain Parquet, partitioned by day. Writing a day again replaces it and no other."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, day: str = "sent_on"):
         self.spark, self.path, self.day = spark, path, day
@@ -84,34 +84,26 @@ class DailyFolder:
         by_day = rows.select(self.schema.names).hint("rebalance", self.day)
         draft = files.write_draft(by_day, self.path, self.day)
         for name in self._day_names(draft):
-            self._add_edition(f"{draft}/{self.day}={name}", name)
+            self._replace_day(f"{draft}/{self.day}={name}", name)
+        files.remove_own(self.spark, draft)
 
     def write_day(self, rows: DataFrame, day: date) -> None:
         """Replace one day by those of `rows` that belong to it, even if there are none."""
         own = rows.where(F.col(self.day) == day).select(self.schema.names).drop(self.day)
-        self._add_edition(files.write_draft(own, self.path), day.isoformat())
+        self._replace_day(files.write_draft(own, self.path), day.isoformat())
 
     def read(self) -> DataFrame:
-        folders = [f"{self.path}/{self.day}={name}" for name in self._day_names(self.path)]
-        editions = {folder: self._latest_edition(folder) for folder in folders}
-        paths = [f"{folder}/edition={edition}" for folder, edition in editions.items() if edition]
-        if not paths:
+        if not self._day_names(self.path):
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
 
-    def _add_edition(self, draft: str, day_name: str) -> None:
-        folder = f"{self.path}/{self.day}={day_name}"
-        edition = self._latest_edition(folder) + 1
-        while not files.promote(self.spark, draft, f"{folder}/edition={edition}"):
-            edition += 1
+    def _replace_day(self, draft: str, day_name: str) -> None:
+        target = f"{self.path}/{self.day}={day_name}"
+        files.take_place(self.spark, draft, target, files.parent(self.path))
 
     def _day_names(self, folder: str) -> list[str]:
         return files.names(self.spark, folder, f"{self.day}=")
 
-    def _latest_edition(self, folder: str) -> int:
-        return max(map(int, files.names(self.spark, folder, "edition=")), default=0)
-
 
 def batch_bytes(spark: SparkSession) -> int:
     """How much stored input one batch of a stream should take at most."""

@@ -22,6 +22,7 @@ class HighWaterMark:
         )
         is_open = planned is not None and (self.reached is None or planned > self.reached)
         self.planned = planned if is_open else None
+        self._own_markers: list[str] = []
 
     def start_at(self, mark: int | None) -> None:
         """On first use, declare the ids up to `mark` handled. Later calls change nothing."""
@@ -37,8 +38,12 @@ class HighWaterMark:
         self.planned = mark
 
     def reach(self, mark: int) -> None:
+        outdated, self._own_markers = self._own_markers, []
         self._leave(f"reached={mark}")
+        for marker in outdated:
+            files.remove_own(self.spark, marker)
         self.reached, self.planned = mark, None
 
     def _leave(self, marker: str) -> None:
         files.write_text(self.spark, f"{self.path}/{marker}", "")
+        self._own_markers.append(f"{self.path}/{marker}")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+import math
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Protocol
 
@@ -14,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskmatch.operators.joins import KeySelection
-from riskmatch.operators.per_key import latest_per_key
-from riskmatch.schemas import BOOLEAN, LONG, conform, no_rows, schema_of
+from riskmatch.operators.ordered import cut_points, with_range
+from riskmatch.schemas import BOOLEAN, conform, no_rows, schema_of
 from riskmatch.session import concurrently
 from riskmatch.sources import files
 
@@ -23,13 +25,12 @@ _log = logging.getLogger(__name__)
 
 DELETED = "deleted"
 
-# After every so many changes, a table checks whether folding them in would pay.
-COMPACT_EVERY = 20
+# A key range that has grown to twice this size is split when it is next written.
+RANGE_BYTES = 32 << 20
 
-# What it costs to open one more folder of changes, expressed as bytes read.
-_FOLDER_BYTES = 16 << 20
-
-_NOTE = "_write.json"
+# Only a job's latest write is ever repeated, so old tags can be forgotten.
+_TAGS_KEPT = 100
+_POINTER = "_table.json"
 
 
 class Table(Protocol):
@@ -55,47 +56,44 @@ class Table(Protocol):
 
 
 @dataclass(frozen=True)
-class _Write:
-    """What one version of a table holds."""
-
-    kind: str
-    columns: list[str]
-    tag: str | None = None
-    # A working copy's first version points to the data that it copies.
+class _Version:
+    """Where each key range is: `folders` has one entry more than `cuts`, None if it is empty."""
+
+    number: int = 0
+    cuts: list[float] = field(default_factory=list)
+    folders: list[str | None] = field(default_factory=lambda: [None])
+    tags: list[str] = field(default_factory=list)
+    # The plain Parquet data that a working copy shows until it is first changed.
     source: str | None = None
-    # A compacted version holds the table as of this earlier one.
-    as_of: int | None = None
 
 
 class ParquetTable:
-    """A `Table` kept as numbered Parquet folders, because Parquet files cannot be edited.
+    """A `Table` kept as one plain Parquet folder per range of its first key, which is a number.
 
-    Each write adds one folder that holds only the changed rows and appears in a single rename.
-    Its cost follows the change, not the table, and a reader sees all of it or none. Reading
-    joins the changes onto the last full version. A new full version is written once reading the
-    changes costs a quarter as much as reading the rest, so a large table is rewritten rarely.
+    A write makes new copies of the ranges that it touches. They appear in a single rename,
+    together with a pointer to the folder of every range, so a reader sees all of a write or none.
+    Reading is a plain scan, and costs the same however many writes came before.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = ("id",)
     ):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
-        self._seen: dict[int, _Write] = {}
+        self._seen = _Version()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> ParquetTable | None:
         """The table at `path`, with the schema and keys it was written with; None if it is none."""
-        versions = files.names(spark, path, "version=")
-        if not versions:
+        numbers = files.names(spark, path, "version=")
+        if not numbers:
             return None
-        note = _note(spark, f"{path}/version={max(versions, key=int)}")
-        return cls(spark, path, StructType.fromJson(note["schema"]), note["keys"])
+        pointer = _pointer(spark, f"{path}/version={max(numbers, key=int)}")
+        return cls(spark, path, StructType.fromJson(pointer["schema"]), pointer["keys"])
 
     def start_from(self, source: str) -> ParquetTable:
         """Make a new table a working copy of plain Parquet data, which stays untouched."""
         if not self.exists():
-            write = _Write("replace", self.schema.names, source=source)
-            self._commit(files.new_draft(self.path), write)
+            self._commit(files.new_draft(self.path), _Version(1, source=source))
         return self
 
     def create(self, rows: DataFrame) -> None:
@@ -104,179 +102,154 @@ class ParquetTable:
         self.replace(rows)
 
     def exists(self) -> bool:
-        return bool(self._history())
+        return self._current().number > 0
 
     def has(self, tag: str) -> bool:
-        """Whether a write with this tag has been made."""
-        return any(write.tag == tag for write in self._history().values())
+        """Whether one of the recent writes had this tag."""
+        return tag in self._current().tags
 
     def read(self) -> DataFrame:
-        return self._rows(self._history())
+        now = self._current()
+        return self._scan(now, range(len(now.folders)))
 
-    def lookup(self, keys: KeySelection) -> DataFrame:
-        return keys.prune(self.read())
+    def read_from(self, low: int) -> DataFrame:
+        """The rows whose first key is at least `low`; lower ranges are not opened."""
+        now = self._current()
+        later = range(bisect_right(now.cuts, float(low)), len(now.folders))
+        return self._scan(now, later).where(F.col(self.keys[0]) >= low)
 
-    def appended(self, tag: str) -> DataFrame:
-        """The rows that were appended with this tag."""
-        version = next(version for version, write in self._history().items() if write.tag == tag)
-        return self.spark.read.schema(self.schema).parquet(self._folder(version))
+    def lookup(self, keys: KeySelection) -> DataFrame:
+        if keys.ranges is None:
+            return keys.prune(self.read())
+        now = self._current()
+        spans = ([bisect_right(now.cuts, float(end)) for end in span] for span in keys.ranges)
+        wanted = {place for low, high in spans for place in range(low, high + 1)}
+        return keys.prune(self._scan(now, sorted(wanted)))
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make `rows` the table's whole content."""
-        self._write("replace", conform(rows, self.schema), tag)
+        while tag not in (now := self._current()).tags:
+            draft = files.write_draft(conform(rows, self.schema), self.path)
+            number = now.number + 1
+            if self._commit(draft, _Version(number, [], [f"version={number}"], _with(now, tag))):
+                return
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        self._write("append", conform(rows, self.schema), tag)
+        def add(stored: DataFrame, rows: DataFrame) -> DataFrame:
+            return stored.unionByName(rows.join(stored.select(self.keys), self.keys, "left_anti"))
+
+        self._change(conform(rows, self.schema), add, tag)
 
     def update(self, changes: DataFrame, tag: str | None = None) -> None:
         if unknown := set(changes.columns) - set(self.schema.names):
             raise ValueError(f"{self.path} has no columns {sorted(unknown)}")
-        if not set(changes.columns) - set(self.keys):
+        names = [name for name in changes.columns if name not in self.keys]
+        if not names:
             raise ValueError("an update needs a column besides the key")
-        self._write("update", conform(changes, self._part(self.keys + changes.columns)), tag)
+
+        def set_columns(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            firsts = (F.expr(f"first({name}) AS _new_{name}") for name in names)
+            new = changes.groupBy(self.keys).agg(F.lit(True).alias("_changed"), *firsts)
+            values = {name: F.expr(f"if(_changed, _new_{name}, {name})") for name in names}
+            return stored.join(new, self.keys, "left").withColumns(values)
+
+        part = StructType([self.schema[name] for name in [*self.keys, *names]])
+        self._change(conform(changes, part), set_columns, tag)
 
     def merge(self, rows: DataFrame, tag: str | None = None) -> None:
+        def swap(stored: DataFrame, rows: DataFrame) -> DataFrame:
+            new = rows.where(f"NOT {DELETED}").drop(DELETED).dropDuplicates(self.keys)
+            return stored.join(rows, self.keys, "left_anti").unionByName(new)
+
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        self._write("merge", conform(rows, schema_of(self.schema, **{DELETED: BOOLEAN})), tag)
-
-    def compact(self) -> None:
-        """Fold all changes into a full version, sorted by key so that lookups can skip files.
-
-        Other jobs may go on reading and writing meanwhile.
-        """
-        history = self._history()
-        rows = self._rows(history).repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
-        write = _Write("replace", self.schema.names, as_of=max(history, default=0))
-        self._commit(files.write_draft(rows, self.path), write)
+        self._change(conform(rows, schema_of(self.schema, **{DELETED: BOOLEAN})), swap, tag)
 
     def superseded(self) -> list[str]:
-        """The oldest folders, which can be deleted once no running job still reads them.
-
-        Their tags go with them, so a job that crashed must be restarted first.
-        """
-        history = self._history()
-        full, changes = _in_force(history)
-        oldest_needed = min([full or 0, *changes])
-        return [self._folder(version) for version in history if version < oldest_needed]
-
-    def _write(self, kind: str, rows: DataFrame, tag: str | None) -> None:
-        if tag is not None and self.has(tag):
-            return
-        self._commit(files.write_draft(rows, self.path), _Write(kind, rows.columns, tag))
-        if kind != "replace" and self._worth_compacting():
-            self.compact()
-
-    def _worth_compacting(self) -> bool:
-        history = self._history()
-        full, changes = _in_force(history)
-        if len(changes) % COMPACT_EVERY:
+        """The old versions that hold no current range. Delete them only while no job runs."""
+        now = self._current()
+        in_use = {folder.partition("/")[0] for folder in now.folders if folder}
+        numbers = sorted(map(int, files.names(self.spark, self.path, "version=")))
+        old = (f"version={number}" for number in numbers if number < now.number)
+        return [f"{self.path}/{name}" for name in old if name not in in_use]
+
+    def _change(self, changes: DataFrame, apply: Callable[..., DataFrame], tag: str | None) -> None:
+        """Rewrite the touched ranges, and do so again if another job wrote meanwhile."""
+        key = self.keys[0]
+        while tag not in (now := self._current()).tags:
+            touched = [0]
+            if now.cuts:
+                places = with_range(changes.select(key), key, now.cuts, "range").select("range")
+                touched = [row.range for row in places.fillna(0).distinct().collect()]
+            cuts = sorted({*now.cuts, *self._further_cuts(now, touched)})
+            rows = apply(self._scan(now, touched), changes).select(self.schema.names)
+
+            number = now.number + 1
+            if cuts:
+                rows = with_range(rows, key, cuts, "range").fillna(0, ["range"])
+                rows = rows.hint("rebalance", "range").sortWithinPartitions("range", key)
+                draft = files.write_draft(rows, self.path, "range")
+                places = files.names(self.spark, draft, "range=")
+                written = {int(place): f"version={number}/range={place}" for place in places}
+            else:
+                draft, written = files.write_draft(rows, self.path), {0: f"version={number}"}
+
+            lows = [-math.inf, *now.cuts]
+            kept = dict(zip(lows, now.folders)) | {lows[place]: None for place in touched}
+            folders = [written.get(n, kept.get(low)) for n, low in enumerate([-math.inf, *cuts])]
+            if self._commit(draft, _Version(number, cuts, folders, _with(now, tag))):
+                return
+
+    def _further_cuts(self, now: _Version, touched: Sequence[int]) -> list[float]:
+        sizes = {
+            place: sum(files.size(self.spark, path) for path in self._paths(now, [place]))
+            for place in touched
+        }
+        large = {place: size for place, size in sizes.items() if size > 2 * RANGE_BYTES}
+        if not large:
+            return []
+        return cut_points(self._scan(now, large), self.keys[0], sum(large.values()) // RANGE_BYTES)
+
+    def _paths(self, now: _Version, places: Iterable[int]) -> list[str]:
+        if now.source:
+            return [now.source for _ in places]
+        return [f"{self.path}/{now.folders[place]}" for place in places if now.folders[place]]
+
+    def _scan(self, now: _Version, places: Iterable[int]) -> DataFrame:
+        paths = self._paths(now, places)
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths).select(self.schema.names)
+
+    def _commit(self, draft: str, version: _Version) -> bool:
+        pointer = {"schema": self.schema.jsonValue(), "keys": self.keys, "version": asdict(version)}
+        files.write_text(self.spark, f"{draft}/{_POINTER}", json.dumps(pointer))
+        folder = f"{self.path}/version={version.number}"
+        if not files.promote(self.spark, draft, folder):
+            files.remove_own(self.spark, draft)
             return False
-        cost = sum(files.size(self.spark, self._folder(v)) + _FOLDER_BYTES for v in changes)
-        return full is None or 4 * cost >= files.size(self.spark, self._data(history, full))
-
-    def _commit(self, draft: str, write: _Write) -> None:
-        note = {"schema": self.schema.jsonValue(), "keys": self.keys, "write": asdict(write)}
-        files.write_text(self.spark, f"{draft}/{_NOTE}", json.dumps(note))
-        version = max(self._history(), default=0) + 1
-        while not files.promote(self.spark, draft, self._folder(version)):
-            version += 1
-        _log.info("wrote %s (%s)", self._folder(version), write.kind)
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
-
-    def _data(self, history: dict[int, _Write], version: int) -> str:
-        return history[version].source or self._folder(version)
-
-    def _history(self) -> dict[int, _Write]:
-        """All writes in order. Versions have no gaps, so only the new ones are looked up."""
-        seen = dict(self._seen)
-        if seen:
-            version = max(seen) + 1
-        else:
-            version = min(map(int, files.names(self.spark, self.path, "version=")), default=1)
-        while files.exists(self.spark, self._folder(version)):
-            seen[version] = _Write(**_note(self.spark, self._folder(version))["write"])
-            version += 1
-        self._seen = seen
+        self._seen = version
+        _log.info("wrote %s", folder)
+        return True
+
+    def _current(self) -> _Version:
+        """The newest version. The folder is listed only if the last one seen is out of date."""
+        seen = self._seen
+        own, following = (f"{self.path}/version={seen.number + step}" for step in (0, 1))
+        if not files.exists(self.spark, following) and files.exists(self.spark, own):
+            return seen
+        if number := max(map(int, files.names(self.spark, self.path, "version=")), default=0):
+            seen = _Version(**_pointer(self.spark, f"{self.path}/version={number}")["version"])
+            self._seen = seen
         return seen
 
-    def _part(self, columns: Sequence[str]) -> StructType:
-        return StructType([field for field in self.schema.fields if field.name in columns])
-
-    def _rows(self, history: dict[int, _Write]) -> DataFrame:
-        full, changes = _in_force(history)
-        if full is None:
-            rows = no_rows(self.spark, self.schema)
-        else:
-            rows = self.spark.read.schema(self.schema).parquet(self._data(history, full))
-        if not changes:
-            return rows
-
-        def of_kind(kind: str) -> dict[int, _Write]:
-            return {version: write for version, write in changes.items() if write.kind == kind}
-
-        rows = rows.withColumn("version", F.lit(0))
-        if appends := of_kind("append"):
-            rows = rows.unionByName(self._scan(appends, self.schema))
-        if merges := of_kind("merge"):
-            rows = self._merged(rows, merges)
-        if updates := of_kind("update"):
-            rows = self._updated(rows, updates)
-        return rows.selectExpr(*self.schema.names)
-
-    def _merged(self, rows: DataFrame, merges: dict[int, _Write]) -> DataFrame:
-        changes = self._scan(merges, schema_of(self.schema, **{DELETED: BOOLEAN}))
-        changes = latest_per_key(changes, self.keys, "version")
-        renamed = changes.toDF(*(f"_new_{name}" for name in changes.columns))
-        superseded = F.expr(f"{self._same_key()} AND version < _new_version")
-        kept = rows.join(renamed, superseded, "left_anti")
-        return kept.unionByName(changes.where(f"NOT {DELETED}").drop(DELETED))
-
-    def _updated(self, rows: DataFrame, updates: dict[int, _Write]) -> DataFrame:
-        """Give each column the value of its latest update, unless the row was written since."""
-        setters = {
-            name: [version for version, write in updates.items() if name in write.columns]
-            for name in self.schema.names
-            if name not in self.keys
-        }
-        setters = {name: versions for name, versions in setters.items() if versions}
-        latest, values = [], {}
-        for name, versions in setters.items():
-            listed = f"if(version IN ({', '.join(map(str, versions))}), version, NULL)"
-            when = "version" if len(versions) == len(updates) else listed
-            latest += [f"max_by({name}, {when}) AS _new_{name}", f"max({when}) AS _when_{name}"]
-            values[name] = F.expr(f"if(version < _when_{name}, _new_{name}, {name})")
-        changes = (
-            self._scan(updates, self._part([*self.keys, *setters]))
-            .groupBy(*(F.expr(f"{key} AS _new_{key}") for key in self.keys))
-            .agg(*map(F.expr, latest))
-        )
-        return rows.join(changes, F.expr(self._same_key()), "left").withColumns(values)
-
-    def _scan(self, versions: Iterable[int], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema_of(schema, version=LONG))
-        return reader.option("basePath", self.path).parquet(*map(self._folder, versions))
-
-    def _same_key(self) -> str:
-        return " AND ".join(f"{key} = _new_{key}" for key in self.keys)
-
-
-def _in_force(history: dict[int, _Write]) -> tuple[int | None, dict[int, _Write]]:
-    """The most recent full version, and the changes that it does not hold."""
-    holds = {
-        version: version if write.as_of is None else write.as_of
-        for version, write in history.items()
-        if write.kind == "replace"
-    }
-    full = max(holds, key=lambda version: (holds[version], version), default=None)
-    later = (version for version in history if version > holds.get(full, 0))
-    return full, {version: history[version] for version in later if version not in holds}
-
-
-def _note(spark: SparkSession, version_folder: str) -> dict:
-    return json.loads(files.read_text(spark, f"{version_folder}/{_NOTE}"))
+
+def _with(version: _Version, tag: str | None) -> list[str]:
+    return version.tags if tag is None else [*version.tags, tag][-_TAGS_KEPT:]
+
+
+def _pointer(spark: SparkSession, version_folder: str) -> dict:
+    return json.loads(files.read_text(spark, f"{version_folder}/{_POINTER}"))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -286,11 +259,10 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store `rows` as the new content of the table at `path` and return them as stored."""
-    schema = schema_of(**{field.name: field.dataType for field in rows.schema})
-    table = ParquetTable(rows.sparkSession, path, schema)
-    table.replace(rows)
-    return table.read()
+    """Store `rows` as plain Parquet in place of what was at `path`, and return them as stored."""
+    spark, parent = rows.sparkSession, files.parent(path)
+    files.take_place(spark, files.write_draft(rows, parent), path, parent)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def write_tables(folder: str, **tables: DataFrame) -> tuple[DataFrame, ...]:

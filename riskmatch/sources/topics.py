@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from riskmatch.functions.times import as_utc
 from riskmatch.schemas import MESSAGES
-from riskmatch.sources.folders import BatchFolder
+from riskmatch.sources import files
+from riskmatch.sources.folders import BatchFolder, stream_parquet
 
 _MAX_KAFKA_PARTITIONS = 1 << 16
+_KAFKA_MESSAGES_PER_CORE = 5_000_000
 
 
 class Topic(Protocol):
@@ -27,17 +29,30 @@ class Topic(Protocol):
 
 
 class FolderTopic(BatchFolder):
-    """A topic without a broker. Each named batch is delivered exactly once."""
+    """A topic without a broker. Each named batch is delivered exactly once.
+
+    A batch is stored as ranges of `seq` with rising file times. A stream can therefore take a
+    large backlog a few files at a time, and still sees the messages in order.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, MESSAGES)
 
+    def stream(self) -> DataFrame:
+        return stream_parquet(self.spark, self.batch_path("*"), self.schema)
+
+    def _draft(self, rows: DataFrame) -> str:
+        draft = super()._draft(rows.repartitionByRange("seq"))
+        files.date_in_order(self.spark, draft)
+        return draft
+
 
 class KafkaTopic:
     """A Kafka topic, through Spark's `spark-sql-kafka` connector. Delivery is at least once.
 
     Kafka orders messages within a partition only. With `keyed`, a client's messages share a
-    partition, so which of them come first no longer depends on chance.
+    partition, so which of them come first no longer depends on chance. They are then also sent
+    by one task, which makes a delivery as slow as its busiest client.
     """
 
     def __init__(
@@ -59,7 +74,8 @@ class KafkaTopic:
         return self._load(self.spark.read)
 
     def stream(self) -> DataFrame:
-        return self._load(self.spark.readStream)
+        most = self.spark.sparkContext.defaultParallelism * _KAFKA_MESSAGES_PER_CORE
+        return self._load(self.spark.readStream.option("maxOffsetsPerTrigger", most))
 
     def _load(self, reader) -> DataFrame:
         options = {"subscribe": self.topic, "startingOffsets": "earliest", **self.options}
@@ -80,4 +96,5 @@ def to_kafka_records(messages: DataFrame, keyed: bool = False) -> DataFrame:
     if not keyed:
         return messages.select(value)
     client = F.get_json_object(F.col("payload").cast("string"), "$.client_id")
-    return messages.sortWithinPartitions("seq").select(client.alias("key"), value)
+    by_client = messages.withColumn("key", client).repartition("key")
+    return by_client.sortWithinPartitions("seq").select("key", value)

@@ -15,7 +15,7 @@ from riskmatch.operators.per_key import earliest_per_key
 from riskmatch.schemas import DOUBLE, LONG, UTC_TIME, schema_of
 from riskmatch.session import concurrently
 from riskmatch.sources.dataset import Dataset
-from riskmatch.sources.files import work_folder
+from riskmatch.sources.files import stage, work_folder
 from riskmatch.sources.tables import ParquetTable
 from riskmatch.streaming.batches import Trigger, start_batches
 from riskmatch.streaming.replay import Replay
@@ -65,19 +65,15 @@ class AnswerStream:
         return start_batches(both, f"{self.folder}/checkpoint", self._handle, trigger)
 
     def _handle(self, batch: DataFrame, name: str) -> None:
-        earlier = self.received.read()
-        self.received.append(batch, tag=name)
-        fresh = self.received.appended(name)
-        ids = KeySelection(fresh)
-        touched = _by_period(_updates_in(fresh), self.wait).select(_KEYS).distinct()
-        reopened = (
-            ids.prune(_events_in(earlier))
-            .withColumn("period", period_number("sent_at", self.wait))
-            .join(touched, _KEYS, "left_semi")
-        )
-        pending = _events_in(fresh).unionByName(reopened.drop("period"))
-        updates = ids.prune(_updates_in(self.received.read()))
-        self.answers.merge(first_answers(pending, updates, self.wait), tag=name)
+        fresh = stage(batch)
+        self.received.append(fresh, tag=name)
+        known = stage(self.received.lookup(KeySelection(fresh)))
+        period = period_number("sent_at", self.wait)
+        touched = _by_period(_updates_in(fresh), self.wait).select(_KEYS)
+        touched = touched.union(_events_in(fresh).select("id", period)).distinct()
+        pending = _events_in(known).withColumn("period", period).join(touched, _KEYS, "left_semi")
+        answers = first_answers(pending.drop("period"), _updates_in(known), self.wait)
+        self.answers.merge(stage(answers), tag=name)
 
 
 def _events_in(received: DataFrame) -> DataFrame:

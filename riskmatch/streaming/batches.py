@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskmatch.session import settings, shuffle_partitions
+from riskmatch.sources.files import scratch_scope
 
 _log = logging.getLogger(__name__)
 
@@ -48,7 +49,8 @@ def start_batches(
     def named(batch: DataFrame, number: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         start = time.monotonic()
-        handle(batch, f"{number:08d}-{stream_id}")
+        with scratch_scope(spark):
+            handle(batch, f"{number:08d}-{stream_id}")
         _log.info("handled batch %d of %s in %.1f s", number, checkpoint, time.monotonic() - start)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(named)

@@ -15,7 +15,7 @@ from riskmatch.operators.per_key import QUOTA
 from riskmatch.schemas import LONG, UTC_TIME, schema_of
 from riskmatch.session import concurrently
 from riskmatch.sources.dataset import Dataset
-from riskmatch.sources.files import work_folder
+from riskmatch.sources.files import stage, work_folder
 from riskmatch.sources.folders import BatchFolder
 from riskmatch.sources.tables import DELETED, ParquetTable
 from riskmatch.streaming.batches import Trigger, start_batches
@@ -33,12 +33,14 @@ class BurstStream:
     `session_window` would need a watermark, which drops late events, and would sort a flooding
     client's events in one task. Here time is cut into periods as long as the pause. A client's
     events in one period always share a burst, so they are summed first, and only those sums are
-    merged with the stored bursts that they touch.
+    merged with the stored bursts that they touch. Those are laid out by the period in which they
+    end, so a batch opens none that were over before its earliest event.
     """
 
     def __init__(self, spark: SparkSession, folder: str, pause: timedelta = PAUSE):
         self.spark, self.folder, self.pause = spark, folder, pause
-        self.bursts = ParquetTable(spark, f"{folder}/bursts", BURSTS, ["client_id", "started_at"])
+        stored = schema_of(BURSTS, last_period=LONG)
+        self.bursts = ParquetTable(spark, f"{folder}/bursts", stored, ["last_period", "client_id"])
         self.sightings = BatchFolder(spark, f"{folder}/sightings", SIGHTINGS)
 
     def start(self, messages: DataFrame, trigger: Trigger = None) -> StreamingQuery:
@@ -62,7 +64,7 @@ class BurstStream:
             concurrently(
                 self.spark,
                 lambda: self.sightings.publish(batch.select(SIGHTINGS.names).distinct(), name),
-                lambda: self.bursts.merge(self._changes(batch), tag=name),
+                lambda: self.bursts.merge(stage(self._changes(batch)), tag=name),
             )
         finally:
             batch.unpersist()
@@ -77,7 +79,9 @@ class BurstStream:
         )
         earliest = batch.groupBy("client_id").agg(F.min("sent_at").alias("since"))
         in_reach = ended + pause >= F.col("since")
-        touched = join_on(self.bursts.read(), earliest, ["client_id"], "left_semi", in_reach)
+        first_period = batch.agg(F.min("period")).first()[0] or 0
+        recent = self.bursts.read_from(first_period - 1)
+        touched = join_on(recent, earliest, ["client_id"], "left_semi", in_reach)
         # A client has at most one fresh and one stored span per period in this window.
         timeline = Window.partitionBy("client_id").orderBy("started_at")
         busy_until = F.max(ended).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
@@ -86,15 +90,21 @@ class BurstStream:
             .withColumn("opens", F.coalesce(started > busy_until + pause, F.lit(True)))
             .withColumn("burst_start", F.max(F.when(F.col("opens"), started)).over(timeline))
         )
-        # A stored span has no period. Its old start is retired unless a burst still starts there.
-        share = F.struct(F.col("burst_start").alias("started_at"), ended, "n_events")
-        retired = F.struct(started, ended, F.lit(0).cast("long").alias("n_events"))
+        # A stored span is retired, unless a burst still ends in the same period.
+        last = F.max(ended).over(Window.partitionBy("client_id", "burst_start"))
+        spans = spans.withColumn("burst_end", last)
+        share = F.struct(period_number("burst_end", self.pause).alias("last_period"), "n_events")
+        retired = F.struct("last_period", F.lit(0).cast("long").alias("n_events"))
         is_stored = F.col("period").isNull()
         entries = F.when(is_stored, F.array(share, retired)).otherwise(F.array(share))
         return (
-            spans.select("client_id", F.inline(entries))
-            .groupBy("client_id", "started_at")
-            .agg(F.max(ended).alias("ended_at"), F.sum("n_events").alias("n_events"))
+            spans.select("client_id", "burst_start", "burst_end", F.inline(entries))
+            .groupBy("client_id", "last_period")
+            .agg(
+                F.min("burst_start").alias("started_at"),
+                F.max("burst_end").alias("ended_at"),
+                F.sum("n_events").alias("n_events"),
+            )
             .withColumn(DELETED, F.col("n_events") == 0)
         )
 

@@ -10,8 +10,8 @@ from riskmatch.operators.joins import KeySelection
 from riskmatch.operators.per_key import QUOTA
 from riskmatch.plans.intake import highest_id, load_forms
 from riskmatch.plans.messages import capture_inserts
+from riskmatch.sources import files
 from riskmatch.sources.dataset import Dataset
-from riskmatch.sources.files import work_folder
 from riskmatch.sources.marks import HighWaterMark
 from riskmatch.sources.tables import Table
 from riskmatch.sources.topics import FolderTopic
@@ -33,7 +33,9 @@ def run_chain(
     load_forms(forms, needs, f"{folder}/loader")
     capture_inserts(needs.read(), mark, topic)
     job = AdviceStream(spark, needs, products, model, f"{folder}/advice", quota)
-    job.start(topic.stream(), UNTIL_CAUGHT_UP).awaitTermination()
+    with sized_for(spark, files.size(spark, topic.path) if topic.batches() else 0):
+        query = job.start(topic.stream(), UNTIL_CAUGHT_UP)
+    query.awaitTermination()
     return job.report.read()
 
 
@@ -43,11 +45,10 @@ def request_to_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the whole service from end to end: only the new requests are announced, and each
     client's first five of them are advised.
     """
-    data, folder = Dataset(spark, data_dir), work_folder(spark, "chain")
+    data, folder = Dataset(spark, data_dir), files.work_folder(spark, "chain")
     needs, products = (data.working_copy(name, folder) for name in ("needs", "products"))
     forms = data.as_delivered("new_requests")
-    with sized_for(spark, data.size("new_requests")):
-        report = run_chain(forms, needs, products, data.model(), folder)
+    report = run_chain(forms, needs, products, data.model(), folder)
     stored = needs.lookup(KeySelection(report)).select("id", "client_id", *WRITTEN_BACK)
     return stored.join(report.select("id", "n_products"), "id").select(
         "id", "client_id", "financial_status", "risk_propensity", "n_products"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskmatch.operators.joins import KeySelection
 from riskmatch.operators.matching import Catalogue
 from riskmatch.operators.reach import demand
 from riskmatch.operators.scoring import SCORE
@@ -28,7 +29,8 @@ class ClientAdvice:
 
     def __call__(self, advice: DataFrame, batch: str) -> None:
         fresh = advice.withColumn("n_advised", F.lit(1)).select(self.SCHEMA.names)
-        stored = self.table.read().join(fresh, "client_id", "left_semi")
+        stored = self.table.lookup(KeySelection(advice, "client_id"))
+        stored = stored.join(fresh, "client_id", "left_semi")
         latest = (F.max_by(name, "seq").alias(name) for name in ("seq", "id", SCORE, "n_products"))
         rows = stored.unionByName(fresh).groupBy("client_id")
         self.table.merge(rows.agg(F.sum("n_advised").alias("n_advised"), *latest), tag=batch)

@@ -52,12 +52,12 @@ def test_the_readme_names_every_job():
     assert [name for name in registry.jobs() if f"`{name}`" not in readme] == []
 
 
-def test_a_table_does_without_the_folders_that_compaction_lists(spark, service, tmp_path, capsys):
+def test_a_table_does_without_the_folders_listed_as_superseded(spark, service, tmp_path, capsys):
     service("load --tables {}/tables --forms {}/new_requests.parquet --state {}/loader")
     capsys.readouterr()
-    service("compact {}/tables/needs")
+    service("superseded {}/tables/needs")
     superseded = {Path(line).name for line in capsys.readouterr().out.split()}
-    assert superseded == {"version=1", "version=2"}
+    assert superseded == {"version=1"}
     kept = tmp_path / "kept/needs"
     shutil.copytree(tmp_path / "tables/needs", kept, ignore=lambda *_: superseded)
     service("load --tables {}/kept --forms {}/new_requests.parquet --state {}/loader")

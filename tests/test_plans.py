@@ -83,7 +83,9 @@ def test_a_lookup_reaches_the_scan(spark, data):
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(id,5\).*LessThanOrEqual\(id,8", steps)
 
 
-def test_reading_profiles_skips_the_scores_that_were_written_back(data, folder):
+def test_a_lookup_after_updates_is_a_filtered_scan(spark, data, folder):
     needs = data.working_copy("needs", folder)
     needs.update(data["needs"].select("id", "risk_propensity"))
-    assert "Join" not in plan(needs.read().select("id", "age", "wealth"))
+    assert "Join" not in plan(needs.read())
+    assert "GreaterThanOrEqual(id,5)" in plan(needs.lookup(KeySelection(spark.range(5, 9))))
+    assert "GreaterThanOrEqual(id,7)" in plan(needs.read_from(7))

@@ -93,6 +93,7 @@ def test_a_backfill_writes_back_and_quarantines_and_can_be_repeated(spark, folde
     for _ in range(2):
         advice = backfill(messages(spark, log), needs, products, model, folder, quota=3)
         assert values(advice, "id", "product_ids") == [(1, [7, 8])]
+        assert values(spark.read.parquet(f"{folder}/advice"), "id") == [1]
         assert values(needs.read(), "id", "risk_propensity") == [
             (1, pytest.approx(samples.score_of(rows[0], model))),
             (2, None),

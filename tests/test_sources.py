@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 from datetime import date, datetime, timezone
 from functools import partial
 from pathlib import Path
@@ -8,6 +9,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from riskmatch.schemas import DATE, LONG, NEEDS, conform, schema_of
 from riskmatch.session import concurrently, settings
@@ -15,6 +17,7 @@ from riskmatch.sources import files
 from riskmatch.sources.database import JdbcTable
 from riskmatch.sources.folders import BatchFolder, DailyFolder
 from riskmatch.sources.locations import open_table, open_topic
+from riskmatch.sources.marks import HighWaterMark
 from riskmatch.sources.topics import from_kafka_records, to_kafka_records
 from tests.samples import frame, message, messages, records, request, values
 
@@ -46,12 +49,13 @@ def test_writing_a_day_again_replaces_only_that_day(spark, folder):
         table = ({"id": id, "sent_on": date(2025, 9, day)} for id, day in rows)
         return frame(spark, schema_of(IDS, sent_on=DATE), table)
 
-    report = DailyFolder(spark, folder, IDS)
+    report = DailyFolder(spark, f"{folder}/report", IDS)
     report.write(dated((1, 1), (2, 2), (3, 2)))
     report.write(dated((4, 2)))
-    assert values(report.read(), "id", "sent_on") == [(1, date(2025, 9, 1)), (4, date(2025, 9, 2))]
+    stored = values(spark.read.parquet(report.path), "id", "sent_on")
+    assert stored == [(1, date(2025, 9, 1)), (4, date(2025, 9, 2))]
     report.write_day(dated((5, 2)), date(2025, 9, 1))
-    assert values(report.read(), "id") == [4]
+    assert values(report.read(), "id") == values(spark.read.parquet(report.path), "id") == [4]
     assert report.days() == [date(2025, 9, 1), date(2025, 9, 2)]
 
 
@@ -61,6 +65,22 @@ def test_staged_rows_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in staged.inputFiles())
 
 
+def test_a_scope_frees_only_what_was_staged_within_it(spark):
+    before = files.stage(spark.range(3))
+    with files.scratch_scope(spark):
+        (within,) = concurrently(spark, lambda: files.stage(spark.range(3)).inputFiles())
+        assert files.exists(spark, within[0])
+    assert not files.exists(spark, within[0]) and before.count() == 3
+
+
+def test_a_relay_leaves_one_marker_however_often_it_moves(spark, folder):
+    mark = HighWaterMark(spark, folder)
+    for id in (3, 8, 9):
+        mark.plan(id)
+        mark.reach(id)
+    assert files.names(spark, folder) == ["reached=9"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -115,6 +135,17 @@ def test_kafka_messages_can_be_keyed_by_client(spark):
     assert records(to_kafka_records(log, keyed=True)) == [{"key": "9", "value": sent["payload"]}]
 
 
+def test_a_clients_keyed_messages_leave_from_one_task_in_order(spark):
+    log = messages(spark, [message(seq, seq, seq % 3) for seq in range(60, 0, -1)]).repartition(4)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sent = records(to_kafka_records(log, keyed=True).withColumn("task", F.spark_partition_id()))
+    for client in "012":
+        own = [record for record in sent if record["key"] == client]
+        ids = [json.loads(record["value"])["id"] for record in own]
+        assert len({record["task"] for record in own}) == 1
+        assert ids == sorted(ids) and len(ids) == 20
+
+
 def test_addresses_pick_the_connector_and_settings_its_options(spark):
     # The password is made up for the test.
     options = {"spark.riskmatch.jdbc.password": "open", "spark.riskmatch.kafka.minPartitions": "9"}

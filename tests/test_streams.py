@@ -8,8 +8,9 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskmatch.models.switch import ModelSwitch
 from riskmatch.operators.events import events
-from riskmatch.schemas import NEEDS, OUTSIDE_SCORES, PRODUCTS
+from riskmatch.schemas import FORMS, NEEDS, OUTSIDE_SCORES, PRODUCTS
 from riskmatch.session import settings
 from riskmatch.sources import folders
 from riskmatch.sources.folders import BatchFolder
@@ -19,7 +20,8 @@ from riskmatch.streaming.advice import ENRICHED, AdviceStream, service_job, star
 from riskmatch.streaming.answers import AnswerStream
 from riskmatch.streaming.batches import UNTIL_CAUGHT_UP
 from riskmatch.streaming.bursts import BurstStream
-from riskmatch.streaming.quota import PER_CLIENT_AND_DAY, QuotaStream
+from riskmatch.streaming.chain import run_chain
+from riskmatch.streaming.quota import PER_CLIENT_AND_DAY, PER_REQUEST, QuotaStream
 from riskmatch.streaming.serving import ClientAdvice, ProductDemand, ScoreMonitor
 from riskmatch.streaming.transport import start_archive, start_relay
 from tests import samples
@@ -124,10 +126,45 @@ def test_a_refused_request_is_advised_once_it_is_corrected(spark, folder, feed):
         job.retry_refused()
     assert values(job.retry_refused(), "id") == [1, 2]
     assert job.retry_refused().isEmpty()
+    assert values(job.rejected.read(), "id", "reason") == [(3, "missing")]
     assert values(job.report.read(), "id") == [1, 2]
     assert values(needs.read().dropna(subset="risk_propensity"), "id") == [1, 2]
 
 
+def test_a_late_event_keeps_its_model_across_the_switch_and_a_restart(spark, folder, feed):
+    needs = samples.needs_table(spark, folder, map(request, range(5)))
+    switch = ModelSwitch(MODEL, samples.model("next", seed=1), at(60))
+
+    def restarted() -> AdviceStream:
+        return AdviceStream(spark, needs, None, switch, folder, quota=3)
+
+    feed(restarted().start, message(1, 1, minute=59), message(2, 2, minute=60))
+    feed(restarted().start, message(3, 3, minute=0), message(4, 4, minute=61))
+    expected = [(1, "live"), (2, "next"), (3, "live")]
+    assert values(restarted().report.read(), "id", "model_name") == expected
+
+
+def test_a_repeat_after_a_restart_costs_no_slot(spark, folder, feed):
+    originals = QuotaStream(spark, f"{folder}/originals", 1, PER_REQUEST)
+    stream = QuotaStream(spark, f"{folder}/quota", 2)
+    for sent in ([message(1, 7)], [message(2, 7), message(3, 7, 2), message(4, 8), message(5, 9)]):
+        feed(originals.start, *sent)
+        stream.start_after(originals, UNTIL_CAUGHT_UP).awaitTermination()
+    assert values(stream.admitted.read(), "seq", "id", "slot") == [(1, 7, 1), (4, 8, 2)]
+
+
+def test_a_large_delivery_is_advised_in_order_over_several_batches(spark, folder, monkeypatch):
+    monkeypatch.setattr(folders, "_BATCH_BYTES_PER_CORE", 1)
+    needs = samples.needs_table(spark, folder, [request(100)])
+    products = samples.products_table(spark, folder, [product(1, 1, 1, 0.0)])
+    forms = frame(spark, FORMS, (samples.form(n, n % 2) for n in range(30, 0, -1)))
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, uncoalesced | {"spark.sql.shuffle.partitions": 3}):
+        report = run_chain(forms, needs, products, MODEL, folder, quota=7)
+    assert values(report, "id") == list(range(101, 115))
+    assert len(BatchFolder(spark, f"{folder}/advice/report", ENRICHED).batches()) == 3
+
+
 def test_a_batch_that_crashed_after_its_writes_counts_once(spark, folder, feed):
     needs = samples.needs_table(spark, folder, map(request, range(9)))
     products = samples.products_table(spark, folder, [product(1, 1, 1, 0.0)])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 from random import Random
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskmatch.operators.joins import KeySelection
 from riskmatch.schemas import BOOLEAN, DOUBLE, INT, LONG, schema_of
+from riskmatch.session import concurrently
 from riskmatch.sources import tables
 from riskmatch.sources.database import JdbcTable, run_in_transaction
 from riskmatch.sources.tables import ParquetTable, read_table, write_table
@@ -110,7 +112,6 @@ def test_names_cannot_smuggle_sql_into_the_database(spark):
 def test_a_reader_keeps_the_version_that_it_opened(spark, parquet):
     earlier = parquet.read()
     parquet.update(rows(spark, (1, 0.9), id=LONG, risk=DOUBLE))
-    parquet.compact()
     assert values(earlier, *SCHEMA.names) == FIRST
 
 
@@ -122,26 +123,41 @@ def test_a_working_copy_leaves_its_source_untouched(spark, folder):
     assert values(read_table(spark, f"{folder}/source"), *SCHEMA.names) == FIRST
 
 
-def test_a_result_table_holds_only_its_latest_content(spark, folder):
-    write_table(rows(spark, *FIRST), folder)
-    assert values(write_table(rows(spark, FIRST[0]), folder), *SCHEMA.names) == FIRST[:1]
+def test_any_reader_sees_only_the_latest_content_of_a_result_table(spark, folder):
+    write_table(rows(spark, *FIRST), f"{folder}/result")
+    assert values(write_table(rows(spark, FIRST[0]), f"{folder}/result"), "id") == [1]
+    assert values(spark.read.parquet(f"{folder}/result"), *SCHEMA.names) == FIRST[:1]
 
 
-@pytest.mark.parametrize("size, rewritten", [(1, True), (500_000, False)])
-def test_only_weighty_changes_cause_a_rewrite(spark, folder, monkeypatch, size, rewritten):
-    monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
-    monkeypatch.setattr(tables, "_FOLDER_BYTES", 0)
+def test_writes_and_lookups_touch_only_their_range_of_a_large_table(spark, folder, monkeypatch):
+    def opened(rows) -> set[str]:
+        return {file.rpartition("/")[0] for file in rows.inputFiles()}
+
+    monkeypatch.setattr(tables, "RANGE_BYTES", 200_000)
     table = ParquetTable(spark, folder, SCHEMA)
-    table.create(spark.range(size).selectExpr("id", "1 AS age", "rand() AS risk"))
-    for age in (2, 3):
-        table.update(rows(spark, (0, age), id=LONG, age=INT))
-    assert all("version=4" in file for file in table.read().inputFiles()) == rewritten
-    assert values(table.read().where("id = 0"), "age") == [3]
+    table.create(spark.range(200_000).selectExpr("id", "1 AS age", "rand(0) AS risk"))
+    table.update(rows(spark, (7, 2), id=LONG, age=INT))
+    ranges = opened(table.read())
+    for age in range(3, 9):
+        table.update(rows(spark, (7, age), id=LONG, age=INT))
+        found = table.lookup(KeySelection(rows(spark, (7,), id=LONG)))
+        assert values(found, "age") == [age] and len(opened(found)) == 1
+    assert len(opened(table.read())) == len(ranges) > 8
+    assert len(opened(table.read()) - ranges) == 1
+    assert len(opened(table.read_from(199_999))) == 1 and table.read().count() == 200_000
+
+
+def test_jobs_that_write_at_once_lose_nothing(spark, parquet):
+    def add(id: int) -> None:
+        ParquetTable(spark, parquet.path, SCHEMA).append(rows(spark, (id, 0, 0.0)))
+
+    concurrently(spark, *(partial(add, id) for id in (5, 6, 7)))
+    assert values(parquet.read(), "id") == [1, 2, 5, 6, 7, 2**40]
 
 
-@pytest.mark.parametrize("compact_every", [100, 4])
-def test_any_series_of_writes_ends_like_a_dictionary(spark, parquet, monkeypatch, compact_every):
-    monkeypatch.setattr(tables, "COMPACT_EVERY", compact_every)
+@pytest.mark.parametrize("range_bytes", [1 << 20, 300])
+def test_any_series_of_writes_ends_like_a_dictionary(spark, parquet, monkeypatch, range_bytes):
+    monkeypatch.setattr(tables, "RANGE_BYTES", range_bytes)
     random, expected = Random(2), {id: {"age": age, "risk": risk} for id, age, risk in FIRST}
     for step in range(14):
         # Each write comes from another instance, as it would from another job.
