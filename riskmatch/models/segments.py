@@ -12,22 +12,29 @@ from pyspark.sql import functions as F
 from riskmatch.sources.files import stage
 
 _SEED = 7
-_MAX_PASSES = 60
 
 # Centers that move less than this, in units of the scaled inputs, count as settled.
 _TOLERANCE = 0.01
 
 
-def assign_segments(points: DataFrame, columns: Sequence[str], n_segments: int) -> DataFrame:
-    """Add each point's `segment` and its `distance` to the mean of that segment's points."""
+def assign_segments(
+    points: DataFrame, columns: Sequence[str], n_segments: int, max_passes: int = 1000
+) -> DataFrame:
+    """Add each point's `segment` and its `distance` to the mean of that segment's points.
+
+    Fails if the centers have not settled within `max_passes`.
+    """
     points = stage(points)
     if points.isEmpty():
         return points.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
     vectors = VectorAssembler(inputCols=list(columns), outputCol="features").transform(points)
     k_means = KMeans(
-        k=n_segments, predictionCol="segment", maxIter=_MAX_PASSES, tol=_TOLERANCE, seed=_SEED
+        k=n_segments, predictionCol="segment", maxIter=max_passes + 1, tol=_TOLERANCE, seed=_SEED
     )
-    labelled = k_means.fit(vectors).transform(vectors).drop("features")
+    fitted = k_means.fit(vectors)
+    if fitted.summary.numIter > max_passes:
+        raise RuntimeError(f"the segments have not settled after {max_passes} passes")
+    labelled = fitted.transform(vectors).drop("features")
     # The fitted centers are one step behind the final assignment, so the means are taken anew.
     averages = (F.avg(name).alias(f"_mean_{name}") for name in columns)
     means = labelled.groupBy("segment").agg(*averages)

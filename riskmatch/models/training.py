@@ -1,7 +1,7 @@
 """Training risk networks on all labelled rows, spread over the cluster.
 
 A scan of a large table costs far more than the arithmetic of a small network, so training uses
-Levenberg-Marquardt steps, which need about ten scans where gradient descent needs hundreds. In
+Levenberg-Marquardt steps, which need tens of scans where gradient descent needs hundreds. In
 each scan the executors sum the products of the rows' gradients and errors, for all networks in
 training at once. Only those sums leave the executors; their size does not depend on the data.
 """
@@ -24,10 +24,10 @@ from riskmatch.models.scalers import fit_standard
 from riskmatch.operators.scoring import SLOTS
 from riskmatch.sources.files import stage
 
-MAX_SCANS = 12
-
 # Training ends when a step improves the penalised squared error by less than this share.
 _MIN_GAIN = 2e-3
+# It also ends when steps that are braked this hard still fail, as nothing is left to gain.
+_MAX_DAMPING = 1e9
 _SEED = 1
 
 # The slope of each activation, from its output.
@@ -71,10 +71,12 @@ class LabelledRows:
     """Model inputs with a `label`, staged for repeated scans and divided into folds by client.
 
     A client's requests resemble each other, so validating on some of them after training on
-    the others would flatter a network.
+    the others would flatter a network. Every network is trained until it has settled; if that
+    takes more than `max_scans`, training fails rather than hand back a half-trained one.
     """
 
-    def __init__(self, rows: DataFrame, n_folds: int):
+    def __init__(self, rows: DataFrame, n_folds: int, max_scans: int = 500):
+        self.max_scans = max_scans
         fold = F.pmod(F.xxhash64("client_id"), F.lit(n_folds)).alias("fold")
         rows = rows.select(*SLOTS, "label", fold)
         cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -101,11 +103,12 @@ class LabelledRows:
         return RiskModel(name, self.scaler, design.layers(finals[design].best))
 
     def _train(self, fits: Sequence[_Fit]) -> None:
-        for _ in range(MAX_SCANS):
-            if not (fits := [fit for fit in fits if not fit.settled]):
-                break
+        for _ in range(self.max_scans):
             for fit, sums in zip(fits, self._scan(fits)):
                 fit.advance(sums)
+            if not (fits := [fit for fit in fits if not fit.settled]):
+                return
+        raise RuntimeError(f"{len(fits)} networks have not settled after {self.max_scans} scans")
 
     def _scan(self, fits: Sequence[_Fit]) -> list[np.ndarray]:
         networks = [(fit.design.layers(fit.proposal), fit.left_out) for fit in fits]
@@ -151,6 +154,7 @@ class _Fit:
             self.damping /= 4
         else:
             self.damping *= 8
+            self.settled = self.damping > _MAX_DAMPING
         curvature = self.sums[:size, :size] + np.diag(self.penalties)
         descent = self.sums[:size, size] - self.penalties * self.best
         brake = self.damping * (np.median(np.diag(curvature)) + 1e-9)

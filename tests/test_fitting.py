@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskmatch.models import scalers, store
-from riskmatch.operators.scoring import with_inputs
+from riskmatch.models.segments import assign_segments
+from riskmatch.models.training import LabelledRows
+from riskmatch.operators.scoring import SLOTS, with_inputs
 from riskmatch.plans import fitting
 from riskmatch.plans.clients import client_segments
 from riskmatch.schemas import NEEDS
@@ -219,3 +221,11 @@ def test_tuning_validates_every_design_on_every_labelled_row(spark, awkward_dir)
 def test_tuning_without_rows_keeps_the_simplest_design(spark, empty_dir):
     chosen = fitting.tune_risk_model(spark, empty_dir).where("chosen")
     assert values(chosen, "shape", "n_rows", "cv_rmse") == [("9-1", 0, None)]
+
+
+def test_fits_that_have_not_settled_are_refused(spark, small_dir):
+    inputs = fitting.labelled_inputs(Dataset(spark, small_dir)["needs"])
+    with pytest.raises(RuntimeError, match="not settled"):
+        LabelledRows(inputs, 3, max_scans=3).evaluate(fitting.TUNING_DESIGNS, range(3))
+    with pytest.raises(RuntimeError, match="not settled"):
+        assign_segments(inputs, SLOTS, 8, max_passes=1)
