@@ -14,32 +14,60 @@ from riskmatch.schemas import EVENTS, MESSAGES
 
 OK = "ok"
 
+_NO_LIMIT = 2**31 - 1
+_VARIANT_DEPTH = 1000
+
 # The spelling that nearly all senders use. It is cut apart without a JSON parser, which is
 # several times faster; every other payload gets the full parse.
 _IS_USUAL = r"""
     string(payload) RLIKE r'\A\{"id" ?: ?[1-9][0-9]{0,17}, ?"client_id" ?: ?[1-9][0-9]{0,17}\}\z'
 """
 
-# `from_json` ignores whatever follows the first value. So the payload is parsed as the first item
-# of a list whose second item, the payload's own hash, shows that nothing was left over.
-_ITEMS = """
-    CASE WHEN NOT _usual AND is_valid_utf8(string(payload)) THEN from_json(
-        concat('[', string(payload), ',{"id":', xxhash64(payload), '}]'),
-        'array<struct<id: variant, client_id: variant>>',
-        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))
-    END
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+
+# The parser refuses names of over 50,000 characters, and no option changes that. Long strings
+# never matter here, so in a payload that could hold such a name the valid ones are emptied.
+_TEXT = rf"""
+    if(length(payload) < 50000, string(payload), regexp_replace(string(payload),
+        r'\G([^"]*+)"(?:({_CHARACTER}{{0,99}}+)"|{_CHARACTER}*+")', '$1"$2"'))
+"""
+
+
+def _items(member_type: str, depth: int) -> str:
+    # `from_json` ignores whatever follows the first value. So the payload is parsed as the first
+    # item of a list whose second item, the payload's own hash, shows that nothing was left over.
+    return f"""from_json(
+        concat('[', {_TEXT}, ',{{"id":', xxhash64(payload), '}}]'),
+        'array<struct<id: {member_type}, client_id: {member_type}>>',
+        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+            'maxNumLen', '{_NO_LIMIT}', 'maxNestingDepth', '{depth}'))"""
+
+
+def _is_whole(items: str) -> str:
+    return f"size({items}) = 2 AND try_cast(get({items}, 1).id AS BIGINT) = xxhash64(payload)"
+
+
+_NEEDS_PARSING = "NOT _usual AND is_valid_utf8(string(payload))"
+
+# A variant keeps the JSON type, which tells 6 from "6" and from 6.0. It is built by recursion,
+# though, so a payload that may be nested too deeply for that is read again without variants.
+_ITEMS = f"if({_NEEDS_PARSING}, {_items('variant', _VARIANT_DEPTH)}, NULL)"
+_DEEP_ITEMS = f"""
+    if({_NEEDS_PARSING} AND length(payload) > {_VARIANT_DEPTH}
+           AND ({_is_whole('_items')}) IS NOT TRUE,
+       {_items('bigint', _NO_LIMIT)}, NULL)
 """
 
-# A variant keeps the JSON type, which tells 6 from "6" and from 6.0.
-_MEMBERS = """
+_MEMBERS = f"""
     CASE WHEN _usual THEN struct(
         bigint(substring_index(substring_index(string(payload), ',', 1), ':', -1)) AS id,
-        bigint(substring_index(substring_index(string(payload), ':', -1), '}', 1)) AS client_id)
-    WHEN size(_items) = 2 AND try_cast(get(_items, 1).id AS BIGINT) = xxhash64(payload) THEN struct(
+        bigint(substring_index(substring_index(string(payload), ':', -1), '}}', 1)) AS client_id)
+    WHEN {_is_whole('_items')} THEN struct(
         if(schema_of_variant(get(_items, 0).id) = 'BIGINT',
            try_cast(get(_items, 0).id AS BIGINT), NULL) AS id,
         if(schema_of_variant(get(_items, 0).client_id) = 'BIGINT',
            try_cast(get(_items, 0).client_id AS BIGINT), NULL) AS client_id)
+    WHEN {_is_whole('_deep_items')} THEN get(_deep_items, 0)
     END
 """
 
@@ -92,5 +120,6 @@ def _with_members(messages: DataFrame) -> DataFrame:
     return (
         messages.selectExpr("*", f"{_IS_USUAL} AS _usual")
         .selectExpr("*", f"{_ITEMS} AS _items")
+        .selectExpr("*", f"{_DEEP_ITEMS} AS _deep_items")
         .selectExpr(*messages.columns, f"inline(array({_MEMBERS}))")
     )

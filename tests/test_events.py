@@ -116,6 +116,23 @@ def test_a_very_long_payload_is_read_to_its_end(spark):
     assert decoded(spark, [payload]) == {payload: OK}
 
 
+def test_no_size_of_number_name_or_nesting_changes_a_verdict(spark):
+    number, nested = "9" * 1500, "[" * 30_000 + "]" * 30_000
+    name = 'n\\"' * 30_000
+    verdicts = {
+        f'{{"id":1,"client_id":2,"n":{number}}}': OK,
+        f'{{"n":{nested},"id":1,"client_id":2}}': OK,
+        f'{{"{name}":"{name}","id":1,"client_id":2}}': OK,
+        f'{{"id":1,"client_id":{number}}}': BAD_CLIENT,
+        f'{{"id":1,"client_id":{nested}}}': BAD_CLIENT,
+        f'{{"id":"1","client_id":2,"n":{nested}}}': BAD_ID,
+        f'{{"id":1,"client_id":2,"n":[{nested}}}': BAD_ID,
+        f'{{"id":1,"client_id":2,"n":"{name}\\q"}}': BAD_ID,
+    }
+    found = decoded(spark, [payload.encode() for payload in verdicts])
+    assert [found[payload.encode()] for payload in verdicts] == list(verdicts.values())
+
+
 def test_every_message_is_either_an_event_or_malformed(spark):
     log, statuses = log_of(spark, CASES), [status for status, _, _ in CASES.values()]
     assert values(events(log), "seq") == [n for n, status in enumerate(statuses) if status == "ok"]
