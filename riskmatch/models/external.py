@@ -10,7 +10,7 @@ from pathlib import Path, PurePosixPath
 import numpy as np
 from pyspark import SparkFiles
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -97,6 +97,15 @@ class ModelFiles:
         return finite_or_null(self._predict(*(value.cast("double") for value in inputs)))
 
 
+def unpack_files(table: DataFrame, folder: str) -> dict[str, str]:
+    """Write the 'scaler' and 'model' rows of (role, file_name, content) to files; paths by role."""
+    paths = {}
+    for row in table.where(F.col("role").isin("scaler", "model")).take(2):
+        paths[row.role] = f"{folder}/{row.role}/{PurePosixPath(row.file_name).name}"
+        files.write_bytes(table.sparkSession, paths[row.role], bytes(row.content))
+    return paths
+
+
 def _ship(spark: SparkSession, path: str, suffix: str) -> str:
     """Send a file to all executors under a name of its own, so that versions cannot clash."""
     name = f"{uuid.uuid4().hex}{suffix}"

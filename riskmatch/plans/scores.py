@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmatch.functions.features import derived_features, is_finite, model_inputs
+from riskmatch.models.external import ModelFiles, unpack_files
 from riskmatch.models.network import RiskModel, Scorer
 from riskmatch.operators.advice import WRITTEN_BACK
 from riskmatch.operators.changes import latest_scores
@@ -91,6 +92,25 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_scores(data["needs"], data.model(), work_folder(spark, "scores"))
 
 
+def score_with_own_model(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    scaler_path: str | None = None,
+) -> DataFrame:
+    """Score the whole request table with your own model file and scaler file, and store the scores.
+
+    The files may be Keras, ONNX, joblib or pickle, and the model's first output is the risk.
+    Without `model_path`, both are taken from the dataset's table `model_files`.
+    """
+    data, folder = Dataset(spark, data_dir), work_folder(spark, "own-model")
+    if model_path is None:
+        paths = unpack_files(data.as_delivered("model_files"), folder)
+        model_path, scaler_path = paths["model"], paths.get("scaler")
+    model = ModelFiles(spark, model_path, scaler_path)
+    return write_scores(data["needs"], model, f"{folder}/scores")
+
+
 def quote_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote a risk for each incoming form through the SQL scorer; null if it is not scorable.
 

@@ -1,13 +1,17 @@
 from __future__ import annotations
 
+import sys
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark import cloudpickle
 
-from riskmatch.models.external import ModelFiles
+from riskmatch.models import external
+from riskmatch.models.external import LOADERS, ModelFiles
 from riskmatch.operators.scoring import score
+from riskmatch.plans.scores import score_with_own_model
 from riskmatch.schemas import NEEDS
 from tests import samples
 from tests.samples import frame, inputs_of, values
@@ -93,3 +97,38 @@ def test_other_kinds_of_file_need_a_loader(spark, tmp_path, check):
         return lambda inputs: inputs @ weights
 
     check(ModelFiles(spark, path, loaders={".npy": load}), lambda inputs: inputs @ WEIGHTS[:, 0])
+
+
+def test_keras_and_joblib_files_are_opened_by_their_libraries(monkeypatch):
+    # Stand-ins for the two libraries, which record how they are called.
+    calls = []
+
+    def load(path, **options):
+        calls.append((path, options))
+        return SimpleNamespace(transform=lambda x: x / 2, predict_on_batch=lambda x: x @ WEIGHTS)
+
+    keras = SimpleNamespace(models=SimpleNamespace(load_model=load))
+    monkeypatch.setitem(sys.modules, "keras", keras)
+    monkeypatch.setitem(sys.modules, "joblib", SimpleNamespace(load=load))
+    monkeypatch.setattr(external.SparkFiles, "get", lambda name: f"/shipped/{name}")
+    steps = [(LOADERS[".joblib"], "s.joblib", "transform"), (LOADERS[".h5"], "m.h5", "predict")]
+    inputs = np.arange(18.0).reshape(2, 9)
+    assert external._predictor(steps)(*inputs.T) == pytest.approx(inputs / 2 @ WEIGHTS[:, 0])
+    assert calls == [("/shipped/s.joblib", {}), ("/shipped/m.h5", {"compile": False})]
+
+
+def test_the_job_takes_files_by_path_or_from_the_dataset(spark, tmp_path, tiny_dir):
+    runtime = pytest.importorskip("onnxruntime")
+    needs = [row for row in samples.stored(tiny_dir, "needs") if inputs_of(row)]
+    ids, inputs = [row["id"] for row in needs], np.array([inputs_of(row) for row in needs])
+
+    def scores(**paths) -> dict:
+        return dict(values(score_with_own_model(spark, tiny_dir, **paths), "id", "risk_propensity"))
+
+    path = written(tmp_path / "model.onnx", onnx_product(WEIGHTS))
+    assert scores(model_path=path) == pytest.approx(dict(zip(ids, inputs @ WEIGHTS[:, 0])))
+    contents = {row["role"]: row["content"] for row in samples.stored(tiny_dir, "model_files")}
+    for role in ("scaler", "model"):
+        session = runtime.InferenceSession(contents[role])
+        inputs = session.run(None, {session.get_inputs()[0].name: inputs})[0]
+    assert scores() == pytest.approx(dict(zip(ids, inputs[:, 0])))
