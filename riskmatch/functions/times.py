@@ -25,6 +25,11 @@ def sent_on() -> Column:
     return F.expr("date(sent_at) AS sent_on")
 
 
+def microseconds(moment: str) -> Column:
+    """The microseconds from 1970 to the time in a column."""
+    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {moment})")
+
+
 def period_number(moment: str, length: timedelta) -> Column:
     """Which period of the given length, counted from 1970, holds the time in a column."""
     return F.expr(f"floor(bigint({moment} - {_EPOCH}) / {length.total_seconds()}D)")

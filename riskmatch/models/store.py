@@ -15,8 +15,6 @@ from riskmatch.schemas import RISK_MODELS, few_rows
 LIVE = "live"
 CANDIDATE = "candidate"
 
-_MAX_MODELS = 100
-
 
 def load_model(models: DataFrame, name: str = LIVE) -> RiskModel:
     found = models.where(F.col("model_name") == name).take(2)
@@ -27,10 +25,7 @@ def load_model(models: DataFrame, name: str = LIVE) -> RiskModel:
 
 def load_models(models: DataFrame) -> dict[str, RiskModel]:
     """Every stored model, by name."""
-    found = models.take(_MAX_MODELS + 1)
-    if len(found) > _MAX_MODELS:
-        raise ValueError(f"more than {_MAX_MODELS} models; filter the model table first")
-    return {row.model_name: from_record(row) for row in found}
+    return {row.model_name: from_record(row) for row in models.toLocalIterator()}
 
 
 def from_record(record: Mapping[str, Any]) -> RiskModel:

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskmatch.functions.features import finite_or_null
+from riskmatch.functions.times import microseconds
+from riskmatch.operators import joins, ordered
+from riskmatch.operators.matching import Catalogue
 from riskmatch.operators.per_key import latest_per_key
+from riskmatch.operators.scoring import SCORE
 from riskmatch.schemas import PRODUCTS
 
 
@@ -32,6 +37,36 @@ def in_force_at(moment: str) -> Column:
     )
 
 
+def count_in_force(versions: Catalogue, requests: DataFrame, moment: str) -> DataFrame:
+    """Add `n_products`: how many of the `product_versions` suited a request at its `moment`.
+
+    Between two changes the catalogue stands still. Each goal's risks are listed once for each
+    such interval, and a request probes one list by binary search. If these lists would be too
+    large to broadcast, the suitable versions are joined and counted.
+    """
+    limits = [microseconds(bound) for bound in ("valid_from", "valid_until")]
+    cuts = None
+    if versions.is_small:
+        moments = versions.products.select(F.explode(F.array(*limits)).alias("moment")).dropna()
+        cuts = ordered.sorted_finite(moments.toArrow()["moment"].to_pylist())
+    if cuts is None or versions.n_products * len(versions.goals) * len(cuts) > joins.BROADCAST_ROWS:
+        counts = versions.pairs(requests, also=in_force_at(moment)).groupBy("id")
+        counts = counts.agg(F.count("*").alias("n_products"))
+        return requests.join(counts, "id", "left").fillna(0, ["n_products"])
+
+    spans = ordered.with_range(versions.offers, limits[0], cuts, "opens")
+    spans = ordered.with_range(spans, limits[1], cuts, "closes")
+    intervals = f"sequence(coalesce(opens, 0), coalesce(closes - 1, {len(cuts)}))"
+    lists = spans.withColumn("interval", F.explode(F.expr(intervals))).groupBy("goal", "interval")
+    lists = lists.agg(F.sort_array(F.collect_list("risk")).alias("risks"))
+
+    placed = requests.withColumn("goal", versions.goal())
+    placed = ordered.with_range(placed, microseconds(moment), cuts, "interval")
+    probed = placed.join(F.broadcast(lists), ["goal", "interval"], "left")
+    count = ordered.count_up_to(F.col("risks"), finite_or_null(SCORE), versions.n_products)
+    return probed.select(*requests.columns, count.cast("long").alias("n_products"))
+
+
 def product_versions(products: DataFrame, changes: DataFrame) -> DataFrame:
     """Every state in which a product was on offer, from `valid_from` to before `valid_until`.
 

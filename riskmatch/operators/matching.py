@@ -25,7 +25,7 @@ from riskmatch.functions.suitability import GOAL_FLAGS, PRODUCT_FLAGS, shares_go
 from riskmatch.operators import joins, ordered
 from riskmatch.operators.per_key import first_per_key
 from riskmatch.operators.scoring import SCORE
-from riskmatch.session import concurrently, shuffle_partitions
+from riskmatch.session import shuffle_partitions
 from riskmatch.sources.files import stage
 
 # A catalogue of up to this many products is held in memory, like the build side of a join.
@@ -34,7 +34,9 @@ SMALL_PRODUCTS = 1_000
 # With more distinct risks than this, requests and products are sorted together instead.
 MAX_STEPS = 50_000
 
-_MAX_FLAG_PAIRS = 256
+# With more goals than this, the flags are joined on one by one instead.
+MAX_GOALS = 256
+
 _MAX_CUTS = 1_024
 
 # Folds the values of all rungs up to the current one, in a window that is ordered by risk.
@@ -50,6 +52,7 @@ class Catalogue:
     * `is_small`: all answers are worked out in advance and broadcast.
     * `steps` lists its distinct risks: one running total per goal and risk is broadcast.
     * Otherwise nothing is broadcast, and requests meet the running totals in an as-of join.
+    * If the flags take so many values that there are no `goals`, every method works on `pairs`.
     """
 
     def __init__(self, products: DataFrame):
@@ -61,19 +64,17 @@ class Catalogue:
             self.n_products, risks = head.num_rows, head["risk"].to_pylist()
             self.flag_pairs = set(zip(*(head[flag].to_pylist() for flag in PRODUCT_FLAGS)))
         else:
-            counts, risks = concurrently(self.spark, self._flag_counts, self._distinct_risks)
-            self.n_products, self.flag_pairs = sum(counts.values()), set(counts)
-        if len(self.flag_pairs) > _MAX_FLAG_PAIRS:
-            raise ValueError("a product's income and accumulation must be flags, not amounts")
+            self.n_products, self.flag_pairs, risks = self._measure()
 
         # None stands for every flag value that no product has.
         self.flag_values = [
             [None, *sorted({pair[side] for pair in self.flag_pairs} - {None})] for side in (0, 1)
         ]
-        self.goals = list(itertools.product(*self.flag_values))
+        has_goals = math.prod(map(len, self.flag_values)) <= MAX_GOALS
+        self.goals = list(itertools.product(*self.flag_values)) if has_goals else []
         steps = ordered.sorted_finite(risks)
         n_cells = len(self.goals) * (len(steps) + 1)
-        few_risks = len(risks) <= MAX_STEPS and 2 * n_cells <= joins.BROADCAST_ROWS
+        few_risks = has_goals and len(risks) <= MAX_STEPS and 2 * n_cells <= joins.BROADCAST_ROWS
         self.steps = steps if few_risks else None
         self.is_small = (
             few_risks
@@ -106,15 +107,13 @@ class Catalogue:
         return listed.where("goal IS NOT NULL").drop(*PRODUCT_FLAGS)
 
     def pairs(
-        self,
-        requests: DataFrame,
-        score: str = SCORE,
-        how: str = "inner",
-        also: Column | None = None,
+        self, requests: DataFrame, score: str = SCORE, also: Column | None = None
     ) -> DataFrame:
         """One row per request and suitable product that `also` meets a further condition."""
         suits = F.expr(within_appetite("risk", score))
         suits = suits if also is None else suits & also
+        if not self.goals:
+            return self._pairs_by_flags(requests, suits)
         requests, offers, keys = requests.withColumn("goal", self.goal()), self.offers, ["goal"]
         if self.n_products * len(self.goals) <= joins.BROADCAST_ROWS:
             offers = F.broadcast(offers)
@@ -123,7 +122,7 @@ class Catalogue:
             ways, keys = shuffle_partitions(self.spark), ["goal", "_salt"]
             requests = requests.withColumn("_salt", F.expr(f"pmod(hash(id), {ways})"))
             offers = offers.withColumn("_salt", F.expr(f"explode(sequence(0, {ways - 1}))"))
-        return joins.join_on(requests, offers, keys, how, suits).drop(*keys)
+        return joins.join_on(requests, offers, keys, "inner", suits).drop(*keys)
 
     def summarise(self, requests: DataFrame, *aggregates: Column, score: str = SCORE) -> DataFrame:
         """Add aggregates over each request's suitable products; null where there are none.
@@ -145,7 +144,7 @@ class Catalogue:
             return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
         tally = F.expr(f"count(*) AS {name}")
-        if self.is_small:
+        if self.is_small or not self.goals:
             counted = self.summarise(requests, tally, score=score)
         else:
             rungs = self.offers.groupBy("goal", "risk").agg(tally)
@@ -168,17 +167,37 @@ class Catalogue:
         listed = F.collect_list(F.struct("risk", "product_id"))
         if self.is_small:
             return self.summarise(requests, top(listed).alias("best"), score=score)
+        if not self.goals:
+            pairs = self.pairs(requests.select("id", score, *GOAL_FLAGS), score)
+            leaders = first_per_key(pairs, ["id"], ["risk DESC", "product_id"], limit, "place")
+            return requests.join(leaders.groupBy("id").agg(top(listed).alias("best")), "id", "left")
         leaders = first_per_key(self.offers, ["goal", "risk"], ["product_id"], limit, "place")
         rungs = leaders.groupBy("goal", "risk").agg(listed.alias("best"))
         return self._climb(requests, score, rungs, "best", running_top)
 
-    def _flag_counts(self) -> dict[tuple[int | None, int | None], int]:
-        counts = self.products.groupBy(*PRODUCT_FLAGS).count().take(_MAX_FLAG_PAIRS + 1)
-        return {(income, accumulation): count for income, accumulation, count in counts}
+    def _measure(self) -> tuple[int, set[tuple[int | None, int | None]], list[float]]:
+        """In one scan: the number of products, their pairs of flags and their distinct risks.
 
-    def _distinct_risks(self) -> list[float]:
-        risks = self.products.select("risk").distinct().limit(MAX_STEPS + 1)
-        return risks.toArrow()["risk"].to_pylist()
+        Lists that are cut short here are still too long for the plans that would rely on them.
+        """
+        columns = [*PRODUCT_FLAGS, "risk"]
+        sets = self.products.groupingSets([list(PRODUCT_FLAGS), ["risk"]], *columns).count()
+        flags_first = sets.orderBy(F.col("risk").isNotNull()).limit(MAX_GOALS + MAX_STEPS + 1)
+        found = flags_first.toArrow()
+        flags = found.filter(found["risk"].is_null())
+        pairs = set(zip(*(flags[flag].to_pylist() for flag in PRODUCT_FLAGS)))
+        return sum(flags["count"].to_pylist()), pairs, found["risk"].drop_null().to_pylist()
+
+    def _pairs_by_flags(self, requests: DataFrame, suits: Column) -> DataFrame:
+        """Two disjoint equi-joins: on the first flag, and on the second where the first differs."""
+        offered = [f"_offered_{flag}" for flag in PRODUCT_FLAGS]
+        products = self.products.withColumnsRenamed(dict(zip(PRODUCT_FLAGS, offered)))
+        conditions = [suits, suits & F.expr(f"({GOAL_FLAGS[0]} = {offered[0]}) IS NOT TRUE")]
+        first, second = (
+            joins.join_skewed(requests, products.withColumn(key, F.col(own)), [key], "id", also=met)
+            for key, own, met in zip(GOAL_FLAGS, offered, conditions)
+        )
+        return first.unionByName(second).drop(*offered)
 
     @cached_property
     def _cells(self) -> DataFrame:

@@ -59,6 +59,16 @@ def with_range(rows: DataFrame, value: Column | str, cuts: Sequence[float], name
     return search.transform(rows).selectExpr(*others, f"int(_found) AS {name}")
 
 
+def count_up_to(values: Column, limit: Column, longest: int) -> Column:
+    """How many items of a sorted array of at most `longest` are at or below `limit`; 0 for null."""
+    steps = [1 << bit for bit in reversed(range(max(longest, 1).bit_length()))]
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(values, count + step - 1) <= limit, count + step).otherwise(count)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def running(
     rows: DataFrame,
     order: str,

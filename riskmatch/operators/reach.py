@@ -2,7 +2,7 @@
 
 A product suits the requests of its goals that score at or above its risk. So the requests are
 summed from the highest score downwards, and each product reads off the total at its own risk.
-No pair of a request and a product is ever formed.
+No pairs of requests and products are formed, unless the catalogue has no goals.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ def demand(
 ) -> DataFrame:
     """Per product, sums and maxima over the requests that it suits; null or no row if none."""
     maxima = maxima or {}
+    if not catalogue.goals:
+        pairs = catalogue.pairs(_identified(requests), score).withColumns({**sums, **maxima})
+        return pairs.groupBy("product_id").agg(*_folds(list(sums), list(maxima)))
     points = requests.select(
         catalogue.goal().alias("goal"),
         finite_or_null(score).alias("level"),
@@ -46,6 +49,9 @@ def distinct_clients(catalogue: Catalogue, requests: DataFrame, score: str = SCO
     requests that share a goal with those flags. That leaves one number per client and pair of
     flags, and counting the numbers above a risk needs no sets of clients.
     """
+    if not catalogue.goals:
+        pairs = catalogue.pairs(_identified(requests), score)
+        return pairs.groupBy("product_id").agg(F.count_distinct("client_id").alias("n_clients"))
     goals = sorted(map(catalogue.goals.index, catalogue.flag_pairs)) or [0]
     highest = ", ".join(
         f"struct({goal} AS goal, max(level) FILTER"
@@ -63,6 +69,11 @@ def distinct_clients(catalogue: Catalogue, requests: DataFrame, score: str = SCO
     return totals.select("product_id", "n_clients")
 
 
+def _identified(requests: DataFrame) -> DataFrame:
+    """The requests with an `id` by which a join can spread them, if they lack one."""
+    return requests if "id" in requests.columns else requests.withColumn("id", F.xxhash64("*"))
+
+
 def _at_or_above(
     points: DataFrame,
     products: DataFrame,

@@ -12,8 +12,13 @@ from riskmatch.functions.times import sent_on
 from riskmatch.models.network import Scorer
 from riskmatch.models.store import LIVE
 from riskmatch.operators.advice import WRITTEN_BACK, advise, advised, log_outcomes, refused
-from riskmatch.operators.changes import current_products, in_force_at, product_versions
-from riskmatch.operators.events import OK, decode, events, malformed
+from riskmatch.operators.changes import (
+    count_in_force,
+    current_products,
+    in_force_at,
+    product_versions,
+)
+from riskmatch.operators.events import decode, malformed
 from riskmatch.operators.matching import Catalogue
 from riskmatch.operators.per_key import QUOTA, admit
 from riskmatch.operators.scoring import SCORE, with_scores
@@ -131,16 +136,8 @@ def advice_as_of_event(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     requests = advised(log_outcomes(data["notifications"], data["needs"], data.model()))
     versions = Catalogue(product_versions(data["products"], data["product_changes"]))
-    # The requests are already partitioned by id, so the matches are counted where they arise.
-    return (
-        versions.pairs(requests, how="left", also=in_force_at("sent_at"))
-        .groupBy("id")
-        .agg(
-            F.first("sent_at").alias("sent_at"),
-            F.first(SCORE).alias(SCORE),
-            F.count("product_id").alias("n_products"),
-        )
-    )
+    counted = count_in_force(versions, requests, "sent_at")
+    return counted.select("id", "sent_at", SCORE, "n_products")
 
 
 def advice_recall_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,12 +171,13 @@ def advice_funnel(spark: SparkSession, data_dir: str, quota: int = QUOTA) -> Dat
     Repeats count like any message, and the quota runs across days.
     """
     data = Dataset(spark, data_dir)
-    messages = data["notifications"]
-    received = decode(messages).groupBy(sent_on()).agg(
-        F.count("*").alias("n_records"), F.count_if(F.col("status") == OK).alias("n_events")
+    decoded = stage(decode(data["notifications"]).drop("payload", "status"))
+    received = decoded.groupBy(sent_on()).agg(
+        F.count("*").alias("n_records"), F.count("id").alias("n_events")
     )
     # Counting an id's events first keeps a much-repeated id from skewing the join.
-    admitted = admit(events(messages), quota).groupBy("id", sent_on()).agg(F.count("*").alias("n"))
+    admitted = admit(decoded.where("id IS NOT NULL"), quota).groupBy("id", sent_on())
+    admitted = admitted.agg(F.count("*").alias("n"))
     profiles = data["needs"].select("id", *PROFILE.names, F.lit(True).alias("found"))
     scored = with_scores(admitted.join(profiles, "id", "left"), {SCORE: data.model()})
     stages = {

@@ -25,15 +25,10 @@ def client_current_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     scored = score(data["needs"], data.model()).select("client_id", "id", SCORE, *GOAL_FLAGS)
-    riskiest_first = F.struct((-F.col("risk")).alias("caution"), "product_id")
-    advice = Catalogue(data["products"]).summarise(
-        latest_per_key(scored, ["client_id"], "id"),
-        F.count("*").alias("n_products"),
-        F.min_by("product_id", riskiest_first).alias("best_product_id"),
-    )
-    return advice.fillna(0, ["n_products"]).select(
-        "client_id", "id", SCORE, "n_products", "best_product_id"
-    )
+    catalogue = Catalogue(data["products"])
+    advice = catalogue.best(catalogue.count(latest_per_key(scored, ["client_id"], "id")), 1)
+    best = F.get("best", 0)["product_id"].alias("best_product_id")
+    return advice.select("client_id", "id", SCORE, "n_products", best)
 
 
 def client_risk_jumps(spark: SparkSession, data_dir: str, min_jump: float = 0.15) -> DataFrame:

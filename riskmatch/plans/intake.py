@@ -68,7 +68,8 @@ def load_forms(forms: DataFrame, needs: Table, folder: str) -> DataFrame:
 
 def import_dump(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Split a text export into typed rows and rejected lines, and return both as stored."""
-    parsed = parse_lines(lines)
+    evidence = F.when(F.col("reason").isNotNull(), F.col("line"))
+    parsed = stage(parse_lines(lines).withColumn("line", evidence))
     return write_tables(
         output,
         rows=parsed.where("reason IS NULL").select("line_no", *NEEDS.names),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,16 @@ PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 _DRIFT_BINS = 9
 
+# Each model adds columns to the plan, so a long list of them is scored in several scans.
+MODELS_PER_SCAN = 25
+
 
 def against_labels(needs: DataFrame, models: Sequence[RiskModel]) -> DataFrame:
     """One row of (model_name, score, label) per model and assessed request that it can score."""
+    if len(models) > MODELS_PER_SCAN:
+        starts = range(0, len(models), MODELS_PER_SCAN)
+        groups = (against_labels(needs, models[at : at + MODELS_PER_SCAN]) for at in starts)
+        return reduce(DataFrame.union, groups)
     columns = {f"score_{number}": model for number, model in enumerate(models)}
     named = [
         F.struct(model.label().alias("model_name"), F.col(column).alias("score"))
@@ -93,8 +101,8 @@ def model_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     product.
     """
     data = Dataset(spark, data_dir)
-    models, catalogue = load_models(data["risk_models"]), Catalogue(data["products"])
-    rows = with_scores(data["needs"], {name: models[name] for name in (LIVE, CANDIDATE)})
+    catalogue = Catalogue(data["products"])
+    rows = with_scores(data["needs"], {name: data.model(name) for name in (LIVE, CANDIDATE)})
     for name in (LIVE, CANDIDATE):
         rows = catalogue.count(rows.where(F.col(name).isNotNull()), name, f"{name}_products")
     newly_unserved = (F.col("live_products") > 0) & (F.col("candidate_products") == 0)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmatch.functions.features import is_assessed
-from riskmatch.functions.suitability import GOAL_FLAGS
+from riskmatch.functions.suitability import GOAL_FLAGS, PRODUCT_FLAGS
 from riskmatch.operators.changes import current_products, latest_product_changes
 from riskmatch.operators.matching import Catalogue
 from riskmatch.operators.reach import demand, distinct_clients
@@ -120,12 +120,14 @@ def catalogue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     scored, catalogue = _scored_against(data, data["products"])
-    # One row per goal, of which there are only a few.
-    safest = catalogue.offers.groupBy("goal").agg(F.min("risk").alias("lowest_risk"))
+    # The safest product for a request is the safer of those that share either of its flags.
+    for asked, offered in zip(GOAL_FLAGS, PRODUCT_FLAGS):
+        safest = catalogue.products.groupBy(F.col(offered).alias(asked))
+        safest = safest.agg(F.min("risk").alias(f"lowest_{offered}"))
+        scored = scored.join(F.broadcast(safest) if catalogue.goals else safest, asked, "left")
     unserved = F.col("lowest_risk").isNull() | (F.col(SCORE) < F.col("lowest_risk"))
     return (
-        scored.withColumn("goal", catalogue.goal())
-        .join(F.broadcast(safest), "goal", "left")
+        scored.withColumn("lowest_risk", F.least(*(f"lowest_{flag}" for flag in PRODUCT_FLAGS)))
         .groupBy(*GOAL_FLAGS)
         .agg(
             F.count("*").alias("n_requests"),

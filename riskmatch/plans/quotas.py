@@ -51,7 +51,7 @@ def quota_what_if(spark: SparkSession, data_dir: str, max_quota: int = 20) -> Da
     it would let through.
     """
     data = Dataset(spark, data_dir)
-    log = events(data["notifications"])
+    log = stage(events(data["notifications"]).drop("sent_at"))
     slot, quota = F.col("slot"), F.col("quota")
     # One slot more than the largest quota shows which clients that quota would cap.
     uses = admit(log, max_quota + 1).groupBy("id", "slot").count()

@@ -52,7 +52,7 @@ def suited(item: dict) -> list[dict]:
     return [row for row, other in PAIRS if other is item]
 
 
-@pytest.fixture(params=["small", "few risks", "too large to broadcast"])
+@pytest.fixture(params=["small", "few risks", "too large to broadcast", "no goals"])
 def catalogue(request, spark, monkeypatch) -> Catalogue:
     if request.param != "small":
         monkeypatch.setattr(matching, "SMALL_PRODUCTS", 10)
@@ -60,9 +60,11 @@ def catalogue(request, spark, monkeypatch) -> Catalogue:
     if request.param == "too large to broadcast":
         monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
         monkeypatch.setattr(joins, "MIN_HOT_ROWS", 2)
+    if request.param == "no goals":
+        monkeypatch.setattr(matching, "MAX_GOALS", 5)
     built = Catalogue(frame(spark, PRODUCTS, CATALOGUE))
     assert built.is_small == (request.param == "small")
-    assert (built.steps is None) == (request.param == "too large to broadcast")
+    assert (built.steps is None) == (request.param in ("too large to broadcast", "no goals"))
     return built
 
 
@@ -132,3 +134,10 @@ def test_the_rule_on_its_edges(spark):
     row = request(1, risk_propensity=0.5, income_investment=0, accumulation_investment=1)
     pairs = Catalogue(frame(spark, PRODUCTS, products)).pairs(frame(spark, NEEDS, [row]))
     assert values(pairs, "product_id") == [0, 1, 2, 3]
+
+
+def test_flags_may_take_hundreds_of_values(spark, requests):
+    items = [product(id, id, 299 - id, 0.5) for id in range(300)]
+    counted = Catalogue(frame(spark, PRODUCTS, items)).count(requests)
+    expected = [sum(suits(item, row, row["risk_propensity"]) for item in items) for row in REQUESTS]
+    assert values(counted, "id", "n_products") == list(enumerate(expected))
