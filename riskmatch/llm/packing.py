@@ -19,17 +19,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from riskmatch.llm import arrays
-from riskmatch.llm.texts import decoded, portions, spare_name, split_words, utf8
-from riskmatch.llm.word_cache import ID_TYPE, WordCache, per_worker
+from riskmatch.llm.text_encoder import TextEncoder
+from riskmatch.llm.texts import portions, spare_name, utf8
+from riskmatch.llm.word_cache import per_worker
 from riskmatch.sources.files import stage
 
 CAPACITY = 4096
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_WHITE_SPACE_PROBE = " One, two\tthree\n\nfour's  5 six. "
 
 
 def cut_pieces(
@@ -42,7 +41,7 @@ def cut_pieces(
     repeated rows are tokenised each time, and no rows give no rows.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = per_worker(docs.sparkSession, definition, _TextEncoder)
+    encoder = per_worker(docs.sparkSession, definition, TextEncoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,30 +212,3 @@ def _exchange(bins: list[list[int]], lengths: Sequence[int], capacity: int) -> b
                     holder[item] = destination
             fills[target], fills[donor], changed = fills[target] + gain, fills[donor] - gain, True
     return changed
-
-
-class _TextEncoder:
-    """Token ids for texts; word by word through a cache if the tokenizer drops white space."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        by_words = b"".join(self._encode_words(_WHITE_SPACE_PROBE.split()))
-        whole = self._encode(_WHITE_SPACE_PROBE).tobytes()
-        self._cache = WordCache(self._encode_words) if by_words == whole else None
-
-    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._cache:
-            return self._cache.ids(split_words(texts))
-        encoded = [self._encode(text) for text in decoded(texts)]
-        return np.concatenate(encoded), arrays.offsets_of(list(map(len, encoded)))
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        ids = arrays.from_buffers(np.array(encoding.ids, ID_TYPE), offsets)
-        return ids.to_numpy(zero_copy_only=False).tolist()

@@ -64,7 +64,8 @@ def per_text(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Callab
 
 def decoded(texts: pa.Array) -> list[str]:
     """Python strings; bytes that are not UTF-8 become the replacement character."""
-    return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
+    raw = arrays.as_bytes(texts).to_numpy(zero_copy_only=False)
+    return [text.decode(errors="replace") for text in raw]
 
 
 class Words(NamedTuple):
