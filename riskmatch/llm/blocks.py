@@ -20,11 +20,10 @@ from pyspark.sql.types import StructType
 
 from riskmatch.llm import arrays
 from riskmatch.llm.texts import named, utf8
+from riskmatch.session import shuffle_partitions
 from riskmatch.sources.files import stage
 
-BLOCK_BYTES = 2 << 20
-
-_BLOCKS_PER_TASK = 8
+_USUAL_BLOCK_BYTES = 2 << 20
 _LEAST_BLOCK_BYTES = 64 << 10
 _ROW_BYTES = 32
 _LAST_ID = 2**63 - 1
@@ -68,18 +67,20 @@ def converse(
     dialogue: Dialogue,
     rounds: Sequence[Round],
     result_schema: str,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Run a dialogue for every block of `docs`, and add its result columns to each row.
 
     The result is one lazy plan, in which all stages read the same shuffle of the text. A lost
     executor costs only the tasks whose output it held, since blocks depend on content alone.
+
+    Blocks have 2 MB by default. Beyond about 130 GB they grow with the square root of the corpus,
+    to 57 MB at 100 TB, so that a block still has many keys for each bucket.
     """
     results = StructType.fromDDL(result_schema)
     carried = [field for field in docs.schema if field.name.lower() not in results.names]
     rows, n_blocks = _in_blocks(docs, [field.name for field in carried], block_bytes)
-    parallelism = docs.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(n_blocks, max(parallelism, math.ceil(n_blocks / _BLOCKS_PER_TASK)))
+    n_tasks = min(n_blocks, shuffle_partitions(docs.sparkSession))
     blocks = rows.repartition(n_tasks, "block").groupBy("block")
 
     def visit(kernel, mail: DataFrame | None, schema) -> DataFrame:
@@ -101,7 +102,9 @@ def converse(
     return finished.toDF(*(field.name for field in carried), *results.names)
 
 
-def _in_blocks(docs: DataFrame, carried: list[str], block_bytes: int) -> tuple[DataFrame, int]:
+def _in_blocks(
+    docs: DataFrame, carried: list[str], block_bytes: int | None
+) -> tuple[DataFrame, int]:
     """The rows with their block, which is a range of a digest of id and text."""
     rows = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"),
@@ -114,13 +117,14 @@ def _in_blocks(docs: DataFrame, carried: list[str], block_bytes: int) -> tuple[D
     )
     repeated_size = F.when(F.col("rows") > 1, F.col("size"))
     total, heaviest = twins.agg(F.sum("size"), F.max(repeated_size)).first()
+    total = total or 1
+    block_bytes = block_bytes or max(_USUAL_BLOCK_BYTES, math.isqrt(32 * total))
     if (heaviest or 0) > block_bytes:
         # Only a stored row number can spread rows that are equal in id and text.
         rows = stage(rows.withColumn("row", F.monotonically_increasing_id()))
         digest = F.xxhash64("row")
 
     parallelism = docs.sparkSession.sparkContext.defaultParallelism
-    total = total or 1
     n_blocks = max(
         math.ceil(total / block_bytes), min(parallelism, math.ceil(total / _LEAST_BLOCK_BYTES))
     )

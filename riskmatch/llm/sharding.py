@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmatch.llm.texts import spare_name, utf8
+from riskmatch.operators.ordered import count_up_to
 from riskmatch.session import shuffle_partitions
 from riskmatch.sources.files import stage
 
@@ -62,7 +63,7 @@ def shard_by_bytes(docs: DataFrame, n_shards: int, tolerance: float = 0.001) ->
     intervals = _refine(keys, n_shards, n_ranges, tolerance)
     starts, shards, first_slots = _ranges(intervals, n_shards, n_ranges)
 
-    keyed = keyed.withColumn(part, _search(starts, F.col(key)))
+    keyed = keyed.withColumn(part, count_up_to(_longs(starts), F.col(key), len(starts)) - 1)
     place = F.row_number().over(Window.partitionBy(part).orderBy(key, "doc_id", "size")) - 1
     placed = keyed.withColumns(
         {
@@ -139,14 +140,3 @@ def _ranges(intervals: list[_Interval], n_shards: int, n_ranges: int) -> list[li
 def _longs(values: list[int]) -> Column:
     """A constant array, passed as one string because a literal per value is slow to build."""
     return F.from_json(F.lit(json.dumps(values)), "array<long>")
-
-
-def _search(starts: list[int], key: Column) -> Column:
-    """The index of the last start at or below the key, by binary search."""
-    steps = [1 << bit for bit in reversed(range(len(starts).bit_length()))]
-    table = _longs(starts)
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda at, step: F.when(F.get(table, at + step) <= key, at + step).otherwise(at),
-    )

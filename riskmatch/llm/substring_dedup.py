@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmatch.llm import arrays
-from riskmatch.llm.blocks import BLOCK_BYTES, Block, Question, Round, converse
+from riskmatch.llm.blocks import Block, Question, Round, converse
 from riskmatch.llm.texts import spare_name, split_words, word_starts
 
 # 31 bits of a window's hash, and one that says whether the window repeats within its block.
@@ -30,7 +30,7 @@ _BLOCKS_PER_BUCKET = 3
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 20, levels: int = 3, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, window: int = 20, levels: int = 3, block_bytes: int | None = None
 ) -> DataFrame:
     """Cut from `text` every word in a run of `window` words that also starts earlier.
 

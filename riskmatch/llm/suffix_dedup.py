@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskmatch.llm import arrays
-from riskmatch.llm.blocks import BLOCK_BYTES, Block, Question, Round, converse
+from riskmatch.llm.blocks import Block, Question, Round, converse
 
 _ANCHOR = np.dtype([("hash", "<u8"), ("count", "<u4")])
 _SEGMENT = np.dtype([("size", "<u4"), ("repeats", "?")])
@@ -43,7 +43,7 @@ class _Runs(NamedTuple):
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, depth: int = 200, crowd: int = 8192, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, depth: int = 200, crowd: int = 8192, block_bytes: int | None = None
 ) -> DataFrame:
     """Remove each byte of `text` that lies in a string of `depth` bytes which starts twice.
 
