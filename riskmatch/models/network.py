@@ -140,17 +140,17 @@ class RiskModel:
 
     def _forward(self, scaled: np.ndarray) -> np.ndarray:
         """The score of each column of `scaled`; NaN where the column is not finite."""
-        size = scaled.shape[1]
-        scores = np.empty(size)
+        scorable = np.flatnonzero(np.isfinite(scaled).all(axis=0))
+        scores = np.full(scaled.shape[1], np.nan)
         with np.errstate(all="ignore"):
-            for start in range(0, size, _BLOCK_ROWS):
-                block = scaled[:, start : start + _BLOCK_ROWS]
+            for start in range(0, len(scorable), _BLOCK_ROWS):
+                block = scorable[start : start + _BLOCK_ROWS]
                 # A spare column keeps a lone row from being summed as a dot product.
-                values = np.concatenate([block, block[:, :1]], axis=1)
+                values = scaled.take(np.append(block, block[0]), axis=1)
                 for layer in self.layers:
                     values = layer.apply(values)
-                scores[start : start + _BLOCK_ROWS] = values[0, :-1]
-        return np.where(np.isfinite(scaled).all(axis=0), scores, np.nan)
+                scores[block] = values[0, :-1]
+        return scores
 
 
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:

@@ -28,7 +28,11 @@ class ModelSwitch:
         return self._choose(self.before.label(), self.after.label())
 
     def score(self, inputs: Sequence[Column]) -> Column:
-        return self._choose(self.before.score(inputs), self.after.score(inputs))
+        # Spark calls both models for every row, but neither works on a row with a null input.
+        first, *others = inputs
+        earlier = self.before.score([self._choose(first, None), *others])
+        later = self.after.score([self._choose(None, first), *others])
+        return self._choose(earlier, later)
 
-    def _choose(self, earlier: Column, later: Column) -> Column:
+    def _choose(self, earlier: Column | None, later: Column | None) -> Column:
         return F.when(F.col("sent_at") < utc_time(self.at), earlier).otherwise(later)

@@ -105,7 +105,8 @@ def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     A new model needs a scaler that matches today's inputs. The robust one, from median and
     quartiles, is the least swayed by huge amounts. `scalers.load_scaler` reads them back.
     """
-    fitted = scalers.fit_scalers(with_inputs(Dataset(spark, data_dir)["needs"]))
+    inputs = with_inputs(Dataset(spark, data_dir)["needs"]).select(*SLOTS)
+    fitted = scalers.fit_scalers(stage(inputs))
     saved = write_table(scalers.as_rows(spark, fitted), work_folder(spark, "scalers"))
     slots = saved.select("kind", "scales", F.posexplode("centers").alias("slot", "center"))
     return slots.select("kind", "slot", "center", F.get("scales", "slot").alias("scale"))
