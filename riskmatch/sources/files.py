@@ -83,7 +83,8 @@ def copy(spark: SparkSession, source: str, target: str) -> None:
 
 
 def parent(path: str) -> str:
-    return path.rstrip("/").rpartition("/")[0] or "."
+    folder, slash, _ = path.rstrip("/").rpartition("/")
+    return folder if slash else "."
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
