@@ -22,8 +22,8 @@ from riskmatch.llm.texts import spare_name
 from riskmatch.llm.toxicity import ToxicityModel
 from riskmatch.sources.files import stage
 
-# Prose in a learned language scores well above this, even if it is only a few words long.
-LEAST_LANGUAGE_SCORE = 0.25
+# Random letters and Base64 score about 0.3. Even two words of a learned language score twice that.
+LEAST_LANGUAGE_SCORE = 0.35
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
