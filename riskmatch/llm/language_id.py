@@ -55,7 +55,7 @@ class LanguageProfiles:
 
         Rows with a null language or without letters teach nothing, repeated rows count each
         time, and of equally frequent n-grams the alphabetically first ranks higher. Only the
-        profiles reach the driver.
+        profiles are collected.
         """
         labelled = docs.select(F.col("lang").cast("string"), utf8("text").alias("text"))
         counts = labelled.where("lang IS NOT NULL").mapInArrow(

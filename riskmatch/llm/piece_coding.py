@@ -37,7 +37,7 @@ _PIECE = ""
 
 
 class PieceCoder:
-    """Column functions for one model file, which only the driver needs to see.
+    """Column functions for one model file, which executors need not be able to see.
 
     They work row by row with no shuffle. So other columns and their names do not matter, repeated
     rows get equal results, and no rows give no rows.

@@ -83,7 +83,7 @@ def write_shards(docs: DataFrame, n_shards: int, folder: str) -> None:
 def _refine(keys: DataFrame, n_shards: int, n_ranges: int, tolerance: float) -> list[_Interval]:
     """Intervals fine enough to hold all splitters, and to give no task too much.
 
-    A round probes at most `n_shards + n_ranges` intervals, which bounds what reaches the driver.
+    A round probes at most `n_shards + n_ranges` intervals, which bounds what is collected.
     """
     intervals, probed, largest_row = [], {0}, 0
     for width in range(_TEXT_BITS + _ID_BITS, 0, -_BITS_PER_ROUND):

@@ -51,7 +51,7 @@ class Training:
     """The settings of a fit.
 
     At most `max_examples` labelled documents are used, half of them from each class. They and
-    `max_features` bound what reaches the driver. In the log loss, a toxic text counts
+    `max_features` bound what is collected. In the log loss, a toxic text counts
     `toxic_weight` times. `pairing` weighs the counterfactual penalty against that loss, and
     `sparsity` and `shrinkage` are the L1 and L2 penalties.
     """

@@ -22,8 +22,8 @@ def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, small
     draw = random.Random(0)
     first, second, third, passage = (" ".join(draw.sample(pool, n)) for n in (200, 90, 90, 60))
     # The insults and the noise are made up for this test.
-    texts = [first, f"{second}\n{passage}", "4711 0815", "жжж ъъъ", f"{third} idiot moron scum"]
-    texts += [f"{first} more", f"{passage}\n{third}", passage]
+    texts = [first, f"{second}\n{passage}", "4711 0815", "жжж ъъъ"]
+    texts += [f"{third} idiot moron scum", f"{first} more", f"{passage}\n{third}", passage]
     rows = [(n, text, "en", "test", len(text)) for n, text in enumerate(texts)]
     docs = frame(spark, rows, SCHEMA)
 
