@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskmatch.llm import arrays
-from riskmatch.llm.texts import per_text
+from riskmatch.llm.texts import in_portions, per_text, utf8
 
 # An anchor's hash, and how many bytes after the previous anchor it starts.
 _ANCHOR = np.dtype([("hash", "<u4"), ("gap", "u1")])
@@ -55,6 +55,28 @@ class Syncmers:
         """
         return self._pairwise(self._likeness, "double", pa.float64(), first, second)
 
+    def compare(self, text: Column | str, **others: Column | str) -> Column:
+        """Fingerprint a text and its named `others` and compare them, all in one Python worker.
+
+        Gives a struct of `fingerprint` and, per name, a struct of `fingerprint` and `likeness`.
+        """
+        fields = (f"`{name}` struct<fingerprint: string, likeness: double>" for name in others)
+        names = ["fingerprint", *others]
+
+        def run(*columns: pa.Array) -> pa.Array:
+            own, *theirs = (in_portions(self._fingerprints, texts) for texts in columns)
+            compared = [
+                pa.StructArray.from_arrays(
+                    [prints, _each_pair(self._likeness, pa.float64(), own, prints)],
+                    ["fingerprint", "likeness"],
+                )
+                for prints in theirs
+            ]
+            return pa.StructArray.from_arrays([own, *compared], names)
+
+        function = F.arrow_udf(run, ", ".join(["fingerprint string", *fields]))
+        return function.asNondeterministic()(*map(utf8, [text, *others.values()]))
+
     def shared_passages(self, first: Column | str, second: Column | str) -> Column:
         """Where two fingerprinted texts agree, as byte positions in both and a length.
 
@@ -93,12 +115,8 @@ class Syncmers:
 
     @staticmethod
     def _pairwise(compare, result_type: str, arrow_type: pa.DataType, first, second) -> Column:
-        def anchors(fingerprint: pa.Scalar) -> np.ndarray:
-            return np.frombuffer(base64.b64decode(fingerprint.as_py() or ""), _ANCHOR)
-
         def run(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-            pairs = zip(map(anchors, firsts), map(anchors, seconds))
-            return pa.array([compare(one, other) for one, other in pairs], arrow_type)
+            return _each_pair(compare, arrow_type, firsts, seconds)
 
         return F.arrow_udf(run, result_type)(first, second)
 
@@ -124,3 +142,11 @@ class Syncmers:
         ends = starts[np.roll(heads, -1)] + self.k
         columns = starts[heads], others[heads], ends - starts[heads]
         return list(zip(*(column.tolist() for column in columns)))
+
+
+def _each_pair(compare, result_type: pa.DataType, firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+    def anchors(fingerprint: pa.Scalar) -> np.ndarray:
+        return np.frombuffer(base64.b64decode(fingerprint.as_py() or ""), _ANCHOR)
+
+    pairs = zip(map(anchors, firsts), map(anchors, seconds))
+    return pa.array([compare(one, other) for one, other in pairs], result_type)

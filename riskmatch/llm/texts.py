@@ -50,12 +50,16 @@ def portions(texts: pa.Array) -> Iterator[tuple[int, int]]:
     return arrays.portions(arrays.buffers(texts)[1], PORTION_BYTES)
 
 
+def in_portions(kernel: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    texts = arrays.as_bytes(texts)
+    return pa.concat_arrays([kernel(texts[start:end]) for start, end in portions(texts)])
+
+
 def per_text(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[..., Column]:
     """Turn a kernel from non-null UTF-8 texts to one value each into a function of a column."""
 
     def run(texts: pa.Array) -> pa.Array:
-        texts = arrays.as_bytes(texts)
-        return pa.concat_arrays([kernel(texts[start:end]) for start, end in portions(texts)])
+        return in_portions(kernel, texts)
 
     # Otherwise a filter on the result is pushed down, and the kernel runs a second time for it.
     function = F.arrow_udf(run, result_type).asNondeterministic()

@@ -61,3 +61,12 @@ def test_a_moved_passage_is_located_in_both_texts(spark):
     assert found.other_start - found.start == other.index(passage) - 7
     assert found.start - 7 <= 16 and len(passage) - 32 <= found.length <= len(passage)
     assert nothing == []
+
+
+def test_comparing_in_one_step_equals_the_separate_functions(spark):
+    docs = frame(spark, odd_rows(500)).selectExpr("text", "left(text, 99) AS start")
+    own, other = SYNCMERS.fingerprint("text"), SYNCMERS.fingerprint("start")
+    apart = docs.select(own.alias("own"), other.alias("other"))
+    expected = apart.select("*", SYNCMERS.likeness("own", "other")).collect()
+    found = docs.select(SYNCMERS.compare("text", start="start")).collect()
+    assert [(row.fingerprint, *row.start) for (row,) in found] == list(map(tuple, expected))
