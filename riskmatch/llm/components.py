@@ -25,7 +25,7 @@ def components(edges: DataFrame) -> DataFrame:
 
     The edges are two columns of longs. Large-star and small-star steps (Kiveris et al., 2014)
     alternate until every component is a star, which takes a logarithmic number of rounds. Each
-    round is written to the shared folder. A hub is pre-aggregated, and split by the skew join.
+    round is written to the shared folder. A hub is pre-aggregated, but joined in one task.
     """
     edges = stage(_downward(edges, *edges.columns))
     while not _are_stars(edges):
