@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,43 +12,117 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmatch.llm import arrays
+from riskmatch.llm.groups import Groups, each_below
+from riskmatch.session import shuffle_partitions
 from riskmatch.sources.files import stage
 
 # Given the rows of a tile, a function that says which of the `others` are linked to row `one`.
 LinkTest = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 
 # The parts that a row can play in a tile, as bits.
-_ASKS, _IS_ASKED = 1, 2
-_BOTH = _ASKS | _IS_ASKED
+ASKS, IS_ASKED = 1, 2
+_BOTH = ASKS | IS_ASKED
+
+_EDGES = "node long, label long"
+_EDGES_PER_PART = 1 << 20
+# The modulus and multiplier of Lehmer's generator, which scatter ids with a regular pattern.
+_MODULUS, _MULTIPLIER = 2**31 - 1, 48271
 
 
 def components(edges: DataFrame) -> DataFrame:
     """(`node`, `label`): the smallest node that each node reaches, unless that is the node itself.
 
-    The edges are two columns of longs. Large-star and small-star steps (Kiveris et al., 2014)
-    alternate until every component is a star, which takes a logarithmic number of rounds. Each
-    round is written to the shared folder. A hub is pre-aggregated, but joined in one task.
+    The edges are two columns of longs. Small-star and large-star steps (Kiveris et al., 2014)
+    alternate until every component is a star, which takes a logarithmic number of rounds. Nodes
+    are dealt into parts, and within a part a component has one node that links outwards (Park,
+    Myaeng and Kang, 2016). A hub thus keeps one edge per part, and no task sees a whole large
+    component. Each round is written to the shared folder.
     """
-    edges = stage(_downward(edges, *edges.columns))
-    while not _are_stars(edges):
-        lowest = edges.groupBy("node").agg(F.min("label").alias("low")).toDF("label", "low")
-        large = edges.join(lowest, "label", "left")
-        large = large.select("node", F.coalesce("low", "label").alias("label"))
-        small = large.join(large.groupBy("node").agg(F.min("label").alias("low")), "node")
-        small = small.select(F.explode(F.array("node", "label")).alias("end"), "low")
-        edges = stage(_downward(small, "end", "low"))
-    return edges
+    forest = stage(edges.toDF("node", "label").mapInArrow(_stars_of_each, _EDGES))
+    n_parts = math.ceil(forest.count() / _EDGES_PER_PART)
+    if not n_parts:
+        return forest
+    part_of = partial(_part_of, n_parts=max(n_parts, shuffle_partitions(edges.sparkSession)))
+    higher, lower = part_of(F.col("node")), part_of(F.col("label"))
+    while True:
+        parts = forest.select("node", "label", higher.alias("part")).groupBy("part")
+        forest = parts.applyInArrow(lambda rows: _small_star(rows, part_of), _EDGES)
+        parts = forest.withColumn("part", F.explode(F.array_distinct(F.array(higher, lower))))
+        forest = stage(
+            parts.groupBy("part").applyInArrow(
+                lambda rows: _large_star(rows, part_of), f"{_EDGES}, root long"
+            )
+        )
+        if forest.where("node = label").isEmpty():
+            return forest.select("node", F.col("root").alias("label"))
+
+
+def least_reachable(first: np.ndarray, second: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For the nodes from 0 on, the smallest one that these edges lead to."""
+    labels = np.arange(n_nodes)
+    while len(first):
+        np.minimum.at(labels, np.maximum(first, second), np.minimum(first, second))
+        labels = _path_ends(labels)
+        apart = labels[first] != labels[second]
+        first, second = labels[first[apart]], labels[second[apart]]
+    return labels
+
+
+def _path_ends(pointers: np.ndarray) -> np.ndarray:
+    while not np.array_equal(further := pointers[pointers], pointers):
+        pointers = further
+    return pointers
+
+
+def _part_of(nodes, n_parts: int):
+    """The same for a column as for an array, although their remainders differ in sign."""
+    return (nodes % _MODULUS + _MODULUS) * _MULTIPLIER % _MODULUS % n_parts
+
+
+def _numbered(edges: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes in ascending order, and both ends of the distinct edges as places among them."""
+    ends = np.concatenate([edges[name].to_numpy() for name in ("node", "label")])
+    nodes, places = np.unique(ends, return_inverse=True)
+    pairs = np.sort(places[: len(edges)] << 32 | places[len(edges) :])
+    pairs = pairs[arrays.run_heads(pairs)]
+    return nodes, pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def _stars_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes, first, second = _numbered(batch)
+        roots = nodes[least_reachable(first, second, len(nodes))]
+        yield pa.record_batch({"node": nodes, "label": roots}).filter(nodes != roots)
 
 
-def _downward(edges: DataFrame, first: str, second: str) -> DataFrame:
-    ends = F.greatest(first, second).alias("node"), F.least(first, second).alias("label")
-    return edges.select(*ends).where("node > label").distinct()
+def _small_star(edges: pa.Table, part_of) -> pa.Table:
+    """Link each node to the least of its part and component, and that one to the very least."""
+    nodes, higher, lower = _numbered(edges)
+    roots, parts = least_reachable(higher, lower, len(nodes)), part_of(nodes)
+    _, firsts, cell = np.unique(roots << 32 | parts, return_index=True, return_inverse=True)
+    labels = nodes[firsts[cell]]
+    labels[firsts] = nodes[roots[firsts]]
+    return pa.table({"node": nodes, "label": labels}).filter(nodes != labels)
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    ends = edges.selectExpr("inline(array(struct(node, 1 AS up), struct(label AS node, 0 AS up)))")
-    counts = ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("edges"))
-    return counts.where("up > 0 AND edges > 1").isEmpty()
+def _large_star(edges: pa.Table, part_of) -> pa.Table:
+    """Of all edges of a part, return those that end in it, with the `root` that they lead down to.
+
+    Those from other parts are moved to that root. A loop is added if the part has not settled.
+    """
+    nodes, higher, lower = _numbered(edges)
+    is_own = part_of(nodes) == edges["part"][0].as_py()
+    leaves, arrives = is_own[higher], is_own[lower]
+    pointers = np.arange(len(nodes))
+    np.minimum.at(pointers, higher[leaves], lower[leaves])
+    forks = not arrays.run_heads(higher[leaves]).all()
+
+    higher, lower = higher[arrives], lower[arrives]
+    roots = _path_ends(pointers)[lower]
+    labels = np.where(is_own[higher], lower, roots)
+    loop = np.zeros(int(forks or (labels != lower).any()), np.int64)
+    columns = [nodes[np.append(column, loop)] for column in (higher, labels, roots)]
+    return pa.table(columns, ["node", "label", "root"])
 
 
 def components_within(
@@ -62,13 +138,13 @@ def components_within(
     That usually connects it. Whatever stays outside the group's main component is then compared
     with the whole group, tile by tile, so no link is lost.
     """
-    groups = members.groupBy("group").agg(
+    members = Groups(members, "group", "node").with_aggregates(
         F.ceil(F.sum("weight") / tile_weight).alias("tiles"),
         F.max_by("node", F.struct("rank", "node")).alias("pivot"),
     )
-    members = stage(members.join(groups, "group"))
-    own = F.array(F.pmod(F.xxhash64("node"), "tiles"))
-    tiles = F.when(F.col("node") == F.col("pivot"), _below("tiles")).otherwise(own)
+    members = stage(members.withColumn("own_tile", F.pmod(F.xxhash64("node"), "tiles")))
+    everywhere = F.sequence(F.lit(0), F.col("tiles") - 1)
+    tiles = F.when(F.col("node") == F.col("pivot"), everywhere).otherwise(F.array("own_tile"))
     seats = members.withColumn("tile", F.explode(tiles)).select(
         F.xxhash64("group", "tile").alias("tile"),
         "node",
@@ -76,7 +152,7 @@ def components_within(
         F.col("node").alias("label"),
         F.lit(_BOTH).alias("role"),
     )
-    labels = components(_links(seats, nodes, test))
+    labels = components(_links(seats.join(nodes, "node"), test))
 
     split = members.where("tiles > 1")
     if split.isEmpty():
@@ -84,69 +160,72 @@ def components_within(
     seats = stage(_seats_for_the_rest(split, labels, tile_weight))
     if seats.isEmpty():
         return labels
-    return components(_links(seats, nodes, test).union(labels))
+    return components(_links(seats.join(nodes, "node"), test).union(labels))
+
+
+def meeting(group: str, chunk: Column, partner: Column) -> tuple[Column, Column]:
+    """The `tile` in which two chunks of a group meet, and the `role` of the first one's rows."""
+    tile = F.xxhash64(group, F.least(chunk, partner), F.greatest(chunk, partner))
+    role = F.when(chunk < partner, ASKS).when(chunk > partner, IS_ASKED).otherwise(_BOTH)
+    return tile.alias("tile"), role.alias("role")
 
 
-def _below(count: Column | str) -> Column:
-    count = F.col(count) if isinstance(count, str) else count
-    return F.sequence(F.lit(0).cast("long"), count - 1)
+def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
+    """Rows that are sorted by `tile`, in batches that never split one, and where each one lies."""
+
+    def with_spans(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, list[slice]]:
+        cuts = [*np.flatnonzero(arrays.run_heads(rows["tile"].to_numpy())).tolist(), len(rows)]
+        return rows, list(map(slice, cuts, cuts[1:]))
+
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pa.concat_batches([rest, batch])
+        tiles = rows["tile"].to_numpy()
+        last = np.searchsorted(tiles, tiles[-1])
+        rest = rows.slice(last)
+        yield with_spans(rows.slice(0, last))
+    if rest is not None:
+        yield with_spans(rest)
 
 
 def _seats_for_the_rest(members: DataFrame, labels: DataFrame, tile_weight: int) -> DataFrame:
     """Tiles that bring each chunk outside a group's main component together with every chunk."""
     members = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    parts = members.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
-    groups = parts.groupBy("group").agg(
+    parts = members.groupBy("group", "tiles", "label").agg(F.sum("weight").alias("weight"))
+    groups = parts.groupBy("group", "tiles").agg(
         F.max_by("label", F.struct("weight", "label")).alias("main"),
         F.ceil(F.max("weight") / tile_weight).alias("inner"),
         F.ceil((F.sum("weight") - F.max("weight")) / tile_weight).alias("outer"),
     )
-    members = members.join(groups.where("outer > 0"), "group")
+    groups = groups.where("outer > 0").withColumn("own_tile", each_below(F.col("tiles")))
+    members = members.join(groups.drop("tiles"), ["group", "own_tile"])
 
     inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("node")
     is_main = F.col("label") == F.col("main")
     chunk = F.when(is_main, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    partners = _below(F.when(is_main, outer).otherwise(outer + inner))
-    seats = members.withColumn("chunk", chunk).withColumn("partner", F.explode(partners))
-    chunk, partner = F.col("chunk"), F.col("partner")
-    role = F.when(chunk < partner, _ASKS).when(chunk > partner, _IS_ASKED).otherwise(_BOTH)
-    tile = F.xxhash64("group", F.least(chunk, partner), F.greatest(chunk, partner))
-    return seats.select(tile.alias("tile"), "node", "rank", "label", role.alias("role"))
+    partners = each_below(F.when(is_main, outer).otherwise(outer + inner))
+    seats = members.withColumn("partner", partners)
+    return seats.select("node", "rank", "label", *meeting("group", chunk, F.col("partner")))
 
 
-def _links(seats: DataFrame, nodes: DataFrame, test: LinkTest) -> DataFrame:
+def _links(seats: DataFrame, test: LinkTest) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_tiles(batches):
-            tiles, roles, before = (rows[name].to_numpy() for name in ("tile", "role", "label"))
-            cuts = np.append(np.flatnonzero(arrays.run_heads(tiles)), len(tiles)).tolist()
+        for rows, tiles in whole_tiles(batches):
+            roles, before = rows["role"].to_numpy(), rows["label"].to_numpy()
             after = before.copy()
-            for start, end in zip(cuts, cuts[1:]):
-                _connect(after[start:end], roles[start:end], test(rows.slice(start, end - start)))
+            for tile in tiles:
+                _connect(after[tile], roles[tile], test(rows[tile]))
             moved = before != after
             yield pa.record_batch({"node": before[moved], "label": after[moved]})
 
-    rows = seats.join(nodes, "node").repartition("tile")
-    rows = rows.sortWithinPartitions("tile", "role", F.desc("rank"), "node")
-    return rows.mapInArrow(link, "node long, label long")
-
-
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same sorted rows, in batches that never split a tile."""
-    rest = None
-    for batch in batches:
-        rows = batch if rest is None else pa.concat_batches([rest, batch])
-        tiles = rows["tile"].to_numpy()
-        last = np.searchsorted(tiles, tiles[-1])
-        rest = rows.slice(last)
-        yield rows.slice(0, last)
-    if rest is not None:
-        yield rest
+    seats = seats.repartition("tile").sortWithinPartitions("tile", "role", F.desc("rank"), "node")
+    return seats.mapInArrow(link, _EDGES)
 
 
 def _connect(labels: np.ndarray, roles: np.ndarray, linked) -> None:
     """Give linked rows the least of their labels, in place."""
-    can_be_asked = roles & _IS_ASKED > 0
-    for one in np.flatnonzero(roles[:-1] & _ASKS).tolist():
+    can_be_asked = roles & IS_ASKED > 0
+    for one in np.flatnonzero(roles[:-1] & ASKS).tolist():
         differs = labels[one + 1 :] != labels[one]
         others = np.flatnonzero(differs & can_be_asked[one + 1 :]) + one + 1
         if not len(others):
