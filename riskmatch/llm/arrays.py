@@ -77,6 +77,14 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return heads
 
 
+def places_by_group(groups: np.ndarray, *order: np.ndarray) -> np.ndarray:
+    """Each row's place, from 0, among the rows of its group in the order of these columns."""
+    in_order = np.lexsort((*reversed(order), groups))
+    places = np.empty(len(groups), np.int64)
+    places[in_order] = np.arange(len(groups)) - np.searchsorted(groups[in_order], groups[in_order])
+    return places
+
+
 def portions(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Cut a row of stretches into spans of about `size` items, never inside a stretch."""
     cuts = np.flatnonzero(run_heads(offsets[:-1] // size)).tolist()
