@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmatch.llm.bit_sliced_search import top_k
+from riskmatch.llm.embedding_dedup import NearVectors
 from riskmatch.llm.language_id import LanguageProfiles
+from riskmatch.llm.lexical_search import LexicalIndex
 from riskmatch.llm.near_dedup import NearDuplicates
 from riskmatch.llm.packing import cut_pieces, pack
 from riskmatch.llm.piece_coding import PieceCoder
@@ -115,3 +117,14 @@ def repeated_bytes(spark: SparkSession, data_dir: str, depth: int = 200) -> Data
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """The documents that match each benchmark item best, which shows where items have leaked."""
+    index = LexicalIndex.build(table(spark, data_dir, "documents"))
+    return index.search(table(spark, data_dir, "benchmark"), k)
+
+
+def near_vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near duplicates under its label, and its group of them."""
+    return NearVectors().components(table(spark, data_dir, "embeddings"))
