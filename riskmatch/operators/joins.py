@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskmatch.operators.bloom import BloomFilter
 from riskmatch.operators.sketches import frequent_values
 from riskmatch.session import shuffle_partitions
 
@@ -121,7 +123,8 @@ class KeySelection:
 
     Spark does not push join keys into a scan. The keys are therefore summarised as a few
     ranges, which Parquet statistics and database indexes can use to skip all else. A batch of
-    checked size is also broadcast, so that what remains of the table is not shuffled.
+    checked size is also broadcast, so that what remains of the table is not shuffled. For a
+    larger batch, a Bloom filter of bounded size does nearly the same.
     """
 
     def __init__(self, batch: DataFrame, key: str = "id"):
@@ -146,8 +149,12 @@ class KeySelection:
             inside = (f"{self.key} BETWEEN {low}L AND {high}L" for low, high in self.ranges)
             table = table.where(" OR ".join(inside) or "false")
         if self.is_small:
-            table = table.join(F.broadcast(self.keys), self.key, "left_semi")
-        return table
+            return table.join(F.broadcast(self.keys), self.key, "left_semi")
+        return self._bloom_filter.sift(table)
+
+    @cached_property
+    def _bloom_filter(self) -> BloomFilter:
+        return BloomFilter(self.keys, self.key)
 
 
 def _cover(spans: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
