@@ -32,12 +32,19 @@ _TEXT = rf"""
         r'\G([^"]*+)"(?:({_CHARACTER}{{0,99}}+)"|{_CHARACTER}*+")', '$1"$2"'))
 """
 
+# Without variants, the parser passes over a value of the wrong type and keeps that of an earlier
+# member of the same name. So each member is preceded by one that sets its name to null.
+_CLEARING_TEXT = rf"""
+    regexp_replace({_TEXT},
+        r'\G((?:[^"]++|"{_CHARACTER}*+"(?!\s*+:))*+)("{_CHARACTER}*+")', '$1$2:null,$2')
+"""
+
 
-def _items(member_type: str, depth: int) -> str:
+def _items(text: str, member_type: str, depth: int) -> str:
     # `from_json` ignores whatever follows the first value. So the payload is parsed as the first
     # item of a list whose second item, the payload's own hash, shows that nothing was left over.
     return f"""from_json(
-        concat('[', {_TEXT}, ',{{"id":', xxhash64(payload), '}}]'),
+        concat('[', {text}, ',{{"id":', xxhash64(payload), '}}]'),
         'array<struct<id: {member_type}, client_id: {member_type}>>',
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
             'maxNumLen', '{_NO_LIMIT}', 'maxNestingDepth', '{depth}'))"""
@@ -51,11 +58,11 @@ _NEEDS_PARSING = "NOT _usual AND is_valid_utf8(string(payload))"
 
 # A variant keeps the JSON type, which tells 6 from "6" and from 6.0. It is built by recursion,
 # though, so a payload that may be nested too deeply for that is read again without variants.
-_ITEMS = f"if({_NEEDS_PARSING}, {_items('variant', _VARIANT_DEPTH)}, NULL)"
+_ITEMS = f"if({_NEEDS_PARSING}, {_items(_TEXT, 'variant', _VARIANT_DEPTH)}, NULL)"
 _DEEP_ITEMS = f"""
     if({_NEEDS_PARSING} AND length(payload) > {_VARIANT_DEPTH}
            AND ({_is_whole('_items')}) IS NOT TRUE,
-       {_items('bigint', _NO_LIMIT)}, NULL)
+       {_items(_CLEARING_TEXT, 'bigint', _NO_LIMIT)}, NULL)
 """
 
 _MEMBERS = f"""

@@ -133,6 +133,18 @@ def test_no_size_of_number_name_or_nesting_changes_a_verdict(spark):
     assert [found[payload.encode()] for payload in verdicts] == list(verdicts.values())
 
 
+def test_deep_nesting_changes_no_verdict_not_even_on_repeated_members(spark):
+    values = ["1", '"1"', "1.0", "null", "[1]", '{"id":3}', "true", "9" * 30]
+    bodies = [f'"id":{one},"client_id":2,"id" :{other}}}' for one in values for other in values]
+    bodies += [f'"id":1,"client_id":2,"x":"\\":","client_\\u0069d":{value}}}' for value in values]
+    bodies = [*map(str.encode, bodies), *(case[1:] for case in CASES if case and case[:2] == b'{"')]
+    deep = {body: b'{"n":' + b"[" * 1200 + b"]" * 1200 + b"," + body for body in bodies}
+    found = decoded(spark, deep.values())
+    assert {body: found[deep[body]] for body in deep} == {
+        body: by_the_standard(b"{" + body) for body in deep
+    }
+
+
 def test_every_message_is_either_an_event_or_malformed(spark):
     log, statuses = log_of(spark, CASES), [status for status, _, _ in CASES.values()]
     assert values(events(log), "seq") == [n for n, status in enumerate(statuses) if status == "ok"]
