@@ -31,11 +31,14 @@ RANGE_BYTES = 32 << 20
 # Only a job's latest write is ever repeated, so old tags can be forgotten.
 _TAGS_KEPT = 100
 _POINTER = "_table.json"
+_FREED = "_freed"
 
 
 class Table(Protocol):
     """What the jobs need from a keyed table. Repeating a write with the same `tag` is harmless."""
 
+    schema: StructType
+
     def create(self, rows: DataFrame) -> None:
         """Make the table with its first rows; it must not exist yet."""
 
@@ -73,6 +76,10 @@ class ParquetTable:
     A write makes new copies of the ranges that it touches. They appear in a single rename,
     together with a pointer to the folder of every range, so a reader sees all of a write or none.
     Reading is a plain scan, and costs the same however many writes came before.
+
+    A write without changes does nothing. The copies that this very object has made are deleted at
+    its second write after them, so a stream keeps at most twice its table on disk, and a reader
+    must finish within one further write. What earlier runs left is listed by `superseded`.
     """
 
     def __init__(
@@ -80,6 +87,8 @@ class ParquetTable:
     ):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
         self._seen = _Version()
+        # By version, the folders that this object wrote and has not deleted yet.
+        self._written: dict[int, set[str]] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> ParquetTable | None:
@@ -93,7 +102,7 @@ class ParquetTable:
     def start_from(self, source: str) -> ParquetTable:
         """Make a new table a working copy of plain Parquet data, which stays untouched."""
         if not self.exists():
-            self._commit(files.new_draft(self.path), _Version(1, source=source))
+            self._commit(files.new_draft(self.path), _Version(), _Version(1, source=source))
         return self
 
     def create(self, rows: DataFrame) -> None:
@@ -131,7 +140,8 @@ class ParquetTable:
         while tag not in (now := self._current()).tags:
             draft = files.write_draft(conform(rows, self.schema), self.path)
             number = now.number + 1
-            if self._commit(draft, _Version(number, [], [f"version={number}"], _with(now, tag))):
+            version = _Version(number, [], [f"version={number}"], _with(now, tag))
+            if self._commit(draft, now, version):
                 return
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
@@ -165,22 +175,34 @@ class ParquetTable:
             rows = rows.withColumn(DELETED, F.lit(False))
         self._change(conform(rows, schema_of(self.schema, **{DELETED: BOOLEAN})), swap, tag)
 
-    def superseded(self) -> list[str]:
-        """The old versions that hold no current range. Delete them only while no job runs."""
+    def free_superseded(self) -> None:
+        """Delete the old rows that this object wrote at once, even if somebody is reading them."""
         now = self._current()
-        in_use = {folder.partition("/")[0] for folder in now.folders if folder}
-        numbers = sorted(map(int, files.names(self.spark, self.path, "version=")))
-        old = (f"version={number}" for number in numbers if number < now.number)
-        return [f"{self.path}/{name}" for name in old if name not in in_use]
+        self._free(now.number, set(now.folders))
+
+    def superseded(self) -> list[str]:
+        """The folders with old or uncommitted rows. Delete them only while no job runs."""
+        in_use, found = set(self._current().folders), []
+        for name in files.names(self.spark, self.path):
+            entries = files.names(self.spark, f"{self.path}/{name}")
+            ranges = {f"{name}/{entry}" for entry in entries if entry.startswith("range=")}
+            if ranges & in_use:
+                found += sorted(ranges - in_use)
+            elif name not in in_use and set(entries) - {_POINTER, _FREED, "_SUCCESS"}:
+                found.append(name)
+        return [f"{self.path}/{name}" for name in found]
 
     def _change(self, changes: DataFrame, apply: Callable[..., DataFrame], tag: str | None) -> None:
         """Rewrite the touched ranges, and do so again if another job wrote meanwhile."""
         key = self.keys[0]
         while tag not in (now := self._current()).tags:
-            touched = [0]
             if now.cuts:
                 places = with_range(changes.select(key), key, now.cuts, "range").select("range")
                 touched = [row.range for row in places.fillna(0).distinct().collect()]
+            else:
+                touched = [] if now.number and changes.isEmpty() else [0]
+            if not touched:
+                return
             cuts = sorted({*now.cuts, *self._further_cuts(now, touched)})
             rows = apply(self._scan(now, touched), changes).select(self.schema.names)
 
@@ -197,7 +219,7 @@ class ParquetTable:
             lows = [-math.inf, *now.cuts]
             kept = dict(zip(lows, now.folders)) | {lows[place]: None for place in touched}
             folders = [written.get(n, kept.get(low)) for n, low in enumerate([-math.inf, *cuts])]
-            if self._commit(draft, _Version(number, cuts, folders, _with(now, tag))):
+            if self._commit(draft, now, _Version(number, cuts, folders, _with(now, tag))):
                 return
 
     def _further_cuts(self, now: _Version, touched: Sequence[int]) -> list[float]:
@@ -221,7 +243,7 @@ class ParquetTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths).select(self.schema.names)
 
-    def _commit(self, draft: str, version: _Version) -> bool:
+    def _commit(self, draft: str, previous: _Version, version: _Version) -> bool:
         pointer = {"schema": self.schema.jsonValue(), "keys": self.keys, "version": asdict(version)}
         files.write_text(self.spark, f"{draft}/{_POINTER}", json.dumps(pointer))
         folder = f"{self.path}/version={version.number}"
@@ -230,8 +252,25 @@ class ParquetTable:
             return False
         self._seen = version
         _log.info("wrote %s", folder)
+        self._written[version.number] = set(version.folders) - {None, *previous.folders}
+        self._free(previous.number, {*previous.folders, *version.folders})
         return True
 
+    def _free(self, before: int, needed: set[str | None]) -> None:
+        """Delete the folders that this object wrote before a version, except those still needed."""
+        for number in [number for number in self._written if number < before]:
+            version, folders = f"{self.path}/version={number}", self._written[number]
+            if folders & needed:
+                unused = [f"{self.path}/{folder}" for folder in folders - needed]
+                folders &= needed
+            else:
+                unused = [f"{version}/{name}" for name in files.names(self.spark, version)]
+                # The number stays taken, or a slow writer could commit under it unnoticed.
+                files.write_text(self.spark, f"{version}/{_FREED}", "")
+                del self._written[number]
+            for path in unused:
+                files.remove_own(self.spark, path)
+
     def _current(self) -> _Version:
         """The newest version. The folder is listed only if the last one seen is out of date."""
         seen = self._seen
@@ -252,6 +291,12 @@ def _pointer(spark: SparkSession, version_folder: str) -> dict:
     return json.loads(files.read_text(spark, f"{version_folder}/{_POINTER}"))
 
 
+def delete_keys(table: Table, keys: DataFrame, tag: str | None = None) -> None:
+    """Remove every row whose key is among `keys`, in one write."""
+    blanks = no_rows(keys.sparkSession, table.schema).unionByName(keys, allowMissingColumns=True)
+    table.merge(blanks.withColumn(DELETED, F.lit(True)), tag)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows at `path`, be it a `ParquetTable` or plain Parquet data."""
     table = ParquetTable.open(spark, path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from functools import partial
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -16,7 +17,7 @@ from riskmatch.schemas import BOOLEAN, DOUBLE, INT, LONG, schema_of
 from riskmatch.session import concurrently
 from riskmatch.sources import tables
 from riskmatch.sources.database import JdbcTable, run_in_transaction
-from riskmatch.sources.tables import ParquetTable, read_table, write_table
+from riskmatch.sources.tables import ParquetTable, delete_keys, read_table, write_table
 from tests.samples import frame, values
 
 SCHEMA = schema_of(id=LONG, age=INT, risk=DOUBLE)
@@ -177,3 +178,39 @@ def test_any_series_of_writes_ends_like_a_dictionary(spark, parquet, monkeypatch
             table.update(rows(spark, *((id, *fresh.values()) for id in ids)).select("id", kind))
             expected |= {id: expected[id] | {kind: fresh[kind]} for id in ids if id in expected}
     assert content(parquet) == [(id, *expected[id].values()) for id in sorted(expected)]
+
+
+@pytest.mark.parametrize("range_bytes", [1 << 30, 100_000])
+def test_scattered_writes_keep_twice_the_table_on_disk(spark, tmp_path, monkeypatch, range_bytes):
+    def size(files) -> int:
+        return sum(Path(file).stat().st_size for file in files)
+
+    monkeypatch.setattr(tables, "RANGE_BYTES", range_bytes)
+    table = ParquetTable(spark, str(tmp_path), SCHEMA)
+    table.create(spark.range(40_000).selectExpr("id", "0 AS age", "rand(0) AS risk"))
+    for step in range(1, 21):
+        table.update(spark.range(step, 40_000 // (1 + step % 2), 1000).selectExpr("id", "1 AS age"))
+    current = [file.removeprefix("file:") for file in table.read().inputFiles()]
+    assert size(tmp_path.rglob("*.parquet")) < 2.05 * size(current)
+    assert read_table(spark, str(tmp_path)).where("age = 1").count() == 600
+
+
+def test_a_write_without_changes_writes_nothing(spark, parquet, tmp_path):
+    before = set(tmp_path.rglob("*"))
+    for write in (parquet.append, parquet.update, parquet.merge):
+        write(rows(spark), tag="idle")
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_a_job_frees_only_its_own_versions_and_a_slow_one_still_catches_up(spark, parquet):
+    other = ParquetTable(spark, parquet.path, SCHEMA)
+    for id in (3, 4, 5):
+        other.append(rows(spark, (id, 0, 0.0)))
+    assert other.superseded() == [f"{parquet.path}/version={number}" for number in (1, 3)]
+    parquet.append(rows(spark, (6, 0, 0.0)))
+    assert values(other.read(), "id") == [1, 2, 3, 4, 5, 6, 2**40]
+
+
+def test_rows_are_deleted_by_their_keys(spark, table):
+    delete_keys(table, rows(spark, (2,), (7,), id=LONG))
+    assert content(table) == FIRST[::2]
