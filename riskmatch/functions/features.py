@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskmatch.schemas import PROFILE
 
-# The Box-Cox exponents that the risk models were trained with.
+# The Box-Cox exponents that the ready-made risk models were trained with.
 INCOME_EXPONENT = 0.3026418664067109
 WEALTH_EXPONENT = 0.1336735055366279
 
@@ -28,6 +29,35 @@ INPUT_NAMES = (
 )
 
 
+@dataclass(frozen=True)
+class Transforms:
+    """How a model's amounts are transformed. The defaults are those of the ready-made models.
+
+    An income of 0 counts as `zero_income`, since only a positive exponent can transform 0 itself.
+    With an `input_limit`, no input is larger than that in size, so no exponent causes an overflow.
+    """
+
+    income_exponent: float = INCOME_EXPONENT
+    wealth_exponent: float = WEALTH_EXPONENT
+    zero_income: float = 0.0
+    input_limit: float | None = None
+
+    def __post_init__(self):
+        if not math.isfinite(self.income_exponent + self.wealth_exponent + self.zero_income):
+            raise ValueError("exponents and the stand-in for zero income must be finite")
+        if self.zero_income < 0 or self.zero_income == 0 and self.income_exponent <= 0:
+            raise ValueError("this income exponent needs a stand-in above 0 for zero income")
+
+    def limited(self, value: Column) -> Column:
+        if self.input_limit is None:
+            return value
+        at_limit = F.signum(value) * self.input_limit
+        return F.when(F.abs(value) > self.input_limit, at_limit).otherwise(value)
+
+
+READY_MADE = Transforms()
+
+
 def is_finite(value: Column | str) -> Column:
     """False for infinities and for NaN, which Spark sorts above them; null for null."""
     return F.abs(value) < math.inf
@@ -52,7 +82,9 @@ def log_interaction(weight: Column, amount: Column) -> Column:
     return weight * F.ln(amount)
 
 
-def derived_features(wealth: Column | None = None) -> dict[str, Column]:
+def derived_features(
+    transforms: Transforms = READY_MADE, wealth: Column | None = None
+) -> dict[str, Column]:
     """The three computed inputs, each null where a value that it uses is out of its domain.
 
     The financial status uses raw wealth, not its transform. Pass `wealth` to derive the
@@ -60,19 +92,25 @@ def derived_features(wealth: Column | None = None) -> dict[str, Column]:
     """
     income = F.col("income")
     wealth = F.col("wealth") if wealth is None else wealth
+    if transforms.zero_income:
+        income = F.when(income == 0, transforms.zero_income).otherwise(income)
     income = F.when((income >= 0) & (income < math.inf), income)
     wealth = F.when((wealth > 0) & (wealth < math.inf), wealth)
     return {
         "financial_status": log_interaction(finite_or_null("financial_education"), wealth),
-        "income_bc": box_cox(income, INCOME_EXPONENT),
-        "wealth_bc": box_cox(wealth, WEALTH_EXPONENT),
+        "income_bc": transforms.limited(box_cox(income, transforms.income_exponent)),
+        "wealth_bc": transforms.limited(box_cox(wealth, transforms.wealth_exponent)),
     }
 
 
-def model_inputs(wealth: Column | None = None) -> list[Column]:
+def model_inputs(transforms: Transforms = READY_MADE, wealth: Column | None = None) -> list[Column]:
     """The nine unscaled inputs in slot order. A request is scorable if all of them are finite."""
-    derived = derived_features(wealth)
-    return [derived[name] if name in derived else F.col(name) for name in INPUT_NAMES]
+    inputs = derived_features(transforms, wealth)
+    inputs = {name: inputs[name] if name in inputs else F.col(name) for name in INPUT_NAMES}
+    if transforms.input_limit is not None:
+        for name in ("financial_education", "financial_status"):
+            inputs[name] = transforms.limited(finite_or_null(inputs[name]))
+    return list(inputs.values())
 
 
 def scale(
@@ -85,22 +123,30 @@ def scale(
     ]
 
 
-def profile_fault() -> Column:
-    """Why a profile cannot be scored, as (reason, bad_column); null if nothing is wrong.
+def value_faults(name: str) -> dict[str, str]:
+    """For a profile column, the SQL test for each kind of fault, in the order that they apply.
+
+    Implausible but usable values, such as an age of 130, are no fault.
+    """
+    tests = {"missing": f"{name} IS NULL"}
+    if PROFILE[name].dataType.typeName() == "double":
+        tests["not_finite"] = f"abs({name}) >= double('inf')"
+    if out_of_domain := {"income": "income < 0", "wealth": "wealth <= 0"}.get(name):
+        tests["out_of_domain"] = out_of_domain
+    return tests
+
+
+def why_unscored() -> Column:
+    """For a request that got no score, (reason, bad_column). The first faulty column decides.
 
-    The first faulty column decides. Implausible but usable values, such as an age of 130, are
-    no fault.
+    If the profile has no fault, the financial status or else the score itself has overflowed.
     """
-    out_of_domain = {"income": "income < 0", "wealth": "wealth <= 0"}
-    checks = []
-    for field in PROFILE.fields:
-        tests = {"missing": f"{field.name} IS NULL"}
-        if field.dataType.typeName() == "double":
-            tests["not_finite"] = f"abs({field.name}) >= double('inf')"
-        if field.name in out_of_domain:
-            tests["out_of_domain"] = out_of_domain[field.name]
-        checks += [
-            f"WHEN {test} THEN named_struct('reason', '{reason}', 'bad_column', '{field.name}')"
-            for reason, test in tests.items()
-        ]
-    return F.expr(f"CASE {' '.join(checks)} END")
+    checks = [(name, *fault) for name in PROFILE.names for fault in value_faults(name).items()]
+    status_overflows = "abs(financial_education * ln(wealth)) >= double('inf')"
+    checks += [("financial_status", "overflow", status_overflows)]
+    checks += [("risk_propensity", "overflow", "true")]
+    cases = (
+        f"WHEN {test} THEN named_struct('reason', '{reason}', 'bad_column', '{name}')"
+        for name, reason, test in checks
+    )
+    return F.expr(f"CASE {' '.join(cases)} END")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from riskmatch.functions.features import finite_or_null
+from riskmatch.functions.features import READY_MADE, Transforms, finite_or_null, model_inputs
 from riskmatch.sources import files
 
 # Maps a matrix with one row per request to another such matrix.
@@ -76,8 +76,9 @@ class ModelFiles:
         model_path: str,
         scaler_path: str | None = None,
         loaders: dict[str, Loader] | None = None,
+        transforms: Transforms = READY_MADE,
     ):
-        self.name = PurePosixPath(model_path).stem
+        self.name, self.transforms = PurePosixPath(model_path).stem, transforms
         loaders = LOADERS | (loaders or {})
         steps = []
         for path, method in ((scaler_path, "transform"), (model_path, "predict")):
@@ -93,6 +94,9 @@ class ModelFiles:
     def label(self) -> Column:
         return F.lit(self.name)
 
+    def inputs(self) -> list[Column]:
+        return model_inputs(self.transforms)
+
     def score(self, inputs: Sequence[Column]) -> Column:
         return finite_or_null(self._predict(*(value.cast("double") for value in inputs)))
 

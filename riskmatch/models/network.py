@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskmatch.functions.features import INPUT_NAMES, scale
+from riskmatch.functions.features import INPUT_NAMES, READY_MADE, Transforms, model_inputs, scale
 
 N_INPUTS = len(INPUT_NAMES)
 
@@ -28,6 +28,9 @@ _BLOCK_ROWS = 2048
 class Scorer(Protocol):
     """Anything that turns the nine model inputs into a risk."""
 
+    def inputs(self) -> list[Column]:
+        """The unscaled inputs of a request, transformed as this model expects them."""
+
     def score(self, inputs: Sequence[Column]) -> Column:
         """The risk, or null where an input or the risk itself is not finite."""
 
@@ -77,7 +80,7 @@ class Layer:
 
 @dataclass(frozen=True, eq=False)
 class RiskModel:
-    """A scaler and network whose sizes have been checked. The score is the first output.
+    """Transforms, a scaler and a network that were fitted together. The score is the first output.
 
     The network runs in NumPy: written as column expressions, even a small one exceeds the
     method size that the JVM compiles, and scores several times more slowly.
@@ -86,6 +89,7 @@ class RiskModel:
     name: str
     scaler: Scaler
     layers: tuple[Layer, ...]
+    transforms: Transforms = READY_MADE
 
     def __post_init__(self):
         def require(condition: bool, problem: str) -> None:
@@ -109,6 +113,9 @@ class RiskModel:
     def label(self) -> Column:
         return F.lit(self.name)
 
+    def inputs(self, wealth: Column | None = None) -> list[Column]:
+        return model_inputs(self.transforms, wealth)
+
     def score(self, inputs: Sequence[Column]) -> Column:
         return self.scoring_udf()(*inputs)
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict, fields
 from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskmatch.functions.features import Transforms
 from riskmatch.models.network import Layer, RiskModel, Scaler
 from riskmatch.schemas import RISK_MODELS, few_rows
 
@@ -20,12 +22,12 @@ def load_model(models: DataFrame, name: str = LIVE) -> RiskModel:
     found = models.where(F.col("model_name") == name).take(2)
     if len(found) != 1:
         raise ValueError(f"expected one model named {name!r}, found {'more' if found else 'none'}")
-    return from_record(found[0])
+    return from_record(found[0].asDict())
 
 
 def load_models(models: DataFrame) -> dict[str, RiskModel]:
     """Every stored model, by name."""
-    return {row.model_name: from_record(row) for row in models.toLocalIterator()}
+    return {row.model_name: from_record(row.asDict()) for row in models.toLocalIterator()}
 
 
 def from_record(record: Mapping[str, Any]) -> RiskModel:
@@ -37,7 +39,9 @@ def from_record(record: Mapping[str, Any]) -> RiskModel:
         for layer in record["layers"]
     )
     scaler = Scaler(numbers(record["centers"]), numbers(record["scales"]))
-    return RiskModel(record["model_name"], scaler, layers)
+    stated = {field.name: record.get(field.name) for field in fields(Transforms)}
+    transforms = Transforms(**{name: value for name, value in stated.items() if value is not None})
+    return RiskModel(record["model_name"], scaler, layers, transforms)
 
 
 def to_record(model: RiskModel) -> dict[str, Any]:
@@ -54,6 +58,7 @@ def to_record(model: RiskModel) -> dict[str, Any]:
         "centers": model.scaler.centers.tolist(),
         "scales": model.scaler.scales.tolist(),
         "layers": layers,
+        **asdict(model.transforms),
     }
 
 

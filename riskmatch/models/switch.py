@@ -27,6 +27,9 @@ class ModelSwitch:
     def label(self) -> Column:
         return self._choose(self.before.label(), self.after.label())
 
+    def inputs(self) -> list[Column]:
+        return list(map(self._choose, self.before.inputs(), self.after.inputs()))
+
     def score(self, inputs: Sequence[Column]) -> Column:
         # Spark calls both models for every row, but neither works on a row with a null input.
         first, *others = inputs

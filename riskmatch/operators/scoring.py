@@ -7,26 +7,39 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmatch.functions.features import INPUT_NAMES, model_inputs, profile_fault
-from riskmatch.models.network import Scaler, Scorer
+from riskmatch.functions.features import (
+    INPUT_NAMES,
+    READY_MADE,
+    Transforms,
+    derived_features,
+    model_inputs,
+    why_unscored,
+)
+from riskmatch.models.network import RiskModel, Scaler, Scorer
 from riskmatch.operators.evaluation import with_costly_columns
 
 SCORE = "risk_propensity"
 SLOTS = tuple(f"slot_{slot}" for slot in range(len(INPUT_NAMES)))
 
 
-def with_inputs(requests: DataFrame, scaler: Scaler | None = None) -> DataFrame:
+def with_inputs(
+    requests: DataFrame, scaler: Scaler | None = None, transforms: Transforms = READY_MADE
+) -> DataFrame:
     """The scorable requests with their inputs as `slot_0` to `slot_8`, scaled if asked."""
-    inputs = model_inputs()
+    inputs = model_inputs(transforms)
     inputs = scaler.columns(inputs) if scaler else [value.cast("double") for value in inputs]
     rows = with_costly_columns(requests, dict(zip(SLOTS, inputs)))
     return rows.where(" AND ".join(f"abs({slot}) < double('inf')" for slot in SLOTS))
 
 
+def with_scaled_inputs(requests: DataFrame, model: RiskModel) -> DataFrame:
+    """`with_inputs`, exactly as a model's network is fed them."""
+    return with_inputs(requests, model.scaler, model.transforms)
+
+
 def with_scores(requests: DataFrame, models: Mapping[str, Scorer]) -> DataFrame:
     """All requests, with one score column per model; null where a request is not scorable."""
-    inputs = model_inputs()
-    scores = {name: model.score(inputs) for name, model in models.items()}
+    scores = {name: model.score(model.inputs()) for name, model in models.items()}
     return with_costly_columns(requests, scores)
 
 
@@ -41,12 +54,8 @@ def assess(requests: DataFrame, model: Scorer) -> DataFrame:
     Sets `risk_propensity` and `financial_status` anew. Where the request cannot be scored,
     `reason` and `bad_column` say why.
     """
-    inputs = model_inputs()
-    figures = {SCORE: model.score(inputs), "financial_status": inputs[-1]}
+    status = derived_features()["financial_status"]
+    figures = {SCORE: model.score(model.inputs()), "financial_status": status}
     scored = with_costly_columns(requests, figures)
-    unscored = F.expr(f"{SCORE} IS NULL")
-    return scored.withColumn("_fault", F.when(unscored, profile_fault())).selectExpr(
-        *scored.columns,
-        f"if({SCORE} IS NULL, coalesce(_fault.reason, 'overflow'), NULL) AS reason",
-        "_fault.bad_column",
-    )
+    fault = F.when(F.col(SCORE).isNull(), why_unscored())
+    return scored.withColumn("_fault", fault).selectExpr(*scored.columns, "_fault.*")

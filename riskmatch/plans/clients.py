@@ -10,7 +10,7 @@ from riskmatch.models.segments import assign_segments
 from riskmatch.operators.matching import Catalogue
 from riskmatch.operators.ordered import cut_points, with_previous
 from riskmatch.operators.per_key import latest_per_key
-from riskmatch.operators.scoring import SCORE, SLOTS, score, with_inputs
+from riskmatch.operators.scoring import SCORE, SLOTS, score, with_scaled_inputs
 from riskmatch.operators.sketches import frequent_values
 from riskmatch.schemas import PROFILE
 from riskmatch.session import concurrently
@@ -123,6 +123,6 @@ def client_segments(spark: SparkSession, data_dir: str, n_segments: int = 4) ->
     to the group's mean marks a client who fits none of them well.
     """
     data = Dataset(spark, data_dir)
-    points = with_inputs(data["needs"], data.model().scaler).select("client_id", "id", *SLOTS)
+    points = with_scaled_inputs(data["needs"], data.model()).select("client_id", "id", *SLOTS)
     segmented = assign_segments(latest_per_key(points, ["client_id"], "id"), SLOTS, n_segments)
     return segmented.select("client_id", "id", "segment", "distance")

@@ -9,13 +9,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmatch.functions.features import is_assessed
+from riskmatch.functions.features import READY_MADE, Transforms, is_assessed
 from riskmatch.models import scalers, store
 from riskmatch.models.box_cox import fit_exponents
 from riskmatch.models.linear import fit_logistic, fit_ridge
 from riskmatch.models.network import RiskModel
 from riskmatch.models.training import Design, LabelledRows, best_design
-from riskmatch.operators.scoring import SCORE, SLOTS, score, with_inputs
+from riskmatch.operators.scoring import SCORE, SLOTS, score, with_inputs, with_scaled_inputs
 from riskmatch.plans.monitoring import model_errors
 from riskmatch.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, few_rows, schema_of
 from riskmatch.session import concurrently
@@ -41,8 +41,9 @@ def is_held_out() -> Column:
     return F.col("client_id") % 5 == 0
 
 
-def labelled_inputs(needs: DataFrame) -> DataFrame:
-    return with_inputs(needs.where(is_assessed())).withColumnRenamed(SCORE, "label")
+def labelled_inputs(needs: DataFrame, transforms: Transforms = READY_MADE) -> DataFrame:
+    inputs = with_inputs(needs.where(is_assessed()), transforms=transforms)
+    return inputs.withColumnRenamed(SCORE, "label")
 
 
 def save_model(spark: SparkSession, model: RiskModel, output: str) -> RiskModel:
@@ -118,7 +119,7 @@ def fit_linear_risk(spark: SparkSession, data_dir: str, penalty: float = 1.0) ->
     Its weights can be read and explained, and a network is only worth having if it does better.
     """
     data = Dataset(spark, data_dir)
-    rows = with_inputs(data["needs"].where(is_assessed()), data.model().scaler)
+    rows = with_scaled_inputs(data["needs"].where(is_assessed()), data.model())
     fit = fit_ridge(rows, SLOTS, SCORE, penalty)
     records = [
         {"slot": slot, "coefficient": coefficient, "n_rows": fit.n_rows}

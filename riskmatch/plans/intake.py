@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmatch.functions.features import profile_fault
+from riskmatch.functions.features import why_unscored
+from riskmatch.models.network import Scorer
 from riskmatch.operators.dump_lines import parse_lines
 from riskmatch.operators.events import OK
 from riskmatch.operators.ordered import with_consecutive_ids
 from riskmatch.operators.per_key import latest_per_key
+from riskmatch.operators.scoring import with_scores
 from riskmatch.schemas import FORMS, LONG, NEEDS, STRING, conform, no_rows, schema_of
 from riskmatch.session import concurrently
 from riskmatch.sources.dataset import Dataset
@@ -90,13 +92,14 @@ def merge_dump(lines: DataFrame, needs: Table, output: str) -> DataFrame:
     return changes.select("id", "origin")
 
 
-def split_by_validity(needs: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
+def split_by_validity(needs: DataFrame, model: Scorer, output: str) -> tuple[DataFrame, DataFrame]:
     """Store the scorable requests and the rejects with their reason, and return both as stored."""
-    checked = needs.withColumn("fault", profile_fault())
+    checked = stage(with_scores(needs, {"_score": model}))
+    rejects = checked.where("_score IS NULL").withColumn("fault", why_unscored())
     return write_tables(
         output,
-        accepted=checked.where("fault IS NULL").drop("fault"),
-        rejected_requests=checked.where("fault IS NOT NULL").select(*needs.columns, "fault.*"),
+        accepted=checked.where("_score IS NOT NULL").drop("_score"),
+        rejected_requests=rejects.select(*needs.columns, "fault.*"),
     )
 
 
@@ -141,10 +144,11 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the model can score each request, and if not, the column and the reason.
 
     Both kinds of row are stored, so that the rejects can go back to whoever filed them. The
-    `verdict` is 'ok', 'missing', 'not_finite' or 'out_of_domain'.
+    `verdict` is 'ok', 'missing', 'not_finite', 'out_of_domain' or, where a sound profile gives a
+    financial status or a score that is not finite, 'overflow'.
     """
-    needs = Dataset(spark, data_dir)["needs"]
-    accepted, rejects = split_by_validity(needs, work_folder(spark, "validation"))
+    data, folder = Dataset(spark, data_dir), work_folder(spark, "validation")
+    accepted, rejects = split_by_validity(data["needs"], data.model(), folder)
     good = accepted.select("id", F.lit(OK).alias("verdict"))
     bad = rejects.select("id", F.col("reason").alias("verdict"), "bad_column")
     return good.unionByName(bad, allowMissingColumns=True)

@@ -8,14 +8,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmatch.functions.features import INPUT_NAMES, is_assessed, is_finite, model_inputs
+from riskmatch.functions.features import INPUT_NAMES, is_assessed, is_finite
 from riskmatch.functions.suitability import age_band, risk_band
 from riskmatch.models.network import RiskModel
 from riskmatch.models.store import CANDIDATE, LIVE, load_models
 from riskmatch.operators.changes import latest_scores
 from riskmatch.operators.evaluation import with_costly_columns
 from riskmatch.operators.matching import Catalogue
-from riskmatch.operators.scoring import SCORE, SLOTS, score, with_inputs, with_scores
+from riskmatch.operators.scoring import (
+    SCORE,
+    SLOTS,
+    score,
+    with_inputs,
+    with_scaled_inputs,
+    with_scores,
+)
 from riskmatch.operators.sketches import estimated_quantiles
 from riskmatch.sources.dataset import Dataset
 
@@ -159,7 +166,8 @@ def gender_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     request is scored again with only that input swapped.
     """
     data = Dataset(spark, data_dir)
-    model, catalogue, inputs = data.model(), Catalogue(data["products"]), model_inputs()
+    model, catalogue = data.model(), Catalogue(data["products"])
+    inputs = model.inputs()
     swapped = [1 - value if name == "gender" else value for name, value in zip(INPUT_NAMES, inputs)]
     scores = {SCORE: model.score(inputs), "swapped": model.score(swapped)}
     rows = with_costly_columns(data["needs"].where("gender IN (0, 1)"), scores)
@@ -185,7 +193,7 @@ def wealth_shock_advice(
     data = Dataset(spark, data_dir)
     model, catalogue, drops = data.model(), Catalogue(data["products"]), (0, *drops)
     scores = {
-        f"risk_{drop}": model.score(model_inputs(F.col("wealth") * ((100 - drop) / 100)))
+        f"risk_{drop}": model.score(model.inputs(F.col("wealth") * ((100 - drop) / 100)))
         for drop in drops
     }
     rows = with_costly_columns(data["needs"], scores).where("risk_0 IS NOT NULL")
@@ -213,11 +221,11 @@ def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     thumb, a `psi` under 0.1 is stable and one over 0.25 calls for retraining.
     """
     data = Dataset(spark, data_dir)
-    scaler = data.model().scaler
+    model = data.model()
 
     def histogram(requests: DataFrame, side: str) -> DataFrame:
         slots = F.posexplode(F.array(*SLOTS)).alias("slot", "z")
-        values = with_inputs(requests, scaler).select(slots)
+        values = with_scaled_inputs(requests, model).select(slots)
         # The edges -1.75, -1.25, ... 1.75 are the odd quarters, and quarters are exact in binary.
         quarters = F.floor(F.least(F.greatest(F.col("z") * 4, F.lit(-9)), F.lit(7)))
         return values.groupBy("slot", F.floor((quarters + 9) / 2).alias("bin")).agg(

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmatch.functions.features import derived_features, is_finite, model_inputs
+from riskmatch.functions.features import derived_features, is_finite
 from riskmatch.models.external import ModelFiles, unpack_files
 from riskmatch.models.network import RiskModel, Scorer
 from riskmatch.operators.advice import WRITTEN_BACK
 from riskmatch.operators.changes import latest_scores
 from riskmatch.operators.evaluation import with_costly_columns
 from riskmatch.operators.joins import join_skewed
-from riskmatch.operators.scoring import SCORE, SLOTS, assess, score, with_inputs
+from riskmatch.operators.scoring import SCORE, SLOTS, assess, score, with_scaled_inputs
 from riskmatch.session import concurrently
+from riskmatch.sources.buckets import Buckets
 from riskmatch.sources.dataset import Dataset
 from riskmatch.sources.files import stage, work_folder
 from riskmatch.sources.tables import Table, write_table
@@ -63,6 +64,20 @@ def apply_updates(updates: DataFrame, needs: Table, output: str) -> None:
     concurrently(updates.sparkSession, quarantine, lambda: needs.update(winners))
 
 
+def attach_scores(needs: DataFrame, scores: DataFrame) -> DataFrame:
+    """Requests beside outside scores, one per id, with the `side` or sides that have the id."""
+    stored = needs.select("id", "client_id", F.col(SCORE).alias("stored_risk"))
+    outside = scores.select("id", "update_no", F.col(SCORE).alias("outside_risk"))
+    side = (
+        F.when(F.col("update_no").isNull(), "request_only")
+        .when(F.col("client_id").isNull(), "score_only")
+        .otherwise("both")
+    )
+    return stored.join(outside, "id", "full_outer").select(
+        "id", side.alias("side"), "client_id", "stored_risk", "update_no", "outside_risk"
+    )
+
+
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's financial status and Box-Cox transformed income and wealth.
 
@@ -79,7 +94,7 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     This is exactly what the network is fed, which helps in checking it against another runtime.
     """
     data = Dataset(spark, data_dir)
-    scaled = with_inputs(data["needs"], data.model().scaler)
+    scaled = with_scaled_inputs(data["needs"], data.model())
     return scaled.select("id", F.array(*SLOTS).alias("scaled"))
 
 
@@ -117,8 +132,9 @@ def quote_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     A quote stores nothing and uses no quota, so it can be given before a form is accepted.
     """
     data = Dataset(spark, data_dir)
-    register_scorer(spark, data.model())
-    quote = F.call_function(SQL_SCORER, *model_inputs())
+    model = data.model()
+    register_scorer(spark, model)
+    quote = F.call_function(SQL_SCORER, *model.inputs())
     forms = data["new_requests"].dropDuplicates(["form_no"])
     return forms.select("form_no", "client_id", quote.alias(SCORE))
 
@@ -130,7 +146,8 @@ def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     its scaler's center; `main_slot` is the one that moves the score furthest.
     """
     data = Dataset(spark, data_dir)
-    model, inputs = data.model(), model_inputs()
+    model = data.model()
+    inputs = model.inputs()
     scores = {SCORE: model.score(inputs), "score_without": model.scores_without_each(inputs)}
     shifts = F.array(*(F.abs(F.col("score_without")[n] - F.col(SCORE)) for n in range(len(SLOTS))))
     main_slot = F.array_position(shifts, F.array_max(shifts)).cast("int") - 1
@@ -148,18 +165,23 @@ def attach_outside_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     unknown here ('score_only').
     """
     data = Dataset(spark, data_dir)
-    stored = data["needs"].select("id", "client_id", F.col(SCORE).alias("stored_risk"))
-    outside = latest_scores(data["outside_scores"]).select(
-        "id", "update_no", F.col(SCORE).alias("outside_risk")
-    )
-    side = (
-        F.when(F.col("update_no").isNull(), "request_only")
-        .when(F.col("client_id").isNull(), "score_only")
-        .otherwise("both")
-    )
-    return stored.join(outside, "id", "full_outer").select(
-        "id", side.alias("side"), "client_id", "stored_risk", "update_no", "outside_risk"
-    )
+    return attach_scores(data["needs"], latest_scores(data["outside_scores"]))
+
+
+def attach_scores_by_bucket(
+    spark: SparkSession, data_dir: str, buckets: str | None = None
+) -> DataFrame:
+    """Attach the outside scores to a bucketed copy of the requests, which is not shuffled for it.
+
+    Scores arrive far more often than the request table is rebuilt. Given the `buckets` that the
+    command `bucket` wrote, each delivery costs only its own shuffle. Otherwise they are made first.
+    """
+    data = Dataset(spark, data_dir)
+    if buckets is None:
+        needs = Buckets.write(data["needs"], work_folder(spark, "buckets"))
+    else:
+        needs = Buckets.open(spark, buckets)
+    return attach_scores(needs.rows, needs.align(latest_scores(data["outside_scores"])))
 
 
 def apply_score_updates(spark: SparkSession, data_dir: str) -> DataFrame:

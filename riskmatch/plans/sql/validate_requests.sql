@@ -1,17 +1,11 @@
-WITH checks AS (
-    SELECT id, unnest(range(8)) AS position,
-           unnest(['age', 'gender', 'family_members', 'financial_education', 'income', 'wealth',
-                   'income_investment', 'accumulation_investment']) AS name,
-           unnest([age, gender, family_members, financial_education, income, wealth,
-                   income_investment, accumulation_investment]) AS value
-    FROM needs
-),
-faults AS (
-    SELECT *, CASE WHEN value IS NULL THEN 'missing'
-                   WHEN NOT isfinite(value) THEN 'not_finite'
-                   WHEN name = 'income' AND value < 0 THEN 'out_of_domain'
-                   WHEN name = 'wealth' AND value <= 0 THEN 'out_of_domain' END AS fault
-    FROM checks
+WITH faults AS (
+    SELECT id, position, name, fault FROM profile_values
+    UNION ALL
+    SELECT id, 8, 'financial_status', 'overflow'
+    FROM needs WHERE NOT isfinite(financial_education * try(ln(wealth)))
+    UNION ALL
+    SELECT id, 9, 'risk_propensity', 'overflow'
+    FROM scored WHERE len([x FOR x IN list_append(scaled, score) IF NOT isfinite(x)]) > 0
 )
 SELECT id, coalesce(arg_min(fault, position) FILTER (fault IS NOT NULL), 'ok') AS verdict,
        arg_min(name, position) FILTER (fault IS NOT NULL) AS bad_column

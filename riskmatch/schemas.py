@@ -72,11 +72,16 @@ PRODUCT_CHANGES = schema_of(PRODUCTS, change_no=LONG, changed_at=UTC_TIME, withd
 LAYER = schema_of(
     activation=STRING, weights=T.ArrayType(T.ArrayType(DOUBLE)), biases=T.ArrayType(DOUBLE)
 )
+# The last four columns may be absent or null, which stands for the ready-made transforms.
 RISK_MODELS = schema_of(
     model_name=STRING,
     centers=T.ArrayType(DOUBLE),
     scales=T.ArrayType(DOUBLE),
     layers=T.ArrayType(LAYER),
+    income_exponent=DOUBLE,
+    wealth_exponent=DOUBLE,
+    zero_income=DOUBLE,
+    input_limit=DOUBLE,
 )
 
 # One row per advised request, with the event that earned it the advice.

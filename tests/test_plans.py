@@ -9,11 +9,13 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrame
 
+from riskmatch.operators import bloom, joins
 from riskmatch.operators.events import events
 from riskmatch.operators.joins import KeySelection
 from riskmatch.operators.scoring import score
 from riskmatch.plans import advice, clients, products, quotas, scores
 from riskmatch.session import settings
+from riskmatch.sources.buckets import Buckets
 from riskmatch.sources.dataset import Dataset
 
 
@@ -92,3 +94,23 @@ def test_a_lookup_after_updates_is_a_filtered_scan(spark, data, folder):
     assert "Join" not in plan(needs.read())
     assert "GreaterThanOrEqual(id,5)" in plan(needs.lookup(KeySelection(spark.range(5, 9))))
     assert "GreaterThanOrEqual(id,7)" in plan(needs.read_from(7))
+
+
+def test_a_batch_too_large_to_broadcast_thins_the_table_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1000)
+    table, batch = spark.range(1_000_000), spark.range(0, 1_000_000, 50)
+    thinned = KeySelection(batch).prune(table)
+    assert "Exchange hashpartitioning" not in plan(thinned)
+    assert thinned.where("id % 50 = 0").count() == 20_000 and thinned.count() < 30_000
+
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", 100)
+    crowded = bloom.BloomFilter(batch, "id")
+    assert crowded.blocks.count() == 100 and crowded.sift(batch).count() == 20_000
+
+
+def test_a_join_does_not_shuffle_a_bucketed_table(spark, data, tiny_dir, folder):
+    Buckets.write(data["needs"], f"{folder}/buckets", n_buckets=3)
+    steps = plan(scores.attach_scores_by_bucket(spark, tiny_dir, f"{folder}/buckets"))
+    assert "Exchange" not in steps[: steps.index("Bucketed: true")]
+    assert spark.read.parquet(f"{folder}/buckets").count() == data["needs"].count()
+    assert spark.catalog.listTables(pattern="riskmatch*") == []

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+import numpy as np
 import pytest
 
+from riskmatch.models.network import Layer
+from riskmatch.models.store import to_record
 from riskmatch.operators.events import events
 from riskmatch.plans.advice import backfill
-from riskmatch.plans.intake import load_forms, merge_dump, split_by_validity
+from riskmatch.plans.intake import load_forms, merge_dump, split_by_validity, validate_requests
 from riskmatch.plans.messages import capture_inserts, republish_missed
 from riskmatch.plans.products import apply_changes
-from riskmatch.plans.scores import apply_updates, score_pending
+from riskmatch.plans.scores import apply_updates, score_pending, score_requests
+from riskmatch.registry import sql_definition
 from riskmatch.schemas import DUMP_LINES, FORMS, NEEDS, OUTSIDE_SCORES, PRODUCT_CHANGES, PRODUCTS
 from riskmatch.sources.marks import HighWaterMark
 from riskmatch.sources.tables import read_table
 from riskmatch.sources.topics import FolderTopic
 from tests import samples
+from tests.comparison import assert_same_table, query
 from tests.samples import NAN, at, form, frame, message, messages, product, request, values
 
 
@@ -154,7 +161,24 @@ def test_applying_product_changes_twice_changes_nothing(spark, folder):
 
 def test_rejected_requests_are_stored_whole(spark, folder):
     rows = [request(1), request(2, income=-1.0)]
-    accepted, rejects = split_by_validity(frame(spark, NEEDS, rows), folder)
+    accepted, rejects = split_by_validity(frame(spark, NEEDS, rows), samples.model(), folder)
     assert samples.records(accepted) == rows[:1]
     fault = {"reason": "out_of_domain", "bad_column": "income"}
     assert samples.records(rejects) == [rows[1] | fault]
+
+
+def test_exactly_the_scored_requests_are_valid_when_figures_overflow(spark, tmp_path):
+    only_status = Layer("linear", np.array([[0.0] * 8 + [1e10]]), np.zeros(1))
+    model = replace(samples.model(), layers=(only_status,))
+    educations = [0.5, 1e308, 1e300, 1e290]
+    rows = [request(id, financial_education=value) for id, value in enumerate(educations)]
+    data_dir = samples.write_dataset(tmp_path, needs=rows, risk_models=[to_record(model)])
+    verdicts = validate_requests(spark, data_dir)
+    assert values(verdicts, "id", "verdict", "bad_column") == [
+        (0, "ok", None),
+        (1, "overflow", "financial_status"),
+        (2, "overflow", "risk_propensity"),
+        (3, "ok", None),
+    ]
+    assert values(score_requests(spark, data_dir), "id") == [0, 3]
+    assert_same_table(verdicts.toArrow(), query(data_dir, sql_definition(validate_requests)))

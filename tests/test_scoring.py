@@ -70,7 +70,7 @@ def test_the_first_fault_is_reported(spark):
         ({"income": -INF}, "not_finite", "income"),
         ({"income": -1.0, "wealth": None}, "out_of_domain", "income"),
         ({"wealth": -0.0}, "out_of_domain", "wealth"),
-        ({"financial_education": 1e308}, "overflow", None),
+        ({"financial_education": 1e308}, "overflow", "financial_status"),
     ]
     rows = frame(spark, NEEDS, (request(n, **fault[0]) for n, fault in enumerate(faults)))
     outcome = assess(rows, samples.model())
