@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from riskmatch.models.network import Scorer
 from riskmatch.operators.events import events
 from riskmatch.operators.matching import Catalogue
-from riskmatch.operators.per_key import QUOTA, admit, earliest_per_key
+from riskmatch.operators.per_key import QUOTA, admit, admit_after, earliest_per_key
 from riskmatch.operators.scoring import SCORE, assess
 from riskmatch.schemas import ADVICE, EVENTS, PROFILE, REJECTED_REQUESTS
 
@@ -48,10 +48,19 @@ def refused(outcome: DataFrame) -> DataFrame:
 
 
 def log_outcomes(
-    messages: DataFrame, needs: DataFrame, model: Scorer, quota: int = QUOTA
+    messages: DataFrame,
+    needs: DataFrame,
+    model: Scorer,
+    quota: int = QUOTA,
+    spent: DataFrame | None = None,
 ) -> DataFrame:
-    """The outcomes of a whole log. The quota is charged first, so an unknown id costs a slot."""
-    return outcomes(first_events(admit(events(messages), quota)), needs, model)
+    """The outcomes of a whole log. The quota is charged first, so an unknown id costs a slot.
+
+    `spent` counts each client's events that are no longer in the log.
+    """
+    logged = events(messages)
+    admitted = admit(logged, quota) if spent is None else admit_after(logged, spent, quota)
+    return outcomes(first_events(admitted), needs, model)
 
 
 def advise(

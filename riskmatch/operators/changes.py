@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmatch.functions.features import finite_or_null
+from riskmatch.functions.suitability import GOAL_FLAGS, PRODUCT_FLAGS
 from riskmatch.functions.times import microseconds
-from riskmatch.operators import joins, ordered
-from riskmatch.operators.matching import Catalogue
+from riskmatch.operators.dominance import dominance_parts
 from riskmatch.operators.per_key import latest_per_key
 from riskmatch.operators.scoring import SCORE
 from riskmatch.schemas import PRODUCTS
 
+_BEFORE_ALL_TIMES = -(2**63)
+
 
 def latest_scores(updates: DataFrame) -> DataFrame:
     """Per request, the outside score that was made last; ties go to the later delivery."""
@@ -37,34 +41,39 @@ def in_force_at(moment: str) -> Column:
     )
 
 
-def count_in_force(versions: Catalogue, requests: DataFrame, moment: str) -> DataFrame:
+def count_in_force(versions: DataFrame, requests: DataFrame, moment: str) -> DataFrame:
     """Add `n_products`: how many of the `product_versions` suited a request at its `moment`.
 
-    Between two changes the catalogue stands still. Each goal's risks are listed once for each
-    such interval, and a request probes one list by binary search. If these lists would be too
-    large to broadcast, the suitable versions are joined and counted.
+    A version counts +1 from its start and -1 from its end, so the answer is a sum over all such
+    points up to the request's time and score. No pairs are formed. Requests need a unique `id`.
     """
-    limits = [microseconds(bound) for bound in ("valid_from", "valid_until")]
-    cuts = None
-    if versions.is_small:
-        moments = versions.products.select(F.explode(F.array(*limits)).alias("moment")).dropna()
-        cuts = ordered.sorted_finite(moments.toArrow()["moment"].to_pylist())
-    if cuts is None or versions.n_products * len(versions.goals) * len(cuts) > joins.BROADCAST_ROWS:
-        counts = versions.pairs(requests, also=in_force_at(moment)).groupBy("id")
-        counts = counts.agg(F.count("*").alias("n_products"))
-        return requests.join(counts, "id", "left").fillna(0, ["n_products"])
-
-    spans = ordered.with_range(versions.offers, limits[0], cuts, "opens")
-    spans = ordered.with_range(spans, limits[1], cuts, "closes")
-    intervals = f"sequence(coalesce(opens, 0), coalesce(closes - 1, {len(cuts)}))"
-    lists = spans.withColumn("interval", F.explode(F.expr(intervals))).groupBy("goal", "interval")
-    lists = lists.agg(F.sort_array(F.collect_list("risk")).alias("risks"))
-
-    placed = requests.withColumn("goal", versions.goal())
-    placed = ordered.with_range(placed, microseconds(moment), cuts, "interval")
-    probed = placed.join(F.broadcast(lists), ["goal", "interval"], "left")
-    count = ordered.count_up_to(F.col("risks"), finite_or_null(SCORE), versions.n_products)
-    return probed.select(*requests.columns, count.cast("long").alias("n_products"))
+    start = F.coalesce(microseconds("valid_from"), F.lit(_BEFORE_ALL_TIMES))
+    ends = {1: start, -1: microseconds("valid_until")}
+    ends = (F.struct(time.alias("x"), F.lit(step).alias("step")) for step, time in ends.items())
+    points = (
+        versions.where("NOT isnan(risk)")
+        .select("*", F.inline(F.array(*ends)))
+        .select("x", "step", "risk", _goal_keys(PRODUCT_FLAGS))
+        .selectExpr("_flags", "_goal", "x", "risk AS y", "step * _sign AS weight")
+        .dropna()
+    )
+    corner = microseconds(moment).alias("x"), finite_or_null(SCORE).alias("y")
+    corners = requests.select("*", *corner, _goal_keys(GOAL_FLAGS))
+    parts = dominance_parts(corners, points, ["_flags", "_goal"], "id")
+    others = (F.first(name).alias(name) for name in requests.columns if name != "id")
+    counted = parts.groupBy("id").agg(*others, F.sum("weight").alias("n_products"))
+    return counted.select(*requests.columns, "n_products")
+
+
+def _goal_keys(flags: Sequence[str]) -> Column:
+    """Agreeing in either flag as three keys: the first, plus the second, less both together."""
+    first, second = (f"bigint({flag})" for flag in flags)
+    keys = [(first, 1), (second, 1), (f"shiftleft({first}, 32) | {second} & {2**32 - 1}", -1)]
+    structs = (
+        f"struct({number} AS _flags, {value} AS _goal, {sign} AS _sign)"
+        for number, (value, sign) in enumerate(keys)
+    )
+    return F.expr(f"inline(array({', '.join(structs)}))")
 
 
 def product_versions(products: DataFrame, changes: DataFrame) -> DataFrame:

@@ -32,6 +32,13 @@ def admit(
     return first_per_key(events, keys, [order], quota, "slot")
 
 
+def admit_after(events: DataFrame, spent: DataFrame, quota: int = QUOTA) -> DataFrame:
+    """`admit`, after each client in `spent` has used a slot for each of their `n_events`."""
+    slot = F.col("slot") + F.coalesce("n_events", F.lit(0))
+    admitted = admit(events, quota).join(spent, "client_id", "left").where(slot <= quota)
+    return admitted.select(*events.columns, slot.cast("int").alias("slot"))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """Per key, the row that is highest in the `order` columns. Rows that tie must be copies."""
     return _one_per_key(rows, keys, "max_by", order)

@@ -39,6 +39,7 @@ def backfill(
     model: Scorer,
     output: str,
     quota: int = QUOTA,
+    spent: DataFrame | None = None,
 ) -> DataFrame:
     """Rebuild all advice from a log, write the scores back and return the stored advice.
 
@@ -48,7 +49,7 @@ def backfill(
     spark = messages.sparkSession
     outcome, catalogue, _ = concurrently(
         spark,
-        lambda: stage(log_outcomes(messages, needs.read(), model, quota)),
+        lambda: stage(log_outcomes(messages, needs.read(), model, quota, spent)),
         lambda: Catalogue(products),
         lambda: write_table(malformed(messages), f"{output}/rejected_messages"),
     )
@@ -135,9 +136,9 @@ def advice_as_of_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     requests = advised(log_outcomes(data["notifications"], data["needs"], data.model()))
-    versions = Catalogue(product_versions(data["products"], data["product_changes"]))
-    counted = count_in_force(versions, requests, "sent_at")
-    return counted.select("id", "sent_at", SCORE, "n_products")
+    versions = product_versions(data["products"], data["product_changes"])
+    requests = requests.select("id", "sent_at", SCORE, *GOAL_FLAGS)
+    return count_in_force(versions, requests, "sent_at").drop(*GOAL_FLAGS)
 
 
 def advice_recall_list(spark: SparkSession, data_dir: str) -> DataFrame:
