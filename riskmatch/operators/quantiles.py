@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,32 +27,51 @@ class Span:
 def exact_quantiles(
     rows: DataFrame, spans: Mapping[str, Span], shares: Sequence[float]
 ) -> dict[str, list[float]]:
-    """Quantiles of finite columns, interpolated linearly; `spans` covers each whole column.
-
-    Each pass takes a histogram of the spans that hold a wanted rank and keeps only the bin with
-    that rank, until the bin holds a single value. A pass is a scan with a small aggregate, and
-    about five of them settle a trillion rows.
-    """
+    """Quantiles of finite columns, interpolated linearly; `spans` covers each whole column."""
     positions = {name: [share * (spans[name].size - 1) for share in shares] for name in spans}
-    found = {
-        (name, rank): spans[name]
+    ranks = {
+        (name, rank)
         for name, wanted in positions.items()
         for position in wanted
         for rank in (math.floor(position), math.ceil(position))
     }
-    while unsettled := {(name, span) for (name, _), span in found.items() if span.low < span.high}:
-        bins = _histograms(rows, list(unsettled))
-        for (name, rank), span in found.items():
-            if (name, span) in bins:
-                found[name, rank] = next(b for b in bins[name, span] if rank < b.below + b.size)
+    found = _values_at(rows, spans, ranks)
 
     def interpolate(name: str, position: float) -> float:
-        lower, upper = found[name, math.floor(position)].low, found[name, math.ceil(position)].low
+        lower, upper = found[name, math.floor(position)], found[name, math.ceil(position)]
         return lower + (upper - lower) * (position % 1)
 
     return {name: [interpolate(name, p) for p in wanted] for name, wanted in positions.items()}
 
 
+def lower_medians(rows: DataFrame) -> dict[str, tuple[float | None, int]]:
+    """For each column of finite doubles and nulls: the ceil(n / 2)-th of its n values, and n."""
+    extents = (f"struct(min({name}), max({name}), count({name}))" for name in rows.columns)
+    extents = rows.selectExpr(*extents).first()
+    spans = {name: Span(*extent) for name, extent in zip(rows.columns, extents)}
+    ranks = {name: (span.size - 1) // 2 for name, span in spans.items() if span.size}
+    found = _values_at(rows, spans, ranks.items())
+    return {name: (found.get((name, ranks.get(name))), span.size) for name, span in spans.items()}
+
+
+def _values_at(
+    rows: DataFrame, spans: Mapping[str, Span], ranks: Iterable[tuple[str, int]]
+) -> dict[tuple[str, int], float]:
+    """The value of each column at each of its ranks, counted from 0.
+
+    Each pass takes a histogram of the spans that hold a wanted rank and keeps only the bin with
+    that rank, until the bin holds a single value. A pass is a scan with a small aggregate, and
+    about five of them settle a trillion rows.
+    """
+    found = {(name, rank): spans[name] for name, rank in ranks}
+    while unsettled := {(name, span) for (name, _), span in found.items() if span.low < span.high}:
+        bins = _histograms(rows, list(unsettled))
+        for (name, rank), span in found.items():
+            if (name, span) in bins:
+                found[name, rank] = next(b for b in bins[name, span] if rank < b.below + b.size)
+    return {wanted: span.low for wanted, span in found.items()}
+
+
 def _histograms(
     rows: DataFrame, spans: Sequence[tuple[str, Span]]
 ) -> dict[tuple[str, Span], list[Span]]:
