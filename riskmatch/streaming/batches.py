@@ -61,6 +61,14 @@ def start_batches(
         return writer.start(checkpointLocation=checkpoint)
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Let a running stream work until its sources have nothing new, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def sized_for(spark: SparkSession, n_bytes: int) -> AbstractContextManager[None]:
     """Give the streams in this block no more partitions than so much input needs.
 

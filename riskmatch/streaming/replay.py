@@ -6,10 +6,13 @@ import math
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskmatch.functions.times import utc_time
 from riskmatch.operators.ordered import cut_points, with_range
 from riskmatch.sources import files
 from riskmatch.sources.dataset import Dataset
@@ -17,6 +20,13 @@ from riskmatch.sources.folders import BatchFolder, batch_bytes
 from riskmatch.streaming.batches import sized_for
 
 
+def split_log(log: DataFrame, at: datetime) -> tuple[DataFrame, DataFrame]:
+    """The messages that arrived before the first one sent from `at` on, and all the others."""
+    first_later = log.where(F.col("sent_at") >= utc_time(at)).agg(F.min("seq")).first()[0]
+    is_later = F.lit(False) if first_later is None else F.col("seq") >= first_later
+    return log.where(~is_later), log.where(is_later)
+
+
 class Replay:
     """A table of a dataset, cut along its first column and delivered to a stream piece by piece.
 
