@@ -33,9 +33,7 @@ def run_chain(
     load_forms(forms, needs, f"{folder}/loader")
     capture_inserts(needs.read(), mark, topic)
     job = AdviceStream(spark, needs, products, model, f"{folder}/advice", quota)
-    with sized_for(spark, files.size(spark, topic.path) if topic.batches() else 0):
-        query = job.start(topic.stream(), UNTIL_CAUGHT_UP)
-    query.awaitTermination()
+    job.start(topic.stream(), UNTIL_CAUGHT_UP).awaitTermination()
     return job.report.read()
 
 
@@ -48,7 +46,8 @@ def request_to_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = Dataset(spark, data_dir), files.work_folder(spark, "chain")
     needs, products = (data.working_copy(name, folder) for name in ("needs", "products"))
     forms = data.as_delivered("new_requests")
-    report = run_chain(forms, needs, products, data.model(), folder)
+    with sized_for(spark, data.size("needs") + data.size("new_requests")):
+        report = run_chain(forms, needs, products, data.model(), folder)
     stored = needs.lookup(KeySelection(report)).select("id", "client_id", *WRITTEN_BACK)
     return stored.join(report.select("id", "n_products"), "id").select(
         "id", "client_id", "financial_status", "risk_propensity", "n_products"

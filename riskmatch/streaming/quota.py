@@ -12,13 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 from riskmatch.functions.times import sent_on, utc_time
 from riskmatch.operators.events import OK, decode, events, rejected
 from riskmatch.operators.per_key import QUOTA, admit
+from riskmatch.plans.retention import DORMANT_SINCE, purged_copies, spent_quota
 from riskmatch.schemas import DATE, EVENTS, INT, LONG, REJECTED_MESSAGES, schema_of
 from riskmatch.session import concurrently
 from riskmatch.sources.dataset import Dataset
-from riskmatch.sources.files import work_folder
+from riskmatch.sources.files import exists, work_folder
 from riskmatch.sources.folders import BatchFolder
-from riskmatch.streaming.batches import BatchHandler, Trigger, start_batches
-from riskmatch.streaming.replay import Replay
+from riskmatch.sources.numbered import NumberedTopic
+from riskmatch.sources.topics import FolderTopic
+from riskmatch.streaming.batches import BatchHandler, Trigger, catch_up, sized_for, start_batches
+from riskmatch.streaming.replay import Replay, split_log
 
 ADMITTED = schema_of(EVENTS, sent_on=DATE, slot=INT)
 
@@ -35,7 +38,8 @@ class QuotaStream:
     """Admits the first `quota` events of each key and drops the rest. Counts never expire.
 
     Earlier batches win, and within a batch the lower `seq`. Everything is kept below `folder`:
-    the `admitted` events, the `rejected` messages, which use no quota, and the checkpoint.
+    the `admitted` events, the `rejected` messages, which use no quota, and the `checkpoint`
+    unless that has been moved to more partitions.
 
     The only state is a running count per key, kept by an ordinary streaming aggregation. Each
     batch receives its events together with the new counts of their keys, from which it works
@@ -44,9 +48,15 @@ class QuotaStream:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, quota: int = QUOTA, keys: Sequence[str] = PER_CLIENT
+        self,
+        spark: SparkSession,
+        folder: str,
+        quota: int = QUOTA,
+        keys: Sequence[str] = PER_CLIENT,
+        checkpoint: str | None = None,
     ):
-        self.spark, self.folder, self.quota, self.keys = spark, folder, quota, list(keys)
+        self.spark, self.quota, self.keys = spark, quota, list(keys)
+        self.checkpoint = checkpoint or f"{folder}/checkpoint"
         self.admitted = BatchFolder(spark, f"{folder}/admitted", ADMITTED)
         self.rejected = BatchFolder(spark, f"{folder}/rejected_messages", REJECTED_MESSAGES)
         counts = schema_of(**{key: ADMITTED[key].dataType for key in keys}, n_events=LONG)
@@ -57,6 +67,14 @@ class QuotaStream:
         counts = events(history).withColumn("sent_on", sent_on()).groupBy(self.keys).count()
         self.history.publish(counts.withColumnRenamed("count", "n_events"), "handover")
 
+    def start_from(self, spent: DataFrame) -> None:
+        """Begin with the `n_events` that each key had before, such as those that were erased.
+
+        A stream that has run before ignores this, because it has counted those events itself.
+        """
+        if not exists(self.spark, self.checkpoint):
+            self.history.publish(spent, "spent")
+
     def start(
         self, messages: DataFrame, then: BatchHandler | None = None, trigger: Trigger = None
     ) -> StreamingQuery:
@@ -77,11 +95,7 @@ class QuotaStream:
     ) -> StreamingQuery:
         decoded = decoded.withColumn("sent_on", sent_on())
         charges = decoded.where(F.col("status") == OK).selectExpr(*self.keys, "1 AS n_events")
-        totals = (
-            charges.unionByName(self.history.stream())
-            .groupBy(self.keys)
-            .agg(F.sum("n_events").alias("total"))
-        )
+        totals = running_totals(charges.unionByName(self.history.stream()))
 
         def handle(batch: DataFrame, name: str) -> None:
             admitted = self._store(batch, name)
@@ -89,7 +103,7 @@ class QuotaStream:
                 then(admitted, name)
 
         both = decoded.unionByName(totals, allowMissingColumns=True)
-        return start_batches(both, f"{self.folder}/checkpoint", handle, trigger)
+        return start_batches(both, self.checkpoint, handle, trigger)
 
     def _store(self, batch: DataFrame, name: str) -> DataFrame:
         batch.persist()
@@ -120,6 +134,11 @@ class QuotaStream:
         )
 
 
+def running_totals(charges: DataFrame) -> DataFrame:
+    """The quota's state: the `total` of `n_events` for each value of the other columns."""
+    return charges.groupBy(charges.drop("n_events").columns).agg(F.sum("n_events").alias("total"))
+
+
 def _admitted_in_replay(data: Dataset, quota: int, keys: Sequence[str]) -> DataFrame:
     folder = work_folder(data.spark, "quota")
     log = Replay(data, "notifications")
@@ -174,3 +193,37 @@ def stream_quota_without_repeats(
     stream = QuotaStream(spark, f"{folder}/quota", quota)
     log.play(lambda: originals.start(log.stream()), lambda: stream.start_after(originals))
     return stream.admitted.read().select(*_REPORTED)
+
+
+def stream_quota_after_purge(
+    spark: SparkSession, data_dir: str, quota: int = QUOTA, since: datetime = DORMANT_SINCE
+) -> DataFrame:
+    """Erase the dormant clients, then start a new quota stream on the log that is left.
+
+    The stream begins with the purge's ledger, so each erased event still takes up its slot.
+    """
+    data, folder = Dataset(spark, data_dir), work_folder(spark, "quota-after-purge")
+    topic, stream = FolderTopic(spark, f"{folder}/topic"), QuotaStream(spark, folder, quota)
+    topic.publish(purged_copies(data, f"{folder}/purge", since)["notifications"].read(), "kept")
+    stream.start_from(spent_quota(spark, f"{folder}/purge"))
+    with sized_for(spark, data.size("notifications")):
+        catch_up(stream.start(topic.stream()))
+    return stream.admitted.read().select(*_REPORTED)
+
+
+def stream_quota_by_offset(
+    spark: SparkSession, data_dir: str, quota: int = QUOTA, at: datetime = HANDOVER_AT
+) -> DataFrame:
+    """Run the quota on a numbered topic, with a stop and a restart at a set time.
+
+    This is the set-up for a service without a broker that is to run for years: the restarted stream
+    resumes from its offset and never looks at the earlier deliveries again.
+    """
+    data, folder = Dataset(spark, data_dir), work_folder(spark, "quota-by-offset")
+    stream = QuotaStream(spark, folder, quota)
+    topic = NumberedTopic(spark, f"{folder}/topic", stream.checkpoint)
+    for name, messages in zip(("earlier", "later"), split_log(data["notifications"], at)):
+        topic.publish(messages, name)
+        with sized_for(spark, data.size("notifications")):
+            catch_up(stream.start(topic.stream()))
+    return stream.admitted.read().select(*_REPORTED)

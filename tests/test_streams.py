@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from itertools import count
 
@@ -116,6 +117,20 @@ def test_advice_sees_the_tables_as_they_stand_and_is_given_once(spark, folder, f
     ]
 
 
+def test_a_batch_that_changes_no_table_writes_to_none(spark, folder, feed):
+    needs = samples.needs_table(spark, folder, [request(1), request(2)])
+    job = AdviceStream(spark, needs, None, MODEL, folder)
+
+    def versions() -> list[int]:
+        return [len(os.listdir(table.path)) for table in (needs, job.advised_ids, job.rejected)]
+
+    feed(job.start, message(1, 1), message(2, 404))
+    feed(job.start, message(3, 1))
+    assert versions() == [2, 1, 1]
+    feed(job.start, message(4, 2))
+    assert versions() == [3, 2, 1]
+
+
 def test_a_refused_request_is_advised_once_it_is_corrected(spark, folder, feed):
     needs = samples.needs_table(spark, folder, [request(1, wealth=None), request(3, age=None)])
     job = AdviceStream(spark, needs, None, MODEL, folder, quota=3)
