@@ -21,16 +21,22 @@ from riskmatch.operators.per_key import QUOTA
 from riskmatch.plans.advice import backfill
 from riskmatch.plans.intake import load_forms
 from riskmatch.plans.messages import capture_inserts
+from riskmatch.plans.polling import Poller
+from riskmatch.plans.refresh import refresh
+from riskmatch.plans.retention import ROW_KEYS, Purge, spent_quota
 from riskmatch.plans.scores import write_scores
 from riskmatch.schemas import NEEDS
-from riskmatch.sources.dataset import Dataset
+from riskmatch.sources.buckets import Buckets
+from riskmatch.sources.dataset import SCHEMAS, Dataset
 from riskmatch.sources.folders import stream_parquet
 from riskmatch.sources.locations import create_table, open_table, open_topic
 from riskmatch.sources.marks import HighWaterMark
+from riskmatch.sources.numbered import NumberedTopic
 from riskmatch.sources.tables import ParquetTable, Table, read_table
 from riskmatch.streaming.advice import service_job
-from riskmatch.streaming.batches import UNTIL_CAUGHT_UP, Trigger
+from riskmatch.streaming.batches import UNTIL_CAUGHT_UP, Trigger, catch_up
 from riskmatch.streaming.chain import run_chain
+from riskmatch.streaming.migration import move_checkpoint
 from riskmatch.streaming.transport import start_relay
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -50,6 +56,8 @@ def init(spark: SparkSession, args: argparse.Namespace) -> None:
     data = Dataset(spark, args.data_dir)
     for name in ("needs", "products"):
         create_table(data.as_delivered(name), args.tables, name)
+    for name in args.also:
+        create_table(data[name], args.tables, name)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,6 +78,21 @@ def relay(spark: SparkSession, args: argparse.Namespace) -> None:
         time.sleep(args.every)
 
 
+def poll(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Announce each inserted request exactly once, in whatever order the ids commit."""
+    needs, topic = _needs(spark, args), open_topic(spark, args.topic, args.keyed)
+    poller = Poller(spark, topic, args.state, args.max_lag)
+    if args.after is not None:
+        poller.start_after(args.after)
+    if poller.was_cut_short():
+        poller.poll(needs.read())
+    while True:
+        poller.poll(needs.read())
+        if args.once:
+            return
+        time.sleep(args.every)
+
+
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Announce each request that lands in a folder of Parquet files, in any order of ids."""
     inserts = stream_parquet(spark, args.inserts, NEEDS)
@@ -79,10 +102,22 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def advise(spark: SparkSession, args: argparse.Namespace) -> None:
     """Admit requests from the message stream, score them, write back and report."""
-    job = service_job(spark, args.tables, _model(spark, args), args.state, args.quota)
+    model = _model(spark, args)
+    job = service_job(spark, args.tables, model, args.state, args.quota, checkpoint=args.checkpoint)
     if args.show:
         job.subscribers.append(_show)
-    job.start(open_topic(spark, args.topic).stream(), _trigger(args)).awaitTermination()
+    if args.purges:
+        job.quota.start_from(spent_quota(spark, args.purges))
+    topic = open_topic(spark, args.topic, checkpoint=job.quota.checkpoint)
+    if args.once and isinstance(topic, NumberedTopic):
+        catch_up(job.start(topic.stream()))
+    else:
+        job.start(topic.stream(), _trigger(args)).awaitTermination()
+
+
+def migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """While `advise` is stopped, copy its checkpoint to a new one with more partitions."""
+    move_checkpoint(spark, args.old, args.new, args.partitions)
 
 
 def retry(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,7 +138,8 @@ def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild all advice from the messages that a topic holds, in one batch run."""
     messages, needs = open_topic(spark, args.topic).read(), _needs(spark, args)
     products = open_table(spark, args.tables, "products").read()
-    advice = backfill(messages, needs, products, _model(spark, args), args.output, args.quota)
+    model, spent = _model(spark, args), spent_quota(spark, args.purges) if args.purges else None
+    advice = backfill(messages, needs, products, model, args.output, args.quota, spent)
     print(f"advised {advice.count()} requests")
 
 
@@ -113,6 +149,24 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"scored {scores.count()} requests")
 
 
+def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refit the model, put it live if it does better, and score all requests with the live one."""
+    models = open_table(spark, args.model_tables or args.tables, "risk_models")
+    decision = refresh(_needs(spark, args).read(), models, args.state).decision
+    print(*(f"{name}: {value}" for name, value in decision.asDict().items()), sep="\n")
+
+
+def purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase dormant clients, and list the folders of earlier runs that you must still delete."""
+    tables = {name: open_table(spark, args.tables, name) for name in ROW_KEYS}
+    print(*Purge(spark, tables, args.state).run(args.since), sep="\n")
+
+
+def bucket(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the request table into buckets by id, which later joins need not shuffle."""
+    Buckets.write(_needs(spark, args).read(), args.output, "id", args.partitions)
+
+
 def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders of a Parquet table that hold no current rows."""
     table = ParquetTable.open(spark, args.table)
@@ -162,8 +216,12 @@ def _parameter(assignment: str) -> tuple[str, Any]:
 _OPTIONS: dict[str, dict[str, Any]] = {
     "data_dir": {"help": "a folder that holds each table as <name>.parquet"},
     "table": {"help": "the folder of one table"},
-    "--tables": {"required": True, "help": "the JDBC URL or folder of needs and products"},
-    "--topic": {"required": True, "help": "kafka://servers/topic, or a folder"},
+    "old": {"help": "the stream's checkpoint, at first the folder `checkpoint` in its --state"},
+    "new": {"help": "the folder for the new checkpoint"},
+    "--tables": {"required": True, "help": "the JDBC URL or folder of the service's tables"},
+    "--also": {"nargs": "+", "default": [], "choices": SCHEMAS, "help": "further tables to create"},
+    "--model-tables": {"help": "the folder with the table risk_models, if that is not --tables"},
+    "--topic": {"required": True, "help": "kafka://servers/topic, numbered:folder, or a folder"},
     "--forms": {"required": True, "help": "Parquet data with the incoming forms"},
     "--inserts": {"required": True, "help": "the folder in which new request rows land"},
     "--state": {"required": True, "help": "this job's own folder, for progress and reports"},
@@ -174,6 +232,11 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--show": {"action": "store_true", "help": "print the start of each batch's advice"},
     "--keyed": {"action": "store_true", "help": "key Kafka messages by client"},
     "--after": {"type": int, "help": "on the first run, pass over the ids up to this one"},
+    "--max-lag": {"type": int, "help": "give up gaps this many ids below an announced one"},
+    "--checkpoint": {"help": "the checkpoint that `migrate` made"},
+    "--partitions": {"type": int, "required": True, "help": "how many to spread the rows over"},
+    "--purges": {"help": "the --state of `purge`, whose erased events still use their slots"},
+    "--since": {"type": datetime.fromisoformat, "required": True, "help": "the cut-off, in UTC"},
 }
 
 
@@ -204,16 +267,22 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("data_dir", **_OPTIONS["data_dir"])
     job.add_argument("--output", help="store the result as Parquet in this new folder")
     job.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
-    add(init, "data_dir", "--tables")
+    add(init, "data_dir", "--tables", "--also")
     add(load, "--forms", "--tables", "--state")
-    add(relay, "--tables", "--topic", "--state", "--after", "--keyed", "--every", "--once")
+    relay_options = ("--tables", "--topic", "--state", "--after", "--keyed", "--every", "--once")
+    add(relay, *relay_options)
+    add(poll, *relay_options, "--max-lag")
     add(follow, "--inserts", "--topic", "--state", "--keyed", "--every", "--once")
     stream_options = ("--topic", "--tables", "--state", "--quota", "--every", "--once", "--show")
-    add(advise, *stream_options, model=True)
+    add(advise, *stream_options, "--checkpoint", "--purges", model=True)
+    add(migrate, "old", "new", "--partitions")
     add(retry, "--tables", "--state", model=True)
     add(chain, "--forms", "--tables", "--state", "--quota", model=True)
-    add(rebuild, "--topic", "--tables", "--output", "--quota", model=True)
+    add(rebuild, "--topic", "--tables", "--output", "--quota", "--purges", model=True)
     add(score, "--tables", "--output", model=True)
+    add(retrain, "--tables", "--model-tables", "--state")
+    add(purge, "--tables", "--since", "--state")
+    add(bucket, "--tables", "--output", "--partitions")
     add(superseded, "table")
     return parser
 
