@@ -8,6 +8,8 @@ Going down from the most significant one separates the best rows without ever fo
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -85,11 +87,12 @@ def top_k(
     floor(`scale` * x). Every block of queries meets every block of rows in one task, so neither
     side is broadcast. A query does not find its own id, and ties go to the smaller id.
 
-    A vector takes no part if it or its id is null, if it holds a null or non-finite component, or
-    if it is so long that a score could pass 64 bits. Missing trailing components count as 0. Of
-    the vectors under one id the smallest stands. With few rows a query gets fewer than `k`.
+    A vector takes no part if it or its id is null, or if it holds a null or non-finite component.
+    All others do, however large, and the search fails only if a score that it should return does
+    not fit 64 bits. Missing trailing components count as 0. Of the vectors under one id the
+    smallest stands. With few rows a query gets fewer than `k`, and an empty table gives no rows.
     """
-    rows, asked = stage(_quantised(vectors, scale)), stage(_quantised(queries, scale))
+    rows, asked = stage(_usable(vectors)), stage(_usable(queries))
     n_rows, parallelism = rows.count(), vectors.sparkSession.sparkContext.defaultParallelism
     for_all_cores = min(parallelism, n_rows // _LEAST_ROWS_PER_BLOCK)
     blocks = {
@@ -106,46 +109,64 @@ def top_k(
         on_grid(asked, "query_block", "row_block")
     )
     found = cells.applyInArrow(
-        lambda rows, asked: _search_block(rows, asked, k), "query_id long, vec_id long, score long"
+        lambda rows, asked: _search_block(rows, asked, k, scale),
+        "query_id long, vec_id long, overflow long, score long",
     )
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-
-def _quantised(vectors: DataFrame, scale: float) -> DataFrame:
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    vectors = vectors.select(F.col("vec_id").cast("long").alias("id"), scaled.alias("vector"))
-    # A null makes the sum null, and NaN is greater than any bound.
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    usable = vectors.where(F.col("id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
-    whole = F.transform("vector", lambda x: F.floor(x))
-    return usable.groupBy("id").agg(F.min(whole).alias("vector"))
-
-
-def _search_block(rows: pa.Table, asked: pa.Table, k: int) -> pa.Table:
-    found = [np.zeros((3, 0), np.int64)]
-    if len(rows) and len(asked):
-        rows = rows.sort_by("id")
-        ids, query_ids = rows["id"].to_numpy(), asked["id"].to_numpy()
-        matrix = _matrix(rows["vector"])
-        weights = _matrix(asked["vector"], matrix.shape[1])
+    order = F.desc("overflow"), F.desc("score"), "vec_id"
+    best_first = Window.partitionBy("query_id").orderBy(*order)
+    ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    failure = F.format_string("the score of %d and %d does not fit 64 bits", "query_id", "vec_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(failure))
+    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    vector = F.col("embedding").cast("array<double>")
+    # NaN is greater than infinity.
+    is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
+    usable = vectors.where(F.col("vec_id").isNotNull() & is_finite)
+    by_id = usable.groupBy(F.col("vec_id").cast("long").alias("id"))
+    return by_id.agg(F.min(vector).alias("vector"))
+
+
+def _search_block(rows: pa.Table, asked: pa.Table, k: int, scale: float) -> pa.Table:
+    """A score beyond 64 bits is given as 0, with its sign as the `overflow`."""
+    found = [np.zeros((4, 0), np.int64)]
+    for ids, matrix in _quantised(rows.sort_by("id"), scale):
         index = BitSlicedIndex(matrix)
         step = max(_WORDS_AT_ONCE // index.n_words, 1)
-        for at in range(0, len(asked), step):
-            own, vectors = query_ids[at : at + step], weights[at : at + step]
-            query, row = np.nonzero(index.top(vectors, k, ids != own[:, None]))
-            found.append([own[query], ids[row], (vectors[query] * matrix[row]).sum(axis=1)])
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """The vectors as rows, filled up with zeros or cut to `width`."""
-    vectors = vectors.combine_chunks()
+        for query_ids, weights in _quantised(asked, scale, matrix.shape[1]):
+            for at in range(0, len(query_ids), step):
+                own, vectors = query_ids[at : at + step], weights[at : at + step]
+                query, row = np.nonzero(index.top(vectors, k, ids != own[:, None]))
+                scores = (vectors[query] * matrix[row]).sum(axis=1)
+                overflow = (scores >= 2**63).astype(np.int64) - (scores < -(2**63))
+                scores = np.where(overflow, 0, scores).astype(np.int64)
+                found.append([own[query], ids[row], overflow, scores])
+    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "overflow", "score"])
+
+
+def _quantised(
+    rows: pa.Table, scale: float, width: int | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids with their vectors as rows of whole numbers, filled up with zeros or cut to `width`.
+
+    Very long vectors come apart from the others, in Python's integers.
+    """
+    if not len(rows):
+        return
+    ids, vectors = rows["id"].to_numpy(), rows["vector"].combine_chunks()
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(lengths.max(), width or 0)), np.int64)
+    matrix = np.zeros((len(vectors), max(lengths.max(), width or 0)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix[:, :width]
+    with np.errstate(over="ignore"):
+        whole = np.floor(matrix[:, :width] * scale)
+        is_short = np.square(whole).sum(axis=1) < _MAX_SQUARED_LENGTH
+    if is_short.any():
+        yield ids[is_short], whole[is_short].astype(np.int64)
+    if not is_short.all():
+        exactly = np.frompyfunc(lambda x: math.floor(Fraction(x) * Fraction(scale)), 1, 1)
+        yield ids[~is_short], exactly(matrix[~is_short, :width])
 
 
 def _bitmaps(masks: np.ndarray) -> np.ndarray:

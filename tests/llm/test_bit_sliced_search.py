@@ -2,10 +2,13 @@ from __future__ import annotations
 
 import math
 import random
+from fractions import Fraction
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from riskmatch.llm.bit_sliced_search import BitSlicedIndex, top_k
 from tests.llm.corpora import frame, in_order, with_clashes
@@ -15,7 +18,7 @@ MAGNITUDES = st.sampled_from([0, 1, 200, 10**8])
 
 
 def brute_force(query_ids, rows, k):
-    vectors = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector in rows}
+    vectors = {vec_id: [math.floor(256 * Fraction(x)) for x in vector] for vec_id, vector in rows}
     results = []
     for query in query_ids:
         scores = {n: sum(a * b for a, b in zip(vectors[query], v)) for n, v in vectors.items()}
@@ -47,9 +50,21 @@ def test_equals_brute_force_over_a_grid_of_blocks_with_ties(spark):
 
 def test_odd_vectors_clashing_names_and_no_rows(spark):
     usable = [(1, [1.0, -2.0]), (2, [0.5]), (3, []), (4, [1e6, 1e6, 3.0])]
-    unusable = [(5, None), (6, [None, 1.0]), (7, [math.nan]), (8, [math.inf]), (9, [1e30])]
+    unusable = [(5, None), (6, [None, 1.0]), (7, [math.nan]), (8, [math.inf]), (9, [-math.inf])]
     rows = [*usable, *unusable, (None, [1.0]), (2, [0.5]), (2, [0.75])]
     vectors = with_clashes(frame(spark, rows, SCHEMA))
     assert in_order(top_k(vectors, vectors).collect()) == brute_force([1, 2, 3, 4], usable, 5)
     assert top_k(vectors, vectors.limit(0)).collect() == []
     assert top_k(vectors.limit(0), vectors).collect() == []
+
+
+def test_large_vectors_take_part_and_only_a_returned_overflow_fails(spark):
+    rows = [(1, [0.5, 0.5, 0.0]), (2, [1e7, 0.0]), (3, [1e30, -1e30]), (4, [-1e30, 0.0])]
+    rows += [(5, [0.25, 0.0, 1.7e308]), (6, [-1.0, -1.0])]
+    vectors = frame(spark, rows, SCHEMA)
+    found = in_order(top_k(vectors.where("vec_id = 1"), vectors, 4).collect())
+    assert found == brute_force([1], rows, 4) and found[0] == (1, 1, 2, 327_680_000_000)
+    found = top_k(vectors.where("vec_id = 3"), vectors.where("vec_id IN (1, 6)"))
+    assert in_order(found.collect()) == [(3, 1, 1, 0), (3, 2, 6, 0)]
+    with pytest.raises(SparkRuntimeException, match="of 1 and 4 does not fit"):
+        top_k(vectors.where("vec_id = 1"), vectors, 5).collect()
