@@ -19,7 +19,6 @@ from riskmatch.llm import arrays
 from riskmatch.llm.texts import decoded, per_text, portions, utf8, with_fields
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
 
 _SPACE = ord(" ")
 _POINT_BITS = 21
@@ -66,10 +65,7 @@ class LanguageProfiles:
         ranked = counts.withColumn("rank", F.row_number().over(by_frequency))
         ranked = ranked.where(F.col("rank") <= profile_size).groupBy("lang")
         ranked = ranked.agg(F.array_sort(F.collect_list(F.struct("rank", "gram")))["gram"])
-        rows = ranked.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-        if len(rows) > MAX_LANGUAGES:
-            raise ValueError(f"more than {MAX_LANGUAGES} languages; is `lang` the right column?")
-        return cls(dict(map(tuple, rows)), profile_size, min(text_size, profile_size))
+        return cls(dict(sorted(ranked.collect())), profile_size, min(text_size, profile_size))
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred` and `score` from each whole `text`, in place of columns of these names.

@@ -65,15 +65,13 @@ def cut_pieces(
     return texts.mapInArrow(cut, _PIECES)
 
 
-def pack(
-    pieces: DataFrame, capacity: int = CAPACITY, group_size: int = 32_768, sweeps: int = 50
-) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = 32_768) -> DataFrame:
     """Add `sequence_id` and `offset` (gapless from 0) to rows whose `length` is 1 to `capacity`.
 
     A task packs about `group_size` pieces, which costs at most one part-filled sequence per group
-    over packing them all together. The search ends after `sweeps` passes at the latest; every
-    piece is placed regardless. Only lengths are sent to it. Ties and repeated rows are separate
-    pieces, the new columns replace any of the same names, and no rows give no rows.
+    over packing them all together. The search ends only at the lower bound, or when no step helps.
+    Only lengths are sent to it. Ties and repeated rows are separate pieces, the new columns replace
+    any of the same names, and no rows give no rows.
     """
     row = spare_name(pieces, "row")
     pieces = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
@@ -85,7 +83,7 @@ def pack(
         lengths = group["length"].to_numpy()
         if not ((lengths >= 1) & (lengths <= capacity)).all():
             raise ValueError(f"every length must be from 1 to {capacity}")
-        bins = pack_lengths(lengths.tolist(), capacity, sweeps)
+        bins = pack_lengths(lengths.tolist(), capacity)
         order, firsts = np.concatenate(bins), arrays.offsets_of(list(map(len, bins)))
         number, before = arrays.owners(firsts), arrays.offsets_of(lengths[order])
         sequence = number * n_groups + group["group"][0].as_py()
@@ -111,13 +109,11 @@ def sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def pack_lengths(lengths: Sequence[int], capacity: int, sweeps: int = 50) -> list[list[int]]:
+def pack_lengths(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """The indices of the lengths in each bin."""
     bins = best_fit(lengths, capacity)
     lower_bound = math.ceil(sum(lengths) / capacity)
-    for _ in range(sweeps):
-        if len(bins) <= lower_bound or not _exchange(bins, lengths, capacity):
-            break
+    while len(bins) > lower_bound and _exchange(bins, lengths, capacity):
         bins = [items for items in bins if items]
     return bins
 
