@@ -49,7 +49,8 @@ def remove_repeated_bytes(
 
     All occurrences go, overlapping ones and those in the same document too. Strings never cross
     documents and are judged on the input. An anchor that occurs more than `crowd` times is
-    replaced by a longer one, and at last by the whole window, which then repeats beyond doubt.
+    replaced by a longer one, and at last by the whole window. Hashes only deal out the work: no
+    byte is removed unless the sort has found its window again, byte for byte.
 
     Returns every row with `kept` (binary, as a cut can split a character) and `removed_spans`
     (maximal runs as byte offsets `start` and `end`), in place of any columns of these names.
@@ -107,6 +108,9 @@ def _find_repeats(block: Block, depth: int, anchor_lengths: list[int]):
         repeats, crowded = flags.reshape(-1, 2)[hash_of].T
         to_sort.append(runs.where(repeats & ~crowded))
         starts, ends = runs.starts[crowded], runs.ends[crowded]
+    # The windows that are left are frequent themselves, so their segments are mostly copies, of
+    # which a block sends only one.
+    to_sort.append(_anchored_runs(data, starts, ends, depth, anchor_lengths[-2]))
 
     runs = _Runs(*map(np.concatenate, zip(*to_sort)))
     runs = runs.where(np.argsort(runs.hashes, kind="stable"))
@@ -120,8 +124,7 @@ def _find_repeats(block: Block, depth: int, anchor_lengths: list[int]):
 
     flags = flags[arrays.ranges(arrays.offsets_of(n_windows[first])[segment_of], n_windows)]
     windows = arrays.ranges(runs.starts, n_windows)[flags]
-    starts, ends = np.append(windows, starts), np.append(windows + 1, ends) + depth - 1
-    return _cut(data, offsets, starts, ends)
+    return _cut(data, offsets, windows, windows + depth)
 
 
 def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
