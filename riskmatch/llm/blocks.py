@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskmatch.llm import arrays
+from riskmatch.llm.mail import SACKS, Letters, Route
 from riskmatch.llm.texts import named, utf8
 from riskmatch.session import shuffle_partitions
 from riskmatch.sources.files import stage
@@ -27,7 +28,6 @@ _USUAL_BLOCK_BYTES = 2 << 20
 _LEAST_BLOCK_BYTES = 64 << 10
 _ROW_BYTES = 32
 _LAST_ID = 2**63 - 1
-_MAIL = "block int, round int, bucket int, size long, records binary, payload binary"
 
 
 class Block(NamedTuple):
@@ -82,19 +82,19 @@ def converse(
     rows, n_blocks = _in_blocks(docs, [field.name for field in carried], block_bytes)
     n_tasks = min(n_blocks, shuffle_partitions(docs.sparkSession))
     blocks = rows.repartition(n_tasks, "block").groupBy("block")
+    back = Route("block", n_blocks)
 
     def visit(kernel, mail: DataFrame | None, schema) -> DataFrame:
         if mail is None:
             return blocks.applyInArrow(lambda table: kernel(table, None), schema)
-        letters = mail.repartition(n_tasks, "block").groupBy("block")
-        return blocks.cogroup(letters).applyInArrow(kernel, schema)
+        return blocks.cogroup(back.deliver(mail, n_tasks)).applyInArrow(kernel, schema)
 
     mail = None
     for number, step in enumerate(rounds):
         n_buckets = math.ceil(n_blocks / step.blocks_per_bucket)
-        questions = visit(_asking(dialogue, number, n_buckets), mail, _MAIL)
-        buckets = questions.repartition(n_tasks, "bucket").groupBy("bucket")
-        mail = buckets.applyInArrow(_answering(step, number), _MAIL)
+        out = Route("bucket", n_buckets)
+        questions = visit(_asking(dialogue, number, n_buckets, out), mail, SACKS)
+        mail = out.deliver(questions, n_tasks).applyInArrow(_answering(step, number, back), SACKS)
 
     schema = StructType([field for field in rows.schema if field.name.startswith("column_")])
     schema = StructType([*schema, *results])
@@ -136,13 +136,10 @@ def _in_blocks(
 def _replay(dialogue: Dialogue, table: pa.Table, mail: pa.Table | None, n_rounds: int):
     """The block's rows in order, the answers so far, and what the dialogue says after them."""
     table = table.sort_by([("id", "ascending"), ("digest", "ascending")])
-    answers = [[np.zeros(0, np.uint8)] for _ in range(n_rounds)]
-    if mail is not None:
-        mail = mail.sort_by("bucket")
-        columns = (mail[name].to_numpy() for name in ("round", "size", "records"))
-        for number, size, bits in zip(*columns):
-            answers[number].append(np.unpackbits(np.frombuffer(bits, np.uint8), count=size))
-    answers = [np.concatenate(parts).view(bool) for parts in answers]
+    answers = []
+    if n_rounds:
+        letters = Letters.from_sacks(mail).sorted_by("bucket")
+        answers = [letters.where(letters.field("round") == n).flags() for n in range(n_rounds)]
 
     talk = dialogue(Block(table["id"].to_numpy(), arrays.as_bytes(table["bytes"])))
     try:
@@ -154,57 +151,45 @@ def _replay(dialogue: Dialogue, table: pa.Table, mail: pa.Table | None, n_rounds
     return table, answers, said
 
 
-def _letters(block, number, bucket, size, records, payload=None) -> pa.Table:
-    """Rows of mail; a plain number holds for all of them."""
-    count = len(records)
-    columns = {"block": block, "round": number, "bucket": bucket}
-    return pa.table(
-        {name: np.broadcast_to(value, count).astype(np.int32) for name, value in columns.items()}
-        | {
-            "size": np.asarray(size, np.int64),
-            "records": pa.array(records, pa.large_binary()).cast(pa.binary()),
-            "payload": pa.array([b""] * count if payload is None else payload).cast(pa.binary()),
-        }
-    )
-
-
-def _packed(flags: Sequence[np.ndarray]) -> tuple[list[int], list[bytes]]:
-    return [len(part) for part in flags], [np.packbits(part).tobytes() for part in flags]
-
-
-def _asking(dialogue: Dialogue, number: int, n_buckets: int):
+def _asking(dialogue: Dialogue, number: int, n_buckets: int, route: Route):
     def ask(table: pa.Table, mail: pa.Table | None) -> pa.Table:
         table, answers, question = _replay(dialogue, table, mail, number)
         block = table["block"][0].as_py()
         buckets = (question.routes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
         cuts = np.append(np.flatnonzero(arrays.run_heads(buckets)), len(buckets))
-        payload = None
+        contents = {"records": arrays.buffers(arrays.from_buffers(question.records, cuts))}
         if question.payload is not None:
             data, offsets = arrays.buffers(question.payload)
-            payload = arrays.from_buffers(data, offsets[cuts])
-        records = arrays.from_buffers(question.records, cuts)
-        asked = _letters(block, number, buckets[cuts[:-1]], np.diff(cuts), records, payload)
+            contents["payload"] = data, offsets[cuts]
+        asked = Letters.of(
+            contents, size=np.diff(cuts), block=block, round=number, bucket=buckets[cuts[:-1]]
+        )
         # Earlier answers travel along, which keeps the plan a plain chain.
-        known = _letters(block, np.arange(number), block % n_buckets, *_packed(answers))
-        return pa.concat_tables([asked, known])
+        known = Letters.of_flags(
+            np.concatenate([np.zeros(0, bool), *answers]),
+            np.array([len(flags) for flags in answers], np.int64),
+            block=block,
+            round=np.arange(number),
+            bucket=block % n_buckets,
+        )
+        return route.post(asked.plus(known), block)
 
     return ask
 
 
-def _answering(step: Round, number: int):
+def _answering(step: Round, number: int, route: Route):
     def answer(mail: pa.Table) -> pa.Table:
-        is_new = mail["round"].to_numpy() == number
-        asked, known = mail.filter(is_new), mail.filter(~is_new)
-        if not len(asked):
-            return known
-        blocks, sizes = asked["block"].to_numpy(), asked["size"].to_numpy()
-        records = arrays.buffers(asked["records"])[0].view(step.record_type)
-        payload = arrays.buffers(asked["payload"])[0]
-        flags, widths = step.judge(records, np.repeat(blocks, sizes), payload)
-        cuts = arrays.offsets_of(np.broadcast_to(widths, len(records)))[np.cumsum(sizes)[:-1]]
-        bucket = asked["bucket"][0].as_py()
-        replies = _letters(blocks, number, bucket, *_packed(np.split(flags, cuts)))
-        return pa.concat_tables([replies, known.cast(replies.schema)])
+        bucket, letters = mail["address"][0].as_py(), Letters.from_sacks(mail)
+        is_new = letters.field("round") == number
+        asked, known = letters.where(is_new), letters.where(~is_new)
+        if not is_new.any():
+            return route.post(known, bucket)
+        blocks, sizes = asked.field("block").astype(np.int32), asked.field("size")
+        records = asked.records.view(step.record_type)
+        flags, widths = step.judge(records, np.repeat(blocks, sizes), asked.payload)
+        cuts = arrays.offsets_of(np.broadcast_to(widths, len(records)))[arrays.offsets_of(sizes)]
+        replies = Letters.of_flags(flags, np.diff(cuts), block=blocks, round=number, bucket=bucket)
+        return route.post(replies.plus(known), bucket)
 
     return answer
 
