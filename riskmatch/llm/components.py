@@ -25,6 +25,7 @@ _BOTH = ASKS | IS_ASKED
 
 _EDGES = "node long, label long"
 _EDGES_PER_PART = 1 << 20
+_FEW_OUTER_TILES = 3
 # The modulus and multiplier of Lehmer's generator, which scatter ids with a regular pattern.
 _MODULUS, _MULTIPLIER = 2**31 - 1, 48271
 
@@ -126,7 +127,11 @@ def _large_star(edges: pa.Table, part_of) -> pa.Table:
 
 
 def components_within(
-    members: DataFrame, nodes: DataFrame, test: LinkTest, tile_weight: int
+    members: DataFrame,
+    nodes: DataFrame,
+    test: LinkTest,
+    tile_weight: int,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """`components` of the graph that links two members of one group if they pass `test`.
 
@@ -136,7 +141,8 @@ def components_within(
 
     A group that outweighs a tile is cut into several, each with the member of the highest rank.
     That usually connects it. Whatever stays outside the group's main component is then compared
-    with the whole group, tile by tile, so no link is lost.
+    with the whole group, tile by tile, so no link is lost. That copies the group once for each tile
+    of outsiders. Where they fill many, `regroup` may first turn the members into smaller groups.
     """
     members = Groups(members, "group", "node").with_aggregates(
         F.ceil(F.sum("weight") / tile_weight).alias("tiles"),
@@ -157,10 +163,21 @@ def components_within(
     split = members.where("tiles > 1")
     if split.isEmpty():
         return labels
-    seats = stage(_seats_for_the_rest(split, labels, tile_weight))
-    if seats.isEmpty():
+    rest = stage(_with_outsiders(split, labels, tile_weight))
+    most_outer, edges = rest.agg(F.max("outer")).first()[0], labels
+    if most_outer is None:
         return labels
-    return components(_links(seats.join(nodes, "node"), test).union(labels))
+    if regroup is not None and most_outer > _FEW_OUTER_TILES:
+        is_loose = F.col("outer") > _FEW_OUTER_TILES
+        smaller, rest = regroup(rest.where(is_loose)), rest.where(~is_loose)
+        edges = edges.union(components_within(smaller, nodes, test, tile_weight))
+    return components(_links(_seats_for_the_rest(rest).join(nodes, "node"), test).union(edges))
+
+
+def members_of(labels: DataFrame) -> DataFrame:
+    """The result of `components` as (`group`, `node`), with the smallest node of each included."""
+    ends = F.explode(F.array("node", "label")).alias("node")
+    return labels.select(F.col("label").alias("group"), ends).distinct()
 
 
 def meeting(group: str, chunk: Column, partner: Column) -> tuple[Column, Column]:
@@ -188,8 +205,8 @@ def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
         yield with_spans(rest)
 
 
-def _seats_for_the_rest(members: DataFrame, labels: DataFrame, tile_weight: int) -> DataFrame:
-    """Tiles that bring each chunk outside a group's main component together with every chunk."""
+def _with_outsiders(members: DataFrame, labels: DataFrame, tile_weight: int) -> DataFrame:
+    """The members of unconnected groups, with the tiles inside and outside the `main` component."""
     members = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     parts = members.groupBy("group", "tiles", "label").agg(F.sum("weight").alias("weight"))
     groups = parts.groupBy("group", "tiles").agg(
@@ -198,8 +215,11 @@ def _seats_for_the_rest(members: DataFrame, labels: DataFrame, tile_weight: int)
         F.ceil((F.sum("weight") - F.max("weight")) / tile_weight).alias("outer"),
     )
     groups = groups.where("outer > 0").withColumn("own_tile", each_below(F.col("tiles")))
-    members = members.join(groups.drop("tiles"), ["group", "own_tile"])
+    return members.join(groups.drop("tiles"), ["group", "own_tile"])
 
+
+def _seats_for_the_rest(members: DataFrame) -> DataFrame:
+    """Tiles that bring each chunk outside a group's main component together with every chunk."""
     inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("node")
     is_main = F.col("label") == F.col("main")
     chunk = F.when(is_main, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))

@@ -4,7 +4,8 @@ Documents that agree in a band of MinHash samples are candidates. An odd sketch
 Pagh and Pham, 2014) folds all of a document's samples into one parity bitmap. Shared samples
 cancel in the XOR of two sketches, so its population count measures their difference, and does so
 best where the difference is small. Candidates that pass this test form clusters, and only their
-texts are fetched, to confirm each link on the full shingle sets.
+texts are fetched, to confirm each link on the full shingle sets. A large cluster in which little is
+confirmed, such as the pages of one template, is broken up by its rarest shingles.
 """
 
 from __future__ import annotations
@@ -20,8 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmatch.llm import arrays
-from riskmatch.llm.components import components_within
+from riskmatch.llm.components import components_within, members_of
+from riskmatch.llm.groups import Groups
+from riskmatch.llm.prefix_filter import possible_clusters
 from riskmatch.llm.texts import Words, per_text, spare_name, split_words, utf8
+from riskmatch.operators.bloom import BloomFilter
+from riskmatch.operators.joins import join_skewed
 from riskmatch.sources.files import stage
 
 _SIGNATURE = "n_shingles long, set_digest binary, bands array<long>, sketch binary"
@@ -69,10 +74,14 @@ class NearDuplicates:
 
         Of rows equal in id and text one stays. A digest decides between texts with equal ids.
         """
-        key = spare_name(docs, "row_key")
-        firsts = self._classified(docs).where("row_key = first.row_key")
-        keyed = docs.withColumn(key, _row_key()).dropDuplicates([key])
-        return keyed.join(firsts.select(F.col("row_key").alias(key)), key, "semi").drop(key)
+        rows = self._classified(docs).groupBy("doc_id", "row_key")
+        rows = rows.agg(F.expr("every(row_key = first.row_key) AS stays"), F.count("*").alias("n"))
+        touched = stage(rows.where("n > 1 OR NOT stays"))
+        # Only the rows that may have to go are shuffled.
+        ids, key = BloomFilter(touched, "doc_id"), spare_name(docs, "row_key")
+        going = touched.where("NOT stays").select(F.col("row_key").alias(key))
+        spared = ids.sift(docs).withColumn(key, _row_key()).join(going, key, "anti")
+        return ids.sift_out(docs).union(spared.dropDuplicates([key]).drop(key))
 
     def banding(self) -> tuple[int, int]:
         """The number of bands and their size: the longest bands that still meet `miss_rate`."""
@@ -90,14 +99,7 @@ class NearDuplicates:
 
     def signatures(self, texts: pa.Array) -> pa.StructArray:
         """Each text's number of shingles, a digest of their set, its band keys and its sketch."""
-        words = split_words(texts, lower_case=True)
-        columns, offsets = _shingles(words, self.shingle_words)
-        word_hashes = np.append(words.hashes()[0], np.uint64(0))
-        hashes = np.zeros(offsets[-1], np.uint64)
-        for codes in columns:
-            hashes = arrays.combine(hashes, word_hashes[codes])
-        sets = [_distinct(hashes[start:end]) for start, end in zip(offsets, offsets[1:])]
-
+        sets = _hashed_sets(texts, self.shingle_words)
         slots = np.arange(1, self.samples + 1, dtype=np.uint64)
         seeds = arrays.combine(slots, slots)
         factors, terms = seeds.astype(np.uint32) | 1, (seeds >> np.uint64(32)).astype(np.uint32)
@@ -134,29 +136,26 @@ class NearDuplicates:
 
         # Equal sets are one node, so a group of copies costs no more than one document.
         order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key")
-        classes = signed.groupBy("set_digest").agg(
-            F.min("row").alias("node"), F.min(order).alias("first")
-        )
-        classes = stage(classes)
+        copies = Groups(signed, "set_digest", "row")
+        classes = stage(copies.summary(F.min("row").alias("node"), F.min(order).alias("earliest")))
         distinct = signed.where("n_shingles > 0").withColumnRenamed("row", "node")
         labels = self._labels(distinct.join(classes, "node", "semi"), docs)
 
         classes = classes.join(labels, "node", "left")
         classes = classes.withColumn("label", F.coalesce("label", "node"))
-        firsts = classes.groupBy("label").agg(F.min("first").alias("first"))
-        classes = classes.select("set_digest", "label").join(firsts, "label")
-        rows = signed.join(classes, "set_digest")
-        return rows.select("doc_id", "row_key", "n_shingles", "first")
+        classes = Groups(classes, "label", "node").with_aggregates(F.min("earliest").alias("first"))
+        return copies.joined(classes).select("doc_id", "row_key", "n_shingles", "first")
 
     def _labels(self, nodes: DataFrame, docs: DataFrame) -> DataFrame:
         """The components of the distinct shingle sets."""
         banded = nodes.select("node", F.explode("bands").alias("group"))
-        shared = banded.join(banded.groupBy("group").count().where("count > 1"), "group")
+        counts = banded.groupBy("group").count().where("count > 1")
+        shared = join_skewed(banded, counts, ["group"], "node")
         # The text that others were derived from shares the most bands, and makes the best pivot.
         candidates = shared.groupBy("node").agg(
             F.collect_list("group").alias("groups"), F.sum("count").alias("rank")
         )
-        details = nodes.select("node", "row_key", "weight", "sketch")
+        details = nodes.select("node", "doc_id", "row_key", "weight", "sketch")
         candidates = stage(candidates.join(details, "node"))
 
         in_bands = candidates.select(
@@ -165,18 +164,33 @@ class NearDuplicates:
         sketches = candidates.select("node", "sketch")
         clusters = components_within(in_bands, sketches, self._sketch_test, self.tile_bytes)
 
-        ends = F.explode(F.array("node", "label")).alias("node")
-        clustered = clusters.select(F.col("label").alias("group"), ends).distinct()
-        clustered = clustered.join(candidates.drop("groups"), "node")
-        texts = docs.select(_row_key().alias("row_key"), utf8("text").alias("text"))
-        clustered = stage(texts.join(clustered, "row_key").dropDuplicates(["node"]))
+        clustered = stage(members_of(clusters).join(candidates.drop("groups"), "node"))
+        texts = BloomFilter(clustered, "doc_id").sift(docs.select("doc_id", "text"))
+        texts = texts.select(_row_key().alias("row_key"), utf8("text").alias("text"))
+        clustered = stage(texts.dropDuplicates(["row_key"]).join(clustered, "row_key"))
+        texts = clustered.select("node", "sketch", "text")
         return components_within(
             clustered.select("group", "node", "rank", "weight"),
-            clustered.select("node", "sketch", "text"),
+            texts,
             self._exact_test,
             self.tile_bytes,
+            lambda members: self._by_rare_shingles(members, texts),
         )
 
+    def _by_rare_shingles(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """The members of some clusters in smaller ones, which still hold all of their links."""
+
+        def hashes(texts: pa.Array) -> pa.Array:
+            return pa.array([own.view(np.int64) for own in _hashed_sets(texts, self.shingle_words)])
+
+        sets = texts.join(members, "node", "semi")
+        sets = sets.select("node", per_text(hashes, "array<long>")("text").alias("elements"))
+        clusters = members_of(possible_clusters(sets, self._share()))
+        return clusters.join(members.select("node", "rank", "weight"), "node")
+
+    def _share(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def _sketch_test(self, tile: pa.RecordBatch):
         """Passes a pair unless its estimate is six standard errors below the threshold."""
         sketches = arrays.buffers(tile["sketch"])[0].view(np.uint64).reshape(len(tile), -1)
@@ -189,7 +203,7 @@ class NearDuplicates:
         plausible = self._sketch_test(tile)
         shingles, offsets = _numbered_sets(tile["text"], self.shingle_words)
         sizes, in_one = np.diff(offsets), np.zeros(len(shingles), bool)
-        share = Fraction(self.threshold).limit_denominator(10**6)
+        share = self._share()
 
         def linked(one: int, others: np.ndarray) -> np.ndarray:
             passed = plausible(one, others)
@@ -232,6 +246,17 @@ def _shingles(words: Words, size: int) -> tuple[list[np.ndarray], np.ndarray]:
     return [codes[place] for place in places], arrays.offsets_of(counts)
 
 
+def _hashed_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
+    """The 64-bit hashes of each text's distinct shingles."""
+    words = split_words(texts, lower_case=True)
+    columns, offsets = _shingles(words, size)
+    word_hashes = np.append(words.hashes()[0], np.uint64(0))
+    hashes = np.zeros(offsets[-1], np.uint64)
+    for codes in columns:
+        hashes = arrays.combine(hashes, word_hashes[codes])
+    return [_distinct(hashes[start:end]) for start, end in zip(offsets, offsets[1:])]
+
+
 def _numbered_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles, numbered so that only equal shingles get equal numbers."""
     words = split_words(texts, lower_case=True)

@@ -2,14 +2,18 @@ from __future__ import annotations
 
 import random
 import string
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskmatch.llm import components as graphs
 from riskmatch.llm.components import components
 from riskmatch.llm.near_dedup import NearDuplicates
+from riskmatch.llm.prefix_filter import possible_clusters
+from riskmatch.session import settings
 from tests.llm.corpora import (
     assert_untouched,
     frame,
@@ -100,3 +104,45 @@ def test_components_of_a_shuffled_path_and_a_hub(spark):
     labels = dict(components(frame(spark, edges, "a long, b long")).collect())
     expected = dict.fromkeys(range(101, 160), 100) | dict.fromkeys([*range(11, 30), 50], 10)
     assert labels == expected
+
+
+def test_components_of_a_random_graph_and_a_sorted_path_in_many_parts(spark):
+    draw = np.random.default_rng(0)
+    path = np.arange(3000, 3500)
+    first, second = np.hstack([draw.integers(0, 3000, (2, 1700)), [path[:-1], path[1:]]])
+    least = np.arange(3500)
+    while (least[first] != least[second]).any():
+        np.minimum.at(least, np.append(first, second), least[np.append(second, first)])
+    edges = frame(spark, (np.column_stack([first, second]) - 1000).tolist(), "a long, b long")
+    with settings(spark, {"spark.sql.shuffle.partitions": 23}):
+        labels = in_order(components(edges).collect())
+    moved = np.flatnonzero(least != np.arange(3500))
+    assert labels == in_order((np.column_stack([moved, least[moved]]) - 1000).tolist())
+
+
+def test_the_prefix_filter_keeps_every_similar_pair_together(spark):
+    draw, sets = random.Random(4), []
+    for family in range(60):
+        universe = range(20 * family, 20 * family + draw.randint(4, 14))
+        sets += [set(draw.sample(universe, draw.randint(3, len(universe)))) for _ in range(5)]
+    rows = frame(spark, list(enumerate(map(list, sets))), "node long, elements array<long>")
+    labels = dict(possible_clusters(rows, Fraction(4, 5)).collect())
+    for (one, own), (other, theirs) in combinations(enumerate(sets), 2):
+        if 5 * len(own & theirs) >= 4 * len(own | theirs):
+            assert labels.get(one, one) == labels[other]
+
+
+def test_the_pages_of_a_template_are_not_copied_to_each_other(spark, monkeypatch):
+    def counting(seats, test):
+        copies.append(seats.count() if "text" in seats.columns else 0)
+        return links(seats, test)
+
+    copies, links, draw = [], graphs._links, random.Random(5)
+    monkeypatch.setattr(graphs, "_links", counting)
+    texts = [f"{prose(0, 100)} {prose(seed, 20)}" for seed in range(1, 400)]
+    texts += [edited(text, draw, 1) for text in texts[:20]]
+    rows = list(enumerate(texts))
+    found = NearDuplicates(4, tile_bytes=20_000).components(frame(spark, rows)).collect()
+    assert in_order(found) == brute_force(rows, 4)
+    # They fill 40 tiles, so comparing all of these would take 40 copies of each page.
+    assert sum(copies) < 1.5 * len(rows)
