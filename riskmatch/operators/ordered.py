@@ -59,13 +59,23 @@ def with_range(rows: DataFrame, value: Column | str, cuts: Sequence[float], name
     return search.transform(rows).selectExpr(*others, f"int(_found) AS {name}")
 
 
+def count_up_to(values: Column, limit: Column, longest: int) -> Column:
+    """How many items of a sorted array of at most `longest` are at or below `limit`; 0 for null."""
+    steps = [1 << bit for bit in reversed(range(max(longest, 1).bit_length()))]
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(values, count + step - 1) <= limit, count + step).otherwise(count)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def with_count_up_to(
     rows: DataFrame, values: str, limit: str, longest: int, name: str
 ) -> DataFrame:
-    """Set `name` to how many items of a sorted array are at or below `limit`; 0 for a null.
+    """Set `name` to `count_up_to`, for an array that comes straight from a join.
 
-    The array has at most `longest` items. The binary search is one projection per step, which
-    stays in generated code, so an array that comes straight from a join is never copied.
+    Here each step of the search is a projection. That keeps it in the join's generated code, so the
+    array is not copied for every row.
     """
     rows = rows.withColumn(name, F.lit(0))
     for step in (1 << bit for bit in reversed(range(longest.bit_length()))):
