@@ -27,13 +27,16 @@ LEAST_LANGUAGE_SCORE = 0.35
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resemble no learned language, such as null or letterless ones."""
+    """Drop the documents that resemble no learned language, such as null or letterless ones.
+
+    A score right at the limit stays, and it does not matter which of two tied languages is named.
+    """
     profiles = LanguageProfiles.fit(table(spark, sf_dir, "documents"))
     return docs.where(profiles.nearest("text")["score"] >= LEAST_LANGUAGE_SCORE)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not. A null text scores as empty."""
+    """Drop the documents that are at least as likely toxic as not. A null text scores as empty."""
     model = ToxicityModel.fit(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
     return docs.where(model.score("text") < 0.5)
 
@@ -62,7 +65,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token `ids`, `sequence_id` and `offset`.
 
-    A null or empty text is one piece that holds only the end-of-document id.
+    A null or empty text is one piece that holds only the end-of-document id. Pieces of equal length
+    are packed as separate pieces, in the order in which they were read.
     """
     return pack(cut_pieces(docs, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT))
 
