@@ -70,3 +70,19 @@ def test_comparing_in_one_step_equals_the_separate_functions(spark):
     expected = apart.select("*", SYNCMERS.likeness("own", "other")).collect()
     found = docs.select(SYNCMERS.compare("text", start="start")).collect()
     assert [(row.fingerprint, *row.start) for (row,) in found] == list(map(tuple, expected))
+
+
+def test_likeness_equals_the_share_of_bytes_under_common_syncmers(spark):
+    def anchors(text):
+        data, k = text.encode(), SYNCMERS.k
+        starts = [n for n in range(len(data) - k + 1) if is_syncmer(data[n : n + k], SYNCMERS.s)]
+        return [(data[n : n + k], end - n) for n, end in zip(starts, [*starts[1:], starts[-1] + k])]
+
+    def likeness(one, other):
+        common, both = dict(one).keys() & dict(other).keys(), one + other
+        return sum(reach for kmer, reach in both if kmer in common) / sum(n for _, n in both)
+
+    text = prose(1, 150)
+    pairs = [(text, text[:cut] + prose(cut, 60) + text[:cut]) for cut in range(0, 1000, 90)]
+    expected = [likeness(*map(anchors, pair)) for pair in pairs]
+    assert [row[0] for row in compared(spark, pairs)] == pytest.approx(expected)

@@ -59,3 +59,8 @@ def test_clashing_names_and_no_rows(spark):
     found = untrained.identify(docs).collect()
     assert {(row.lang_pred, row.score) for row in found} == {("und", 0)}
     assert untrained.identify(docs.limit(0)).collect() == []
+
+
+def test_over_a_thousand_languages_are_told_apart(spark):
+    docs = frame(spark, [(n, chr(0x4E00 + n) * 3, f"l{n}") for n in range(1001)], SCHEMA)
+    assert LanguageProfiles.fit(docs).identify(docs).where("lang_pred = lang").count() == 1001

@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from riskmatch.llm import packing
 from riskmatch.llm.packing import best_fit, cut_pieces, pack, pack_lengths, sequences
 from riskmatch.llm.queries import WORD_TOKENIZER, tokenizer_file
 from tests.llm.corpora import assert_untouched, frame, in_order, odd_rows, with_clashes
@@ -33,6 +34,28 @@ def test_the_search_places_everything_and_never_adds_a_bin(lengths):
     assert len(bins) <= len(best_fit(lengths, 30))
 
 
+def fewest_bins(lengths, capacity, fills=()):
+    if not lengths:
+        return len(fills)
+    first, *rest = lengths
+    places = {fill: at for at, fill in enumerate((*fills, 0)) if fill + first <= capacity}
+    ways = ((*fills[:at], fill + first, *fills[at + 1 :]) for fill, at in places.items())
+    return min(fewest_bins(rest, capacity, way) for way in ways)
+
+
+def test_small_cases_are_nearly_always_packed_as_well_as_by_trying_everything():
+    draw = random.Random(1)
+    cases = [[draw.randint(4, 18) for _ in range(9)] for _ in range(150)]
+    excess = [len(pack_lengths(lengths, 30)) - fewest_bins(lengths, 30) for lengths in cases]
+    assert set(excess) <= {0, 1} and sum(excess) <= 0.05 * len(cases)
+
+
+def test_the_search_ends_only_when_no_step_helps():
+    draw = random.Random(2)
+    lengths = [draw.randint(800, 2000) for _ in range(3000)]
+    assert not packing._exchange(pack_lengths(lengths, 4096), lengths, 4096)
+
+
 def test_swaps_empty_bins_that_best_fit_needs():
     assert len(best_fit([4, 4, 3, 3, 3, 3], 10)) == 3
     assert len(pack_lengths([4, 4, 3, 3, 3, 3], 10)) == 2

@@ -26,11 +26,18 @@ def column(data_dir, name, table="documents"):
 
 
 @pytest.mark.parametrize(
-    "job", [queries.repeated_passages, queries.nearest_vectors, queries.near_duplicate_components]
+    "job",
+    [
+        queries.repeated_passages,
+        queries.nearest_vectors,
+        queries.near_duplicate_components,
+        queries.benchmark_matches,
+        queries.near_vector_components,
+    ],
 )
 def test_a_job_equals_its_definition(spark, small_dir, job):
     with duckdb.connect() as database:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "benchmark"):
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{small_dir}/{name}.parquet'")
         expected = database.sql(sql_definition(job)).to_arrow_table()
     assert_same_table(job(spark, small_dir).toArrow(), expected)

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import re
+
+import numpy as np
 import pytest
 
 from riskmatch.llm.toxicity import ToxicityModel, Training, counterfactuals
@@ -61,3 +64,30 @@ def test_no_rows_or_only_one_class(spark, biased):
     assert scores(spark, untrained, "grumf")[0] < 0.5
     assert untrained.classify(docs.limit(0)).collect() == []
     assert scores(spark, ToxicityModel.fit(docs, labels.where("toxic = 1")), None)[0] > 0.5
+
+
+def rates(text, features):
+    own = [f"{word} " for word in re.findall(r"\w+", text.lower())]
+    counts = [sum(word.startswith(feature) for word in own) for feature in features]
+    return np.minimum(np.array(counts) * 200 / (len(text.split()) + 100), 6)
+
+
+def test_the_fit_is_where_the_plain_loss_has_no_slope(spark, biased):
+    model, training = ToxicityModel.fit(*biased), Training()
+    features, weights = list(model.weights), np.array([*model.weights.values(), model.bias])
+    texts, toxic = ([row[1] for row in sorted(rows.collect())] for rows in biased)
+    inputs = np.array([[*rates(text, features), 1] for text in texts])
+    chances = 1 / (1 + np.exp(-inputs @ weights))
+    assert scores(spark, model, *texts) == pytest.approx(chances)
+
+    penalty = training.shrinkage * np.eye(len(weights))
+    for sentence in re.split("[.!]", " ".join(texts)):
+        variants = counterfactuals(sentence, training.identity_terms)
+        for variant in variants:
+            change = np.append(rates(variant, features) - rates(sentence, features), 0)
+            penalty += 2 * training.pairing * np.outer(change, change) / len(variants)
+    weighted = inputs.T * np.where(toxic, training.toxic_weight, 1)
+    slope = weighted @ (chances - toxic) + penalty @ weights
+    slope[:-1] += training.sparsity
+    curvature = weighted * chances * (1 - chances) @ inputs + penalty
+    assert abs(slope / np.diag(curvature)).max() < 0.01
