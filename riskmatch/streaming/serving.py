@@ -46,6 +46,8 @@ class ProductDemand:
         self.products = products
 
     def __call__(self, advice: DataFrame, batch: str) -> None:
+        if advice.isEmpty():
+            return
         fresh = demand(
             Catalogue(self.products.read()),
             advice,
@@ -88,6 +90,8 @@ class ScoreMonitor:
         self.length, self.slide = length, slide
 
     def __call__(self, advice: DataFrame, batch: str) -> None:
+        if advice.isEmpty():
+            return
         fresh = (
             advice.groupBy(F.window("sent_at", self.length, self.slide))
             .agg(F.count("*"), F.avg(SCORE), F.stddev_pop(SCORE), F.min(SCORE), F.max(SCORE))

@@ -107,3 +107,25 @@ def test_the_chain_can_be_run_again(spark, service, folder):
         )
     assert values(read_table(spark, f"{folder}/tables/needs"), "id") == [10, 11, 12, 13]
     assert values(spark.read.parquet(f"{folder}/chain/advice/report"), "id") == [11, 12, 13]
+
+
+def test_advice_on_a_numbered_topic_goes_on_from_a_moved_checkpoint(spark, service, folder):
+    shared = "--tables {}/tables --topic numbered:{}/topic --once"
+    advise = f"advise {shared} --models {{}}/risk_models.parquet --state {{}}/a --quota 2"
+    service(f"poll {shared} --state {{}}/poller")
+    service(f"{advise} --purges {{}}/purges")
+    service("migrate {}/a/checkpoint {}/a/wider --partitions 6")
+    service("load --tables {}/tables --forms {}/new_requests.parquet --state {}/loader")
+    service(f"poll {shared} --state {{}}/poller")
+    service(f"{advise} --checkpoint {{}}/a/wider")
+    assert values(spark.read.parquet(f"{folder}/a/admitted"), "id") == [10, 11, 12]
+    assert scored_ids(spark, f"{folder}/tables/needs") == [10, 11, 12]
+
+
+def test_retraining_reports_its_decision_and_buckets_hold_the_table(spark, service, folder, capsys):
+    service("init {} --tables {}/all --also risk_models")
+    service("retrain --tables {}/all --state {}/retraining")
+    assert capsys.readouterr().out.endswith("promoted: False\n")
+    assert scored_ids(spark, f"{folder}/retraining/scores") == [10]
+    service("bucket --tables {}/all --output {}/buckets --partitions 2")
+    assert values(read_table(spark, f"{folder}/buckets"), "id") == [10]

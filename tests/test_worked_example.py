@@ -125,6 +125,11 @@ EXPECTED = {
     ],
     "advice_funnel": [(date(2025, 9, 14), 7, 6, 5, 4, 4, 4), (date(2025, 9, 16), 3, 3, 3, 3, 2, 1)],
     "advice_recall_list": [(3, 1, 1, "changed"), (4, 2, 3, "withdrawn")],
+    # The sound ages are 15, 25, 25, 30, 45 and 55, whose lower median is 25.
+    "advise_incomplete_requests": [
+        (5, 2, ["wealth"], 0.3, 1),
+        *((id, client_id, ["age"], 0.25, 1) for id, client_id in UNANNOUNCED.items()),
+    ],
     "attach_outside_scores": (
         "id NOT IN (3, 6) AND (id < 10 OR id > 14)",
         [
