@@ -32,7 +32,7 @@ from riskmatch.sources.folders import stream_parquet
 from riskmatch.sources.locations import create_table, open_table, open_topic
 from riskmatch.sources.marks import HighWaterMark
 from riskmatch.sources.numbered import NumberedTopic
-from riskmatch.sources.tables import ParquetTable, Table, read_table
+from riskmatch.sources.tables import ParquetTable, Table, despite_writers, read_table
 from riskmatch.streaming.advice import service_job
 from riskmatch.streaming.batches import UNTIL_CAUGHT_UP, Trigger, catch_up
 from riskmatch.streaming.chain import run_chain
@@ -71,11 +71,7 @@ def relay(spark: SparkSession, args: argparse.Namespace) -> None:
     needs, mark = _needs(spark, args), HighWaterMark(spark, f"{args.state}/mark")
     topic = open_topic(spark, args.topic, args.keyed)
     mark.start_at(args.after)
-    while True:
-        capture_inserts(needs.read(), mark, topic)
-        if args.once:
-            return
-        time.sleep(args.every)
+    _watch(needs, lambda: capture_inserts(needs.read(), mark, topic), args)
 
 
 def poll(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,11 +82,7 @@ def poll(spark: SparkSession, args: argparse.Namespace) -> None:
         poller.start_after(args.after)
     if poller.was_cut_short():
         poller.poll(needs.read())
-    while True:
-        poller.poll(needs.read())
-        if args.once:
-            return
-        time.sleep(args.every)
+    _watch(needs, lambda: poller.poll(needs.read()), args)
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -190,6 +182,14 @@ def _needs(spark: SparkSession, args: argparse.Namespace) -> Table:
     return open_table(spark, args.tables, "needs")
 
 
+def _watch(table: Table, look: Callable[[], object], args: argparse.Namespace) -> None:
+    while True:
+        despite_writers(table, look)
+        if args.once:
+            return
+        time.sleep(args.every)
+
+
 def _trigger(args: argparse.Namespace) -> Trigger:
     return UNTIL_CAUGHT_UP if args.once else {"processingTime": f"{args.every} seconds"}
 

@@ -80,7 +80,7 @@ def _widest_intervals(edges: DataFrame, width: int) -> list[tuple[int, int]]:
 def _in_gaps(rows: DataFrame, edges: DataFrame, n_edges: int) -> DataFrame:
     n_lists = min(math.ceil(n_edges / _EDGES_PER_LIST), ordered.MAX_RANGES)
     # Each cut is an edge, so only the range below all of them can be without a list.
-    cuts = ordered.cut_points(edges, "edge", n_lists)
+    cuts = ordered.cut_points(edges, "edge", n_lists) if n_lists > 1 else []
     lists = ordered.with_range(edges, "edge", cuts, "_range").groupBy("_range")
     lists = lists.agg(
         F.sort_array(F.collect_list("edge")).alias("_edges"),

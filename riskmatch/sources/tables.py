@@ -5,12 +5,15 @@ from __future__ import annotations
 import json
 import logging
 import math
+import time
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,6 +31,9 @@ DELETED = "deleted"
 # A key range that has grown to twice this size is split when it is next written.
 RANGE_BYTES = 32 << 20
 
+# For how many seconds a job keeps its superseded copies at least, for the sake of slow readers.
+GRACE_SETTING = "spark.riskmatch.table.graceSeconds"
+
 # Only a job's latest write is ever repeated, so old tags can be forgotten.
 _TAGS_KEPT = 100
 _POINTER = "_table.json"
@@ -78,8 +84,8 @@ class ParquetTable:
     Reading is a plain scan, and costs the same however many writes came before.
 
     A write without changes does nothing. The copies that this very object has made are deleted at
-    its second write after them, so a stream keeps at most twice its table on disk, and a reader
-    must finish within one further write. What earlier runs left is listed by `superseded`.
+    its second write after them, so a stream keeps at most twice its table on disk. A reader must
+    finish by then, or within `GRACE_SETTING`. What earlier runs left is listed by `superseded`.
     """
 
     def __init__(
@@ -89,6 +95,8 @@ class ParquetTable:
         self._seen = _Version()
         # By version, the folders that this object wrote and has not deleted yet.
         self._written: dict[int, set[str]] = {}
+        # The superseded versions that readers may still use, each with the end of its grace.
+        self._in_grace: list[tuple[_Version, float]] = []
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> ParquetTable | None:
@@ -110,8 +118,12 @@ class ParquetTable:
             raise FileExistsError(f"there is a table at {self.path} already")
         self.replace(rows)
 
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._current().number
+
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self.version() > 0
 
     def has(self, tag: str) -> bool:
         """Whether one of the recent writes had this tag."""
@@ -177,8 +189,7 @@ class ParquetTable:
 
     def free_superseded(self) -> None:
         """Delete the old rows that this object wrote at once, even if somebody is reading them."""
-        now = self._current()
-        self._free(now.number, set(now.folders))
+        self._free([self._current()])
 
     def superseded(self) -> list[str]:
         """The folders with old or uncommitted rows. Delete them only while no job runs."""
@@ -193,6 +204,9 @@ class ParquetTable:
         return [f"{self.path}/{name}" for name in found]
 
     def _change(self, changes: DataFrame, apply: Callable[..., DataFrame], tag: str | None) -> None:
+        despite_writers(self, partial(self._rewrite, changes, apply, tag))
+
+    def _rewrite(self, changes: DataFrame, apply: Callable, tag: str | None) -> None:
         """Rewrite the touched ranges, and do so again if another job wrote meanwhile."""
         key = self.keys[0]
         while tag not in (now := self._current()).tags:
@@ -253,12 +267,15 @@ class ParquetTable:
         self._seen = version
         _log.info("wrote %s", folder)
         self._written[version.number] = set(version.folders) - {None, *previous.folders}
-        self._free(previous.number, {*previous.folders, *version.folders})
+        now, grace = time.monotonic(), float(self.spark.conf.get(GRACE_SETTING, "0"))
+        self._in_grace = [*(old for old in self._in_grace if old[1] > now), (previous, now + grace)]
+        self._free([*(old for old, _ in self._in_grace), version])
         return True
 
-    def _free(self, before: int, needed: set[str | None]) -> None:
-        """Delete the folders that this object wrote before a version, except those still needed."""
-        for number in [number for number in self._written if number < before]:
+    def _free(self, kept: Sequence[_Version]) -> None:
+        """Delete what this object wrote before the `kept` versions, unless they still use it."""
+        needed = {folder for version in kept for folder in version.folders}
+        for number in [number for number in self._written if number < kept[0].number]:
             version, folders = f"{self.path}/version={number}", self._written[number]
             if folders & needed:
                 unused = [f"{self.path}/{folder}" for folder in folders - needed]
@@ -291,6 +308,19 @@ def _pointer(spark: SparkSession, version_folder: str) -> dict:
     return json.loads(files.read_text(spark, f"{version_folder}/{_POINTER}"))
 
 
+def despite_writers(table: Table, action: Callable[[], object]) -> None:
+    """Run a repeatable action that reads a table, and again if a faster job freed what it read."""
+    while True:
+        before = table.version() if isinstance(table, ParquetTable) else None
+        try:
+            action()
+            return
+        except (Py4JJavaError, PySparkException):
+            if before is None or table.version() <= before + 1:
+                raise
+            _log.info("%s has moved on twice; reading it again", table.path)
+
+
 def delete_keys(table: Table, keys: DataFrame, tag: str | None = None) -> None:
     """Remove every row whose key is among `keys`, in one write."""
     blanks = no_rows(keys.sparkSession, table.schema).unionByName(keys, allowMissingColumns=True)

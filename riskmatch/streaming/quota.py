@@ -15,8 +15,9 @@ from riskmatch.operators.per_key import QUOTA, admit
 from riskmatch.plans.retention import DORMANT_SINCE, purged_copies, spent_quota
 from riskmatch.schemas import DATE, EVENTS, INT, LONG, REJECTED_MESSAGES, schema_of
 from riskmatch.session import concurrently
+from riskmatch.sources.checkpoints import Checkpoint
 from riskmatch.sources.dataset import Dataset
-from riskmatch.sources.files import exists, work_folder
+from riskmatch.sources.files import work_folder
 from riskmatch.sources.folders import BatchFolder
 from riskmatch.sources.numbered import NumberedTopic
 from riskmatch.sources.topics import FolderTopic
@@ -72,7 +73,7 @@ class QuotaStream:
 
         A stream that has run before ignores this, because it has counted those events itself.
         """
-        if not exists(self.spark, self.checkpoint):
+        if Checkpoint(self.spark, self.checkpoint).planned is None:
             self.history.publish(spent, "spent")
 
     def start(

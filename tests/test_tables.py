@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskmatch.operators.joins import KeySelection
 from riskmatch.schemas import BOOLEAN, DOUBLE, INT, LONG, schema_of
-from riskmatch.session import concurrently
+from riskmatch.session import concurrently, settings
 from riskmatch.sources import tables
 from riskmatch.sources.database import JdbcTable, run_in_transaction
 from riskmatch.sources.tables import ParquetTable, delete_keys, read_table, write_table
@@ -211,6 +211,21 @@ def test_a_job_frees_only_its_own_versions_and_a_slow_one_still_catches_up(spark
     assert values(other.read(), "id") == [1, 2, 3, 4, 5, 6, 2**40]
 
 
+@pytest.mark.parametrize(("grace", "attempts"), [(0, 2), (600, 1)])
+def test_an_overtaken_reader_starts_again_unless_it_has_grace(spark, parquet, grace, attempts):
+    snapshots, seen = [], []
+
+    def read_slowly() -> None:
+        snapshots.append(parquet.read())
+        for id in (3, 4):
+            parquet.append(rows(spark, (id, 0, 0.0)), tag=str(id))
+        seen.append(snapshots[-1].count())
+
+    with settings(spark, {tables.GRACE_SETTING: grace}):
+        tables.despite_writers(parquet, read_slowly)
+    assert len(snapshots) == attempts and seen == [3 if grace else 5]
+
+
 def test_rows_are_deleted_by_their_keys(spark, table):
     delete_keys(table, rows(spark, (2,), (7,), id=LONG))
     assert content(table) == FIRST[::2]
