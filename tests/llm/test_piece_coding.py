@@ -50,6 +50,12 @@ def test_a_unigram_model_gives_a_path_as_good_as_the_librarys(unigram, text):
     assert sum(library.get_score(ids)) == sum(library.get_score(library.encode(text)))
 
 
+def test_of_unigram_paths_with_equal_scores_the_longer_last_piece_wins():
+    pieces = {"a": 0, "c": 1, "ab": 2, "bc": 3}
+    model = PieceModel(pieces, [-1.0] * 4, [], [], is_bpe=False, adds_leading_space=False)
+    assert list(StreamingViterbi(model).encode("abc")) == [0, 3]
+
+
 def test_an_endless_stream_is_committed_in_bounded_memory(bpe):
     ids = bpe[0].encode(cycle("theinternationalstreams"))
     assert len(list(islice(ids, 100))) == 100
