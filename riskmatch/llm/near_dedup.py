@@ -26,7 +26,6 @@ from riskmatch.llm.groups import Groups
 from riskmatch.llm.prefix_filter import possible_clusters
 from riskmatch.llm.texts import Words, per_text, spare_name, split_words, utf8
 from riskmatch.operators.bloom import BloomFilter
-from riskmatch.operators.joins import join_skewed
 from riskmatch.sources.files import stage
 
 _SIGNATURE = "n_shingles long, set_digest binary, bands array<long>, sketch binary"
@@ -135,25 +134,32 @@ class NearDuplicates:
         signed = stage(signed.withColumn("set_digest", own_class).drop("signature"))
 
         # Equal sets are one node, so a group of copies costs no more than one document.
-        order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key")
+        order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key", "weight")
         copies = Groups(signed, "set_digest", "row")
-        classes = stage(copies.summary(F.min("row").alias("node"), F.min(order).alias("earliest")))
-        distinct = signed.where("n_shingles > 0").withColumnRenamed("row", "node")
-        labels = self._labels(distinct.join(classes, "node", "semi"), docs)
+        classes = copies.summary(
+            F.min("row").alias("node"),
+            F.min(order).alias("earliest"),
+            *(F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch")),
+        )
+        classes = stage(classes)
+        labels = self._labels(classes.where("n_shingles > 0").select("*", "earliest.*"), docs)
 
-        classes = classes.join(labels, "node", "left")
+        classes = classes.drop("n_shingles", "bands", "sketch").join(labels, "node", "left")
         classes = classes.withColumn("label", F.coalesce("label", "node"))
         classes = Groups(classes, "label", "node").with_aggregates(F.min("earliest").alias("first"))
         return copies.joined(classes).select("doc_id", "row_key", "n_shingles", "first")
 
     def _labels(self, nodes: DataFrame, docs: DataFrame) -> DataFrame:
         """The components of the distinct shingle sets."""
-        banded = nodes.select("node", F.explode("bands").alias("group"))
-        counts = banded.groupBy("group").count().where("count > 1")
-        shared = join_skewed(banded, counts, ["group"], "node")
+        banded = nodes.select("node", F.explode("bands").alias("band"))
+        repeated = stage(banded.groupBy("band").count().where("count > 1"))
+        # A group is named by its members, so that one which many bands find is tested once.
+        shared = Groups(BloomFilter(repeated, "band").sift(banded), "band", "node").with_aggregates(
+            F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("group")
+        )
         # The text that others were derived from shares the most bands, and makes the best pivot.
-        candidates = shared.groupBy("node").agg(
-            F.collect_list("group").alias("groups"), F.sum("count").alias("rank")
+        candidates = shared.where("count > 1").groupBy("node").agg(
+            F.collect_set("group").alias("groups"), F.sum("count").alias("rank")
         )
         details = nodes.select("node", "doc_id", "row_key", "weight", "sketch")
         candidates = stage(candidates.join(details, "node"))
