@@ -39,11 +39,17 @@ def components(edges: DataFrame) -> DataFrame:
     Myaeng and Kang, 2016). A hub thus keeps one edge per part, and no task sees a whole large
     component. Each round is written to the shared folder.
     """
-    forest = stage(edges.toDF("node", "label").mapInArrow(_stars_of_each, _EDGES))
+    edges = edges.toDF("node", "label")
+    return _united(edges.mapInArrow(lambda batches: map(_stars, batches), _EDGES))
+
+
+def _united(stars: DataFrame) -> DataFrame:
+    """`components`, for edges that each task has already contracted."""
+    forest = stage(stars)
     n_parts = math.ceil(forest.count() / _EDGES_PER_PART)
     if not n_parts:
         return forest
-    part_of = partial(_part_of, n_parts=max(n_parts, shuffle_partitions(edges.sparkSession)))
+    part_of = partial(_part_of, n_parts=max(n_parts, shuffle_partitions(stars.sparkSession)))
     higher, lower = part_of(F.col("node")), part_of(F.col("label"))
     while True:
         parts = forest.select("node", "label", higher.alias("part")).groupBy("part")
@@ -89,11 +95,10 @@ def _numbered(edges: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray,
     return nodes, pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _stars_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        nodes, first, second = _numbered(batch)
-        roots = nodes[least_reachable(first, second, len(nodes))]
-        yield pa.record_batch({"node": nodes, "label": roots}).filter(nodes != roots)
+def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    nodes, first, second = _numbered(edges)
+    roots = nodes[least_reachable(first, second, len(nodes))]
+    return pa.record_batch({"node": nodes, "label": roots}).filter(nodes != roots)
 
 
 def _small_star(edges: pa.Table, part_of) -> pa.Table:
@@ -158,7 +163,7 @@ def components_within(
         F.col("node").alias("label"),
         F.lit(_BOTH).alias("role"),
     )
-    labels = components(_links(seats.join(nodes, "node"), test))
+    labels = _united(_links(seats.join(nodes, "node"), test))
 
     split = members.where("tiles > 1")
     if split.isEmpty():
@@ -171,7 +176,7 @@ def components_within(
         is_loose = F.col("outer") > _FEW_OUTER_TILES
         smaller, rest = regroup(rest.where(is_loose)), rest.where(~is_loose)
         edges = edges.union(components_within(smaller, nodes, test, tile_weight))
-    return components(_links(_seats_for_the_rest(rest).join(nodes, "node"), test).union(edges))
+    return _united(_links(_seats_for_the_rest(rest).join(nodes, "node"), test).union(edges))
 
 
 def members_of(labels: DataFrame) -> DataFrame:
@@ -235,8 +240,7 @@ def _links(seats: DataFrame, test: LinkTest) -> DataFrame:
             after = before.copy()
             for tile in tiles:
                 _connect(after[tile], roles[tile], test(rows[tile]))
-            moved = before != after
-            yield pa.record_batch({"node": before[moved], "label": after[moved]})
+            yield _stars(pa.record_batch({"node": before, "label": after}))
 
     seats = seats.repartition("tile").sortWithinPartitions("tile", "role", F.desc("rank"), "node")
     return seats.mapInArrow(link, _EDGES)
