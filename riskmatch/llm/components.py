@@ -54,6 +54,8 @@ def _united(stars: DataFrame) -> DataFrame:
     while True:
         parts = forest.select("node", "label", higher.alias("part")).groupBy("part")
         forest = parts.applyInArrow(lambda rows: _small_star(rows, part_of), _EDGES)
+        # Many parts can find the same edge to a hub.
+        forest = forest.distinct()
         parts = forest.withColumn("part", F.explode(F.array_distinct(F.array(higher, lower))))
         forest = stage(
             parts.groupBy("part").applyInArrow(
