@@ -13,6 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+DRAFT_PREFIX = "_draft-"
 
 # A row group is the least that a task can read or a lookup can skip. The rows here are narrow,
 # so even this size holds hundreds of thousands.
@@ -109,7 +110,7 @@ def date_in_order(spark: SparkSession, folder: str) -> None:
 
 def new_draft(folder: str) -> str:
     """The path of a hidden subfolder, which readers of `folder` ignore until it is promoted."""
-    return f"{folder}/_draft-{uuid.uuid4().hex}"
+    return f"{folder}/{DRAFT_PREFIX}{uuid.uuid4().hex}"
 
 
 def write_draft(rows: DataFrame, folder: str, *partition_by: str) -> str:

@@ -195,6 +195,8 @@ class ParquetTable:
         """The folders with old or uncommitted rows. Delete them only while no job runs."""
         in_use, found = set(self._current().folders), []
         for name in files.names(self.spark, self.path):
+            if not name.startswith(("version=", files.DRAFT_PREFIX)):
+                continue
             entries = files.names(self.spark, f"{self.path}/{name}")
             ranges = {f"{name}/{entry}" for entry in entries if entry.startswith("range=")}
             if ranges & in_use:
