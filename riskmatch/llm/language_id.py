@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmatch.llm import arrays
-from riskmatch.llm.texts import decoded, per_text, portions, utf8, with_fields
+from riskmatch.llm.texts import decoded, per_text, utf8, with_fields
 
 UNDETERMINED = "und"
 
 _SPACE = ord(" ")
 _POINT_BITS = 21
+# Counting takes about 100 bytes of memory for each byte of text.
+_COUNTED_AT_ONCE = 1 << 17
 
 
 def count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +115,7 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in batches:
         for language in pc.unique(batch["lang"]):
             texts = arrays.as_bytes(batch["text"].filter(pc.equal(batch["lang"], language)))
-            for start, end in portions(texts):
+            for start, end in arrays.portions(arrays.buffers(texts)[1], _COUNTED_AT_ONCE):
                 grams, counts = count_grams(" ".join(decoded(texts[start:end])))
                 languages = pa.repeat(language, len(grams))
                 yield pa.record_batch({"lang": languages, "gram": grams, "count": counts})
