@@ -44,6 +44,9 @@ def cut_pieces(
     encoder = per_worker(docs.sparkSession, definition, TextEncoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A reused worker still holds what its earlier tasks freed, and the tokenizer comes on top.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         for batch in batches:
             texts = arrays.as_bytes(batch["text"])
             for first, last in portions(texts):
