@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmatch.operators.events import announce, decode
-from riskmatch.schemas import LONG, MESSAGES, schema_of
+from riskmatch.schemas import LONG, MESSAGES, STRING, few_rows, schema_of
 from riskmatch.sources import files
 from riskmatch.sources.folders import BatchFolder
 from riskmatch.sources.id_sets import IdSet
 from riskmatch.sources.marks import HighWaterMark
+from riskmatch.sources.tables import ParquetTable, Table
 from riskmatch.sources.topics import FolderTopic, Topic
 
+_FOUND = schema_of(id=LONG, client_id=LONG)
+_FILES = schema_of(digest=STRING)
+
 
 class Poller:
     """A relay that remembers which ids it has announced, and not only the highest.
@@ -27,7 +34,9 @@ class Poller:
         self.spark, self.topic, self.max_lag = spark, topic, max_lag
         self.announced = IdSet(spark, f"{folder}/announced")
         self.polls = HighWaterMark(spark, f"{folder}/polls")
-        self.finds = BatchFolder(spark, f"{folder}/finds", schema_of(id=LONG, client_id=LONG))
+        self.finds = BatchFolder(spark, f"{folder}/finds", _FOUND)
+        self.files_read = ParquetTable(spark, f"{folder}/files_read", _FILES, ["digest"])
+        self._digests: set[str] | None = None
 
     def start_after(self, last: int) -> None:
         """On first use, declare the ids up to `last` announced. Later calls change nothing."""
@@ -38,19 +47,46 @@ class Poller:
         """Whether the next poll will finish one that an earlier run began."""
         return self.finds.has(str(self._next_number()))
 
-    def poll(self, needs: DataFrame) -> int:
+    def poll_table(self, needs: Table | BatchFolder) -> int:
+        """`poll` a whole table, and open only those of its files that no earlier poll has read.
+
+        A file of these tables never changes, so a late commit, however low its id, is in a new one.
+        The work thus follows what was written since, whatever gaps the ids have, and is none if
+        nothing was. A database is asked for the ids outside the widest announced intervals.
+        """
+        rows = needs.read()
+        stored_in = {_digest(path): path for path in rows.inputFiles()}
+        if not stored_in or self.was_cut_short():
+            return self.poll(rows)
+        if self._digests is None:
+            # One per file, as in the listing that Spark holds for the table.
+            self._digests = set(self.files_read.read().toArrow()["digest"].to_pylist())
+        new = [unquote(stored_in[digest]) for digest in stored_in.keys() - self._digests]
+        if not new:
+            self.polls.reach(self._next_number())
+            return 0
+        if len(new) < len(stored_in):
+            rows = self.spark.read.schema(_FOUND).parquet(*new)
+        n_found = self.poll(rows, rows.agg(F.min("id")).first()[0] if self._digests else None)
+        self.files_read.replace(few_rows(self.spark, [{"digest": d} for d in stored_in], _FILES))
+        self._digests = set(stored_in)
+        return n_found
+
+    def poll(self, needs: DataFrame, lowest: int | None = None) -> int:
         """Announce the requests that no poll has announced yet, and return their number.
 
         What a poll finds is stored before it is sent. The first poll after a stop therefore sends
-        those very rows under the same name, and leaves newer ones to the next.
+        those very rows under the same name, and leaves newer ones to the next. Knowing the `lowest`
+        id in `needs` saves work.
         """
         number, is_repeat = self._next_number(), self.was_cut_short()
         name = str(number)
         with files.scratch_scope(self.spark):
-            found = self.finds.publish(self.announced.others(needs.select("id", "client_id")), name)
-            n_found, lowest, highest = found.agg(F.count("*"), F.min("id"), F.max("id")).first()
+            unannounced = self.announced.others(needs.select(_FOUND.names), lowest)
+            found = self.finds.publish(unannounced, name)
+            n_found, first, highest = found.agg(F.count("*"), F.min("id"), F.max("id")).first()
             if n_found:
-                self.topic.publish(announce(found), f"poll-{number}-from-{lowest}")
+                self.topic.publish(announce(found), f"poll-{number}-from-{first}")
                 self.announced.add(found, tag=name)
                 if self.max_lag is not None:
                     self.announced.add_up_to(highest - self.max_lag - 1)
@@ -63,6 +99,10 @@ class Poller:
         return (self.polls.reached or 0) + 1
 
 
+def _digest(path: str) -> str:
+    return hashlib.blake2b(path.encode(), digest_size=16).hexdigest()
+
+
 def polled_messages(topic: FolderTopic) -> DataFrame:
     """What a `Poller` has published, as (id, client_id, poll_no, late).
 

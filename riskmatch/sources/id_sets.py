@@ -17,6 +17,8 @@ from riskmatch.sources.tables import DELETED, ParquetTable
 EDGES = schema_of(edge=LONG, step=LONG)
 
 _LOWEST_ID, _HIGHEST_ID = -(2**63), 2**63 - 1
+# An interval that holds the highest id has no closing edge, but none of those can begin this low.
+_CLOSED_UP_TO = 2**63 - 2**56
 _EDGES_PER_LIST = 4096
 # The widest intervals are looked for between so many blocks of edges, and so many are used.
 _BLOCKS, _SKIPPED_INTERVALS = 4096, 32
@@ -47,13 +49,14 @@ class IdSet:
         steps = moved.unionByName(few_rows(self.spark, ends, EDGES))
         self.edges.replace(_summed(steps).where("step != 0"))
 
-    def others(self, rows: DataFrame) -> DataFrame:
+    def others(self, rows: DataFrame, lowest: int | None = None) -> DataFrame:
         """The rows whose `id` is not in the set.
 
         The widest intervals become a filter that Parquet statistics and database indexes can use.
-        What it lets through is placed among the edges by binary search.
+        What it lets through is placed among the edges by binary search. If the `lowest` id of the
+        rows is given, the edges below it are not read.
         """
-        edges = self.edges.read()
+        edges = self.edges.read() if lowest is None else self._from(min(lowest, _CLOSED_UP_TO))
         inner = F.when(F.col("edge") > _LOWEST_ID, F.col("edge"))
         n_edges, low, high = edges.agg(F.count("*"), F.min(inner), F.max(inner)).first()
         if not n_edges:
@@ -63,6 +66,13 @@ class IdSet:
             rows = rows.where((F.col("id") < first) | (F.col("id") > last))
         return rows if n_edges <= 2 * _SKIPPED_INTERVALS else _in_gaps(rows, edges, n_edges)
 
+    def _from(self, first: int) -> DataFrame:
+        """The edges of the set without its ids below `first`."""
+        later = self.edges.read_from(first + 1)
+        if later.agg(F.min_by("step", "edge")).first()[0] != -1:
+            return later
+        return later.unionByName(few_rows(self.spark, [{"edge": first, "step": 1}], EDGES))
+
 
 def _summed(steps: DataFrame) -> DataFrame:
     return steps.groupBy("edge").agg(F.sum("step").alias("step"))
