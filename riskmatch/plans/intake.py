@@ -12,6 +12,7 @@ from riskmatch.operators.events import OK
 from riskmatch.operators.ordered import with_consecutive_ids
 from riskmatch.operators.per_key import latest_per_key
 from riskmatch.operators.scoring import with_scores
+from riskmatch.plans.traces import Trace
 from riskmatch.schemas import FORMS, LONG, NEEDS, STRING, conform, no_rows, schema_of
 from riskmatch.session import concurrently
 from riskmatch.sources.dataset import Dataset
@@ -28,15 +29,29 @@ def highest_id(rows: DataFrame) -> int | None:
     return rows.agg(F.max("id")).first()[0]
 
 
-def load_forms(forms: DataFrame, needs: Table, folder: str) -> DataFrame:
+def receipts_trace(spark: SparkSession, folder: str) -> Trace:
+    """The loader's receipts, for a `Purge`. An erased form stays known and is not loaded again."""
+    return Trace(_receipts(spark, folder), stub=("id", "form_no"))
+
+
+def _receipts(spark: SparkSession, folder: str) -> BatchFolder:
+    return BatchFolder(spark, f"{folder}/receipts", RECEIPTS)
+
+
+def load_forms(
+    forms: DataFrame, needs: Table, folder: str, erased_up_to: int | None = None
+) -> DataFrame:
     """Append forms to `needs` under the next consecutive ids, and return this run's receipts.
 
     Ids follow `form_no` and the score is left unset. The receipts, which tie each form to its
     id, are stored in `folder` before `needs` is touched. A rerun finishes an append that was cut
     short and passes over forms that have a receipt. Only one job at a time may hand out ids.
+
+    No id is at or below `erased_up_to`. The relay and the advice job would take a request under an
+    erased id for one that they have handled.
     """
     spark = forms.sparkSession
-    receipts = BatchFolder(spark, f"{folder}/receipts", RECEIPTS)
+    receipts = _receipts(spark, folder)
     refusals = ParquetTable(spark, f"{folder}/rejected_forms", REJECTED_FORMS, ["form_no"])
 
     def append(batch: str) -> None:
@@ -58,6 +73,8 @@ def load_forms(forms: DataFrame, needs: Table, folder: str) -> DataFrame:
     )
     if fresh.isEmpty():
         return no_rows(spark, RECEIPTS)
+    if erased_up_to is not None:
+        top = max(top, erased_up_to)
     if receipts.has(str(top)):
         raise RuntimeError(f"the ids after {top} were handed out before, but their rows are gone")
     rows = with_consecutive_ids(fresh, "form_no", after=top).withColumns(

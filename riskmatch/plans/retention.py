@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial, reduce
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskmatch.functions.times import utc_time
 from riskmatch.operators.events import events
 from riskmatch.operators.joins import join_skewed
+from riskmatch.plans.traces import Gone, Trace
 from riskmatch.schemas import LONG, STRING, schema_of
 from riskmatch.session import concurrently
 from riskmatch.sources.dataset import Dataset
@@ -27,19 +28,25 @@ DORMANT_SINCE = datetime(2025, 9, 16)
 # The tables that hold a client's data, each with its key.
 ROW_KEYS = {"needs": "id", "notifications": "seq", "outside_scores": "update_no"}
 
-# One row per key to erase. Only events name a client, the one whom they were charged to.
+# One row per key to erase, and one under 'clients' for each dormant client. Only events have a
+# `client_id`, the one whom they were charged to.
 PLAN = schema_of(table_name=STRING, row_key=LONG, client_id=LONG)
 SPENT_QUOTA = schema_of(client_id=LONG, n_events=LONG)
 
 
 def erasure_plan(
-    needs: DataFrame, notifications: DataFrame, outside_scores: DataFrame, since: datetime
+    needs: DataFrame,
+    notifications: DataFrame,
+    outside_scores: DataFrame,
+    since: datetime,
+    gone: Gone | None = None,
 ) -> DataFrame:
     """The keys of all rows that belong to clients who have been dormant since a UTC time.
 
     A client with requests is dormant if each of them was announced, and no event since then names
     the client or one of those requests. A request without an event may be new, and so protects its
     client. With the requests go their outside scores and all events that name them or the client.
+    Events and scores that have come in for those who are already `gone` are listed too.
     """
     is_old = F.col("sent_at") < utc_time(since)
     logged = stage(events(notifications).select("seq", "id", "client_id", is_old.alias("is_old")))
@@ -52,17 +59,19 @@ def erasure_plan(
     by_event = logged.selectExpr("client_id", "is_old", "false AS has_request")
     verdicts = by_request.unionByName(by_event).groupBy("client_id")
     verdicts = verdicts.agg(F.expr("every(is_old) AND any(has_request) AS is_dormant"))
-    dormant = stage(verdicts.where("is_dormant"))
+    dormant = stage(verdicts.where("is_dormant").select("client_id"))
 
-    ids = join_skewed(requests, dormant, ["client_id"], "id").selectExpr("id", "true AS is_erased")
-    ids = stage(ids)
+    dormant_ids = stage(join_skewed(requests, dormant, ["client_id"], "id").select("id"))
+    ids = dormant_ids.union(gone.ids) if gone else dormant_ids
+    clients = dormant.union(gone.clients) if gone else dormant
     old = logged.where("is_old")
-    erased_events = join_skewed(old, dormant, ["client_id"], "seq", "left_semi").unionByName(
-        join_skewed(old, ids, ["id"], "seq", "left_semi")
+    erased_events = join_skewed(old, clients, ["client_id"], "seq", "left_semi").unionByName(
+        join_skewed(logged if gone else old, ids, ["id"], "seq", "left_semi")
     )
     scores = stage(outside_scores.select("update_no", "id").distinct())
     erased = {
-        "needs": ids.select("id"),
+        "clients": dormant,
+        "needs": dormant_ids,
         "notifications": erased_events.select("seq", "client_id").distinct(),
         "outside_scores": join_skewed(scores, ids, ["id"], "update_no").select("update_no"),
     }
@@ -75,18 +84,28 @@ class Purge:
     Three tables cannot change in one step, and once one has, the evidence of who was dormant is
     gone. So a purge first stores its plan, then the quota that the plan's events have spent, and
     only then erases. Each step can be repeated, and a plan that was cut short is finished first.
+
+    The plans are also the memory of who is gone. Every run erases what has come in late for them,
+    and takes them out of the `traces` that other jobs keep. Those jobs must be stopped meanwhile.
     """
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, Table], folder: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables: Mapping[str, Table],
+        folder: str,
+        traces: Sequence[Trace] = (),
+    ):
         self.spark, self.tables = spark, {name: tables[name] for name in ROW_KEYS}
-        self.plans = BatchFolder(spark, f"{folder}/plans", PLAN)
+        self.traces = traces
+        self.plans = _plans(spark, folder)
         self.ledger = _ledger(spark, folder)
 
     def run(self, since: datetime) -> list[str]:
         """Erase the clients who have been dormant since a UTC time.
 
-        A job never deletes files that another run wrote. If a Parquet table has such old copies of
-        its rows, their folders are returned, and the erasure is complete once they are deleted.
+        A job never deletes files that another run wrote. If a table or a trace has such old copies
+        of its rows, their folders are returned, and the erasure is complete once they are deleted.
         """
         earlier = len(self.plans.batches())
         if earlier:
@@ -94,11 +113,31 @@ class Purge:
         # Leaving the scope also deletes the extracts that the plan was made from.
         with scratch_scope(self.spark):
             rows = {name: table.read() for name, table in self.tables.items()}
-            plan = stage(erasure_plan(**rows, since=since))
+            gone = self._gone(since) if earlier else None
+            plan = stage(erasure_plan(**rows, since=since, gone=gone))
             if not plan.isEmpty():
                 self.plans.publish(plan, str(earlier + 1))
                 self._carry_out(str(earlier + 1))
-        return self._free_files()
+            left = self._free_files() + self._erase_traces(since)
+        if left:
+            _log.warning("%d folders with old copies may still hold erased rows", len(left))
+        return left
+
+    def _gone(self, since: datetime) -> Gone:
+        plans, needs = self.plans.read(), self.tables["needs"].read()
+
+        def absent(name: str, key: str) -> DataFrame:
+            erased = plans.where(F.col("table_name") == name).selectExpr(f"row_key AS {key}")
+            return stage(erased.distinct().join(needs.select(key).distinct(), key, "left_anti"))
+
+        return Gone(absent("needs", "id"), absent("clients", "client_id"), since)
+
+    def _erase_traces(self, since: datetime) -> list[str]:
+        if not self.traces:
+            return []
+        gone = self._gone(since)
+        left = concurrently(self.spark, *(partial(trace.erase, gone) for trace in self.traces))
+        return [folder for folders in left for folder in folders]
 
     def _carry_out(self, number: str) -> None:
         if self.plans.is_done(number):
@@ -120,8 +159,6 @@ class Purge:
             if isinstance(table, ParquetTable):
                 table.free_superseded()
                 left += table.superseded()
-        if left:
-            _log.warning("%d folders of earlier runs may still hold erased rows", len(left))
         return left
 
 
@@ -134,6 +171,12 @@ def spent_quota(spark: SparkSession, folder: str) -> DataFrame:
     return by_client.agg(F.sum("n_events").alias("n_events"))
 
 
+def highest_erased_id(spark: SparkSession, folder: str) -> int | None:
+    """The highest request id that the purges in `folder` have erased, for `load_forms`."""
+    erased = _plans(spark, folder).read().where("table_name = 'needs'")
+    return erased.agg(F.max("row_key")).first()[0]
+
+
 def purged_copies(data: Dataset, folder: str, since: datetime) -> dict[str, Table]:
     """Working copies of a dataset's tables, in whose files no erased row has ever been."""
     tables = {name: data.working_copy(name, folder) for name in ROW_KEYS}
@@ -141,14 +184,18 @@ def purged_copies(data: Dataset, folder: str, since: datetime) -> dict[str, Tabl
     return tables
 
 
+def _plans(spark: SparkSession, folder: str) -> BatchFolder:
+    return BatchFolder(spark, f"{folder}/plans", PLAN)
+
+
 def _ledger(spark: SparkSession, folder: str) -> BatchFolder:
     return BatchFolder(spark, f"{folder}/spent_quota", SPENT_QUOTA)
 
 
 def _listed(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of several tables together, under their `table_name` and `row_key`."""
+    """The rows of several tables under their `table_name`, with the first column as `row_key`."""
     parts = (
-        rows.withColumnRenamed(ROW_KEYS[name], "row_key").withColumn("table_name", F.lit(name))
+        rows.withColumnRenamed(rows.columns[0], "row_key").withColumn("table_name", F.lit(name))
         for name, rows in tables.items()
     )
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskmatch.schemas import DATE, no_rows, schema_of
+from riskmatch.schemas import DATE, STRING, no_rows, schema_of
 from riskmatch.sources import files
 
 _log = logging.getLogger(__name__)
@@ -60,6 +60,13 @@ class BatchFolder:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).drop("batch")
 
+    def read_named(self) -> DataFrame:
+        """Like `read`, with the name of each row's `batch`."""
+        schema = schema_of(self.schema, batch=STRING)
+        if not files.exists(self.spark, self.path):
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.path)
+
     def stream(self) -> DataFrame:
         """The batches as they are published. A trigger never sees half of one."""
         return stream_parquet(self.spark, self.batch_path("*"), self.schema, all_at_once=True)

@@ -20,7 +20,13 @@ from riskmatch.streaming.batches import UNTIL_CAUGHT_UP, sized_for
 
 
 def run_chain(
-    forms: DataFrame, needs: Table, products: Table, model: Scorer, folder: str, quota: int = QUOTA
+    forms: DataFrame,
+    needs: Table,
+    products: Table,
+    model: Scorer,
+    folder: str,
+    quota: int = QUOTA,
+    erased_up_to: int | None = None,
 ) -> DataFrame:
     """Load forms, announce them and advise them; returns the whole report so far.
 
@@ -30,7 +36,7 @@ def run_chain(
     spark = forms.sparkSession
     mark, topic = HighWaterMark(spark, f"{folder}/mark"), FolderTopic(spark, f"{folder}/topic")
     mark.start_at(highest_id(needs.read()))
-    load_forms(forms, needs, f"{folder}/loader")
+    load_forms(forms, needs, f"{folder}/loader", erased_up_to)
     capture_inserts(needs.read(), mark, topic)
     job = AdviceStream(spark, needs, products, model, f"{folder}/advice", quota)
     job.start(topic.stream(), UNTIL_CAUGHT_UP).awaitTermination()
