@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, fields
+import hashlib
+import json
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, fields, replace
 from typing import Any
 
 import numpy as np
@@ -30,6 +32,24 @@ def load_models(models: DataFrame) -> dict[str, RiskModel]:
     return {row.model_name: from_record(row.asDict()) for row in models.toLocalIterator()}
 
 
+def edition(model: RiskModel) -> str:
+    """A label that depends on a model's numbers alone, so it outlasts promotion and retirement."""
+    content = json.dumps(to_record(replace(model, name="")), sort_keys=True)
+    return f"edition-{hashlib.sha256(content.encode()).hexdigest()[:16]}"
+
+
+@dataclass(frozen=True)
+class FollowedModel:
+    """Whichever model has a `name` in the table that `read` returns, labelled by its `edition`."""
+
+    read: Callable[[], DataFrame]
+    name: str = LIVE
+
+    def current(self) -> RiskModel:
+        model = load_model(self.read(), self.name)
+        return replace(model, name=edition(model))
+
+
 def from_record(record: Mapping[str, Any]) -> RiskModel:
     def numbers(values) -> np.ndarray:
         return np.array(values, dtype=float)

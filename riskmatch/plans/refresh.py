@@ -70,21 +70,28 @@ def fit_model(training: DataFrame, designs: Sequence[Design] = TRAINING_DESIGNS)
     return replace(rows.train_best(designs, REFRESHED), transforms=transforms)
 
 
-def promote(models: Table, incumbent: RiskModel, challenger: RiskModel) -> None:
-    """Make the challenger live and keep the incumbent as 'retired-<n>', in one write.
+def promote(models: Table, incumbent: RiskModel, challenger: RiskModel) -> str:
+    """In one write, make the challenger live and keep the incumbent as the returned 'retired-<n>'.
 
-    Nothing happens if the challenger is live already. If a third model is, this fails, since the
-    challenger has not been compared with that one.
+    If the challenger is live already, this only returns 'live'. If a third model is, it fails,
+    since the challenger has not been compared with that one.
     """
     rows, successor = models.read(), replace(challenger, name=store.LIVE)
     live = store.to_record(store.load_model(rows))
     if live == store.to_record(successor):
-        return
+        return store.LIVE
     if live != store.to_record(incumbent):
         raise RuntimeError("the live model has changed since the comparison; start a new refresh")
     taken = set(rows.select("model_name").toArrow()["model_name"].to_pylist())
     name = next(name for name in map("retired-{}".format, count(1)) if name not in taken)
     models.merge(store.as_rows(rows.sparkSession, [successor, replace(incumbent, name=name)]))
+    return name
+
+
+def put_live(models: Table, name: str) -> str:
+    """Make a stored model live without a comparison. Returns the name that takes this back."""
+    rows = models.read()
+    return promote(models, store.load_model(rows), store.load_model(rows, name))
 
 
 def refresh(
