@@ -9,6 +9,7 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from riskmatch import registry
 from riskmatch.models.external import ModelFiles
 from riskmatch.models.network import Scorer
-from riskmatch.models.store import LIVE, load_model
+from riskmatch.models.store import LIVE, FollowedModel, edition, load_model
 from riskmatch.operators.per_key import QUOTA
 from riskmatch.plans.advice import backfill
-from riskmatch.plans.intake import load_forms
+from riskmatch.plans.intake import load_forms, receipts_trace
 from riskmatch.plans.messages import capture_inserts
 from riskmatch.plans.polling import Poller
-from riskmatch.plans.refresh import refresh
-from riskmatch.plans.retention import ROW_KEYS, Purge, spent_quota
+from riskmatch.plans.refresh import put_live, refresh
+from riskmatch.plans.retention import ROW_KEYS, Purge, highest_erased_id, spent_quota
 from riskmatch.plans.scores import write_scores
 from riskmatch.schemas import NEEDS
+from riskmatch.sources import files
 from riskmatch.sources.buckets import Buckets
 from riskmatch.sources.dataset import SCHEMAS, Dataset
 from riskmatch.sources.folders import stream_parquet
@@ -33,7 +35,7 @@ from riskmatch.sources.locations import create_table, open_table, open_topic
 from riskmatch.sources.marks import HighWaterMark
 from riskmatch.sources.numbered import NumberedTopic
 from riskmatch.sources.tables import ParquetTable, Table, despite_writers, read_table
-from riskmatch.streaming.advice import service_job
+from riskmatch.streaming.advice import AdviceRecords, service_job
 from riskmatch.streaming.batches import UNTIL_CAUGHT_UP, Trigger, catch_up
 from riskmatch.streaming.chain import run_chain
 from riskmatch.streaming.migration import move_checkpoint
@@ -62,7 +64,8 @@ def init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append forms to the request table under the next consecutive ids."""
-    issued = load_forms(spark.read.parquet(args.forms), _needs(spark, args), args.state)
+    forms, needs = spark.read.parquet(args.forms), _needs(spark, args)
+    issued = load_forms(forms, needs, args.state, _erased_up_to(spark, args))
     print(f"added {issued.count()} requests")
 
 
@@ -81,8 +84,8 @@ def poll(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.after is not None:
         poller.start_after(args.after)
     if poller.was_cut_short():
-        poller.poll(needs.read())
-    _watch(needs, lambda: poller.poll(needs.read()), args)
+        poller.poll_table(needs)
+    _watch(needs, lambda: poller.poll_table(needs), args)
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,7 +97,7 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def advise(spark: SparkSession, args: argparse.Namespace) -> None:
     """Admit requests from the message stream, score them, write back and report."""
-    model = _model(spark, args)
+    model = _advising_model(spark, args)
     job = service_job(spark, args.tables, model, args.state, args.quota, checkpoint=args.checkpoint)
     if args.show:
         job.subscribers.append(_show)
@@ -114,15 +117,24 @@ def migrate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def retry(spark: SparkSession, args: argparse.Namespace) -> None:
     """While `advise` is stopped, advise the refused requests that have since been corrected."""
-    job = service_job(spark, args.tables, _model(spark, args), args.state)
+    job = service_job(spark, args.tables, _advising_model(spark, args), args.state)
     print(f"advised {job.retry_refused().count()} requests")
 
 
+def correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Advise anew, with the live model, the requests that a followed model has advised."""
+    models = _model_table(spark, args)
+    job = service_job(spark, args.tables, FollowedModel(models.read), args.state)
+    corrected = job.correct(edition(load_model(models.read(), args.name)))
+    print(f"corrected {corrected.count()} requests")
+
+
 def chain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load forms, announce them and advise them, in one run."""
     forms, products = spark.read.parquet(args.forms), open_table(spark, args.tables, "products")
     needs, model = _needs(spark, args), _model(spark, args)
-    report = run_chain(forms, needs, products, model, args.state, args.quota)
+    erased_up_to = _erased_up_to(spark, args)
+    report = run_chain(forms, needs, products, model, args.state, args.quota, erased_up_to)
     print(f"{report.count()} requests have been advised so far")
 
 
@@ -143,15 +155,24 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refit the model, put it live if it does better, and score all requests with the live one."""
-    models = open_table(spark, args.model_tables or args.tables, "risk_models")
-    decision = refresh(_needs(spark, args).read(), models, args.state).decision
+    decision = refresh(_needs(spark, args).read(), _model_table(spark, args), args.state).decision
     print(*(f"{name}: {value}" for name, value in decision.asDict().items()), sep="\n")
 
 
+def activate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put a stored model live, be it a candidate or one that was retired."""
+    print(f"the model that was live is now named {put_live(_model_table(spark, args), args.name)}")
+
+
 def purge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Erase dormant clients, and list the folders of earlier runs that you must still delete."""
     tables = {name: open_table(spark, args.tables, name) for name in ROW_KEYS}
-    print(*Purge(spark, tables, args.state).run(args.since), sep="\n")
+    traces = [trace for folder in args.advice for trace in AdviceRecords(spark, folder).traces()]
+    traces += [receipts_trace(spark, folder) for folder in args.loader]
+    for folder in args.advice + args.loader:
+        if not files.exists(spark, folder):
+            raise FileNotFoundError(f"no job keeps its state in {folder}")
+    print(*Purge(spark, tables, args.state, traces).run(args.since), sep="\n")
 
 
 def bucket(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -182,6 +203,14 @@ def _needs(spark: SparkSession, args: argparse.Namespace) -> Table:
     return open_table(spark, args.tables, "needs")
 
 
+def _model_table(spark: SparkSession, args: argparse.Namespace) -> Table:
+    return open_table(spark, args.model_tables or args.tables, "risk_models")
+
+
+def _erased_up_to(spark: SparkSession, args: argparse.Namespace) -> int | None:
+    return highest_erased_id(spark, args.purges) if args.purges else None
+
+
 def _watch(table: Table, look: Callable[[], object], args: argparse.Namespace) -> None:
     while True:
         despite_writers(table, look)
@@ -200,6 +229,14 @@ def _model(spark: SparkSession, args: argparse.Namespace) -> Scorer:
     return load_model(read_table(spark, args.models), args.model_name)
 
 
+def _advising_model(spark: SparkSession, args: argparse.Namespace) -> Scorer | FollowedModel:
+    if not args.follow_model:
+        return _model(spark, args)
+    if not args.models:
+        raise ValueError("--follow-model needs --models")
+    return FollowedModel(partial(read_table, spark, args.models), args.model_name)
+
+
 def _show(advice: DataFrame, batch: str) -> None:
     print(f"batch {batch}")
     advice.select("id", "risk_propensity", "financial_status", "n_products").show()
@@ -218,6 +255,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "table": {"help": "the folder of one table"},
     "old": {"help": "the stream's checkpoint, at first the folder `checkpoint` in its --state"},
     "new": {"help": "the folder for the new checkpoint"},
+    "name": {"help": "the model's name in the table risk_models"},
     "--tables": {"required": True, "help": "the JDBC URL or folder of the service's tables"},
     "--also": {"nargs": "+", "default": [], "choices": SCHEMAS, "help": "further tables to create"},
     "--model-tables": {"help": "the folder with the table risk_models, if that is not --tables"},
@@ -235,7 +273,10 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--max-lag": {"type": int, "help": "give up gaps this many ids below an announced one"},
     "--checkpoint": {"help": "the checkpoint that `migrate` made"},
     "--partitions": {"type": int, "required": True, "help": "how many to spread the rows over"},
-    "--purges": {"help": "the --state of `purge`, whose erased events still use their slots"},
+    "--purges": {"help": "the --state of `purge`, whose erased ids and slots stay taken"},
+    "--advice": {"nargs": "+", "default": [], "help": "the --state of stopped advice jobs"},
+    "--loader": {"nargs": "+", "default": [], "help": "the --state of stopped loaders"},
+    "--follow-model": {"action": "store_true", "help": "look up the model anew for each batch"},
     "--since": {"type": datetime.fromisoformat, "required": True, "help": "the cut-off, in UTC"},
 }
 
@@ -268,20 +309,22 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--output", help="store the result as Parquet in this new folder")
     job.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
     add(init, "data_dir", "--tables", "--also")
-    add(load, "--forms", "--tables", "--state")
+    add(load, "--forms", "--tables", "--state", "--purges")
     relay_options = ("--tables", "--topic", "--state", "--after", "--keyed", "--every", "--once")
     add(relay, *relay_options)
     add(poll, *relay_options, "--max-lag")
     add(follow, "--inserts", "--topic", "--state", "--keyed", "--every", "--once")
     stream_options = ("--topic", "--tables", "--state", "--quota", "--every", "--once", "--show")
-    add(advise, *stream_options, "--checkpoint", "--purges", model=True)
+    add(advise, *stream_options, "--checkpoint", "--purges", "--follow-model", model=True)
     add(migrate, "old", "new", "--partitions")
-    add(retry, "--tables", "--state", model=True)
-    add(chain, "--forms", "--tables", "--state", "--quota", model=True)
+    add(retry, "--tables", "--state", "--follow-model", model=True)
+    add(correct, "name", "--tables", "--model-tables", "--state")
+    add(chain, "--forms", "--tables", "--state", "--quota", "--purges", model=True)
     add(rebuild, "--topic", "--tables", "--output", "--quota", "--purges", model=True)
     add(score, "--tables", "--output", model=True)
     add(retrain, "--tables", "--model-tables", "--state")
-    add(purge, "--tables", "--since", "--state")
+    add(activate, "name", "--tables", "--model-tables")
+    add(purge, "--tables", "--since", "--state", "--advice", "--loader")
     add(bucket, "--tables", "--output", "--partitions")
     add(superseded, "table")
     return parser
