@@ -33,10 +33,9 @@ from riskmatch.sources.dataset import SCHEMAS, Dataset
 from riskmatch.sources.folders import stream_parquet
 from riskmatch.sources.locations import create_table, open_table, open_topic
 from riskmatch.sources.marks import HighWaterMark
-from riskmatch.sources.numbered import NumberedTopic
 from riskmatch.sources.tables import ParquetTable, Table, despite_writers, read_table
 from riskmatch.streaming.advice import AdviceRecords, service_job
-from riskmatch.streaming.batches import UNTIL_CAUGHT_UP, Trigger, catch_up
+from riskmatch.streaming.batches import UNTIL_CAUGHT_UP, Trigger
 from riskmatch.streaming.chain import run_chain
 from riskmatch.streaming.migration import move_checkpoint
 from riskmatch.streaming.transport import start_relay
@@ -104,8 +103,8 @@ def advise(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.purges:
         job.quota.start_from(spent_quota(spark, args.purges))
     topic = open_topic(spark, args.topic, checkpoint=job.quota.checkpoint)
-    if args.once and isinstance(topic, NumberedTopic):
-        catch_up(job.start(topic.stream()))
+    if args.once:
+        job.catch_up_with(topic)
     else:
         job.start(topic.stream(), _trigger(args)).awaitTermination()
 
@@ -133,8 +132,8 @@ def chain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load forms, announce them and advise them, in one run."""
     forms, products = spark.read.parquet(args.forms), open_table(spark, args.tables, "products")
     needs, model = _needs(spark, args), _model(spark, args)
-    erased_up_to = _erased_up_to(spark, args)
-    report = run_chain(forms, needs, products, model, args.state, args.quota, erased_up_to)
+    options = {"erased_up_to": _erased_up_to(spark, args), "topic_address": args.via}
+    report = run_chain(forms, needs, products, model, args.state, args.quota, **options)
     print(f"{report.count()} requests have been advised so far")
 
 
@@ -260,6 +259,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--also": {"nargs": "+", "default": [], "choices": SCHEMAS, "help": "further tables to create"},
     "--model-tables": {"help": "the folder with the table risk_models, if that is not --tables"},
     "--topic": {"required": True, "help": "kafka://servers/topic, numbered:folder, or a folder"},
+    "--via": {"help": "a topic as for --topic, in place of a plain folder in --state"},
     "--forms": {"required": True, "help": "Parquet data with the incoming forms"},
     "--inserts": {"required": True, "help": "the folder in which new request rows land"},
     "--state": {"required": True, "help": "this job's own folder, for progress and reports"},
@@ -319,7 +319,7 @@ def _parser() -> argparse.ArgumentParser:
     add(migrate, "old", "new", "--partitions")
     add(retry, "--tables", "--state", "--follow-model", model=True)
     add(correct, "name", "--tables", "--model-tables", "--state")
-    add(chain, "--forms", "--tables", "--state", "--quota", "--purges", model=True)
+    add(chain, "--forms", "--tables", "--state", "--quota", "--purges", "--via", model=True)
     add(rebuild, "--topic", "--tables", "--output", "--quota", "--purges", model=True)
     add(score, "--tables", "--output", model=True)
     add(retrain, "--tables", "--model-tables", "--state")

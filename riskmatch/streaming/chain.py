@@ -12,11 +12,11 @@ from riskmatch.plans.intake import highest_id, load_forms
 from riskmatch.plans.messages import capture_inserts
 from riskmatch.sources import files
 from riskmatch.sources.dataset import Dataset
+from riskmatch.sources.locations import open_topic
 from riskmatch.sources.marks import HighWaterMark
 from riskmatch.sources.tables import Table
-from riskmatch.sources.topics import FolderTopic
 from riskmatch.streaming.advice import AdviceStream
-from riskmatch.streaming.batches import UNTIL_CAUGHT_UP, sized_for
+from riskmatch.streaming.batches import sized_for
 
 
 def run_chain(
@@ -27,19 +27,23 @@ def run_chain(
     folder: str,
     quota: int = QUOTA,
     erased_up_to: int | None = None,
+    topic_address: str | None = None,
 ) -> DataFrame:
     """Load forms, announce them and advise them; returns the whole report so far.
 
     Requests that were in `needs` before the first run are not announced and use no quota. Each
     step saves its progress in `folder`, so the chain can be rerun after a crash or with more forms.
+    Messages pass through a plain folder there, or through the topic at `topic_address`. Give a
+    chain that runs often a numbered one from its first run on, so that no run lists old messages.
     """
     spark = forms.sparkSession
-    mark, topic = HighWaterMark(spark, f"{folder}/mark"), FolderTopic(spark, f"{folder}/topic")
+    job = AdviceStream(spark, needs, products, model, f"{folder}/advice", quota)
+    topic = open_topic(spark, topic_address or f"{folder}/topic", checkpoint=job.quota.checkpoint)
+    mark = HighWaterMark(spark, f"{folder}/mark")
     mark.start_at(highest_id(needs.read()))
     load_forms(forms, needs, f"{folder}/loader", erased_up_to)
     capture_inserts(needs.read(), mark, topic)
-    job = AdviceStream(spark, needs, products, model, f"{folder}/advice", quota)
-    job.start(topic.stream(), UNTIL_CAUGHT_UP).awaitTermination()
+    job.catch_up_with(topic)
     return job.report.read()
 
 

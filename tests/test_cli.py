@@ -7,8 +7,9 @@ import pytest
 
 from riskmatch import registry
 from riskmatch.cli import main
-from riskmatch.models.store import to_record
+from riskmatch.models.store import edition, to_record
 from riskmatch.operators.events import events
+from riskmatch.schemas import FORMS
 from riskmatch.sources.tables import read_table
 from tests import samples
 from tests.samples import form, product, request, values
@@ -129,3 +130,22 @@ def test_retraining_reports_its_decision_and_buckets_hold_the_table(spark, servi
     assert scored_ids(spark, f"{folder}/retraining/scores") == [10]
     service("bucket --tables {}/all --output {}/buckets --partitions 2")
     assert values(read_table(spark, f"{folder}/buckets"), "id") == [10]
+
+
+def test_a_chain_on_a_numbered_topic_goes_on_from_its_offset(spark, service, folder):
+    samples.frame(spark, FORMS, [form(3, 2), form(4, 2)]).write.parquet(f"{folder}/later.parquet")
+    for forms in ("new_requests", "later"):
+        service(
+            f"chain --forms {{}}/{forms}.parquet --tables {{}}/tables --state {{}}/chain"
+            " --models {}/risk_models.parquet --quota 4 --via numbered:{}/topic"
+        )
+    assert values(spark.read.parquet(f"{folder}/topic"), "delivery") == [0, 0, 0, 1, 1]
+    assert values(spark.read.parquet(f"{folder}/chain/advice/report"), "id") == [11, 12, 13, 14]
+
+
+def test_a_followed_model_is_reported_by_its_edition(spark, service, folder):
+    shared = "--tables {}/tables --topic {}/topic --once"
+    service(f"relay {shared} --state {{}}/relay")
+    service(f"advise {shared} --state {{}}/a --models {{}}/risk_models.parquet --follow-model")
+    report = spark.read.parquet(f"{folder}/a/report")
+    assert values(report, "model_name") == [edition(samples.model())]
