@@ -14,6 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskmatch.operators.evaluation import with_costly_columns
 from riskmatch.session import shuffle_partitions
 
 MAX_RANGES = 16_384
@@ -75,13 +76,14 @@ def with_count_up_to(
     """Set `name` to `count_up_to`, for an array that comes straight from a join.
 
     Here each step of the search is a projection. That keeps it in the join's generated code, so the
-    array is not copied for every row.
+    array is not copied for every row. A step names the one before it twice, so a filter that was
+    moved below them would double in size with each; later filters are therefore kept above.
     """
     rows = rows.withColumn(name, F.lit(0))
     for step in (1 << bit for bit in reversed(range(longest.bit_length()))):
         passes = f"get({values}, {name} + {step - 1}) <= {limit}"
         rows = rows.withColumn(name, F.expr(f"{name} + if({passes}, {step}, 0)"))
-    return rows
+    return with_costly_columns(rows, {name: F.col(name)})
 
 
 def running(
