@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from functools import partial
 from pathlib import Path
 from random import Random
+from threading import Barrier
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -15,10 +17,11 @@ from pyspark.sql import functions as F
 from riskmatch.operators.joins import KeySelection
 from riskmatch.schemas import BOOLEAN, DOUBLE, INT, LONG, schema_of
 from riskmatch.session import concurrently, settings
-from riskmatch.sources import tables
+from riskmatch.sources import files, tables
 from riskmatch.sources.database import JdbcTable, run_in_transaction
 from riskmatch.sources.tables import ParquetTable, delete_keys, read_table, write_table
 from tests.samples import frame, values
+from tests.shuffles import rows_shuffled
 
 SCHEMA = schema_of(id=LONG, age=INT, risk=DOUBLE)
 FIRST = [(1, 30, 0.1), (2, None, 0.2), (2**40, 50, None)]
@@ -148,6 +151,19 @@ def test_writes_and_lookups_touch_only_their_range_of_a_large_table(spark, folde
     assert len(opened(table.read_from(199_999))) == 1 and table.read().count() == 200_000
 
 
+def test_writes_side_by_side_keep_their_own_scratch_folders(spark):
+    both = Barrier(2, timeout=60)
+
+    def scope() -> str:
+        with files.scratch_scope(spark):
+            both.wait()
+            folder = files.scratch_folder(spark, "rows")
+            both.wait()
+        return files.parent(folder)
+
+    assert len(set(concurrently(spark, scope, scope))) == 2
+
+
 def test_jobs_that_write_at_once_lose_nothing(spark, parquet):
     def add(id: int) -> None:
         ParquetTable(spark, parquet.path, SCHEMA).append(rows(spark, (id, 0, 0.0)))
@@ -229,3 +245,36 @@ def test_an_overtaken_reader_starts_again_unless_it_has_grace(spark, parquet, gr
 def test_rows_are_deleted_by_their_keys(spark, table):
     delete_keys(table, rows(spark, (2,), (7,), id=LONG))
     assert content(table) == FIRST[::2]
+
+
+@pytest.mark.parametrize("range_bytes", [1 << 30, 2 << 20])
+def test_a_scattered_write_shuffles_only_what_it_changes(spark, folder, monkeypatch, range_bytes):
+    monkeypatch.setattr(tables, "RANGE_BYTES", range_bytes)
+    table = ParquetTable(spark, folder, SCHEMA)
+    table.create(spark.range(1_500_000).selectExpr("id", "0 AS age", "rand(0) AS risk"))
+    changes = spark.range(0, 1_600_000, 1000).selectExpr("id", "1 AS age")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert rows_shuffled(spark, lambda: table.update(changes)) < 100_000
+    assert values(table.read().where("age = 1"), "id") == list(range(0, 1_500_000, 1000))
+    assert table.read().agg(F.count("*"), F.count_distinct("id")).first() == (1_500_000,) * 2
+
+
+@pytest.mark.parametrize("files_per_range", [2, 100])
+def test_unshuffled_rows_end_up_in_their_ranges(spark, folder, monkeypatch, files_per_range):
+    monkeypatch.setattr(tables, "RANGE_BYTES", 4000)
+    monkeypatch.setattr(tables, "_SHUFFLED_WHOLE_BYTES", 0)
+    monkeypatch.setattr(tables, "_FILES_PER_RANGE", files_per_range)
+    stored = [(id, 0, (id or 0) / 7) for id in [None, 5, *range(2000)]]
+    rows(spark, *stored).repartition(8).write.parquet(f"{folder}/source")
+    table = ParquetTable(spark, f"{folder}/copy", SCHEMA).start_from(f"{folder}/source")
+    table.update(rows(spark, (5, 1), (None, 1), (4000, 1), id=LONG, age=INT))
+    most = max(Counter(file.rpartition("/")[0] for file in table.read().inputFiles()).values())
+    assert most <= 2 if files_per_range == 2 else most > 2
+
+    table.append(rows(spark, (6, 2, 0.0), (3000, 2, 0.0)))
+    table.merge(rows(spark, (1500, 3, 0.0), (-1, 3, 0.0)))
+    delete_keys(table, rows(spark, (7,), (1999,), id=LONG))
+    expected = [(id, int(id == 5), risk) for id, _, risk in stored if id not in (7, 1500, 1999)]
+    expected += [(3000, 2, 0.0), (1500, 3, 0.0), (-1, 3, 0.0)]
+    assert Counter(map(tuple, table.read().collect())) == Counter(expected)
+    assert values(table.read_from(1997), "id") == [1997, 1998, 3000]

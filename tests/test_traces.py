@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from riskmatch.cli import main
 from riskmatch.plans.intake import receipts_trace
 from riskmatch.plans.retention import ROW_KEYS, Purge, spent_quota
-from riskmatch.plans.traces import Gone
-from riskmatch.schemas import ADVICE, FORMS, LONG, REJECTED_REQUESTS, schema_of
+from riskmatch.plans.traces import Gone, Trace
+from riskmatch.schemas import ADVICE, EVENTS, FORMS, LONG, REJECTED_REQUESTS, schema_of
 from riskmatch.sources import files
 from riskmatch.sources.dataset import SCHEMAS, Dataset
 from riskmatch.sources.folders import BatchFolder
@@ -21,6 +21,7 @@ from riskmatch.sources.tables import read_table
 from riskmatch.streaming.advice import AdviceRecords
 from tests import samples
 from tests.samples import at, form, frame, message, request, values
+from tests.shuffles import rows_shuffled
 
 SINCE = at(100)
 IDS = schema_of(id=LONG)
@@ -131,3 +132,11 @@ def test_an_erased_form_is_not_loaded_again_and_its_id_stays_taken(spark, tmp_pa
     receipts = receipts_trace(spark, loader).records.read()
     expected = [(2, 1, None, None), (3, 2, 3, 100.0)]
     assert values(receipts, "id", "form_no", "client_id", "wealth") == expected
+
+
+def test_an_erasure_does_not_shuffle_the_rows_that_stay(spark, folder):
+    records, sent = BatchFolder(spark, folder, EVENTS), "timestamp_ntz'2000-01-01' AS sent_at"
+    records.publish(spark.range(50_000).selectExpr("id AS seq", sent, "id", "id AS client_id"), "a")
+    gone = Gone(spark.range(10), spark.range(5, 20).toDF("client_id"), SINCE)
+    assert rows_shuffled(spark, lambda: Trace(records).erase(gone)) < 5000
+    assert values(records.read(), "id") == list(range(20, 50_000))
