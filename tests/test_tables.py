@@ -9,6 +9,7 @@ from pathlib import Path
 from random import Random
 from threading import Barrier
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -278,3 +279,11 @@ def test_unshuffled_rows_end_up_in_their_ranges(spark, folder, monkeypatch, file
     expected += [(3000, 2, 0.0), (1500, 3, 0.0), (-1, 3, 0.0)]
     assert Counter(map(tuple, table.read().collect())) == Counter(expected)
     assert values(table.read_from(1997), "id") == [1997, 1998, 3000]
+
+
+@pytest.mark.parametrize(("chosen", "codec"), [({}, "ZSTD"), ({"codec": "gzip"}, "GZIP")])
+def test_copies_are_packed_tightly_unless_the_session_names_a_codec(spark, parquet, chosen, codec):
+    with settings(spark, {f"spark.sql.parquet.compression.{key}": chosen[key] for key in chosen}):
+        parquet.update(rows(spark, (1, 31), id=LONG, age=INT))
+    copies = map(pq.read_metadata, Path(parquet.path).glob("version=2/*.parquet"))
+    assert {copy.row_group(0).column(0).compression for copy in copies if copy.num_rows} == {codec}
