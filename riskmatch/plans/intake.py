@@ -9,6 +9,7 @@ from riskmatch.functions.features import why_unscored
 from riskmatch.models.network import Scorer
 from riskmatch.operators.dump_lines import parse_lines
 from riskmatch.operators.events import OK
+from riskmatch.operators.joins import KeySelection
 from riskmatch.operators.ordered import with_consecutive_ids
 from riskmatch.operators.per_key import latest_per_key
 from riskmatch.operators.scoring import with_scores
@@ -102,7 +103,7 @@ def merge_dump(lines: DataFrame, needs: Table, output: str) -> DataFrame:
     Returns the merged ids, each with its `origin`: 'replaced' or 'inserted'.
     """
     typed, _ = import_dump(lines, output)
-    known = needs.read().select("id", F.lit("replaced").alias("origin"))
+    known = needs.lookup(KeySelection(typed)).select("id", F.lit("replaced").alias("origin"))
     winners = latest_per_key(typed, ["id"], "line_no").join(known, "id", "left")
     changes = write_table(winners.fillna("inserted", ["origin"]), f"{output}/merged")
     needs.merge(changes)

@@ -17,12 +17,15 @@ from riskmatch.plans.products import apply_changes
 from riskmatch.plans.scores import apply_updates, score_pending, score_requests
 from riskmatch.registry import sql_definition
 from riskmatch.schemas import DUMP_LINES, FORMS, NEEDS, OUTSIDE_SCORES, PRODUCT_CHANGES, PRODUCTS
+from riskmatch.session import settings
+from riskmatch.sources import tables
 from riskmatch.sources.marks import HighWaterMark
 from riskmatch.sources.tables import read_table
 from riskmatch.sources.topics import FolderTopic
 from tests import samples
 from tests.comparison import assert_same_table, query
 from tests.samples import NAN, at, form, frame, message, messages, product, request, values
+from tests.shuffles import rows_shuffled
 
 
 class Crash(Exception):
@@ -148,6 +151,20 @@ def test_merging_an_export_twice_changes_nothing(spark, folder):
         assert values(refused, "line", "reason") == [(texts[3], "bad_age")]
 
 
+def test_merging_an_export_shuffles_only_the_requests_in_it(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "_SHUFFLED_WHOLE_BYTES", 0)
+    needs = samples.needs_table(spark, folder, (request(id) for id in range(5000)))
+    # Made-up lines.
+    texts = ["1,50,,,,,,,,,,7", "9000,60,,,,,,,,,,7"]
+    lines = frame(spark, DUMP_LINES, ({"line_no": n, "line": text} for n, text in enumerate(texts)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert rows_shuffled(spark, lambda: merge_dump(lines, needs, folder)) < 500
+    merged = read_table(spark, f"{folder}/merged")
+    assert values(merged, "id", "origin") == [(1, "replaced"), (9000, "inserted")]
+    assert values(needs.read().where("age != 40"), "id", "age") == [(1, 50), (9000, 60)]
+    assert needs.read().count() == 5001
+
+
 def test_applying_product_changes_twice_changes_nothing(spark, folder):
     products = samples.products_table(spark, folder, [product(1, 0, 0, 0.1), product(2, 0, 0, 0.2)])
     feed = [
