@@ -13,10 +13,13 @@ from riskmatch.models.store import FollowedModel, edition
 from riskmatch.operators.events import events
 from riskmatch.plans.refresh import put_live
 from riskmatch.schemas import RISK_MODELS
+from riskmatch.session import settings
+from riskmatch.sources import tables
 from riskmatch.sources.tables import ParquetTable
 from riskmatch.streaming.advice import service_job
 from tests import samples
 from tests.samples import message, messages, product, request, score_of, values
+from tests.shuffles import rows_shuffled
 
 LIVE, CANDIDATE = samples.model(), samples.model(store.CANDIDATE, seed=1)
 LIVE_RISK, CANDIDATE_RISK = (score_of(request(1), model) for model in (LIVE, CANDIDATE))
@@ -69,3 +72,17 @@ def test_a_correction_is_made_once_despite_a_crash(spark, folder, models, monkey
     n_products = int(LIVE_RISK > CANDIDATE_RISK)
     standing = values(job.standing_advice(), "id", "revision", "n_products")
     assert standing == [(1, 0, n_products), (2, 1, n_products)]
+
+
+def test_a_correction_shuffles_only_the_requests_it_concerns(spark, folder, models, monkeypatch):
+    monkeypatch.setattr(tables, "_SHUFFLED_WHOLE_BYTES", 0)
+    needs = samples.needs_table(spark, folder, (request(id) for id in range(5000)))
+    samples.products_table(spark, folder, [product(1, 1, 0, 0.5)])
+    job = service_job(spark, folder, FollowedModel(models.read), f"{folder}/state")
+    job.handle(events(messages(spark, [message(1, 1)])), "1")
+    put_live(models, store.CANDIDATE)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert rows_shuffled(spark, lambda: job.correct(edition(LIVE))) < 500
+    corrected = needs.read().where("id = 1")
+    assert values(corrected, "risk_propensity") == pytest.approx([CANDIDATE_RISK])
+    assert needs.read().count() == 5000
