@@ -1,13 +1,22 @@
-"""Counting the rows that an action shuffles."""
+"""Counting the rows and bytes that an action shuffles."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
 def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
 
     def stages() -> set[int]:
@@ -21,5 +30,12 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
         action()
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    store = context.statusStore()
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages() - earlier)
+    store, found = context.statusStore(), []
+    for stage in stages() - earlier:
+        try:
+            found.append(store.lastStageAttempt(stage))
+        except Py4JJavaError as error:
+            # A long session first forgets its skipped stages, which have shuffled nothing.
+            if "No stage with id" not in str(error):
+                raise
+    return found

@@ -15,6 +15,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from riskmatch.operators.bloom import BloomFilter
 from riskmatch.operators.joins import KeySelection
 from riskmatch.schemas import BOOLEAN, DOUBLE, INT, LONG, schema_of
 from riskmatch.session import concurrently, settings
@@ -22,7 +23,7 @@ from riskmatch.sources import files, tables
 from riskmatch.sources.database import JdbcTable, run_in_transaction
 from riskmatch.sources.tables import ParquetTable, delete_keys, read_table, write_table
 from tests.samples import frame, values
-from tests.shuffles import rows_shuffled
+from tests.shuffles import bytes_shuffled, rows_shuffled
 
 SCHEMA = schema_of(id=LONG, age=INT, risk=DOUBLE)
 FIRST = [(1, 30, 0.1), (2, None, 0.2), (2**40, 50, None)]
@@ -281,6 +282,35 @@ def test_unshuffled_rows_end_up_in_their_ranges(spark, folder, monkeypatch, file
     assert values(table.read_from(1997), "id") == [1997, 1998, 3000]
 
 
+def test_an_update_shuffles_each_row_and_each_change_once(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "RANGE_BYTES", 40_000)
+    monkeypatch.setattr(tables, "_SHUFFLED_WHOLE_BYTES", 0)
+    table = ParquetTable(spark, f"{folder}/table", SCHEMA)
+    table.create(spark.range(0, 20_000, 1, 2).selectExpr("id", "0 AS age", "id / 7 AS risk"))
+    changes = spark.range(0, 20_000, 2, 2).withColumn("age", F.lit(1))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        in_all = bytes_shuffled(spark, lambda: table.update(changes))
+        by_key = table.read().where("age = 1").unionByName(changes, allowMissingColumns=True)
+        once = bytes_shuffled(spark, by_key.repartition("id").collect)
+        for_filter = bytes_shuffled(spark, lambda: BloomFilter(changes, "id"))
+    assert in_all < 1.3 * once + for_filter
+    assert content(table) == [(id, 1 - id % 2, id / 7) for id in range(20_000)]
+
+
+@pytest.mark.parametrize("changes_per_task", [1, 100, 10_000])
+def test_an_update_is_the_same_however_it_is_dealt(spark, folder, monkeypatch, changes_per_task):
+    monkeypatch.setattr(tables, "RANGE_BYTES", 4000)
+    monkeypatch.setattr(tables, "_CHANGES_PER_TASK", changes_per_task)
+    stored = [(None, 1, 0.5), (4, 2, 0.5), (5, 3, 0.5), *((id, 0, id / 7) for id in range(2000))]
+    table = ParquetTable(spark, f"{folder}/table", SCHEMA)
+    table.create(rows(spark, *stored))
+    ages = {id: id % 3 or None for id in range(0, 2100, 2)}
+    table.update(rows(spark, (None, 9), *ages.items(), *[(4, ages[4])] * 200, id=LONG, age=INT))
+    expected = [(id, ages.get(id, age), risk) for id, age, risk in stored]
+    assert Counter(map(tuple, table.read().collect())) == Counter(expected)
+    assert values(table.read_from(1998), "id") == [1998, 1999]
+
+
 @pytest.mark.parametrize(("chosen", "codec"), [({}, "ZSTD"), ({"codec": "gzip"}, "GZIP")])
 def test_copies_are_packed_tightly_unless_the_session_names_a_codec(spark, parquet, chosen, codec):
     with settings(spark, {f"spark.sql.parquet.compression.{key}": chosen[key] for key in chosen}):
